@@ -61,7 +61,12 @@ def tenant_preflight(spark: SparkSession, source: AnySource) -> DataFrame:
     )
 
 
-def layout_audit(spark: SparkSession, source: AnySource, table: Table = INTERVENTION) -> DataFrame:
+def intervention_layout_audit(spark: SparkSession, source: AnySource) -> DataFrame:
+    """Find the tenants whose intervention table has drifted from its 23 declared columns."""
+    return layout_audit(spark, source, INTERVENTION)
+
+
+def layout_audit(spark: SparkSession, source: AnySource, table: Table) -> DataFrame:
     """Compare each tenant's columns of a table with the declared ones.
 
     The ``verdict`` is the first of missing, extra, reordered and ok that applies. Only a missing

@@ -10,32 +10,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.limits import rounded, too_long
-from martloom.operators.frames import labelled, summarise, union_all
-from martloom.operators.validation import unfit, violations
-from martloom.plans.flatten import weighted_parts
+from martloom.operators.frames import labelled, literal_frame, or_zero, summarise
+from martloom.operators.validation import encode_json, unfit, violations
 from martloom.plans.marts import CASH_TYPE, DAILY_MARTS, PARTNER_MART
-from martloom.plans.spec import Mart
+from martloom.plans.weights import OWN, Inspection, weighted_findings
 from martloom.schema import TENANT, Field
 from martloom.sources import AnySource, open_source
 from martloom.sources.tables import CATALOG, DATA_TABLES, PARTNER
 
 
+def _findings(spark: SparkSession, source: AnySource, inspect: Inspection) -> DataFrame:
+    source = open_source(spark, source, CATALOG, *DATA_TABLES)
+    found = {
+        mart.name: weighted_findings(mart, source, inspect).withColumnRenamed(mart.id_column, "entity_id")
+        for mart in DAILY_MARTS
+    }
+    return labelled("mart", found)
+
+
 def load_rejects(spark: SparkSession, source: AnySource) -> DataFrame:
     """Every value that the daily loads would refuse, by entity and column, for tenants to fix.
 
     ``reason`` is too_long, overflow or malformed_json. ``fresh_rows`` tells how many of the
     entity's rows are lost over that column.
     """
-    source = open_source(spark, source, CATALOG, *DATA_TABLES)
 
-    def faults(mart: Mart) -> DataFrame:
-        entity = f"{mart.id_column} AS entity_id"
-        return union_all(
-            rows.where(unfit(fields)).selectExpr(TENANT, entity, "weight", violations(fields))
-            for fields, rows in weighted_parts(mart, source)
-        )
+    def faults(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+        faulty = encode_json(rows, fields).where(unfit(fields))
+        return faulty.selectExpr("*", f"{violations(fields)} AS finding")
 
-    found = labelled("mart", {mart.name: faults(mart) for mart in DAILY_MARTS})
+    found = _findings(spark, source, faults).selectExpr("*", "inline_outer(finding)")
     value = ["mart", TENANT, "entity_id", "column_name", "reason"]
     return summarise(found, value, fresh_rows="sum(weight)")
 
@@ -45,30 +49,39 @@ def column_fit_profile(spark: SparkSession, source: AnySource) -> DataFrame:
 
     ``cut_rows`` only have spaces past the limit and still load; ``too_long_rows`` don't.
     """
-    source = open_source(spark, source, CATALOG, *DATA_TABLES)
-    profiles = {
-        mart.name: union_all(_profile(rows, fields) for fields, rows in weighted_parts(mart, source))
-        for mart in DAILY_MARTS
-    }
-    return labelled("mart", profiles)
-
 
-def _profile(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, weight, 0)), 0)"
+    def limited(fields: Sequence[Field]) -> list[Field]:
+        return [field for field in fields if field.max_length and not field.json]
 
-    def measures(name: str, limit: int) -> str:
-        refused = rows_where(too_long(name, limit))
-        return f"""struct(
-            '{name}' AS column_name,
-            {limit} AS max_length,
-            max(length({name})) AS longest,
-            {rows_where(f"{name} IS NULL")} AS null_rows,
-            {rows_where(f"length({name}) > {limit}")} - {refused} AS cut_rows,
-            {refused} AS too_long_rows)"""
+    def sizes(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+        """Each value as one number, so that no text is shuffled: its length, negated if too long."""
+        each = [f"length({f.name}) * IF({too_long(f.name, f.max_length)}, -1, 1)" for f in limited(fields)]
+        return rows.selectExpr("*", f"array({', '.join(each)}) AS finding")
 
-    limited = [measures(f.name, f.max_length) for f in fields if f.max_length and not f.json]
-    return rows.selectExpr(f"array({', '.join(limited)}) AS measured").selectExpr("inline(measured)")
+    column = ["mart", "role", "place"]
+    values = _findings(spark, source, sizes).selectExpr("*", "posexplode_outer(finding) AS (place, size)")
+    declared = [
+        (mart.name, role or OWN, place, field.name, field.max_length)
+        for mart in DAILY_MARTS
+        for role in dict.fromkeys(field.role for field in mart.fields)
+        for place, field in enumerate(limited(mart.fields_of(role)))
+    ]
+    schema = "mart string, role string, place int, column_name string, max_length int"
+    measured = summarise(
+        literal_frame(spark, declared, schema).join(
+            summarise(values, [*column, "size"], n="sum(weight)"), column, "left"
+        ),
+        ["mart", "column_name", "max_length"],
+        longest="max(abs(size))",
+        filled_rows="sum(IF(size IS NULL, 0, n))",
+        cut_rows="sum(n) FILTER (WHERE size > max_length)",
+        too_long_rows="sum(n) FILTER (WHERE size < 0)",
+    )
+    # The tenant is never null, so the fullest column of a mart tells how many rows it has.
+    null_rows = "max(filled_rows) OVER (PARTITION BY mart) - filled_rows AS null_rows"
+    return measured.selectExpr(
+        "mart", "column_name", "max_length", "longest", null_rows, *or_zero("cut_rows", "too_long_rows")
+    )
 
 
 def cash_control_totals(spark: SparkSession, source: AnySource) -> DataFrame:

@@ -9,6 +9,10 @@ class ConfigurationError(MartloomError):
     """A required setting is absent or unusable."""
 
 
+class DeclarationError(MartloomError):
+    """A table or mart is declared in a way that can't work."""
+
+
 class MissingColumns(MartloomError):
     """An input lacks a declared column. Raised before anything is written."""
 

@@ -10,26 +10,26 @@ from martloom.operators.frames import cached, pin, summarise
 from martloom.plans.flatten import root_columns, with_lookups
 from martloom.plans.marts import AGREEMENT_MART
 from martloom.schema import TENANT
-from martloom.sinks.files import write_output
+from martloom.sinks.files import Output, Rejects
 from martloom.sources import AnySource, open_source
-from martloom.sources.extracts import TEMPORAL_FIELDS, check_lines, final_lines, read_extracts, typed
+from martloom.sources.extracts import EXTRACT, TEMPORAL_FIELDS, check_lines, final_lines, read_extracts, typed
 from martloom.storage import scratch_folder
 
 DEFAULT_BACKFILL_DAY = date(2020, 2, 28)
 
 
 def extract_typed(
-    spark: SparkSession, extracts: str | DataFrame, output: str | None = None
+    spark: SparkSession, extracts: str | DataFrame, rejects: str | None = None
 ) -> DataFrame:
     """Each delivered line once, with its dates and instants typed and its faults listed.
 
     Invalid text gives a null and puts the column in ``bad_columns``, as does a null id. Those
-    lines aren't ``accepted``, and are written with their original text to
-    ``<output>/extract_rejects``. The output folder defaults to a new scratch folder.
+    lines aren't ``accepted``, and are written with their original text under
+    ``<rejects>/agreement_extract``. That folder defaults to a new scratch folder.
     """
     lines = check_lines(read_extracts(spark, extracts))
     faulty = lines.where("size(bad_columns) > 0").distinct()
-    write_output(faulty, output or scratch_folder(spark), "extract_rejects")
+    Rejects(spark, rejects or scratch_folder(spark)).write(EXTRACT.name, faulty)
     columns = ["line_id", TENANT, "run_date", "id", *(field.name for field in TEMPORAL_FIELDS)]
     return (
         typed(lines)
@@ -59,8 +59,8 @@ def agreement_backfill_as_of(
     lines = lines.join(last_runs, [TENANT, "run_date"], "semi")
     with cached(check_lines(final_lines(lines).unionByName(lines.where("id IS NULL")))) as checked:
         left_out = checked.where("size(bad_columns) > 0").distinct()
-        write_output(left_out, output, f"agreement_snapshot_rejects/as_of={day}")
+        Output(spark, f"{output}/agreement_snapshot_rejects").write(f"as_of={day}", left_out)
         valid = typed(checked.where("size(bad_columns) = 0"))
         rows = with_lookups(AGREEMENT_MART, source, root_columns(AGREEMENT_MART, valid, "run_date"))
         rows = rows.selectExpr(*AGREEMENT_MART.columns, "run_date")
-        return write_output(rows, output, f"agreement_snapshot/as_of={day}")
+        return Output(spark, f"{output}/agreement_snapshot").write(f"as_of={day}", rows)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from martloom.errors import ConfigurationError
+from martloom.jobs.load import source_tables
 from martloom.operators.frames import cached, pin, summarise
-from martloom.operators.tenants import of_tenants
+from martloom.operators.tenants import tenant_names
 from martloom.operators.validation import FITS, accepted, check, refused, stored_value
 from martloom.plans.flatten import flatten_checked, with_lookups
 from martloom.plans.spec import Mart
@@ -18,11 +20,7 @@ from martloom.sources import AnySource, open_source
 
 
 def upsert_edited(
-    spark: SparkSession,
-    mart: Mart,
-    source: AnySource,
-    warehouse: str | Warehouse,
-    run_id: str | None = None,
+    spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart, run_id: str | None = None
 ) -> None:
     """Merge in only the roots edited since their tenant's latest stored ``modified``.
 
@@ -32,20 +30,19 @@ def upsert_edited(
     The marks move only together with the rows, so a retry neither skips nor doubles any.
     """
     if "modified" not in mart.columns:
-        raise ValueError(f"mart {mart.name} keeps no edit time, so it can only be loaded in full")
-    source, warehouse = open_source(spark, source), open_parquet_warehouse(spark, warehouse)
+        raise ConfigurationError(f"mart {mart.name} keeps no edit time, so it can only be loaded in full")
+    warehouse = open_parquet_warehouse(spark, warehouse)
     table = warehouse.table(mart)
     marks = pin(summarise(table.read(), [TENANT], _mark="max(modified)"))
-    edited = source.owned(mart.root).join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE")
-    with cached(flatten_checked(mart, source, edited)) as fresh:
-        # Recorded first, because a later run's mark may be past the refused rows.
-        warehouse.rejects.write(mart.name, refused(fresh, mart.fields), run_id)
-        table.upsert(accepted(fresh, mart.fields), mart.key)
+    with open_source(spark, source).settled(source_tables([mart])) as settled:
+        roots = settled.owned(mart.root).join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE")
+        with cached(flatten_checked(mart, settled, roots), *mart.key, FITS) as fresh:
+            # Recorded first, because a later run's mark may be past the refused rows.
+            warehouse.rejects.write(mart.name, refused(fresh, mart.fields), run_id)
+            table.upsert(accepted(fresh, mart.fields), mart.key)
 
 
-def refresh_lookups(
-    spark: SparkSession, mart: Mart, source: AnySource, warehouse: str | Warehouse
-) -> None:
+def refresh_lookups(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> None:
     """Set the looked-up columns of the stored rows anew, from the ids that those rows hold.
 
     Editing a partner or a person doesn't touch the edit time of the rows that show their details.
@@ -61,7 +58,11 @@ def refresh_lookups(
         field.name: replace(field, name=prefix + field.name)
         for field in mart.fields_of(*(join.role for join in mart.lookups))
     }
-    stored = of_tenants(table.read(), source.owners(mart.root))
-    checked = check(with_lookups(mart, source, stored, prefix), list(new.values()))
     values = {name: f"IF({FITS}, {stored_value(f)}, {name}) AS {name}" for name, f in new.items()}
-    table.rewrite(checked.selectExpr(*(values.get(name, name) for name in mart.columns)))
+
+    def refreshed(stored: DataFrame) -> DataFrame:
+        checked = check(with_lookups(mart, source, stored, prefix), list(new.values()))
+        return checked.selectExpr(*(values.get(name, name) for name in mart.columns))
+
+    owners = set(tenant_names(source.owners(mart.root)))
+    table.update((partition for partition in table.partitions() if partition[0] in owners), refreshed)

@@ -1,4 +1,4 @@
-"""Cleaning up what the daily loads leave behind."""
+"""Moving a warehouse, and cleaning up what the daily loads leave behind."""
 
 from __future__ import annotations
 
@@ -6,16 +6,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.errors import ConfigurationError, WarehouseError
 from martloom.operators.frames import latest, materialise, summarise
 from martloom.operators.joins import attach
 from martloom.operators.tenants import tenant_names
 from martloom.plans.marts import DAILY_MARTS
 from martloom.plans.spec import Mart
-from martloom.sinks import AnyWarehouse, open_parquet_warehouse, open_warehouse
+from martloom.session import concurrently
+from martloom.sinks import AnyWarehouse, open_parquet_warehouse, open_warehouse, stored_rows
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import AnySource, open_source
 
 
+def copy_warehouse(
+    spark: SparkSession, origin: AnyWarehouse, warehouse: str | Warehouse, marts: Sequence[Mart] = DAILY_MARTS
+) -> None:
+    """Create the marts' tables in a new warehouse, with the rows of another one or of its dump.
+
+    Unlike a rebuild from the source, this keeps the tenants that no load takes any more.
+    """
+    warehouse = open_parquet_warehouse(spark, warehouse)
+    if taken := [mart.name for mart in marts if warehouse.exists(mart) and warehouse.table(mart).tenants()]:
+        raise WarehouseError(f"{warehouse.location} already has rows in {', '.join(taken)}")
+
+    def copy(mart: Mart) -> None:
+        rows = stored_rows(spark, origin, mart)
+        warehouse.ensure(mart).append(rows)
+
+    concurrently(spark, copy, marts, open_warehouse(spark, origin).concurrency)
+
+
 def purge_vanished_tenants(
     spark: SparkSession,
     source: AnySource,
@@ -32,11 +52,13 @@ def purge_vanished_tenants(
     for mart in marts:
         table = warehouse.table(mart)
         purged[mart.name] = sorted(table.tenants() - listed)
+        if purged[mart.name] and not listed:
+            raise WarehouseError("the source lists no schema at all; refusing to purge every tenant")
         table.delete_tenants(purged[mart.name])
     return purged
 
 
-def repair_duplicates(spark: SparkSession, mart: Mart, warehouse: str | Warehouse) -> DataFrame:
+def repair_duplicates(spark: SparkSession, warehouse: str | Warehouse, mart: Mart) -> DataFrame:
     """Leave one row for each entity that overlapping runs have stored several times.
 
     The latest ``modified`` wins, then the greatest values in column order, so the choice doesn't
@@ -44,12 +66,16 @@ def repair_duplicates(spark: SparkSession, mart: Mart, warehouse: str | Warehous
     that have some are rewritten. Returns each repaired entity's key and its ``removed_rows``.
     """
     if mart.bridges:
-        raise ValueError(f"mart {mart.name} is meant to have several rows per entity")
+        raise ConfigurationError(f"mart {mart.name} is meant to have several rows per entity")
     table = open_parquet_warehouse(spark, warehouse).table(mart)
-    stored = table.read()
-    surplus = summarise(stored, mart.key, removed_rows="count(*) - 1").where("removed_rows > 0")
+    surplus = summarise(table.read(), mart.key, removed_rows="count(*) - 1").where("removed_rows > 0")
     surplus = materialise(surplus)
     values = [name for name in mart.columns if name not in mart.key]
     order = sorted(values, key=lambda name: name != "modified")
-    table.upsert(latest(attach(stored, surplus, mart.key, "semi"), mart.key, order), mart.key)
+
+    def repaired(stored: DataFrame) -> DataFrame:
+        single, repeated = (attach(stored, surplus, mart.key, how) for how in ("anti", "semi"))
+        return single.unionByName(latest(repeated, mart.key, order))
+
+    table.update(table.partitions_of(surplus), repaired)
     return surplus

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.operators.frames import labelled, union_all
+from martloom.errors import ConfigurationError
+from martloom.operators.frames import labelled, materialise, union_all
 from martloom.operators.ranking import with_position
 from martloom.plans.marts import INTERVENTION_MART
 from martloom.schema import TENANT, Table
 from martloom.session import concurrently
-from martloom.sinks.files import write_output
 from martloom.sources import AnySource, open_source
 from martloom.sources.parquet import dataset_name
 from martloom.sources.tables import (
@@ -22,7 +22,7 @@ from martloom.sources.tables import (
     STAFF,
     USER,
 )
-from martloom.storage import scratch_folder
+from martloom.storage import Location, scratch_folder
 
 
 def closed_sample(
@@ -35,7 +35,9 @@ def closed_sample(
     full source. Returns the ``table_name``, tenant and ``id`` of every row chosen.
     """
     source = open_source(spark, source, CATALOG, *DATA_TABLES)
-    output = output or scratch_folder(spark)
+    folder = Location(spark, output) if output else scratch_folder(spark)
+    if folder.names():
+        raise ConfigurationError(f"a sample needs an empty folder, which {folder} is not")
     sample: dict[Table, DataFrame] = {}
 
     def keep(wanted: dict[Table, DataFrame | None]) -> None:
@@ -44,7 +46,7 @@ def closed_sample(
         def copy(table: Table) -> DataFrame:
             rows, keys = source.read(table), wanted[table]
             rows = rows if keys is None else rows.join(keys, keys.columns, "semi")
-            return write_output(rows, output, dataset_name(table))
+            return materialise(rows, folder / dataset_name(table))
 
         sample.update(zip(wanted, concurrently(spark, copy, wanted, source.concurrency)))
 

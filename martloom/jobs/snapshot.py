@@ -15,7 +15,6 @@ from martloom.errors import SourceChanged
 from martloom.operators.frames import labelled, summarise
 from martloom.schema import TENANT, Table
 from martloom.session import concurrently
-from martloom.sinks.files import write_output
 from martloom.sources import AnySource, open_source
 from martloom.sources.base import Source
 from martloom.sources.parquet import dataset_name
@@ -57,7 +56,7 @@ def _copy(source: Source, folder: Location) -> None:
     with source.frozen(SNAPSHOT_TABLES) as still:
 
         def copy(table: Table) -> None:
-            write_output(still.read(table), folder, dataset_name(table))
+            still.read(table).write.parquet(f"{folder}/{dataset_name(table)}")
 
         concurrently(source.spark, copy, SNAPSHOT_TABLES, still.concurrency)
 

@@ -1,106 +1,102 @@
-"""Trial runs: the real jobs, on a throw-away copy of a dumped warehouse.
+"""Trial runs: the real jobs, on a throw-away copy of the warehouse.
 
-Each takes one folder that holds the source tables (``src_*.parquet``) and a dump of the warehouse
-(``wh_*.parquet``). It restores the dump in scratch space, runs its job there and returns what the
-job left behind, so the effect of a run can be seen before it touches the real warehouse.
+Each copies the tables that it needs to scratch space, runs its job there and returns what the job
+left behind, so the effect of a run can be seen before it touches the real warehouse. The
+``warehouse`` to copy defaults to the dump (``wh_*.parquet``) in the source's folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.jobs.incremental import refresh_lookups, upsert_edited
-from martloom.jobs.load import load_mart, rebuild, set_up
-from martloom.jobs.maintenance import purge_vanished_tenants, repair_duplicates
-from martloom.operators.frames import labelled, or_zero, pin
+from martloom.jobs.load import load_marts, rebuild, set_up
+from martloom.jobs.maintenance import copy_warehouse, purge_vanished_tenants, repair_duplicates
+from martloom.operators.frames import labelled, literal_frame, or_zero, pin, summarise
 from martloom.operators.tenants import count_per_tenant
 from martloom.operators.validation import accepted
 from martloom.plans.flatten import flatten_checked
-from martloom.plans.marts import (
-    AGREEMENT_MART,
-    DAILY_MARTS,
-    INTERVENTION_MART,
-    PARTNER_MART,
-    STAFF_MART,
-)
+from martloom.plans.marts import AGREEMENT_MART, DAILY_MARTS, INTERVENTION_MART, PARTNER_MART, STAFF_MART
 from martloom.plans.spec import Mart
 from martloom.schema import TENANT
 from martloom.session import concurrently
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
-from martloom.sources.parquet import read_warehouse_dump
 from martloom.storage import scratch_folder
 
 DEFAULT_RELOADED_TENANTS = ("vorava", "007", "d'ormuth", "no_such_tenant")
 
 
-def restore_dump(spark: SparkSession, folder: str, *marts: Mart) -> Warehouse:
-    """A new warehouse in scratch space that holds the dumped rows of these marts."""
-    warehouse = Warehouse(spark, scratch_folder(spark))
-
-    def restore(mart: Mart) -> None:
-        warehouse.create(mart).append(read_warehouse_dump(spark, folder, mart))
-
-    concurrently(spark, restore, marts)
-    return warehouse
+def scratch_copy(spark: SparkSession, warehouse: str, *marts: Mart) -> Warehouse:
+    """A new warehouse in scratch space that holds the rows of these marts."""
+    copy = Warehouse(spark, scratch_folder(spark))
+    copy_warehouse(spark, warehouse, copy, marts)
+    return copy
 
 
-def _after_load(spark: SparkSession, folder: str, mart: Mart, **options) -> DataFrame:
-    warehouse = restore_dump(spark, folder, mart)
-    load_mart(spark, mart, folder, warehouse, **options)
-    return warehouse.read(mart)
+def _after_load(spark: SparkSession, source: str, warehouse: str | None, mart: Mart, **options) -> DataFrame:
+    copy = scratch_copy(spark, warehouse or source, mart)
+    load_marts(spark, source, copy, [mart], **options)
+    return copy.read(mart)
 
 
-def load_partner(spark: SparkSession, folder: str) -> DataFrame:
+def load_partner(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The partner table after the daily load."""
-    return _after_load(spark, folder, PARTNER_MART)
+    return _after_load(spark, source, warehouse, PARTNER_MART)
 
 
-def load_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def load_agreement(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The agreement table after the daily load."""
-    return _after_load(spark, folder, AGREEMENT_MART)
+    return _after_load(spark, source, warehouse, AGREEMENT_MART)
 
 
-def load_intervention(spark: SparkSession, folder: str) -> DataFrame:
+def load_intervention(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The intervention table after the daily load."""
-    return _after_load(spark, folder, INTERVENTION_MART)
+    return _after_load(spark, source, warehouse, INTERVENTION_MART)
 
 
 def reload_named_tenants(
-    spark: SparkSession, folder: str, tenants: Sequence[str] = DEFAULT_RELOADED_TENANTS
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    tenants: Sequence[str] = DEFAULT_RELOADED_TENANTS,
 ) -> DataFrame:
     """The agreement table after only the named tenants have been reloaded."""
-    return _after_load(spark, folder, AGREEMENT_MART, tenants=tenants)
+    return _after_load(spark, source, warehouse, AGREEMENT_MART, tenants=tenants)
 
 
-def load_agreement_twice(spark: SparkSession, folder: str) -> DataFrame:
+def load_agreement_twice(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The agreement table after the daily load has run twice, as when a scheduler repeats it."""
-    warehouse = restore_dump(spark, folder, AGREEMENT_MART)
+    copy = scratch_copy(spark, warehouse or source, AGREEMENT_MART)
     for _ in range(2):
-        load_mart(spark, AGREEMENT_MART, folder, warehouse)
-    return warehouse.read(AGREEMENT_MART)
+        load_marts(spark, source, copy, [AGREEMENT_MART])
+    return copy.read(AGREEMENT_MART)
 
 
-def append_agreements(spark: SparkSession, folder: str) -> DataFrame:
+def append_agreements(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The agreement table after fresh rows were added with nothing deleted, as if runs overlapped."""
-    table = restore_dump(spark, folder, AGREEMENT_MART).table(AGREEMENT_MART)
-    fresh = flatten_checked(AGREEMENT_MART, open_source(spark, folder))
+    table = scratch_copy(spark, warehouse or source, AGREEMENT_MART).table(AGREEMENT_MART)
+    fresh = flatten_checked(AGREEMENT_MART, open_source(spark, source))
     table.append(accepted(fresh, AGREEMENT_MART.fields))
     return table.read()
 
 
-def load_partner_strict(spark: SparkSession, folder: str) -> DataFrame:
+def restored_partners(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The stored partners, moved to a newly created table. Fails if today's limits refuse any."""
+    return scratch_copy(spark, warehouse, PARTNER_MART).read(PARTNER_MART)
+
+
+def load_partner_strict(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """What a partner load does to each tenant if one unfit row refuses its whole tenant."""
-    warehouse = restore_dump(spark, folder, PARTNER_MART)
-    before = pin(count_per_tenant(warehouse.read(PARTNER_MART), "rows_before"))
-    report = load_mart(spark, PARTNER_MART, folder, warehouse, strict=True)
+    copy = scratch_copy(spark, warehouse or source, PARTNER_MART)
+    before = pin(count_per_tenant(copy.read(PARTNER_MART), "rows_before"))
     return (
-        report.withColumnRenamed("fresh_rows", "source_rows")
+        load_marts(spark, source, copy, [PARTNER_MART], strict=True)
+        .withColumnRenamed("fresh_rows", "source_rows")
         .join(before, TENANT, "full")
-        .join(count_per_tenant(warehouse.read(PARTNER_MART), "rows_after"), TENANT, "left")
+        .join(count_per_tenant(copy.read(PARTNER_MART), "rows_after"), TENANT, "left")
         .selectExpr(
             TENANT,
             "coalesce(outcome, 'untouched') AS outcome",
@@ -111,76 +107,70 @@ def load_partner_strict(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def init_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def init_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     """The columns of the tables that setup creates, with each table's rows before and after."""
-    warehouse = restore_dump(spark, folder, *DAILY_MARTS)
+    copy = scratch_copy(spark, warehouse, *DAILY_MARTS)
 
     def row_counts() -> list[int]:
-        return concurrently(spark, lambda mart: warehouse.read(mart).count(), DAILY_MARTS)
+        return concurrently(spark, lambda mart: copy.read(mart).count(), DAILY_MARTS)
 
     counts_before = row_counts()
-    set_up(spark, warehouse)
+    set_up(spark, copy)
     columns = [
         (mart.name, field.name, field.type, field.max_length, field.required, before, after)
         for mart, before, after in zip(DAILY_MARTS, counts_before, row_counts())
-        for field in warehouse.table(mart).describe()
+        for field in copy.table(mart).describe()
     ]
-    schema = pa.schema(
-        {
-            **dict.fromkeys(["mart", "column_name", "data_type"], pa.string()),
-            "max_length": pa.int32(),
-            "required": pa.bool_(),
-            **dict.fromkeys(["rows_before", "rows_after"], pa.int64()),
-        }
-    )
-    return spark.createDataFrame(pa.table(list(zip(*columns)), schema=schema))
+    schema = """mart string, column_name string, data_type string, max_length int, required boolean,
+        rows_before bigint, rows_after bigint"""
+    return literal_frame(spark, columns, schema)
 
 
-def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def full_refresh(spark: SparkSession, source: str) -> DataFrame:
     """What each tenant gets when the whole warehouse is built from nothing."""
-    return rebuild(spark, folder, Warehouse(spark, scratch_folder(spark)))
+    return rebuild(spark, source, Warehouse(spark, scratch_folder(spark)))
 
 
-def declared_staff_mart(spark: SparkSession, folder: str) -> DataFrame:
+def declared_staff_mart(spark: SparkSession, source: str) -> DataFrame:
     """The staff table after setup and one load, both driven by its declaration alone."""
     warehouse = Warehouse(spark, scratch_folder(spark))
     set_up(spark, warehouse, [STAFF_MART])
-    load_mart(spark, STAFF_MART, folder, warehouse)
+    load_marts(spark, source, warehouse, [STAFF_MART])
     return warehouse.read(STAFF_MART)
 
 
-def tenant_purge(spark: SparkSession, folder: str) -> DataFrame:
+def tenant_purge(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Each tenant's rows in each table, before and after the vanished tenants are deleted."""
-    warehouse = restore_dump(spark, folder, *DAILY_MARTS)
+    copy, key = scratch_copy(spark, warehouse or source, *DAILY_MARTS), ["mart", TENANT]
 
     def row_counts(name: str) -> DataFrame:
-        counts = {mart.name: count_per_tenant(warehouse.read(mart), name) for mart in DAILY_MARTS}
-        return labelled("mart", counts)
+        stored = {mart.name: copy.read(mart).selectExpr(TENANT) for mart in DAILY_MARTS}
+        return summarise(labelled("mart", stored), key, **{name: "count(*)"})
 
     before = pin(row_counts("rows_before"))
-    purge_vanished_tenants(spark, folder, warehouse)
-    return before.join(row_counts("rows_after"), ["mart", TENANT], "left").selectExpr(
-        "mart", TENANT, "rows_after IS NULL AS purged", "rows_before", *or_zero("rows_after")
+    purge_vanished_tenants(spark, source, copy)
+    return before.join(row_counts("rows_after"), key, "left").selectExpr(
+        *key, "rows_after IS NULL AS purged", "rows_before", *or_zero("rows_after")
     )
 
 
-def agreement_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def agreement_incremental_upsert(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The agreement table after the rows edited since the last load have been merged in."""
-    warehouse = restore_dump(spark, folder, AGREEMENT_MART)
-    upsert_edited(spark, AGREEMENT_MART, folder, warehouse)
-    return warehouse.read(AGREEMENT_MART)
+    copy = scratch_copy(spark, warehouse or source, AGREEMENT_MART)
+    upsert_edited(spark, source, copy, AGREEMENT_MART)
+    return copy.read(AGREEMENT_MART)
 
 
-def agreement_lookup_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def agreement_lookup_refresh(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The agreement table after its partner, signer and manager details have been set anew."""
-    warehouse = restore_dump(spark, folder, AGREEMENT_MART)
-    refresh_lookups(spark, AGREEMENT_MART, folder, warehouse)
-    return warehouse.read(AGREEMENT_MART)
+    copy = scratch_copy(spark, warehouse or source, AGREEMENT_MART)
+    refresh_lookups(spark, source, copy, AGREEMENT_MART)
+    return copy.read(AGREEMENT_MART)
 
 
-def warehouse_duplicate_repair(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_duplicate_repair(spark: SparkSession, warehouse: str) -> DataFrame:
     """The agreement table with one row left per agreement, and how many were removed for it."""
-    warehouse = restore_dump(spark, folder, AGREEMENT_MART)
-    repaired = repair_duplicates(spark, AGREEMENT_MART, warehouse)
-    rows = warehouse.read(AGREEMENT_MART).join(repaired, AGREEMENT_MART.key, "left")
+    copy = scratch_copy(spark, warehouse, AGREEMENT_MART)
+    repaired = repair_duplicates(spark, copy, AGREEMENT_MART)
+    rows = copy.read(AGREEMENT_MART).join(repaired, AGREEMENT_MART.key, "left")
     return rows.selectExpr(*AGREEMENT_MART.columns, *or_zero("removed_rows"))

@@ -5,13 +5,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from martloom.errors import MartloomError
 from martloom.storage import Location, scratch_folder
 
 MAX_PINNED_ROWS = 200_000
 
+# Far more tenants or partitions than a catalog could serve.
+MAX_COLLECTED_ROWS = 1_000_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, pairwise, so that planning stays cheap for hundreds of inputs."""
@@ -64,13 +72,20 @@ def or_zero(*counts: str) -> list[str]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Their lineage stays, so a lost executor only costs time."""
-    rows.persist()
+def cached(rows: DataFrame, *apart: str) -> Iterator[DataFrame]:
+    """Keep wide rows on the executors' disks for several actions.
+
+    Their lineage stays, so a lost executor only costs time. Spark's cache is slow to encode text
+    column by column, so all columns are packed in one struct, which it merely copies. Those in
+    ``apart`` stay outside of it, for the actions that read nothing else.
+    """
+    packed = [name for name in rows.columns if name not in apart]
+    held = rows.selectExpr(*apart, f"struct({', '.join(packed)}) AS _packed")
+    held.persist(StorageLevel.DISK_ONLY)
     try:
-        yield rows
+        yield held.selectExpr(*(name if name in apart else f"_packed.{name}" for name in rows.columns))
     finally:
-        rows.unpersist()
+        held.unpersist()
 
 
 def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
@@ -92,6 +107,21 @@ def pin(summary: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
+def collect_small(summary: DataFrame) -> list[Row]:
+    """Collect a summary with one row per tenant or partition; an implausible number is an error."""
+    found = summary.limit(MAX_COLLECTED_ROWS + 1).collect()
+    if len(found) > MAX_COLLECTED_ROWS:
+        raise MartloomError(f"found over {MAX_COLLECTED_ROWS} tenants or partitions")
+    return found
+
+
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a DataFrame. Through Arrow, it takes no Python task to read them."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimiser's size estimate: close for files and filled caches, high after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,13 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.errors import MartloomError
-from martloom.operators.frames import summarise
+from martloom.operators.frames import collect_small, summarise
 from martloom.schema import TENANT
 
-# Every tenant is a partition of each warehouse table, so their number has to stay modest.
-MAX_TENANTS = 100_000
-
 
 def of_tenants(rows: DataFrame, tenants: DataFrame | Iterable[str]) -> DataFrame:
     """The rows of the given tenants. Both forms prune a table partitioned by tenant."""
@@ -24,15 +20,7 @@ def of_tenants(rows: DataFrame, tenants: DataFrame | Iterable[str]) -> DataFrame
 
 def tenant_names(rows: DataFrame) -> list[str]:
     """The tenants that occur in ``rows``."""
-    return sorted(row[TENANT] for row in collect_tenants(rows.selectExpr(TENANT).distinct()))
-
-
-def collect_tenants(summary: DataFrame) -> list:
-    """Collect a summary that has one row per tenant, refusing an implausible number of them."""
-    found = summary.limit(MAX_TENANTS + 1).collect()
-    if len(found) > MAX_TENANTS:
-        raise MartloomError(f"found over {MAX_TENANTS} tenants; is {TENANT} the right column?")
-    return found
+    return sorted(row[TENANT] for row in collect_small(rows.selectExpr(TENANT).distinct()))
 
 
 def count_per_tenant(rows: DataFrame, name: str) -> DataFrame:

@@ -59,12 +59,12 @@ def unfit(fields: Sequence[Field]) -> str:
 
 
 def violations(fields: Sequence[Field]) -> str:
-    """A SQL generator of one ``column_name, reason`` row for each value that doesn't fit."""
+    """SQL for an array with the ``column_name`` and ``reason`` of each value that doesn't fit."""
     verdicts = ["named_struct('column_name', '', 'reason', string(NULL))"]
     for field in filter(_rules, fields):
         cases = " ".join(f"WHEN {rule} THEN '{reason}'" for reason, rule in _rules(field).items())
         verdicts.append(f"named_struct('column_name', '{field.name}', 'reason', CASE {cases} END)")
-    return f"inline(filter(array({', '.join(verdicts)}), verdict -> verdict.reason IS NOT NULL))"
+    return f"filter(array({', '.join(verdicts)}), verdict -> verdict.reason IS NOT NULL)"
 
 
 def stored_value(field: Field) -> str:
@@ -74,9 +74,9 @@ def stored_value(field: Field) -> str:
     return rounded(field.name, field.type) if field.is_amount else field.name
 
 
-def check(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add the column ``FITS``. Reasons are worked out later, for the refused rows alone."""
-    return rows.selectExpr("*", f"({unfit(fields)}) IS NOT TRUE AS {FITS}")
+def check(rows: DataFrame, fields: Sequence[Field], verdict: str = FITS) -> DataFrame:
+    """Add a column that tells whether a row fits. Reasons are worked out for refused rows alone."""
+    return rows.selectExpr("*", f"({unfit(fields)}) IS NOT TRUE AS {verdict}")
 
 
 def accepted(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -87,4 +87,4 @@ def accepted(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
 def refused(checked: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """The other rows, uncut, once per offending value, with its ``column_name`` and ``reason``."""
     flags = [malformed_flag(field) for field in fields if field.json]
-    return checked.where(f"NOT {FITS}").selectExpr("*", violations(fields)).drop(FITS, *flags)
+    return checked.where(f"NOT {FITS}").selectExpr("*", f"inline({violations(fields)})").drop(FITS, *flags)

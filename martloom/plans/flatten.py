@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martloom.functions.json_text import or_json_null
-from martloom.operators.fanout import Side, fan_out, link_counts, width
-from martloom.operators.joins import attach, lookup
-from martloom.operators.validation import check, encode_json, malformed_flag
+from martloom.operators.fanout import Side, fan_out
+from martloom.operators.joins import lookup
+from martloom.operators.validation import FITS, check, encode_json, malformed_flag
 from martloom.plans.spec import Bridge, Mart
-from martloom.schema import TENANT, Field
+from martloom.schema import TENANT
 from martloom.sources.base import Source
 from martloom.sources.tables import CATALOG
 
@@ -22,8 +19,9 @@ def flatten(mart: Mart, source: Source) -> DataFrame:
 
     No row is filtered out, whatever its flags say and whether or not its ids match anything.
     """
-    rows = _multiplied(mart, source, _entities(mart, source), checked=False)
-    return rows.selectExpr(
+    roots = source.open(CATALOG, mart.root, *mart.joined_tables).owned(mart.root)
+    entities = with_lookups(mart, source, root_columns(mart, roots))
+    return fan_out(entities, sides(mart, source), mart.key).selectExpr(
         *(f"{or_json_null(f.name)} AS {f.name}" if f.json else f.name for f in mart.fields)
     )
 
@@ -31,11 +29,19 @@ def flatten(mart: Mart, source: Source) -> DataFrame:
 def flatten_checked(mart: Mart, source: Source, roots: DataFrame | None = None) -> DataFrame:
     """The mart's rows checked against its limits, ready for ``accepted`` and ``refused``.
 
-    ``roots`` are rows of the root table to use in place of all the qualifying tenants' rows.
+    ``roots`` are rows of the root table to use in place of all the qualifying tenants' rows. Each
+    root and each link is checked once, before the links multiply the rows.
     """
-    rows = _multiplied(mart, source, _entities(mart, source, roots, checked=True), checked=True)
-    flags = [malformed_flag(field) for field in mart.fields if field.json]
-    return check(rows.selectExpr(*mart.columns, *flags), mart.fields)
+    source.open(*mart.joined_tables, *([CATALOG, mart.root] if roots is None else []))
+    roots = root_columns(mart, source.owned(mart.root) if roots is None else roots)
+    entities = with_lookups(mart, source, encode_json(roots, mart.fields))
+    entities = check(entities, mart.fields_of(None, *(join.role for join in mart.lookups)))
+    verdicts = [FITS, *(f"{_fits_column(bridge)} IS NOT FALSE" for bridge in mart.bridges)]
+    return fan_out(entities, sides(mart, source, checked=True), mart.key).selectExpr(
+        *mart.columns,
+        *(malformed_flag(field) for field in mart.fields if field.json),
+        f"{' AND '.join(verdicts)} AS {FITS}",
+    )
 
 
 def with_lookups(mart: Mart, source: Source, rows: DataFrame, prefix: str = "") -> DataFrame:
@@ -44,64 +50,29 @@ def with_lookups(mart: Mart, source: Source, rows: DataFrame, prefix: str = "")
         details = {prefix + f.name: f.source_column for f in mart.fields_of(join.role)}
         for later in mart.lookups:
             if later.via.startswith(f"{join.role}."):
-                details[_id_column(mart, later.via)] = later.via.partition(".")[2]
-        rows = lookup(rows, source.read(join.table), _id_column(mart, join.via), **details)
+                details[id_column(mart, later.via)] = later.via.partition(".")[2]
+        rows = lookup(rows, source.read(join.table), id_column(mart, join.via), **details)
     return rows
 
 
 def root_columns(mart: Mart, roots: DataFrame, *extra: str) -> DataFrame:
     """The root's columns under the mart's names, the ids that the lookups follow, and ``extra``."""
     wanted = {field.name: field.source_column for field in mart.fields_of(None)}
-    wanted |= {_id_column(mart, j.via): j.via for j in mart.lookups if "." not in j.via}
+    wanted |= {id_column(mart, j.via): j.via for j in mart.lookups if "." not in j.via}
     return roots.selectExpr(*(f"{column} AS {name}" for name, column in wanted.items()), *extra)
 
 
+def id_column(mart: Mart, via: str) -> str:
+    """Where a lookup finds its id: in the mart's own column for it, or else in a helper column."""
+    kept = [field.name for field in mart.fields_of(None) if field.source_column == via]
+    return kept[0] if kept else "_" + via.replace(".", "_")
+
+
 def sides(mart: Mart, source: Source, checked: bool = False) -> list[Side]:
     """The links of each bridge, keyed like the mart's rows."""
     return [_side(mart, source, bridge, checked) for bridge in mart.bridges]
 
 
-def weighted_parts(mart: Mart, source: Source) -> list[tuple[Sequence[Field], DataFrame]]:
-    """The mart's values without multiplying its rows, for audits that only count.
-
-    One part holds the root's and the looked-up fields, and one the fields of each bridge. A part's
-    rows carry the mart's key and a ``weight``: the number of mart rows that show these values.
-    """
-    entities = _entities(mart, source, checked=True)
-    own = mart.fields_of(None, *(join.role for join in mart.lookups))
-    if not mart.bridges:
-        return [(own, entities.withColumn("weight", F.expr("1L")))]
-
-    every = sides(mart, source, checked=True)
-    keys = root_columns(mart, source.owned(mart.root)).selectExpr(*mart.key)
-    counts = link_counts(every, mart.key)
-    counted = keys.join(counts, mart.key, "left")
-    weighted = entities.join(counts, mart.key, "left").selectExpr("*", f"{width(every)} AS weight")
-    parts = [(own, weighted)]
-    for side in every:
-        weight = f"{width([other for other in every if other is not side])} AS weight"
-        no_link = counted.where(f"coalesce({side.count}, 0) = 0").selectExpr(*mart.key)
-        links = side.resolve(side.links.unionByName(no_link, allowMissingColumns=True))
-        weights = counted.selectExpr(*mart.key, weight)
-        parts.append((mart.fields_of(side.name), attach(links, weights, mart.key, "inner")))
-    return parts
-
-
-def _entities(
-    mart: Mart, source: Source, roots: DataFrame | None = None, checked: bool = False
-) -> DataFrame:
-    """One row per root. JSON is parsed here, once, rather than in each multiplied row."""
-    source.open(*mart.joined_tables, *([CATALOG, mart.root] if roots is None else []))
-    roots = source.owned(mart.root) if roots is None else roots
-    rows = with_lookups(mart, source, root_columns(mart, roots))
-    own = mart.fields_of(None, *(join.role for join in mart.lookups))
-    return encode_json(rows, own) if checked else rows
-
-
-def _multiplied(mart: Mart, source: Source, entities: DataFrame, checked: bool) -> DataFrame:
-    return fan_out(entities, sides(mart, source, checked), mart.key)
-
-
 def _side(mart: Mart, source: Source, bridge: Bridge, checked: bool) -> Side:
     via, fields = f"_{bridge.role}_id", mart.fields_of(bridge.role)
     details = {f.name: f.source_column for f in fields if f.source_column != "id"}
@@ -110,7 +81,7 @@ def _side(mart: Mart, source: Source, bridge: Bridge, checked: bool) -> Side:
     def resolve(links: DataFrame) -> DataFrame:
         rows = lookup(links, source.read(bridge.table), via, **details)
         rows = rows.selectExpr("*", *ids) if ids else rows
-        return encode_json(rows, fields) if checked else rows
+        return check(rows, fields, _fits_column(bridge)) if checked else rows
 
     links = source.read(bridge.links).selectExpr(
         TENANT, f"{bridge.root_key} AS {mart.id_column}", f"{bridge.via} AS {via}"
@@ -118,7 +89,5 @@ def _side(mart: Mart, source: Source, bridge: Bridge, checked: bool) -> Side:
     return Side(bridge.role, links, resolve)
 
 
-def _id_column(mart: Mart, via: str) -> str:
-    """Where a lookup finds its id: in the mart's own column for it, or else in a helper column."""
-    kept = [field.name for field in mart.fields_of(None) if field.source_column == via]
-    return kept[0] if kept else "_" + via.replace(".", "_")
+def _fits_column(bridge: Bridge) -> str:
+    return f"_{bridge.role}{FITS}"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+from martloom.errors import DeclarationError
 from martloom.schema import TENANT, Field, Table, check_name
 
 
@@ -56,13 +57,15 @@ class Mart(Table):
             else:
                 self._require([join.root_key, join.via], set(join.links.columns))
             if f"{join.role}.id" in known:
-                raise ValueError(f"mart {self.name} declares the role {join.role} twice")
+                raise DeclarationError(f"mart {self.name} declares the role {join.role} twice")
             known |= {f"{join.role}.{name}" for name in join.table.columns}
         self._require([field.origin or field.name for field in self.fields], known)
+        if any(field.role and (field.required or field.json) for field in self.fields):
+            raise DeclarationError(f"in mart {self.name}, only the root's columns can be required or JSON")
 
     def _require(self, names: list[str], known: set[str]) -> None:
         if unknown := [name for name in names if name not in known]:
-            raise ValueError(f"mart {self.name} refers to unknown columns: {', '.join(unknown)}")
+            raise DeclarationError(f"mart {self.name} refers to unknown columns: {', '.join(unknown)}")
 
     @property
     def id_column(self) -> str:
@@ -86,6 +89,7 @@ class Mart(Table):
 
     def narrowed(self, *names: str) -> Mart:
         """A mart with only the key and the named columns or roles, and the joins they need."""
+        self._require(list(names), {*self.columns, *(field.role for field in self.fields)})
         wanted = {*self.key, *names}
         kept = tuple(field for field in self.fields if {field.name, field.role} & wanted)
         roles = {field.role for field in kept}

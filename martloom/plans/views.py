@@ -5,6 +5,8 @@ No limits apply and nothing is stored. A narrow view performs only the joins tha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.plans.flatten import flatten
@@ -38,9 +40,9 @@ INTERVENTION_WITH_PARTNER = Mart(
 )
 
 
-def view(spark: SparkSession, source: AnySource, mart: Mart, *names: str) -> DataFrame:
+def view(spark: SparkSession, source: AnySource, mart: Mart, columns: Sequence[str] = ()) -> DataFrame:
     """A mart's key and the named columns or roles; the whole mart if none are named."""
-    return flatten(mart.narrowed(*names) if names else mart, open_source(spark, source))
+    return flatten(mart.narrowed(*columns) if columns else mart, open_source(spark, source))
 
 
 def _own_columns(mart: Mart) -> list[str]:
@@ -69,37 +71,37 @@ def intervention_with_partner(spark: SparkSession, source: AnySource) -> DataFra
 
 def partner_directory(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each partner's warehouse key with its name and vendor number."""
-    return view(spark, source, PARTNER_MART, "name", "vendor_number")
+    return view(spark, source, PARTNER_MART, ["name", "vendor_number"])
 
 
 def partner_flags(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each partner's flags. They are data like any other: a flagged partner is never left out."""
-    return view(spark, source, PARTNER_MART, "vision_synced", "blocked", "hidden", "deleted_flag")
+    return view(spark, source, PARTNER_MART, ["vision_synced", "blocked", "hidden", "deleted_flag"])
 
 
 def agreement_terms(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each agreement's own columns, with nothing looked up."""
-    return view(spark, source, AGREEMENT_MART, *_own_columns(AGREEMENT_MART))
+    return view(spark, source, AGREEMENT_MART, _own_columns(AGREEMENT_MART))
 
 
 def agreement_partners(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each agreement with the type and name of its partner."""
-    return view(spark, source, AGREEMENT_MART, "partner_id", "partner")
+    return view(spark, source, AGREEMENT_MART, ["partner_id", "partner"])
 
 
 def agreement_signers(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each agreement with the shared user who signed it."""
-    return view(spark, source, AGREEMENT_MART, "signed_by_id", "signed_by")
+    return view(spark, source, AGREEMENT_MART, ["signed_by_id", "signed_by"])
 
 
 def agreement_managers(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each agreement with the partner's staff member who manages it."""
-    return view(spark, source, AGREEMENT_MART, "partner_manager_id", "partner_manager")
+    return view(spark, source, AGREEMENT_MART, ["partner_manager_id", "partner_manager"])
 
 
 def agreement_parties(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each agreement's ten looked-up details, every one prefixed with its role."""
-    return view(spark, source, AGREEMENT_MART, *(join.role for join in AGREEMENT_MART.lookups))
+    return view(spark, source, AGREEMENT_MART, [join.role for join in AGREEMENT_MART.lookups])
 
 
 def agreements_lacking_details(spark: SparkSession, source: AnySource) -> DataFrame:
@@ -113,41 +115,41 @@ def agreements_lacking_details(spark: SparkSession, source: AnySource) -> DataFr
 
 def intervention_terms(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each intervention's own 23 columns, picked by name whatever their order at the source."""
-    return view(spark, source, INTERVENTION_MART, *_own_columns(INTERVENTION_MART))
+    return view(spark, source, INTERVENTION_MART, _own_columns(INTERVENTION_MART))
 
 
 def intervention_metadata(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each intervention's metadata as JSON text, which is ``null`` where it has none."""
-    return view(spark, source, INTERVENTION_MART, "metadata")
+    return view(spark, source, INTERVENTION_MART, ["metadata"])
 
 
 def intervention_org_signatories(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each intervention with the shared user who signed it."""
-    return view(spark, source, INTERVENTION_MART, "org_signatory_id", "org_signatory")
+    return view(spark, source, INTERVENTION_MART, ["org_signatory_id", "org_signatory"])
 
 
 def intervention_partner_signatories(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each intervention with the partner's staff member who signed it."""
     signatory_id = "partner_authorized_officer_signatory_id"
-    return view(spark, source, INTERVENTION_MART, signatory_id, "partner_signatory")
+    return view(spark, source, INTERVENTION_MART, [signatory_id, "partner_signatory"])
 
 
 def intervention_org_focal_points(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each intervention once per org focal point, or once with nulls if it has none."""
-    return view(spark, source, INTERVENTION_MART, "org_focal_point")
+    return view(spark, source, INTERVENTION_MART, ["org_focal_point"])
 
 
 def intervention_partner_focal_points(spark: SparkSession, source: AnySource) -> DataFrame:
     """Each intervention once per partner focal point, or once with nulls if it has none."""
-    return view(spark, source, INTERVENTION_MART, "partner_focal_point")
+    return view(spark, source, INTERVENTION_MART, ["partner_focal_point"])
 
 
 def intervention_focal_pairs(spark: SparkSession, source: AnySource) -> DataFrame:
     """Who works with whom: each intervention once per pair of org and partner focal point."""
-    return view(spark, source, INTERVENTION_MART, "org_focal_point", "partner_focal_point")
+    return view(spark, source, INTERVENTION_MART, ["org_focal_point", "partner_focal_point"])
 
 
 def intervention_emails(spark: SparkSession, source: AnySource) -> DataFrame:
     """The email addresses in an intervention's four roles, two from each table of people."""
     emails = [field.name for field in INTERVENTION_MART.fields if field.source_column == "email"]
-    return view(spark, source, INTERVENTION_MART, *emails)
+    return view(spark, source, INTERVENTION_MART, emails)

@@ -6,6 +6,8 @@ import re
 from dataclasses import dataclass
 from enum import Enum
 
+from martloom.errors import DeclarationError
+
 TENANT = "schema_name"
 
 # Reports list rows that belong to no tenant, such as users, under this name.
@@ -15,7 +17,7 @@ SHARED_SCHEMA = "public"
 def check_name(name: str) -> None:
     """Declared names go into SQL expressions unquoted, so they must be plain identifiers."""
     if not re.fullmatch(r"[a-z_][a-z0-9_]*", name):
-        raise ValueError(f"{name!r} is not a plain lower-case identifier")
+        raise DeclarationError(f"{name!r} is not a plain lower-case identifier")
 
 
 class Json(Enum):
@@ -62,15 +64,20 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields. A table without the tenant column is shared by all tenants."""
+    """A named list of fields. A table without the tenant column is shared by all tenants.
+
+    A stored table that gets many small updates names an id column in ``blocks_by``. Each tenant is
+    then stored in blocks of neighbouring ids, and an update rewrites only the blocks it touches.
+    """
 
     name: str
     fields: tuple[Field, ...]
+    blocks_by: str | None = None
 
     def __post_init__(self) -> None:
         check_name(self.name)
         if len(set(self.columns)) != len(self.fields):
-            raise ValueError(f"table {self.name} declares a column twice")
+            raise DeclarationError(f"table {self.name} declares a column twice")
 
     @property
     def columns(self) -> list[str]:

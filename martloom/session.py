@@ -42,3 +42,8 @@ def concurrently(
     with ThreadPoolExecutor(limit) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """``concurrently`` for steps that have nothing in common."""
+    return concurrently(spark, lambda step: step(), steps)

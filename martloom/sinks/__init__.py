@@ -8,24 +8,22 @@ from martloom.database import DATABASE_PREFIX, Database
 from martloom.errors import ConfigurationError
 from martloom.schema import Table
 from martloom.sinks.database import DatabaseWarehouse
+from martloom.sinks.files import REJECTS_SETTING
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources.parquet import dump_path, read_warehouse_dump
 from martloom.storage import Location
 
-REJECTS_SETTING = "spark.martloom.rejects"
+OpenWarehouse = Warehouse | DatabaseWarehouse
+AnyWarehouse = str | OpenWarehouse
 
-AnyWarehouse = str | Warehouse | DatabaseWarehouse
 
-
-def open_warehouse(spark: SparkSession, warehouse: AnyWarehouse) -> Warehouse | DatabaseWarehouse:
+def open_warehouse(spark: SparkSession, warehouse: AnyWarehouse) -> OpenWarehouse:
     """Open ``db:<connection name>`` or a folder of Parquet tables."""
-    if isinstance(warehouse, Warehouse | DatabaseWarehouse):
+    if isinstance(warehouse, OpenWarehouse):
         return warehouse
     location, rejects = str(warehouse), spark.conf.get(REJECTS_SETTING, None)
     if not location.startswith(DATABASE_PREFIX):
         return Warehouse(spark, location, rejects)
-    if not rejects:
-        raise ConfigurationError(f"set {REJECTS_SETTING} to the folder for refused rows")
     database = Database.configured(spark, location.removeprefix(DATABASE_PREFIX))
     return DatabaseWarehouse(database, rejects)
 

@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.schema import TENANT, Table
-from martloom.sinks.files import spread_for_write
+from martloom.sinks.files import Output, spread_for_write
 
 _FORMAT = {
     "header": True,
@@ -27,13 +27,14 @@ _FORMAT = {
 
 
 def export_csv(rows: DataFrame, table: Table, folder: object) -> None:
-    """Write ``<folder>/<table>_csv/tenant=<name>/``, replacing any earlier export of that table.
+    """Write ``<folder>/csv/<table>/tenant=<name>/``, replacing any earlier export of that table.
 
     A tenant's rows may be spread over several files; each file also has the tenant column.
     """
+    path = Output(rows.sparkSession, f"{folder}/csv").claim(table.name)
     tagged = rows.selectExpr(*table.columns, f"{TENANT} AS tenant")
     writer = spread_for_write(tagged, "tenant").write.partitionBy("tenant").mode("overwrite")
-    writer.options(**_FORMAT, partitionOverwriteMode="static").csv(_path(table, folder))
+    writer.options(**_FORMAT, partitionOverwriteMode="static").csv(path)
 
 
 def read_csv_export(spark: SparkSession, table: Table, folder: object) -> DataFrame:
@@ -44,8 +45,4 @@ def read_csv_export(spark: SparkSession, table: Table, folder: object) -> DataFr
     reader = spark.read.schema(table.schema).options(
         **_FORMAT, nullValue=null_marker, multiLine=True, mode="FAILFAST", enforceSchema=False
     )
-    return reader.csv(_path(table, folder), recursiveFileLookup=True)
-
-
-def _path(table: Table, folder: object) -> str:
-    return f"{folder}/{table.name}_csv"
+    return reader.csv(f"{folder}/csv/{table.name}", recursiveFileLookup=True)

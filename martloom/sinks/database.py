@@ -13,11 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 
 from martloom.database import Database, quote
-from martloom.errors import WarehouseError
+from martloom.errors import ConfigurationError, WarehouseError
 from martloom.functions.temporal import instant_text
-from martloom.operators.tenants import collect_tenants
+from martloom.operators.frames import collect_small
 from martloom.schema import TENANT, Field, Table
-from martloom.sinks.files import Rejects
+from martloom.sinks.files import REJECTS_SETTING, Rejects
 from martloom.sources.base import conform
 
 STAGING_ATTEMPTS = 3
@@ -32,9 +32,14 @@ class DatabaseWarehouse:
     # Each write may use the whole allowance of connections.
     concurrency = 1
 
-    def __init__(self, database: Database, rejects: object) -> None:
-        self.spark, self.database = database.spark, database
-        self.rejects = Rejects(database.spark, rejects)
+    def __init__(self, database: Database, rejects: object | None = None) -> None:
+        self.spark, self.database, self._rejects = database.spark, database, rejects
+
+    @property
+    def rejects(self) -> Rejects:
+        if not self._rejects:
+            raise ConfigurationError(f"set {REJECTS_SETTING} to the folder for refused rows")
+        return Rejects(self.spark, self._rejects)
 
     def exists(self, table: Table) -> bool:
         with self.database.connect() as connection:
@@ -139,7 +144,7 @@ def staged(
 def copy_statement(database: Database, table: Table, staging: str, target: str) -> str:
     """SQL that copies one tenant's staged rows, by column name. It takes the tenant twice."""
     columns = ", ".join(quote(database.column_name(name)) for name in table.columns)
-    values = ", ".join(f"CAST({quote(f.name)} AS {_type(database, f)})" for f in table.fields)
+    values = ", ".join(f"CAST({_staged_value(f)} AS {_type(database, f)})" for f in table.fields)
     return (
         f"INSERT INTO {target} ({columns}) "
         f"SELECT {values} FROM {staging} WHERE {_is_tenant(quote(TENANT))}"
@@ -153,6 +158,11 @@ def columns_ddl(database: Database, table: Table) -> str:
     )
 
 
+def _staged_value(field: Field) -> str:
+    """Instants are staged as unlimited text, which not every database can cast to a timestamp."""
+    return f"CAST({quote(field.name)} AS VARCHAR(40))" if field.type == "timestamp" else quote(field.name)
+
+
 def _type(database: Database, field: Field) -> str:
     if field.name == TENANT and field.max_length is None:
         return _TENANT_TYPE
@@ -167,4 +177,4 @@ def _is_tenant(column: str) -> str:
 def _count_per_tenant(database: Database, table: str, column: str) -> dict[str, int]:
     marked = f"SELECT {column} || '.' AS marked FROM {table}"
     counts = database.query(f"SELECT marked, COUNT(*) AS n FROM ({marked}) m GROUP BY marked")
-    return {tenant[:-1]: count for tenant, count in collect_tenants(counts)}
+    return {tenant[:-1]: count for tenant, count in collect_small(counts)}

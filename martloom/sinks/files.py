@@ -6,10 +6,16 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.errors import ConfigurationError
 from martloom.operators.frames import estimated_bytes
-from martloom.storage import new_run_id
+from martloom.storage import Location, new_run_id
 
-SMALL_WRITE_BYTES = 128 * 1024 * 1024
+REJECTS_SETTING = "spark.martloom.rejects"
+
+SMALL_WRITE_BYTES = 32 * 1024 * 1024
+
+# Marks a folder as an output of this library. No other folder is ever overwritten.
+OUTPUT_MARKER = "_martloom"
 
 
 def spread_for_write(rows: DataFrame, *partition_columns: str) -> DataFrame:
@@ -23,14 +29,28 @@ def spread_for_write(rows: DataFrame, *partition_columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_columns)
 
 
-def write_output(rows: DataFrame, folder: object, name: str) -> DataFrame:
-    """Store rows as the Parquet dataset ``name`` in ``folder``, and return them as stored.
+class Output:
+    """A folder of named parts, such as days or runs. Writing a part again replaces it alone."""
 
-    An earlier dataset of that name is replaced; nothing else in the folder is touched.
-    """
-    path = f"{folder}/{name}"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def __init__(self, spark: SparkSession, folder: object) -> None:
+        self.spark, self.folder = spark, Location(spark, folder)
+
+    def claim(self, part: str) -> str:
+        """The path to write a part to. A folder that holds somebody else's files is refused."""
+        if not re.fullmatch(r"\w[\w.+=-]*", part):
+            raise ConfigurationError(f"{part!r} can't be the name of a folder")
+        marker = self.folder / OUTPUT_MARKER
+        if not marker.exists():
+            if self.folder.names():
+                raise ConfigurationError(f"{self.folder} holds files that are not an output of this job")
+            marker.write_text("")
+        return f"{self.folder}/{part}"
+
+    def write(self, part: str, rows: DataFrame) -> DataFrame:
+        """Store rows as Parquet, and return them as stored."""
+        path = self.claim(part)
+        rows.write.parquet(path, mode="overwrite")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 class Rejects:
@@ -41,12 +61,9 @@ class Rejects:
 
     def write(self, name: str, rows: DataFrame, run_id: str | None = None) -> None:
         """Record one run's refused rows. A retry under the same ``run_id`` replaces them."""
-        run_id = run_id or new_run_id()
-        if not re.fullmatch(r"[\w.+-]+", run_id):
-            raise ValueError(f"run id {run_id!r} can't be part of a folder name")
+        output = Output(self.spark, f"{self.folder}/{name}")
         # Refused rows are few and scattered over all tasks; rebalancing gathers them in few files.
-        path = f"{self.folder}/{name}/run_id={run_id}"
-        rows.hint("rebalance").write.parquet(path, mode="overwrite")
+        output.write(f"run_id={run_id or new_run_id()}", rows.hint("rebalance"))
 
     def read(self, name: str) -> DataFrame:
         """The refused rows of all runs, with their ``run_id``."""

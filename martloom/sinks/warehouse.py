@@ -1,41 +1,25 @@
-"""A warehouse of Spark tables: Parquet, partitioned by tenant, under one folder.
-
-All changes are ordinary table operations. Spark writes a job's files aside and swaps each
-partition in only after every task has succeeded, so a failed write changes nothing and no tenant
-is ever half loaded. A table may have one writer at a time.
-"""
+"""A warehouse of Spark tables under one folder, with the rows that its loads refused."""
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import WarehouseError
-from martloom.operators.frames import cached
-from martloom.operators.joins import attach
-from martloom.operators.tenants import collect_tenants, of_tenants, tenant_names
-from martloom.schema import TENANT, Field, Table
-from martloom.sinks.files import Rejects, spread_for_write
-from martloom.storage import Location, RunFolder
+from martloom.schema import Table
+from martloom.sinks.files import Rejects
+from martloom.sinks.stored_table import StoredTable
+from martloom.storage import Location
 
 # Holds a table's declaration, and marks its folder as belonging to the warehouse.
 DECLARATION_FILE = "_columns.sql"
 
-# Spark can't name a partition after empty text, so that tenant is stored under this name.
-_UNNAMED = "__unnamed__"
-
-# Spark keeps NOT NULL only on a Parquet table's partition column, so the rule is also kept in
-# this property, and asserted on every write.
-_REQUIRED_PROPERTY = "martloom.required"
-
 
 class Warehouse:
     """The tables under ``location``, registered in the session's catalog as they are opened.
 
-    The folders are the truth, so no metastore is needed; a persistent one works just as well.
+    The folders are the truth, so no metastore is needed. A table may have one writer at a time.
     """
 
     # How many of its tables may be written at the same time.
@@ -47,33 +31,31 @@ class Warehouse:
         self.rejects = Rejects(spark, rejects or f"{self.location}/rejects")
         self.database = f"martloom_{hashlib.sha256(str(self.location).encode()).hexdigest()[:12]}"
         self._opened: dict[str, StoredTable] = {}
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path",
-            {"path": f"{self.location}/_catalog"},
-        )
 
     def exists(self, table: Table) -> bool:
         return (self.location / f"{table.name}/{DECLARATION_FILE}").exists()
 
     def create(self, table: Table) -> StoredTable:
         """Drop the table with its data if it exists, and create it empty."""
-        stored = StoredTable(self, table)
+        stored = StoredTable(table, self.database, self.location)
         if self.exists(table):
-            self.spark.sql(f"DROP TABLE {self._registered(table).name}")
+            stored.register()
+            self.spark.sql(f"DROP TABLE {stored.name}")
         elif stored.folder.names():
             raise WarehouseError(f"{stored.folder} holds files but is not a warehouse table")
-        (stored.folder / DECLARATION_FILE).write_text(_columns_ddl(table) + "\n")
+        (stored.folder / DECLARATION_FILE).write_text(stored.columns_ddl + "\n")
         stored.register()
         self._opened[table.name] = stored
         return stored
 
     def table(self, table: Table) -> StoredTable:
-        """Open a table for writing, first completing any rewrite that was interrupted."""
+        """Open a table for writing, first completing any update that was interrupted."""
         stored = self._registered(table)
-        stored.complete_rewrites()
+        stored.complete_updates()
         return stored
 
     def ensure(self, table: Table) -> StoredTable:
+        """Open a table for writing, creating it if there is none yet."""
         return self.table(table) if self.exists(table) else self.create(table)
 
     def read(self, table: Table) -> DataFrame:
@@ -84,155 +66,15 @@ class Warehouse:
         if table.name not in self._opened:
             if not self.exists(table):
                 raise WarehouseError(f"table {table.name} has not been set up in {self.location}")
-            stored = StoredTable(self, table)
+            stored = StoredTable(table, self.database, self.location)
+            declaration = (stored.folder / DECLARATION_FILE).read_text()
+            if _column_names(declaration) != _column_names(stored.columns_ddl):
+                raise WarehouseError(f"table {table.name} was set up with other columns; set it up again")
             stored.register()
             self.spark.sql(f"REPAIR TABLE {stored.name} SYNC PARTITIONS")
             self._opened[table.name] = stored
         return self._opened[table.name]
 
 
-class StoredTable:
-    """One warehouse table. Rows are matched to its columns by name, never by position."""
-
-    def __init__(self, warehouse: Warehouse, table: Table) -> None:
-        self.spark, self.table = warehouse.spark, table
-        self.name = f"{warehouse.database}.{table.name}"
-        self.folder = warehouse.location / table.name
-
-    def register(self) -> None:
-        """Enter the table in the catalog as a managed one, whose data goes when it is dropped."""
-        required = ",".join(field.name for field in self.table.fields if field.required)
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name} ({_columns_ddl(self.table)})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({TENANT})
-            TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{required}')"""
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": str(self.folder)})
-
-    def read(self) -> DataFrame:
-        tenant = f"IF({TENANT} = '{_UNNAMED}', '', {TENANT}) AS {TENANT}"
-        columns = [tenant if name == TENANT else name for name in self.table.columns]
-        return self.spark.table(self.name).selectExpr(*columns)
-
-    def describe(self) -> list[Field]:
-        """The columns with their types, limits and NOT NULL rules, as the catalog has them."""
-        shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_REQUIRED_PROPERTY}')")
-        required = shown.first().value.split(",")
-        found = []
-        for column in self.spark.table(self.name).schema:
-            varchar = column.metadata.get("__CHAR_VARCHAR_TYPE_STRING")
-            limit = int(varchar.removeprefix("varchar(").removesuffix(")")) if varchar else None
-            data_type = column.dataType.simpleString()
-            found.append(Field(column.name, data_type, limit, column.name in required))
-        return found
-
-    def tenants(self) -> set[str]:
-        """The tenants that have rows, found without reading any."""
-        partitions = collect_tenants(self.spark.sql(f"SHOW PARTITIONS {self.name}"))
-        names = {unquote(row.partition.partition("=")[2]) for row in partitions}
-        return {"" if name == _UNNAMED else name for name in names}
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A value that breaks a limit or a NOT NULL rule fails the whole write."""
-        self._insert(rows, overwrite=False)
-
-    def delete_tenants(self, tenants: Iterable[str]) -> None:
-        """Delete all rows of these tenants, without reading or rewriting anyone else's."""
-        wanted = set(tenants)
-        doomed = sorted(wanted & self.tenants()) if wanted else []
-        if doomed:
-            values = {f"tenant{n}": name or _UNNAMED for n, name in enumerate(doomed)}
-            partitions = ", ".join(f"PARTITION ({TENANT} = :{marker})" for marker in values)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}", values)
-
-    def replace_tenants(self, rows: DataFrame, row_counts: Mapping[str, int]) -> None:
-        """Give each tenant in ``row_counts`` exactly its part of ``rows``; leave the others alone.
-
-        Overwriting only reaches tenants that have rows, so those with none are deleted as well.
-        """
-        self._insert(rows, overwrite=True)
-        self.delete_tenants(tenant for tenant, count in row_counts.items() if not count)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the tenants that occur in ``rows``, which may be computed from this very table.
-
-        A stop in the middle of a partition swap would take the old rows with it, and with them the
-        means to compute the new ones. So the new rows are first written to a journal, from which
-        the next writer completes the swap if this one doesn't.
-        """
-        journal = RunFolder(self.folder / "_journal")
-        try:
-            rows.selectExpr(*self.table.columns).write.parquet(f"{journal}/rows")
-        except Exception:
-            journal.discard()
-            raise
-        (journal / "pending").write_text("")
-        self._apply(journal)
-        journal.discard()
-
-    def complete_rewrites(self) -> None:
-        journals = self.folder / "_journal"
-        for name in journals.names():
-            if (journals / f"{name}/pending").exists():
-                self._apply(journals / name)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put rows in place of all stored rows with their key: all of them or, after a stop, none.
-
-        Only the tenants that occur in ``rows`` are rewritten.
-        """
-        with cached(rows.selectExpr(*self.table.columns)) as new:
-            self._rewrite_with(new, key, tenant_names(new))
-
-    def merge(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """A cheaper ``upsert`` for streams, which offer the same rows again after a stop.
-
-        A tenant whose keys are all new is appended to rather than rewritten. A stop may leave part
-        of such an append behind, which the repeated call then finds and replaces.
-        """
-        with cached(rows.selectExpr(*self.table.columns)) as new:
-            arriving = set(tenant_names(new))
-            clashing = arriving & self.tenants()
-            if clashing:
-                stored = of_tenants(self.read(), clashing)
-                clashing = set(tenant_names(attach(stored, _keys(new, key), key, "semi")))
-            self._rewrite_with(of_tenants(new, clashing), key, clashing)
-            if arriving - clashing:
-                self.append(of_tenants(new, arriving - clashing) if clashing else new)
-
-    def _rewrite_with(self, new: DataFrame, key: Sequence[str], tenants: Collection[str]) -> None:
-        if tenants:
-            kept = attach(of_tenants(self.read(), tenants), _keys(new, key), key, "anti")
-            self.rewrite(kept.unionByName(new))
-
-    def _apply(self, journal: Location) -> None:
-        rows = self.spark.read.schema(self.table.schema).parquet(f"{journal}/rows")
-        self._insert(rows, overwrite=True)
-        (journal / "pending").rename(journal / "applied")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        # ``insertInto`` goes by position, and Spark puts the partition column last.
-        ordered = sorted(self.table.fields, key=lambda field: field.name == TENANT)
-        values = [f"{_to_store(field)} AS {field.name}" for field in ordered]
-        spread_for_write(rows, TENANT).selectExpr(*values).write.insertInto(self.name, overwrite)
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
-
-
-def _keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(*key).distinct()
-
-
-def _to_store(field: Field) -> str:
-    value = f"IF({TENANT} = '', '{_UNNAMED}', {TENANT})" if field.name == TENANT else field.name
-    if field.required:
-        return f"coalesce({value}, raise_error('{field.name} must not be null'))"
-    return value
-
-
-def _columns_ddl(table: Table) -> str:
-    def column(field: Field) -> str:
-        data_type = field.type if field.max_length is None else f"varchar({field.max_length})"
-        return f"{field.name} {data_type.upper()}{' NOT NULL' if field.required else ''}"
-
-    return ",\n".join(column(field) for field in table.fields)
+def _column_names(columns_ddl: str) -> set[str]:
+    return {line.split()[0] for line in columns_ddl.splitlines()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,14 @@ class Source(ABC):
         """
         yield self
 
+    @contextmanager
+    def settled(self, tables: Sequence[Table]) -> Iterator[Source]:
+        """A source in which ``tables`` can be read again and again, alike, while the block lasts.
+
+        A load needs that, as it joins some tables twice and any of its tasks may be retried.
+        """
+        yield self.open(*tables)
+
 
 class _TenantSubset(Source):
     def __init__(self, whole: Source, tenants: frozenset[str]) -> None:

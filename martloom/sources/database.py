@@ -10,13 +10,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.database import Database, quote
+from martloom.database import Connection, Database, quote
 from martloom.errors import MissingColumns, SourceChanged
-from martloom.operators.frames import pin, summarise, union_all
-from martloom.operators.tenants import collect_tenants, of_tenants
+from martloom.operators.frames import collect_small, materialise, pin, summarise, union_all
+from martloom.operators.tenants import of_tenants
 from martloom.schema import TENANT, Table
-from martloom.sources.base import Source
+from martloom.sources.base import FrameSource, Source
 from martloom.sources.tables import CATALOG
+from martloom.storage import scratch_folder
 
 ROWS_PER_READ = 1_000_000
 TENANTS_PER_QUERY = 16
@@ -63,24 +64,48 @@ class DatabaseSource(Source):
         On PostgreSQL they join the snapshot of one open transaction, and nobody has to wait.
         Elsewhere that transaction holds share locks, so edits wait until the block ends.
         """
-        readers = replace(self.database, max_connections=max(self.database.max_connections - 1, 1))
         with self.database.connect() as holder:
             if self.database.product == "postgresql":
-                isolation = "ISOLATION LEVEL REPEATABLE READ"
-                holder.execute(f"SET TRANSACTION {isolation}")
-                (snapshot,) = holder.execute("SELECT pg_export_snapshot()")
-                join = f"BEGIN {isolation}; SET TRANSACTION SNAPSHOT '{snapshot}'"
-                readers = replace(readers, options={**readers.options, "sessionInitStatement": join})
-                yield DatabaseSource(readers, self._tenants, self._rows_per_read)
-                return
-            tables = [table for table in tables if table != CATALOG]
-            locked = DatabaseSource(readers, self._tenants)._physical_tables(tables)
-            for name in locked:
-                holder.execute(f"LOCK TABLE {name} IN SHARE MODE")
-            still = DatabaseSource(readers, self._tenants, self._rows_per_read)
-            if still._physical_tables(tables) != locked:
-                raise SourceChanged("tables were created while the others were being locked")
-            yield still
+                yield self._sharing_snapshot(holder)
+            else:
+                yield self._under_locks(holder, [table for table in tables if table != CATALOG])
+
+    @contextmanager
+    def settled(self, tables: Sequence[Table]) -> Iterator[Source]:
+        """Copy the tables to scratch space as of one moment, so the database is read only once."""
+        folder = scratch_folder(self.spark)
+        try:
+            with self.frozen(tables) as still:
+                copies = {table.name: materialise(still.read(table), folder / table.name) for table in tables}
+            yield FrameSource(self.spark, copies)
+        finally:
+            folder.discard()
+
+    def _sharing_snapshot(self, holder: Connection) -> DatabaseSource:
+        isolation = "ISOLATION LEVEL REPEATABLE READ"
+        holder.execute(f"SET TRANSACTION {isolation}")
+        (snapshot,) = holder.execute("SELECT pg_export_snapshot()")
+        return self._beside_holder(f"BEGIN {isolation}; SET TRANSACTION SNAPSHOT '{snapshot}'")
+
+    def _under_locks(self, holder: Connection, tables: Sequence[Table]) -> DatabaseSource:
+        # Readers take no locks of their own, for which they would queue behind a waiting edit.
+        without_locks = "SET ISOLATION READ UNCOMMITTED"
+        locked = self._beside_holder(without_locks)._physical_tables(tables)
+        for name in locked:
+            holder.execute(f"LOCK TABLE {name} IN SHARE MODE")
+        still = self._beside_holder(without_locks)
+        if still._physical_tables(tables) != locked:
+            raise SourceChanged("tables were created while the others were being locked")
+        return still
+
+    def _beside_holder(self, first_statement: str) -> DatabaseSource:
+        """This source, read over one connection fewer, each of which begins with a statement."""
+        readers = replace(
+            self.database,
+            max_connections=max(self.database.max_connections - 1, 1),
+            options={**self.database.options, "sessionInitStatement": first_statement},
+        )
+        return DatabaseSource(readers, self._tenants, self._rows_per_read)
 
     def _scan(self, table: Table) -> DataFrame:
         if table == CATALOG:
@@ -112,7 +137,7 @@ class DatabaseSource(Source):
     def _schemas_with(self, table: Table) -> list[str]:
         """The schemas that have the table, all of which must have its declared columns."""
         entries = self.read(CATALOG).where(f"table_name = '{table.name}'")
-        layouts = {row[TENANT]: row.column_names for row in collect_tenants(entries)}
+        layouts = {row[TENANT]: row.column_names for row in collect_small(entries)}
         if table.shared:
             layouts = {self.database.shared_schema: layouts.get(self.database.shared_schema, [])}
         gaps = [

@@ -1,11 +1,13 @@
 """The column names of Parquet files, read from their footers on the executors."""
 
 import re
+import string
 import sys
+from urllib.parse import quote
 
 import pandas as pd
-import pyarrow.fs
-import pyarrow.parquet
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import read_schema
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _read_names(uris: pd.Series) -> pd.Series:
     def names(uri: str) -> list[str]:
-        files, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-        return pyarrow.parquet.read_schema(path, filesystem=files).names
+        # Hadoop leaves characters outside ASCII unescaped, and has its own names for S3.
+        escaped = quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation)
+        files, path = FileSystem.from_uri(escaped)
+        return read_schema(path, filesystem=files).names
 
     return uris.map(names)
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
 from martloom.errors import SourceChanged
+from martloom.operators.frames import count_each, pin
 from martloom.schema import TENANT, Table
-from martloom.session import concurrently
 from martloom.sources.base import Source, conform
 
 
@@ -40,7 +40,7 @@ def read_warehouse_dump(spark: SparkSession, folder: str, table: Table) -> DataF
 
 
 def list_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The ``uri``, ``length`` and ``modificationTime`` of the data files there are right now."""
+    """The ``uri``, ``length`` and ``modificationTime`` of the data files under these paths."""
     files = spark.read.option("recursiveFileLookup", True).load(paths, "binaryFile")
     return files.selectExpr("_metadata.file_path AS uri", "length", "modificationTime")
 
@@ -67,23 +67,25 @@ class ParquetSource(Source):
         replaced or removed before the block ends spoils the attempt.
         """
         tables = list(tables)
-        paths = sorted({self.path(table) for table in tables})
-        before = list_files(self.spark, paths)
+        before = self._files_now(tables)
 
         def require_unchanged(additions_matter: bool = False) -> None:
-            try:
-                now = list_files(self.spark, paths)
-            except AnalysisException as error:
-                raise SourceChanged(f"a table vanished from {self.folder}") from error
-            changes = before.subtract(now)
-            if not (changes.union(now.subtract(before)) if additions_matter else changes).isEmpty():
+            counts = count_each(before.columns, before=before, now=self._files_now(tables))
+            if not counts.where("now != before" if additions_matter else "now = 0").isEmpty():
                 raise SourceChanged(f"files in {self.folder} changed while they were being read")
 
-        still = type(self)(self.spark, self.folder)
         try:
-            concurrently(self.spark, still.read, tables)
+            still = type(self)(self.spark, self.folder).open(*tables)
             require_unchanged(additions_matter=True)
             yield still
         finally:
             # Also after a failure, which a vanished file would explain.
             require_unchanged()
+
+    def _files_now(self, tables: Iterable[Table]) -> DataFrame:
+        try:
+            return pin(list_files(self.spark, sorted({self.path(table) for table in tables})))
+        except Exception as error:
+            if not re.search("PATH_NOT_FOUND|FILE_NOT_EXIST", str(error)):
+                raise
+            raise SourceChanged(f"a table or file is missing from {self.folder}") from error

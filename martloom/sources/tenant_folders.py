@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import MissingColumns
 from martloom.functions.names import name_array
-from martloom.operators.frames import summarise
-from martloom.operators.tenants import collect_tenants
+from martloom.operators.frames import collect_small, literal_frame, summarise
 from martloom.schema import SHARED_SCHEMA, TENANT, Table
 from martloom.sources.footers import column_names
 from martloom.sources.parquet import ParquetSource, list_files
@@ -39,7 +37,7 @@ def _require_columns(folder: Location, stored: Table) -> None:
         f"{_tenant_of('uri', folder)} AS {TENANT}",
         f"explode(array_except({name_array(stored.columns)}, column_names)) AS missing",
     )
-    found = collect_tenants(summarise(gaps, [TENANT], missing="sort_array(collect_set(missing))"))
+    found = collect_small(summarise(gaps, [TENANT], missing="sort_array(collect_set(missing))"))
     if found:
         details = "; ".join(f"tenant {t!r} lacks {', '.join(names)}" for t, names in sorted(found))
         raise MissingColumns(f"in the dumps of {stored.name}, {details}")
@@ -87,22 +85,21 @@ class TenantFolderSource(ParquetSource):
 
     def _catalog(self) -> DataFrame:
         root = Location(self.spark, self.folder)
+        key = [TENANT, "table_name"]
         entries = [
-            {TENANT: _tenant_named(folder), "table_name": table}
+            (_tenant_named(folder), table)
             for table in _visible_folders(root)
             for folder in _visible_folders(root / table)
         ]
-        schema = pa.schema({TENANT: pa.string(), "table_name": pa.string()})
         files = _layouts(root).selectExpr(
             f"{_tenant_of('uri', root, level=2)} AS {TENANT}",
             f"{_folder_of('uri', root)} AS table_name",
             "column_names",
         )
-        layouts = summarise(files, schema.names, column_names="min(column_names)")
         return (
-            self.spark.createDataFrame(pa.Table.from_pylist(entries, schema))
-            .join(layouts, schema.names, "left")
-            .selectExpr(*schema.names, "coalesce(column_names, array()) AS column_names")
+            literal_frame(self.spark, entries, f"{TENANT} string, table_name string")
+            .join(summarise(files, key, column_names="min(column_names)"), key, "left")
+            .selectExpr(*key, "coalesce(column_names, array()) AS column_names")
         )
 
 

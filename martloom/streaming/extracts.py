@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.functions.temporal import utc_day
-from martloom.operators.frames import cached, latest, pin, summarise
-from martloom.operators.tenants import of_tenants, tenant_names
+from martloom.operators.frames import latest, pin, summarise
+from martloom.operators.tenants import tenant_names
 from martloom.schema import TENANT, Field, Table, fields
 from martloom.sources.extracts import EXTRACT, extracts_path, final_lines
 from martloom.streaming.job import StreamJob
@@ -28,20 +28,21 @@ class NewestRunStream(_ExtractStream):
     leave no trace, and a late line of an older run could refill the tenant.
     """
 
-    table = Table("agreement_newest_run", EXTRACT.fields)
+    table = Table("agreement_newest_run", EXTRACT.fields, blocks_by="id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def newest(runs: DataFrame) -> DataFrame:
-            return summarise(runs, [TENANT], run_date="max(run_date)")
+        runs = summarise(batch, [TENANT], run_date="max(run_date)")
+        runs, earlier = self.remember("runs", runs, batch_id)
+        runs = runs.join(summarise(earlier, [TENANT], before="max(run_date)"), TENANT, "left")
+        newest = pin(runs.where("before IS NULL OR before <= run_date"))
 
-        arrived = pin(newest(batch))
-        advancing = pin(newest(self.remember("runs", arrived, batch_id)).join(arrived, _RUN, "semi"))
-        tenants = tenant_names(advancing)
-        lines = of_tenants(self.stored.read(), tenants).unionByName(batch).join(advancing, _RUN, "semi")
-        with cached(final_lines(lines)) as rows:
-            emptied = set(tenants) - set(tenant_names(rows))
-            self.stored.rewrite(rows)
-        self.stored.delete_tenants(emptied)
+        def of_newest(lines: DataFrame) -> DataFrame:
+            return lines.where("id IS NOT NULL").join(newest, _RUN, "semi")
+
+        touched = self.stored.partitions_of(of_newest(batch))
+        self.stored.update(touched, lambda stored: final_lines(of_newest(stored.unionByName(batch))))
+        # Where a run has just begun, the blocks that it hasn't reached hold only older runs.
+        self.stored.delete_tenants(tenant_names(newest.where("before < run_date")), keep=touched)
 
 
 class LastKnownStream(_ExtractStream):
@@ -50,15 +51,21 @@ class LastKnownStream(_ExtractStream):
     ``run_dates`` lists the runs in which it was seen. Being a set, it can take the same line twice.
     """
 
-    table = Table("agreement_last_known", (*EXTRACT.fields, Field("run_dates", "array<date>")))
+    table = Table(
+        "agreement_last_known", (*EXTRACT.fields, Field("run_dates", "array<date>")), blocks_by="id"
+    )
+
+    def arrivals(self) -> DataFrame:
+        return super().arrivals().where("id IS NOT NULL")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        order = ["run_date", "line_id"]
-        lines = batch.where("id IS NOT NULL")
-        arrived = latest(lines, _AGREEMENT, order, run_dates="collect_set(run_date)")
-        known = of_tenants(self.stored.read(), tenant_names(lines))
-        all_runs = "sort_array(array_distinct(flatten(collect_list(run_dates))))"
-        self.stored.rewrite(latest(known.unionByName(arrived), _AGREEMENT, order, run_dates=all_runs))
+        def merged(stored: DataFrame) -> DataFrame:
+            order = ["run_date", "line_id"]
+            arrived = latest(batch, _AGREEMENT, order, run_dates="collect_set(run_date)")
+            all_runs = "sort_array(array_distinct(flatten(collect_list(run_dates))))"
+            return latest(stored.unionByName(arrived), _AGREEMENT, order, run_dates=all_runs)
+
+        self.stored.update(self.stored.partitions_of(batch), merged)
 
 
 class DeliveryMonitor(_ExtractStream):
@@ -83,12 +90,12 @@ class DeliveryMonitor(_ExtractStream):
         return super().arrivals().selectExpr(*_RUN, "line_id", "id", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = pin(batch.selectExpr(*_RUN).distinct())
+        arrived, earlier = self.remember("lines", batch, batch_id)
+        runs = pin(arrived.selectExpr(*_RUN).distinct())
         # A plain range, so that the scan skips the log's files of other days by their statistics.
         first_day, last_day = runs.selectExpr("min(run_date)", "max(run_date)").first()
-        history = self.remember("lines", batch, batch_id)
-        history = history.where(F.col("run_date").between(first_day, last_day)).join(runs, _RUN, "semi")
-        lines = summarise(history, history.columns, copies="count(*)")
+        earlier = earlier.where(F.col("run_date").between(first_day, last_day)).join(runs, _RUN, "semi")
+        lines = summarise(arrived.unionByName(earlier), arrived.columns, copies="count(*)")
         counts = summarise(
             lines,
             _RUN,
@@ -101,7 +108,7 @@ class DeliveryMonitor(_ExtractStream):
             first_received="min(received_at)",
             last_received="max(received_at)",
         )
-        self.stored.merge(counts, _RUN)
+        self.stored.upsert(pin(counts), _RUN)
 
 
 def stream_tenant_replace(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

@@ -8,10 +8,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from martloom.operators.frames import cached
 from martloom.schema import Table
 from martloom.sinks import open_parquet_warehouse
+from martloom.sinks.files import Output
 from martloom.sinks.warehouse import Warehouse
+from martloom.sources import open_source
+from martloom.sources.base import Source
 from martloom.storage import Location, scratch_folder
 
 
@@ -19,7 +21,8 @@ class StreamJob(ABC):
     """Keeps the warehouse table ``table`` current from the files that arrive in ``landing``.
 
     The warehouse defaults to a new one in scratch space. The checkpoint and logs are kept inside
-    the table's folder, so dropping the table also makes the stream start afresh.
+    the table's folder, so dropping the table also makes the stream start afresh. Any static tables
+    come from ``source``, or else from the landing folder.
     """
 
     table: Table
@@ -29,12 +32,13 @@ class StreamJob(ABC):
         spark: SparkSession,
         landing: str,
         warehouse: str | Warehouse | None = None,
+        source: str | None = None,
         files_per_batch: int | None = None,
     ) -> None:
         self.spark, self.landing, self.files_per_batch = spark, landing, files_per_batch
         self.warehouse = open_parquet_warehouse(spark, warehouse or str(scratch_folder(spark)))
         self.stored = self.warehouse.ensure(self.table)
-        self.state = self.stored.folder / "_stream"
+        self._source, self._state = source or landing, self.stored.folder / "_stream"
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
@@ -46,15 +50,20 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else stop when caught up."""
+        self.stored.complete_updates()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.arrivals().writeStream.foreachBatch(self._apply_cached).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.state}/checkpoint").start()
+        writer = self.arrivals().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self._state}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived so far, and return the table."""
         self.start().awaitTermination()
         return self.stored.read()
 
+    def static_tables(self) -> Source:
+        """Opened anew for each batch, so that it sees today's tenants and people."""
+        return open_source(self.spark, self._source)
+
     def read_files(self, path: str, table: Table) -> DataFrame:
         """The Parquet files in a folder, or a single one, as a stream with a declared schema."""
         reader = self.spark.readStream.schema(table.schema)
@@ -66,15 +75,14 @@ class StreamJob(ABC):
         is_folder = Location(self.spark, path).is_folder()
         return reader.parquet(path if is_folder else re.sub(r"(.)$", r"[\1]", path))
 
-    def remember(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows to the log ``name``, and return the rows of all batches so far.
+    def remember(self, name: str, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Add a batch's rows to the log ``name``. Returns them, and those of all earlier batches.
 
         A batch that comes again overwrites its own entry, so each is in the log exactly once.
         """
-        log = f"{self.state}/{name}"
-        rows.write.parquet(f"{log}/batch_id={batch_id}", mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(log).drop("batch_id")
-
-    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.apply(batch, batch_id)
+        log = Output(self.spark, self._state / name)
+        current = log.write(f"batch_id={batch_id}", rows)
+        if batch_id == 0:
+            return current, current.where("false")
+        entries = self.spark.read.schema(rows.schema).parquet(str(log.folder))
+        return current, entries.where(f"batch_id < {batch_id}").drop("batch_id")

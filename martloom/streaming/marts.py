@@ -5,15 +5,17 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.operators.frames import cached, labelled
+from martloom.operators.joins import attach
 from martloom.operators.tenants import of_tenants
-from martloom.operators.validation import accepted, refused
+from martloom.operators.validation import FITS, accepted, refused
 from martloom.plans.flatten import flatten, flatten_checked
 from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART
 from martloom.schema import TENANT, Field, Table, fields
-from martloom.sources import open_source
-from martloom.sources.base import FrameSource, Source
+from martloom.sinks.stored_table import BLOCK, block_of, superseded
+from martloom.sources.base import FrameSource
 from martloom.sources.parquet import dataset_name
 from martloom.sources.tables import AGREEMENT, INTERVENTION
 from martloom.streaming.job import StreamJob
@@ -28,6 +30,7 @@ INTERVENTION_FOCAL = replace(
     name="intervention_focal",
     root=_INTERVENTION_HEAD,
     lookups=(),
+    blocks_by="intervention_id",
     fields=(
         Field(TENANT, required=True),
         Field("intervention_id", "bigint", required=True, origin="id"),
@@ -40,19 +43,7 @@ INTERVENTION_FOCAL = replace(
 )
 
 
-class _MartStream(StreamJob):
-    """A stream that also reads static tables: from ``source``, or else from the landing folder."""
-
-    def __init__(self, *arguments, source: str | None = None, **options) -> None:
-        super().__init__(*arguments, **options)
-        self._source = source or self.landing
-
-    def static_tables(self) -> Source:
-        """Opened anew for each batch, so that it sees today's tenants and people."""
-        return open_source(self.spark, self._source)
-
-
-class AgreementStream(_MartStream):
+class AgreementStream(StreamJob):
     """Flattens and validates arriving agreements. Unfit rows go to the rejects; none stops it."""
 
     table = AGREEMENT_MART
@@ -63,12 +54,12 @@ class AgreementStream(_MartStream):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         source, mart = self.static_tables(), AGREEMENT_MART
         roots = of_tenants(batch, source.owners(AGREEMENT))
-        with cached(flatten_checked(mart, source, roots)) as fresh:
+        with cached(flatten_checked(mart, source, roots), *mart.key, FITS) as fresh:
             self.warehouse.rejects.write(mart.name, refused(fresh, mart.fields), f"batch-{batch_id}")
-            self.stored.merge(accepted(fresh, mart.fields), mart.key)
+            self.stored.merge(accepted(fresh, mart.fields), mart.id_column)
 
 
-class InterventionFocalStream(_MartStream):
+class InterventionFocalStream(StreamJob):
     """Keeps interventions multiplied by their focal points while all three arrive separately.
 
     A link may come long before or after its intervention, so everything that has arrived is kept
@@ -85,26 +76,33 @@ class InterventionFocalStream(_MartStream):
         own, absent = ["number", "status"], ["string(NULL) AS number", "string(NULL) AS status"]
         streams = {
             INTERVENTION.name: arriving(INTERVENTION).selectExpr(
-                TENANT, "id", "bigint(NULL) AS person_id", *own
+                TENANT, "id AS intervention_id", "bigint(NULL) AS person_id", *own
             )
         }
         for bridge in INTERVENTION_FOCAL.bridges:
             streams[bridge.links.name] = arriving(bridge.links).selectExpr(
-                TENANT, f"{bridge.root_key} AS id", f"{bridge.via} AS person_id", *absent
+                TENANT, "intervention_id", f"{bridge.via} AS person_id", *absent
             )
-        return labelled("table_name", streams).where("id IS NOT NULL")
+        rows = labelled("table_name", streams).where("intervention_id IS NOT NULL")
+        return rows.selectExpr("*", f"{block_of('intervention_id')} AS {BLOCK}")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        mart, key = INTERVENTION_FOCAL, [TENANT, "id"]
-        history = self.remember("arrivals", batch, batch_id)
-        with cached(history.join(batch.selectExpr(*key).distinct(), key, "semi")) as known:
-            frames = {INTERVENTION.name: known.where(f"table_name = '{INTERVENTION.name}'")}
-            for bridge in mart.bridges:
-                links = known.where(f"table_name = '{bridge.links.name}'")
-                renamed = {"id": bridge.root_key, "person_id": bridge.via}
-                frames[bridge.links.name] = links.withColumnsRenamed(renamed)
-            source = FrameSource(self.spark, frames, self.static_tables())
-            self.stored.merge(flatten(mart, source), mart.key)
+        mart, static = INTERVENTION_FOCAL, self.static_tables()
+        arrived, earlier = self.remember("arrivals", batch, batch_id)
+        mentioned = of_tenants(arrived, static.owners(INTERVENTION)).selectExpr(*mart.key)
+        touched = self.stored.partitions_of(mentioned)
+        # Lets the scan skip the log's files about other ids by their statistics.
+        near = earlier.where(F.col(BLOCK).isin(sorted({int(block) for _, block in touched})))
+        with cached(attach(near, mentioned.distinct(), mart.key, "semi"), "table_name") as recalled:
+            known = arrived.unionByName(recalled)
+            renamed = {INTERVENTION.name: {"intervention_id": "id"}}
+            renamed |= {bridge.links.name: {"person_id": bridge.via} for bridge in mart.bridges}
+            frames = {
+                name: known.where(f"table_name = '{name}'").withColumnsRenamed(columns)
+                for name, columns in renamed.items()
+            }
+            rows = flatten(mart, FrameSource(self.spark, frames, static))
+            self.stored.update(touched, lambda stored: superseded(stored, rows, mart.key, mentioned))
 
 
 def stream_agreement_load(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

@@ -58,13 +58,17 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def defined_rows(folder: str, definition: str) -> list[dict]:
-    """The result of a SQL definition over the tables in a folder."""
+def sql_rows(folder: str, sql: str) -> list[dict]:
+    """What DuckDB makes of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
-        return connection.sql(sql_definition(definition)).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
+
+
+def defined_rows(folder: str, definition: str) -> list[dict]:
+    return sql_rows(folder, sql_definition(definition))
 
 
 def as_dicts(rows: DataFrame | Iterable[dict]) -> list[dict]:

@@ -48,6 +48,7 @@ NAMESAKES = [
     catalog.schema_sizes,
     catalog.qualifying_tenants,
     catalog.tenant_preflight,
+    catalog.intervention_layout_audit,
     fit.column_fit_profile,
     fit.cash_control_totals,
     links.reference_audit,
@@ -67,6 +68,7 @@ NAMESAKES = [
     activity.user_workload,
     activity.collapse_fanout,
     trials.init_warehouse,
+    trials.restored_partners,
     trials.reload_named_tenants,
     trials.tenant_purge,
     trials.declared_staff_mart,
@@ -80,7 +82,6 @@ NAMESAKES = [
 
 DEFINITIONS = {
     **{query: query.__name__ for query in NAMESAKES},
-    catalog.layout_audit: "intervention_layout_audit",
     trials.load_agreement: "agreements_after_load",
     trials.load_agreement_twice: "agreements_after_load",
     trials.append_agreements: "agreements_after_append",
