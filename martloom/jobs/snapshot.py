@@ -12,8 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import SourceChanged
-from martloom.operators.frames import labelled, summarise
-from martloom.schema import TENANT, Table
+from martloom.schema import Table
 from martloom.session import concurrently
 from martloom.sources import AnySource, open_source
 from martloom.sources.base import Source
@@ -66,18 +65,7 @@ def source_manifest(spark: SparkSession, source: AnySource) -> DataFrame:
 
     Comparing the manifests of two snapshots tells which tenants need reloading.
     """
-    source = open_source(spark, source, *SNAPSHOT_TABLES)
-
-    def manifest(table: Table) -> DataFrame:
-        # The hash skips nulls, so it is also told where they are.
-        values = ", ".join(f"{name}, {name} IS NULL" for name in table.columns)
-        tenant = f"{table.owner} AS {TENANT}"
-        hashes = source.read(table).selectExpr(tenant, f"xxhash64({values}) AS row_hash")
-        # A sum, because under XOR two equal rows would cancel out.
-        checksum = f"bigint(pmod(sum(CAST(row_hash AS decimal(28,0))), {2**63 - 1}))"
-        return summarise(hashes, [TENANT], row_count="count(*)", checksum=checksum)
-
-    return labelled("table_name", {table.name: manifest(table) for table in SNAPSHOT_TABLES})
+    return open_source(spark, source).manifest(SNAPSHOT_TABLES)
 
 
 def live_source_snapshot(

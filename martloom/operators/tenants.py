@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.operators.frames import collect_small, summarise
-from martloom.schema import TENANT
+from martloom.schema import TENANT, Table
 
 
 def of_tenants(rows: DataFrame, tenants: DataFrame | Iterable[str]) -> DataFrame:
@@ -26,3 +26,13 @@ def tenant_names(rows: DataFrame) -> list[str]:
 def count_per_tenant(rows: DataFrame, name: str) -> DataFrame:
     """One row per tenant that has rows, with their number in the column ``name``."""
     return summarise(rows, [TENANT], **{name: "count(*)"})
+
+
+def checksums(rows: DataFrame, table: Table) -> DataFrame:
+    """Each tenant's ``row_count``, and a ``checksum`` of its rows that doesn't depend on their order."""
+    # The hash skips nulls, so it is also told where they are.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in table.columns)
+    hashes = rows.selectExpr(f"{table.owner} AS {TENANT}", f"xxhash64({values}) AS row_hash")
+    # A sum, because under XOR two equal rows would cancel out.
+    checksum = f"bigint(pmod(sum(CAST(row_hash AS decimal(28,0))), {2**63 - 1}))"
+    return summarise(hashes, [TENANT], row_count="count(*)", checksum=checksum)

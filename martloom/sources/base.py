@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import MissingColumns
 from martloom.functions.temporal import as_instant
-from martloom.operators.tenants import of_tenants
+from martloom.operators.frames import labelled
+from martloom.operators.tenants import checksums, of_tenants
 from martloom.schema import TENANT, Field, Table
 from martloom.session import MAX_CONCURRENT_STEPS, concurrently
 from martloom.sources.tables import CATALOG
@@ -76,6 +77,11 @@ class Source(ABC):
         """A table's rows in the tenants that own it, or that own ``root`` if that is given."""
         return of_tenants(self.read(table), self.owners(root or table))
 
+    def manifest(self, tables: Sequence[Table]) -> DataFrame:
+        """The ``row_count`` and an order-independent ``checksum`` of each table in each tenant."""
+        self.open(*tables)
+        return labelled("table_name", {table.name: checksums(self.read(table), table) for table in tables})
+
     def only(self, tenants: Iterable[str]) -> Source:
         """The same source as if it had no other tenants. Shared tables stay whole."""
         return _TenantSubset(self, frozenset(tenants))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -59,58 +59,55 @@ class DatabaseSource(Source):
 
     @contextmanager
     def frozen(self, tables: Iterable[Table]) -> Iterator[Source]:
-        """Let all of Spark's connections see the same moment.
+        """Let all of Spark's connections see the same moment, without making any edit wait.
 
-        On PostgreSQL they join the snapshot of one open transaction, and nobody has to wait.
-        Elsewhere that transaction holds share locks, so edits wait until the block ends.
+        On PostgreSQL they join the snapshot of one open transaction. Elsewhere the tables' checksums
+        are compared before and after the block, and an edit in between spoils the attempt.
         """
-        with self.database.connect() as holder:
-            if self.database.product == "postgresql":
+        if self._shares_snapshots:
+            with self.database.connect() as holder:
                 yield self._sharing_snapshot(holder)
-            else:
-                yield self._under_locks(holder, [table for table in tables if table != CATALOG])
+            return
+        tables = list(tables)
+        before = set(collect_small(self._reopened().manifest(tables)))
+        yield self._reopened()
+        if set(collect_small(self._reopened().manifest(tables))) != before:
+            raise SourceChanged("the database was edited while it was being read")
 
     @contextmanager
     def settled(self, tables: Sequence[Table]) -> Iterator[Source]:
-        """Copy the tables to scratch space as of one moment, so the database is read only once."""
+        """Copy the tables to scratch space, one after another, so that each is read only once."""
         folder = scratch_folder(self.spark)
         try:
-            with self.frozen(tables) as still:
+            with self.frozen(tables) if self._shares_snapshots else nullcontext(self) as still:
+                still.open(*tables)
                 copies = {table.name: materialise(still.read(table), folder / table.name) for table in tables}
             yield FrameSource(self.spark, copies)
         finally:
             folder.discard()
 
+    @property
+    def _shares_snapshots(self) -> bool:
+        return self.database.product == "postgresql"
+
     def _sharing_snapshot(self, holder: Connection) -> DatabaseSource:
+        """This source as the holder's transaction sees it, read over the remaining connections."""
         isolation = "ISOLATION LEVEL REPEATABLE READ"
         holder.execute(f"SET TRANSACTION {isolation}")
         (snapshot,) = holder.execute("SELECT pg_export_snapshot()")
-        return self._beside_holder(f"BEGIN {isolation}; SET TRANSACTION SNAPSHOT '{snapshot}'")
-
-    def _under_locks(self, holder: Connection, tables: Sequence[Table]) -> DatabaseSource:
-        # Readers take no locks of their own, for which they would queue behind a waiting edit.
-        without_locks = "SET ISOLATION READ UNCOMMITTED"
-        locked = self._beside_holder(without_locks)._physical_tables(tables)
-        for name in locked:
-            holder.execute(f"LOCK TABLE {name} IN SHARE MODE")
-        still = self._beside_holder(without_locks)
-        if still._physical_tables(tables) != locked:
-            raise SourceChanged("tables were created while the others were being locked")
-        return still
-
-    def _beside_holder(self, first_statement: str) -> DatabaseSource:
-        """This source, read over one connection fewer, each of which begins with a statement."""
-        readers = replace(
-            self.database,
+        join = f"BEGIN {isolation}; SET TRANSACTION SNAPSHOT '{snapshot}'"
+        return self._reopened(
             max_connections=max(self.database.max_connections - 1, 1),
-            options={**self.database.options, "sessionInitStatement": first_statement},
+            options={**self.database.options, "sessionInitStatement": join},
         )
-        return DatabaseSource(readers, self._tenants, self._rows_per_read)
+
+    def _reopened(self, **changes) -> DatabaseSource:
+        return DatabaseSource(replace(self.database, **changes), self._tenants, self._rows_per_read)
 
     def _scan(self, table: Table) -> DataFrame:
         if table == CATALOG:
             return self._catalog()
-        extents = [extent for extent in self._extents(table) if extent.rows]
+        extents = self._extents(table)
         if not extents:
             return self.spark.createDataFrame([], table.schema).limit(0)
         large = [extent for extent in extents if extent.rows > self._rows_per_read]
@@ -192,9 +189,6 @@ class DatabaseSource(Source):
     def _physical(self, schema: str, table: Table) -> str:
         return f"{quote(schema)}.{quote(self.database.table_name(table))}"
 
-    def _physical_tables(self, tables: Sequence[Table]) -> list[str]:
-        return [self._physical(s, table) for table in tables for s in self._schemas_with(table)]
-
 
 def _packed(extents: Sequence[_Extent], max_rows: int) -> Iterator[list[_Extent]]:
     """Consecutive tenants in groups that are small enough for one query."""

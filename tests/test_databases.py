@@ -1,14 +1,13 @@
 """Relational sources and warehouses, on an in-memory Derby inside Spark's own JVM."""
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timezone
 
 import pytest
 
 from martloom.database import DIALECTS, SETTINGS_PREFIX, Connection, Database, quote
-from martloom.errors import ConfigurationError, MissingColumns
+from martloom.errors import ConfigurationError, MissingColumns, SourceChanged
 from martloom.jobs.load import load_marts, rebuild
 from martloom.jobs.maintenance import purge_vanished_tenants
 from martloom.plans.marts import AGREEMENT_MART, DAILY_MARTS, INTERVENTION_MART
@@ -101,21 +100,13 @@ def test_a_load_from_one_database_into_another_under_their_own_names(spark, tmp_
     ]
 
 
-def test_edits_wait_while_a_source_is_frozen(connect):
+def test_an_edit_is_never_blocked_but_spoils_a_frozen_read(connect):
     database = connect()
     add_table(database, "a", STAFF, {"id": 1})
-
-    def edit() -> None:
-        with database.connect() as connection:
-            connection.execute('UPDATE "a"."staff" SET "id" = 2')
-
-    with ThreadPoolExecutor(1) as editors:
-        with DatabaseSource(database).frozen([STAFF]) as still:
-            editing = editors.submit(edit)
-            assert values(still.read(STAFF), "id") == [(1,)]
-            assert not editing.done()
-        editing.result()
-    assert values(DatabaseSource(database).read(STAFF), "id") == [(2,)]
+    with pytest.raises(SourceChanged), DatabaseSource(database).frozen([STAFF]), database.connect() as editor:
+        editor.execute('UPDATE "a"."staff" SET "id" = 2')
+    with DatabaseSource(database).frozen([STAFF]) as still:
+        assert values(still.read(STAFF), "id") == [(2,)]
 
 
 def test_a_database_warehouse_ends_like_a_parquet_one(spark, tmp_path, connect, awkward):
