@@ -27,7 +27,7 @@ def qualifying_tenants(spark: SparkSession, source: AnySource) -> DataFrame:
     source = open_source(spark, source, CATALOG, *_ROOTS)
     counts = {
         mart.name: count_each(
-            [TENANT], owns=source.owners(mart.root), source_rows=source.read(mart.root)
+            [TENANT], owns=source.listings(mart.root), source_rows=source.read(mart.root)
         )
         for mart in DAILY_MARTS
     }
@@ -75,8 +75,7 @@ def layout_audit(spark: SparkSession, source: AnySource, table: Table) -> DataFr
     source = open_source(spark, source, CATALOG, table)
     expected = name_array(table.without(TENANT).columns)
     return (
-        source.read(CATALOG)
-        .where(f"table_name = '{table.name}'")
+        source.listings(table)
         .selectExpr(TENANT, "array_compact(column_names) AS layout")
         .selectExpr(
             TENANT,

@@ -78,7 +78,7 @@ def agreement_history(spark: SparkSession, extracts: str | DataFrame) -> DataFra
 
     return (
         final_lines(lines)
-        .join(pin(_runs(lines)), [TENANT, "run_date"])
+        .join(pin(_runs(lines), broadcast=True), [TENANT, "run_date"])
         .selectExpr(
             "*",
             f"NOT {same_in('previous_run', 'lag')} AS opens",

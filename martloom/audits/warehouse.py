@@ -39,7 +39,7 @@ def refresh_dry_run(
         mart.name: count_each(
             [TENANT],
             listed=opened.read(CATALOG),
-            owns=opened.owners(mart.root),
+            owns=opened.listings(mart.root),
             root_rows=opened.read(mart.root),
             old_rows=stored_rows(spark, warehouse or source, mart),
         )

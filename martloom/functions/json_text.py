@@ -31,13 +31,13 @@ def is_json(text: str) -> str:
 def members(text: str) -> str:
     """The top-level members of a JSON object, as ``array<struct<key, value>>``.
 
-    Null unless the text is a valid object. A repeated key appears once, with its last value. A
-    value is null for JSON null, a double quote plus the content for a string, and otherwise JSON
-    text in which a top-level number keeps its source spelling.
+    Null unless the text is a valid object. A repeated key appears once, with its last value. Read a
+    value with ``member_type`` and ``member_number``.
     """
-    strings_marked = rf"""regexp_replace({text}, r'{_STRING}', r'"\\"$1"')"""
-    numbers_quoted = rf"""regexp_replace({strings_marked}, r'{_STRING}|{_NUMBER}', '"$1$2"')"""
-    entries = f"map_entries(from_json({numbers_quoted}, 'map<string,string>'))"
+    # Read as text, "7" would pass for 7, and 7.0 for 7. So each string is marked by a quote at its
+    # start, and each number is turned into a string with one at its end.
+    marked = rf"""regexp_replace({text}, r'{_STRING}|{_NUMBER}', r'"$2\\"$1"')"""
+    entries = f"map_entries(from_json({marked}, 'map<string,string>'))"
     # The one-element array binds the parsed entries to a name, so they are parsed only once.
     last_of_each_key = f"""transform(array(reverse({entries})), found -> transform(
         filter(found, (entry, place) -> array_position(found.key, entry.key) = place + 1),
@@ -52,6 +52,11 @@ def member_type(value: str) -> str:
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
+def member_number(value: str) -> str:
+    """A value given by ``members`` as it was spelled, if it is a number; otherwise null."""
+    return rf"""nullif(regexp_extract({value}, r'\A{_NUMBER}'), '')"""
+
+
 def json_string(text: str) -> str:
     r"""Any text as one JSON string in printable ASCII, with lower-case ``\uxxxx`` escapes.
 

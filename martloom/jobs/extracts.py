@@ -12,7 +12,15 @@ from martloom.plans.marts import AGREEMENT_MART
 from martloom.schema import TENANT
 from martloom.sinks.files import Output, Rejects
 from martloom.sources import AnySource, open_source
-from martloom.sources.extracts import EXTRACT, TEMPORAL_FIELDS, check_lines, final_lines, read_extracts, typed
+from martloom.sources.extracts import (
+    EXTRACT,
+    TEMPORAL_FIELDS,
+    check_lines,
+    faulty,
+    final_lines,
+    read_extracts,
+    typed,
+)
 from martloom.storage import scratch_folder
 
 DEFAULT_BACKFILL_DAY = date(2020, 2, 28)
@@ -28,8 +36,7 @@ def extract_typed(
     ``<rejects>/agreement_extract``. That folder defaults to a new scratch folder.
     """
     lines = check_lines(read_extracts(spark, extracts))
-    faulty = lines.where("size(bad_columns) > 0").distinct()
-    Rejects(spark, rejects or scratch_folder(spark)).write(EXTRACT.name, faulty)
+    Rejects(spark, rejects or scratch_folder(spark)).write(EXTRACT.name, faulty(lines))
     columns = ["line_id", TENANT, "run_date", "id", *(field.name for field in TEMPORAL_FIELDS)]
     return (
         typed(lines)
@@ -55,11 +62,10 @@ def agreement_backfill_as_of(
     source = open_source(spark, source or extracts, *AGREEMENT_MART.joined_tables)
     output = output or scratch_folder(spark)
     lines = read_extracts(spark, extracts).where(f"run_date <= DATE '{day.isoformat()}'")
-    last_runs = pin(summarise(lines, [TENANT], run_date="max(run_date)"))
+    last_runs = pin(summarise(lines, [TENANT], run_date="max(run_date)"), broadcast=True)
     lines = lines.join(last_runs, [TENANT, "run_date"], "semi")
     with cached(check_lines(final_lines(lines).unionByName(lines.where("id IS NULL")))) as checked:
-        left_out = checked.where("size(bad_columns) > 0").distinct()
-        Output(spark, f"{output}/agreement_snapshot_rejects").write(f"as_of={day}", left_out)
+        Output(spark, f"{output}/agreement_snapshot_rejects").write(f"as_of={day}", faulty(checked))
         valid = typed(checked.where("size(bad_columns) = 0"))
         rows = with_lookups(AGREEMENT_MART, source, root_columns(AGREEMENT_MART, valid, "run_date"))
         rows = rows.selectExpr(*AGREEMENT_MART.columns, "run_date")

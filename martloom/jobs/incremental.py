@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.errors import ConfigurationError
 from martloom.jobs.load import source_tables
 from martloom.operators.frames import cached, pin, summarise
-from martloom.operators.tenants import tenant_names
 from martloom.operators.validation import FITS, accepted, check, refused, stored_value
 from martloom.plans.flatten import flatten_checked, with_lookups
 from martloom.plans.spec import Mart
@@ -33,7 +32,7 @@ def upsert_edited(
         raise ConfigurationError(f"mart {mart.name} keeps no edit time, so it can only be loaded in full")
     warehouse = open_parquet_warehouse(spark, warehouse)
     table = warehouse.table(mart)
-    marks = pin(summarise(table.read(), [TENANT], _mark="max(modified)"))
+    marks = pin(summarise(table.read(), [TENANT], _mark="max(modified)"), broadcast=True)
     with open_source(spark, source).settled(source_tables([mart])) as settled:
         roots = settled.owned(mart.root).join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE")
         with cached(flatten_checked(mart, settled, roots), *mart.key, FITS) as fresh:
@@ -64,5 +63,5 @@ def refresh_lookups(spark: SparkSession, source: AnySource, warehouse: str | War
         checked = check(with_lookups(mart, source, stored, prefix), list(new.values()))
         return checked.selectExpr(*(values.get(name, name) for name in mart.columns))
 
-    owners = set(tenant_names(source.owners(mart.root)))
+    owners = source.owners(mart.root)
     table.update((partition for partition in table.partitions() if partition[0] in owners), refreshed)

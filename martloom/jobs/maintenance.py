@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.errors import ConfigurationError, WarehouseError
 from martloom.operators.frames import latest, materialise, summarise
 from martloom.operators.joins import attach
-from martloom.operators.tenants import tenant_names
 from martloom.plans.marts import DAILY_MARTS
 from martloom.plans.spec import Mart
 from martloom.session import concurrently
@@ -47,7 +46,7 @@ def purge_vanished_tenants(
     Returns the deleted tenants of each mart.
     """
     warehouse = open_warehouse(spark, warehouse)
-    listed = set(tenant_names(open_source(spark, source).schemas()))
+    listed = set(open_source(spark, source).schemas())
     purged = {}
     for mart in marts:
         table = warehouse.table(mart)

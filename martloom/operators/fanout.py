@@ -59,11 +59,8 @@ def fan_out(
     if not sides:
         return roots
     slices = [f"ceil({side.count} / {links_per_slice}) AS _{side.name}_slices" for side in sides]
-    crowded = pin(
-        link_counts(sides, key)
-        .where(" OR ".join(f"{side.count} > {links_per_slice}" for side in sides))
-        .selectExpr(*key, *slices)
-    )
+    is_crowded = " OR ".join(f"{side.count} > {links_per_slice}" for side in sides)
+    crowded = pin(link_counts(sides, key).where(is_crowded).selectExpr(*key, *slices), broadcast=True)
     if not crowded.isEmpty():
         return _fan_out_in_cells(roots, sides, key, crowded, links_per_slice)
     for side in sides:

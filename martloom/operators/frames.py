@@ -95,16 +95,17 @@ def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def pin(summary: DataFrame, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
+def pin(summary: DataFrame, broadcast: bool = False, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Evaluate a narrow summary now, so that later changes to its inputs can't alter it.
 
-    Up to ``max_rows`` rows are held in memory; a larger result goes to shared storage whole.
-    Either way Spark then knows its true size, and broadcasts it only if that is small.
+    Up to ``max_rows`` rows are held in memory and, if asked for, broadcast in joins. A larger
+    result goes to shared storage whole, and is joined like any other table.
     """
     head = summary.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return materialise(summary)
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+    held = summary.sparkSession.createDataFrame(head, summary.schema)
+    return F.broadcast(held) if broadcast else held
 
 
 def collect_small(summary: DataFrame) -> list[Row]:

@@ -11,10 +11,12 @@ from martloom.operators.frames import collect_small, summarise
 from martloom.schema import TENANT, Table
 
 
-def of_tenants(rows: DataFrame, tenants: DataFrame | Iterable[str]) -> DataFrame:
-    """The rows of the given tenants. Both forms prune a table partitioned by tenant."""
-    if isinstance(tenants, DataFrame):
-        return rows.join(tenants.selectExpr(f"{TENANT} AS _kept"), F.expr(f"{TENANT} = _kept"), "semi")
+def of_tenants(rows: DataFrame, tenants: Iterable[str]) -> DataFrame:
+    """The rows of the given tenants.
+
+    A plain filter rather than a join: it prunes a table that is partitioned by tenant, and can't
+    turn into a shuffle on a key of which one value may hold most of the rows.
+    """
     return rows.where(F.col(TENANT).isin(sorted(tenants)))
 
 

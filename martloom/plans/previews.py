@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.functions.json_standard import standard_form
 from martloom.functions.json_text import json_string, or_json_null
@@ -16,8 +17,8 @@ from martloom.plans.spec import Mart
 from martloom.schema import TENANT
 from martloom.sinks import AnyWarehouse, stored_rows
 from martloom.sources import AnySource, open_source
-from martloom.sources.extracts import TEMPORAL_FIELDS, typed
-from martloom.sources.tables import CATALOG
+from martloom.sources.extracts import TEMPORAL_FIELDS, check_lines, typed
+from martloom.sources.tables import AGREEMENT, CATALOG
 
 
 def _roots(spark: SparkSession, source: AnySource, mart: Mart) -> DataFrame:
@@ -93,13 +94,9 @@ def agreement_times_in_transit(spark: SparkSession, source: AnySource) -> DataFr
         field.name: instant_text(field.name) if field.type == "timestamp" else f"string({field.name})"
         for field in TEMPORAL_FIELDS
     }
-    return typed(
-        _roots(spark, source, AGREEMENT_MART).selectExpr(
-            *AGREEMENT_MART.key,
-            *(f"{text} AS {name}_text" for name, text in texts.items()),
-            *(f"{text} AS {name}" for name, text in texts.items()),
-        )
-    )
+    agreements = open_source(spark, source, CATALOG, AGREEMENT).owned(AGREEMENT)
+    lines = agreements.selectExpr(TENANT, "id", *(f"{text} AS {name}" for name, text in texts.items()))
+    return typed(check_lines(lines)).drop("bad_columns").withColumnRenamed("id", "agreement_id")
 
 
 def agreements_kept_by_load(
@@ -110,7 +107,7 @@ def agreements_kept_by_load(
     The warehouse defaults to the dump in the source's folder.
     """
     owners = open_source(spark, source).owners(AGREEMENT_MART.root)
-    return stored_rows(spark, warehouse or source, AGREEMENT_MART).join(owners, TENANT, "anti")
+    return stored_rows(spark, warehouse or source, AGREEMENT_MART).where(~F.col(TENANT).isin(owners))
 
 
 def agreements_after_load(

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.functions.json_text import members
+from martloom.functions.json_text import member_number, members
 from martloom.functions.limits import rounded
 from martloom.operators.frames import or_zero, summarise
 from martloom.operators.joins import lookup
@@ -122,7 +122,7 @@ def partner_assurance_report(spark: SparkSession, source: AnySource) -> DataFram
 
     def figure(key: str) -> str:
         value = f"get(filter(members, member -> member.key = '{key}'), 0).value"
-        return rf"try_cast(regexp_extract({value}, r'\A\d{{1,9}}\z', 0) AS bigint)"
+        return rf"try_cast(regexp_extract({member_number(value)}, r'\A\d{{1,9}}\z', 0) AS bigint)"
 
     visits = (
         open_source(spark, source, CATALOG, PARTNER)

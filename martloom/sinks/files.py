@@ -12,7 +12,7 @@ from martloom.storage import Location, new_run_id
 
 REJECTS_SETTING = "spark.martloom.rejects"
 
-SMALL_WRITE_BYTES = 32 * 1024 * 1024
+SMALL_WRITE_BYTES = 8 * 1024 * 1024
 
 # Marks a folder as an output of this library. No other folder is ever overwritten.
 OUTPUT_MARKER = "_martloom"

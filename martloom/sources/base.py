@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import MissingColumns
 from martloom.functions.temporal import as_instant
-from martloom.operators.frames import labelled
-from martloom.operators.tenants import checksums, of_tenants
+from martloom.operators.frames import collect_small, labelled
+from martloom.operators.tenants import checksums, of_tenants, tenant_names
 from martloom.schema import TENANT, Field, Table
 from martloom.session import MAX_CONCURRENT_STEPS, concurrently
 from martloom.sources.tables import CATALOG
@@ -48,6 +48,7 @@ class Source(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._opened: dict[Table, DataFrame] = {}
+        self._owners: dict[str, set[str]] = {}
 
     @abstractmethod
     def _scan(self, table: Table) -> DataFrame:
@@ -65,13 +66,20 @@ class Source(ABC):
         concurrently(self.spark, self.read, new, self.concurrency)
         return self
 
-    def schemas(self) -> DataFrame:
+    def schemas(self) -> list[str]:
         """Every schema that has a table, system schemas included."""
-        return self.read(CATALOG).selectExpr(TENANT).distinct()
-
-    def owners(self, table: Table) -> DataFrame:
-        """The tenants that have a table of exactly this name, once each."""
-        return self.read(CATALOG).where(f"table_name = '{table.name}'").selectExpr(TENANT)
+        return tenant_names(self.read(CATALOG))
+
+    def listings(self, table: Table) -> DataFrame:
+        """The catalog's entries for a table of exactly this name: one for each tenant that has it."""
+        return self.read(CATALOG).where(f"table_name = '{table.name}'")
+
+    def owners(self, table: Table) -> set[str]:
+        """The tenants that have this table."""
+        if table.name not in self._owners:
+            found = collect_small(self.listings(table).selectExpr(TENANT))
+            self._owners[table.name] = {tenant for (tenant,) in found}
+        return self._owners[table.name]
 
     def owned(self, table: Table, root: Table | None = None) -> DataFrame:
         """A table's rows in the tenants that own it, or that own ``root`` if that is given."""

@@ -133,8 +133,7 @@ class DatabaseSource(Source):
 
     def _schemas_with(self, table: Table) -> list[str]:
         """The schemas that have the table, all of which must have its declared columns."""
-        entries = self.read(CATALOG).where(f"table_name = '{table.name}'")
-        layouts = {row[TENANT]: row.column_names for row in collect_small(entries)}
+        layouts = {row[TENANT]: row.column_names for row in collect_small(self.listings(table))}
         if table.shared:
             layouts = {self.database.shared_schema: layouts.get(self.database.shared_schema, [])}
         gaps = [

@@ -48,19 +48,24 @@ def final_lines(lines: DataFrame) -> DataFrame:
     return latest(lines.where("id IS NOT NULL"), [TENANT, "run_date", "id"], ["line_id"])
 
 
-def parsed(field: Field) -> str:
-    """SQL for the typed value of a date or instant that travels as text; null if it is invalid."""
-    return _PARSERS[field.type](field.name)
-
-
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``bad_columns``: the sorted names of the invalid dates and instants, and of a null id."""
-    faults = {f.name: f"{f.name} IS NOT NULL AND {parsed(f)} IS NULL" for f in TEMPORAL_FIELDS}
+    """Parse the dates and instants, ready for ``typed`` and ``faulty``.
+
+    Adds ``bad_columns``: the sorted names of those that are invalid, and of a null id.
+    """
+    parsed = [f"{_PARSERS[f.type](f.name)} AS _{f.name}" for f in TEMPORAL_FIELDS]
+    faults = {f.name: f"{f.name} IS NOT NULL AND _{f.name} IS NULL" for f in TEMPORAL_FIELDS}
     faults["id"] = "id IS NULL"
-    return lines.selectExpr("*", f"{names_where(faults)} AS bad_columns")
+    return lines.selectExpr("*", *parsed).selectExpr("*", f"{names_where(faults)} AS bad_columns")
+
+
+def typed(checked: DataFrame) -> DataFrame:
+    """The lines with real dates and instants, null if invalid. Their text moves to ``<name>_text``."""
+    names = {field.name: f"{field.name}_text" for field in TEMPORAL_FIELDS}
+    names |= {f"_{field.name}": field.name for field in TEMPORAL_FIELDS}
+    return checked.toDF(*(names.get(name, name) for name in checked.columns))
 
 
-def typed(lines: DataFrame) -> DataFrame:
-    """The same lines with real dates and instants in place of their text."""
-    values = {field.name: f"{parsed(field)} AS {field.name}" for field in TEMPORAL_FIELDS}
-    return lines.selectExpr(*(values.get(name, name) for name in lines.columns))
+def faulty(checked: DataFrame) -> DataFrame:
+    """The lines that have ``bad_columns``, once each and as they were delivered."""
+    return checked.where("size(bad_columns) > 0").selectExpr(*EXTRACT.columns, "bad_columns").distinct()

@@ -34,7 +34,7 @@ class NewestRunStream(_ExtractStream):
         runs = summarise(batch, [TENANT], run_date="max(run_date)")
         runs, earlier = self.remember("runs", runs, batch_id)
         runs = runs.join(summarise(earlier, [TENANT], before="max(run_date)"), TENANT, "left")
-        newest = pin(runs.where("before IS NULL OR before <= run_date"))
+        newest = pin(runs.where("before IS NULL OR before <= run_date"), broadcast=True)
 
         def of_newest(lines: DataFrame) -> DataFrame:
             return lines.where("id IS NOT NULL").join(newest, _RUN, "semi")
@@ -91,7 +91,7 @@ class DeliveryMonitor(_ExtractStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, earlier = self.remember("lines", batch, batch_id)
-        runs = pin(arrived.selectExpr(*_RUN).distinct())
+        runs = pin(arrived.selectExpr(*_RUN).distinct(), broadcast=True)
         # A plain range, so that the scan skips the log's files of other days by their statistics.
         first_day, last_day = runs.selectExpr("min(run_date)", "max(run_date)").first()
         earlier = earlier.where(F.col("run_date").between(first_day, last_day)).join(runs, _RUN, "semi")

@@ -58,7 +58,7 @@ def test_tenants_are_found_in_the_database_whatever_they_are_called(spark, conne
     instant = datetime(2020, 9, 27, 2, 50, 0, 1, tzinfo=timezone.utc)
     found = values(source.read(AGREEMENT), TENANT, "status", "agreement_type", "created")
     assert found == [(tenant, "", None, instant) for tenant in tenants]
-    assert source.owners(AGREEMENT).count() == len(tenants) + 1
+    assert source.owners(AGREEMENT) == {*tenants, "without rows"}
     assert values(source.only(["7", "absent"]).read(AGREEMENT), TENANT) == [("7",)]
 
 

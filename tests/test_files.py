@@ -75,7 +75,7 @@ def test_a_whole_source_can_be_read_from_dumps(spark, tmp_path):
         ("a", "of a", "shared"),
         ("b", None, "shared"),
     ]
-    assert open_source(spark, f"dumps:{tmp_path}").owners(AGREEMENT).count() == 3
+    assert open_source(spark, f"dumps:{tmp_path}").owners(AGREEMENT) == {"a", "b", "c"}
 
 
 def test_a_second_export_replaces_the_first_and_loses_nothing(spark, tmp_path):
