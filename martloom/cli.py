@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from martloom.audits import catalog, fit, links, warehouse
@@ -121,6 +122,12 @@ def _mart(name: str) -> Mart:
     return MARTS[name]
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)
+
+
 # A command takes one option for each of its function's parameters that is listed here.
 OPTIONS = {
     "source": {"help": "a folder of Parquet tables, dumps:<folder> or db:<connection>"},
@@ -139,9 +146,9 @@ OPTIONS = {
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "first_month": {"type": date.fromisoformat, "help": "any day in it, as YYYY-MM-DD"},
     "last_month": {"type": date.fromisoformat, "help": "any day in it, as YYYY-MM-DD"},
-    "top": {"type": int, "help": "how many to list for each tenant"},
-    "every": {"type": int, "help": "take one intervention in this many"},
-    "files_per_batch": {"type": int, "help": "default: all that have arrived"},
+    "top": {"type": _positive, "help": "how many to list for each tenant"},
+    "every": {"type": _positive, "help": "take one intervention in this many"},
+    "files_per_batch": {"type": _positive, "help": "default: all that have arrived"},
 }
 
 
@@ -189,7 +196,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = function(build_session(f"martloom {function.__name__}"), **options)
         _finish(result, interval, save_to)
-    except MartloomError as error:
+    except (MartloomError, AnalysisException) as error:
         log.error("%s", error)
         return FAILED
     if options.get("strict") and not result.where("outcome = 'refused'").isEmpty():

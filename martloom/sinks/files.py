@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +38,7 @@ class Output:
 
     def claim(self, part: str) -> str:
         """The path to write a part to. A folder that holds somebody else's files is refused."""
-        if not re.fullmatch(r"\w[\w.+=-]*", part):
+        if not re.fullmatch(r"\w[\w.%~=-]*", part):
             raise ConfigurationError(f"{part!r} can't be the name of a folder")
         marker = self.folder / OUTPUT_MARKER
         if not marker.exists():
@@ -63,7 +64,7 @@ class Rejects:
         """Record one run's refused rows. A retry under the same ``run_id`` replaces them."""
         output = Output(self.spark, f"{self.folder}/{name}")
         # Refused rows are few and scattered over all tasks; rebalancing gathers them in few files.
-        output.write(f"run_id={run_id or new_run_id()}", rows.hint("rebalance"))
+        output.write(f"run_id={quote(run_id or new_run_id(), safe='')}", rows.hint("rebalance"))
 
     def read(self, name: str) -> DataFrame:
         """The refused rows of all runs, with their ``run_id``."""

@@ -54,3 +54,10 @@ def test_a_query_is_shown_or_saved(spark, tmp_path, awkward, run, capsys):
     assert "cash_share" in capsys.readouterr().out
     assert run(*query, "--save-to", tmp_path / "top") == 0
     assert set(values(spark.read.parquet(str(tmp_path / "top")), "cash_rank")) == {(1,)}
+    assert run(*query, "--save-to", tmp_path / "top") == cli.FAILED
+
+
+@pytest.mark.parametrize("option", [["--every", 0], ["--every", "x"], ["--colour"]])
+def test_bad_options_are_refused_before_spark_starts(option):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["sample", "--source", "anywhere", *map(str, option)])

@@ -99,6 +99,12 @@ def test_an_output_never_overwrites_other_files(spark, tmp_path):
     assert (tmp_path / "part" / "mine.txt").exists()
 
 
+def test_any_text_can_name_a_run(spark, tmp_path):
+    rejects, run_id = Rejects(spark, tmp_path), "daily 2020-01-06T02:00:00+00:00/../1"
+    rejects.write("numbers", spark.range(1), run_id)
+    assert values(rejects.read("numbers"), "run_id") == [(run_id,)]
+
+
 def test_refused_extract_lines_keep_their_original_text(spark, tmp_path, awkward):
     extract_typed(spark, awkward, str(tmp_path))
     refused = {row["line_id"] for row in defined_rows(awkward, "extract_typed") if not row["accepted"]}
