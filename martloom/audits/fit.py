@@ -8,13 +8,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martloom.functions.limits import rounded, too_long
 from martloom.operators.frames import labelled, literal_frame, or_zero, summarise
 from martloom.operators.validation import encode_json, unfit, violations
 from martloom.plans.marts import CASH_TYPE, DAILY_MARTS, PARTNER_MART
 from martloom.plans.weights import OWN, Inspection, weighted_findings
-from martloom.schema import TENANT, Field
+from martloom.schema import SHARED_SCHEMA, TENANT, Field
 from martloom.sources import AnySource, open_source
 from martloom.sources.tables import CATALOG, DATA_TABLES, PARTNER
 
@@ -28,20 +29,50 @@ def _findings(spark: SparkSession, source: AnySource, inspect: Inspection) -> Da
     return labelled("mart", found)
 
 
+def _unfit_values(spark: SparkSession, source: AnySource) -> DataFrame:
+    def faults(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+        faulty = encode_json(rows, fields).where(unfit(fields))
+        return faulty.selectExpr("*", f"{violations(fields)} AS finding")
+
+    return _findings(spark, source, faults).selectExpr("*", "inline_outer(finding)")
+
+
 def load_rejects(spark: SparkSession, source: AnySource) -> DataFrame:
     """Every value that the daily loads would refuse, by entity and column, for tenants to fix.
 
     ``reason`` is too_long, overflow or malformed_json. ``fresh_rows`` tells how many of the
     entity's rows are lost over that column.
     """
+    value = ["mart", TENANT, "entity_id", "column_name", "reason"]
+    return summarise(_unfit_values(spark, source), value, fresh_rows="sum(weight)")
 
-    def faults(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-        faulty = encode_json(rows, fields).where(unfit(fields))
-        return faulty.selectExpr("*", f"{violations(fields)} AS finding")
 
-    found = _findings(spark, source, faults).selectExpr("*", "inline_outer(finding)")
-    value = ["mart", TENANT, "entity_id", "column_name", "reason"]
-    return summarise(found, value, fresh_rows="sum(weight)")
+def reject_causes(spark: SparkSession, source: AnySource) -> DataFrame:
+    """The source values behind the refused rows, so that the costliest can be corrected first.
+
+    One overlong name of a much-used person can keep thousands of rows out of several marts. Gives
+    the value's table, tenant, row and column, the ``entities`` that it affects, and its
+    ``occurrences`` in fresh rows, where it counts once for each role in which it appears.
+    """
+    origins = [
+        (mart.name, field.name, mart.table_of(field).name, field.source_column, mart.table_of(field).shared)
+        for mart in DAILY_MARTS
+        for field in mart.fields
+    ]
+    schema = "mart string, column_name string, table_name string, source_column string, shared boolean"
+    # One row per declared column, whatever the size of the tables.
+    declared = F.broadcast(literal_frame(spark, origins, schema))
+    causes = _unfit_values(spark, source).join(declared, ["mart", "column_name"]).selectExpr(
+        "table_name",
+        f"IF(shared, '{SHARED_SCHEMA}', {TENANT}) AS {TENANT}",
+        "source_id",
+        "source_column",
+        "reason",
+        f"struct(mart, {TENANT}, entity_id) AS entity",
+        "weight",
+    )
+    value = ["table_name", TENANT, "source_id", "source_column", "reason"]
+    return summarise(causes, value, entities="count(DISTINCT entity)", occurrences="sum(weight)")
 
 
 def column_fit_profile(spark: SparkSession, source: AnySource) -> DataFrame:

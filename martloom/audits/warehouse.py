@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.names import names_where
 from martloom.operators.frames import count_each, labelled, summarise
-from martloom.operators.tenants import of_tenants
-from martloom.plans.flatten import root_columns
+from martloom.operators.tenants import checksums, of_tenants
+from martloom.operators.validation import accepted
+from martloom.plans.flatten import flatten_checked, root_columns
 from martloom.plans.marts import AGREEMENT_MART, DAILY_MARTS
 from martloom.plans.spec import Mart
 from martloom.schema import TENANT
 from martloom.sinks import AnyWarehouse, stored_rows
 from martloom.sources import AnySource, open_source
 from martloom.sources.base import Source
-from martloom.sources.tables import CATALOG
+from martloom.sources.tables import CATALOG, DATA_TABLES
 
 _ROOTS = [mart.root for mart in DAILY_MARTS]
 
@@ -83,6 +84,31 @@ def warehouse_reconcile(
     return labelled("mart", {mart.name: reconciled(mart) for mart in DAILY_MARTS})
 
 
+def stale_tenants(spark: SparkSession, source: AnySource, warehouse: AnyWarehouse | None = None) -> DataFrame:
+    """Per mart and qualifying tenant with rows, whether a load would change any stored value.
+
+    Unlike a comparison of ids and edit times, this also sees edited partners, looked-up details and
+    focal links. Rows are reduced to checksums where they are produced, so none is shuffled for it.
+    """
+    opened = open_source(spark, source, CATALOG, *DATA_TABLES)
+
+    def compared(mart: Mart) -> DataFrame:
+        owners = opened.owners(mart.root)
+        sides = {
+            "stored": of_tenants(stored_rows(spark, warehouse or source, mart), owners),
+            "fresh": accepted(flatten_checked(mart, opened), mart.fields),
+        }
+        return labelled("side", {side: checksums(rows, mart) for side, rows in sides.items()})
+
+    return summarise(
+        labelled("mart", {mart.name: compared(mart) for mart in DAILY_MARTS}),
+        ["mart", TENANT],
+        stored_rows="sum(IF(side = 'stored', row_count, 0))",
+        fresh_rows="sum(IF(side = 'fresh', row_count, 0))",
+        stale="count(*) = 1 OR min(checksum) != max(checksum)",
+    )
+
+
 def agreement_change_set(
     spark: SparkSession, source: AnySource, warehouse: AnyWarehouse | None = None
 ) -> DataFrame:

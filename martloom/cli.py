@@ -88,6 +88,7 @@ QUERIES = _by_name(
     catalog.tenant_preflight,
     catalog.intervention_layout_audit,
     fit.load_rejects,
+    fit.reject_causes,
     fit.column_fit_profile,
     fit.cash_control_totals,
     links.reference_audit,
@@ -96,6 +97,7 @@ QUERIES = _by_name(
     links.intervention_outside_agreement,
     warehouse.refresh_dry_run,
     warehouse.warehouse_reconcile,
+    warehouse.stale_tenants,
     warehouse.agreement_change_set,
     extract_audits.extract_daily_diff,
     extract_audits.agreement_history,

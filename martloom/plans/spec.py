@@ -83,6 +83,11 @@ class Mart(Table):
         tables = [join.table for join in (*self.lookups, *self.bridges)]
         return list(dict.fromkeys([*tables, *(bridge.links for bridge in self.bridges)]))
 
+    def table_of(self, field: Field) -> Table:
+        """The source table that a field's value comes from."""
+        joined = {join.role: join.table for join in (*self.lookups, *self.bridges)}
+        return joined.get(field.role, self.root)
+
     def fields_of(self, *roles: str | None) -> list[Field]:
         """The fields that come from these roles; None stands for the root."""
         return [field for field in self.fields if field.role in roles]

@@ -29,31 +29,33 @@ Inspection = Callable[[DataFrame, Sequence[Field]], DataFrame]
 def weighted_findings(mart: Mart, source: Source, inspect: Inspection) -> DataFrame:
     """The ``finding`` on each root, and on each row that it looks up or is linked to.
 
-    A result row has the mart's key, the ``role`` in which the inspected row appears, and a
-    ``weight``: the number of mart rows that show it there.
+    A result row has the mart's key, the inspected row's ``source_id``, the ``role`` in which it
+    appears, and a ``weight``: the number of mart rows that show it there.
     """
     roots, links = root_columns(mart, source.owned(mart.root)), sides(mart, source)
 
     def followed(join: Lookup | Bridge, ids: DataFrame) -> DataFrame:
-        fields, key = mart.fields_of(join.role), [*join.table.scope, "_id"]
+        fields, key = mart.fields_of(join.role), [*join.table.scope, "source_id"]
         targets = source.read(join.table).selectExpr(
-            *join.table.scope, "id AS _id", *(f"{f.source_column} AS {f.name}" for f in fields)
+            *join.table.scope, "id AS source_id", *(f"{f.source_column} AS {f.name}" for f in fields)
         )
-        return ids.toDF(*mart.key, "_id").join(inspect(targets, fields).selectExpr(*key, "finding"), key)
+        inspected = inspect(targets, fields).selectExpr(*key, "finding")
+        return ids.toDF(*mart.key, "source_id").join(inspected, key)
 
-    parts = {OWN: inspect(roots, mart.fields_of(None))}
+    parts = {OWN: inspect(roots.selectExpr("*", f"{mart.id_column} AS source_id"), mart.fields_of(None))}
     for place, join in enumerate(mart.lookups):
         earlier = replace(mart, fields=tuple(mart.fields_of(None)), lookups=mart.lookups[: place + 1])
         holders = with_lookups(earlier, source, roots) if "." in join.via else roots
         parts[join.role] = followed(join, holders.selectExpr(*mart.key, id_column(mart, join.via)))
     parts |= {bridge.role: followed(bridge, side.links) for bridge, side in zip(mart.bridges, links)}
-    found = labelled("role", {role: rows.selectExpr(*mart.key, "finding") for role, rows in parts.items()})
+    shown = [*mart.key, "source_id", "finding"]
+    found = labelled("role", {role: rows.selectExpr(*shown) for role, rows in parts.items()})
     if not links:
-        return found.selectExpr(*mart.key, "role", "finding", "1L AS weight")
+        return found.selectExpr("*", "1L AS weight")
 
     counts = count_each(mart.key, roots=roots, **{side.count: side.links for side in links})
     # A link appears once for each combination of the other sides' links.
     cases = [f"WHEN '{side.name}' THEN {width([s for s in links if s is not side])}" for side in links]
     return attach(found, counts.where("roots > 0"), mart.key, "inner").selectExpr(
-        *mart.key, "role", "finding", f"CASE role {' '.join(cases)} ELSE {width(links)} END AS weight"
+        *found.columns, f"CASE role {' '.join(cases)} ELSE {width(links)} END AS weight"
     )

@@ -46,15 +46,15 @@ def owners(folder: str, table: str) -> set[str]:
     return {row["schema_name"] for row in read_rows(folder, "src_catalog") if row["table_name"] == table}
 
 
-def fresh_rows(folder: str, mart: str) -> Iterator[tuple[dict, dict[str, str]]]:
-    """Each fresh row as it would be stored, with the reason for each column that doesn't fit."""
+def fresh_rows(folder: str, mart: str, as_stored: bool = True) -> Iterator[tuple[dict, dict[str, str]]]:
+    """Each fresh row, as stored or as given, with the reason for each column that doesn't fit."""
     limits = {
         row["column_name"]: row["max_length"]
         for row in defined_rows(folder, "length_limits")
         if row["mart"] == mart
     }
-    for row in defined_rows(folder, f"mart_{mart}"):
-        faults = {}
+    for given in defined_rows(folder, f"mart_{mart}"):
+        row, faults = dict(given), {}
         for name, limit in limits.items():
             if row[name] and row[name][limit:].strip(" "):
                 faults[name] = "too_long"
@@ -64,7 +64,7 @@ def fresh_rows(folder: str, mart: str) -> Iterator[tuple[dict, dict[str, str]]]:
             faults["metadata"] = "malformed_json"
         if mart == "partner":
             _store_partner(row, faults)
-        yield row, faults
+        yield row if as_stored else given, faults
 
 
 def _store_partner(row: dict, faults: dict[str, str]) -> None:

@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from martloom.audits.fit import load_rejects
+from martloom.audits.fit import load_rejects, reject_causes
+from martloom.audits.warehouse import stale_tenants
 from martloom.jobs import trials
 from martloom.plans import previews
 from martloom.reports import estimates
@@ -68,6 +69,42 @@ def test_load_rejects_lists_every_unfit_value(spark, dataset):
     assert values(report, *report.columns) == sorted((*key, count) for key, count in expected.items())
 
 
+def test_reject_causes_account_for_every_unfit_value(spark, dataset):
+    expected = Counter(
+        (row[column], reason)
+        for mart in by_hand.ID_COLUMNS
+        for row, faults in by_hand.fresh_rows(dataset, mart, as_stored=False)
+        for column, reason in faults.items()
+    )
+    causes, found = as_dicts(reject_causes(spark, dataset)), Counter()
+    source_rows = {
+        (table, row.get("schema_name", "public"), row["id"]): row
+        for table in {cause["table_name"] for cause in causes}
+        for row in read_rows(dataset, f"src_{table}")
+    }
+    for cause in causes:
+        row = source_rows[cause["table_name"], cause["schema_name"], cause["source_id"]]
+        found[row[cause["source_column"]], cause["reason"]] += cause["occurrences"]
+        assert 1 <= cause["entities"] <= cause["occurrences"]
+    assert found == expected
+
+
+def test_stale_tenants_are_those_that_a_load_would_change(spark, dataset):
+    expected = []
+    for mart in by_hand.ID_COLUMNS:
+        fitting = [row for row, faults in by_hand.fresh_rows(dataset, mart) if not faults]
+        sides = [read_rows(dataset, f"wh_{mart}"), fitting]
+        for tenant in by_hand.owners(dataset, mart):
+            stored, fresh = (
+                Counter(frozenset(row.items()) for row in rows if row["schema_name"] == tenant)
+                for rows in sides
+            )
+            if stored or fresh:
+                expected.append((mart, tenant, stored.total(), fresh.total(), stored != fresh))
+    report = stale_tenants(spark, dataset)
+    assert values(report, *report.columns) == sorted(expected)
+
+
 @pytest.mark.parametrize(
     ("query", "mart", "column", "limit"),
     [
