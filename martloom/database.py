@@ -43,10 +43,14 @@ class Dialect:
     text_type: str
     json_type: str
     instant_type: str
-    # Follows a UTC clock time in text that is cast to ``instant_type``.
-    utc_offset: str
+    # Instants travel as text, which is safe from the time zones of the JVMs on their way. These
+    # turn the UTC clock time ``{0}`` into an instant, and the instant ``{0}`` into text.
+    parsed_instant: str
+    printed_instant: str
     # How many units of a VARCHAR's length one code point can take.
     units_per_code_point: int
+    # Whether a large transaction locks the whole table, so that others would only wait for it.
+    locks_tables: bool
 
     def column_type(self, column: Field) -> str:
         if column.max_length is not None:
@@ -65,8 +69,10 @@ DIALECTS = {
         text_type="TEXT",
         json_type="JSONB",
         instant_type="TIMESTAMP WITH TIME ZONE",
-        utc_offset="+00:00",
+        parsed_instant="CAST({0} || '+00:00' AS TIMESTAMP WITH TIME ZONE)",
+        printed_instant="CAST({0} AS VARCHAR(40))",
         units_per_code_point=1,
+        locks_tables=False,
     ),
     "derby": Dialect(
         columns_query="""
@@ -77,8 +83,14 @@ DIALECTS = {
         text_type="CLOB",
         json_type="CLOB",
         instant_type="TIMESTAMP",
-        utc_offset="",
+        # Derby's plain casts would move a clock time that the JVM's zone skips in spring.
+        parsed_instant="TIMESTAMP(CAST({0} AS VARCHAR(40)))",
+        printed_instant="""
+            TRIM(CHAR(YEAR({0}))) || '-' || TRIM(CHAR(MONTH({0}))) || '-' || TRIM(CHAR(DAY({0})))
+            || ' ' || TRIM(CHAR(HOUR({0}))) || ':' || TRIM(CHAR(MINUTE({0})))
+            || SUBSTR(CAST({0} AS VARCHAR(40)), 17)""",
         units_per_code_point=2,
+        locks_tables=True,
     ),
 }
 
@@ -163,8 +175,7 @@ class Database:
     def selected(self, column: Field) -> str:
         """SQL that reads a column under its declared name."""
         value = quote(self.column_name(column.name))
-        # As text, an instant is safe from the time zone of the JVM that reads it.
-        value = f"CAST({value} AS VARCHAR(40))" if column.type == "timestamp" else value
+        value = self.dialect.printed_instant.format(value) if column.type == "timestamp" else value
         return f"{value} AS {quote(column.name)}"
 
     def query(self, sql: str, predicates: list[str] | None = None) -> DataFrame:
@@ -174,8 +185,11 @@ class Database:
 
     def write(self, rows: DataFrame, table: str, column_types: str) -> None:
         """Create a table anew from rows, with one connection and transaction per partition."""
-        options = {"batchsize": str(ROWS_PER_ROUND_TRIP), **self.options}
-        writer = rows.write.option("createTableColumnTypes", column_types)
+        # Spark holds a connection of its own while the tasks write.
+        writers = max(self.max_connections - 1, 1)
+        options = {"batchsize": str(ROWS_PER_ROUND_TRIP), **self.options, "numPartitions": str(writers)}
+        # Unlike coalescing, this leaves the work that produces the rows at full parallelism.
+        writer = rows.repartition(writers).write.option("createTableColumnTypes", column_types)
         writer.jdbc(self.url, table, mode="overwrite", properties=options)
 
     @contextmanager

@@ -17,6 +17,7 @@ from martloom.errors import ConfigurationError, WarehouseError
 from martloom.functions.temporal import instant_text
 from martloom.operators.frames import collect_small
 from martloom.schema import TENANT, Field, Table
+from martloom.session import concurrently
 from martloom.sinks.files import REJECTS_SETTING, Rejects
 from martloom.sources.base import conform
 
@@ -87,20 +88,24 @@ class DatabaseTable:
         return set(_count_per_tenant(self.database, self.name, self.tenant_column))
 
     def delete_tenants(self, tenants: Iterable[str]) -> None:
-        with self.database.connect() as connection:
-            for tenant in sorted(tenants):
-                connection.execute(self._delete, tenant, tenant)
-                connection.commit()
+        self._for_each(tenants, self._delete)
 
     def replace_tenants(self, rows: DataFrame, row_counts: Mapping[str, int]) -> None:
         """Give each tenant in ``row_counts`` exactly its part of ``rows``; leave the others alone."""
         with staged(self.database, self.table, rows, row_counts) as staging:
             insert = copy_statement(self.database, self.table, staging, self.name)
+            self._for_each(sorted(row_counts, key=row_counts.get, reverse=True), self._delete, insert)
+
+    def _for_each(self, tenants: Iterable[str], *statements: str) -> None:
+        """Run the statements in one transaction per tenant, over the allowed connections."""
+
+        def run(tenant: str) -> None:
             with self.database.connect() as connection:
-                for tenant in sorted(row_counts):
-                    connection.execute(self._delete, tenant, tenant)
-                    connection.execute(insert, tenant, tenant)
-                    connection.commit()
+                for statement in statements:
+                    connection.execute(statement, tenant, tenant)
+
+        at_once = 1 if self.database.dialect.locks_tables else self.database.max_connections
+        concurrently(self.database.spark, run, tenants, at_once)
 
     @property
     def _delete(self) -> str:
@@ -118,16 +123,11 @@ def staged(
     """
     name = f"{table.name}_staging_{uuid.uuid4().hex[:12]}"
     expected = {tenant: count for tenant, count in row_counts.items() if count}
-    offset = database.dialect.utc_offset
-    values = [
-        f"{instant_text(f.name, offset) if f.type == 'timestamp' else f.name} AS {f.name}"
-        for f in table.fields
-    ]
-    # Unlike coalescing, this leaves the work that produces the rows at full parallelism.
-    shares = rows.selectExpr(*values).repartition(database.max_connections)
+    clock_times = {f.name: instant_text(f.name, offset="") for f in table.fields if f.type == "timestamp"}
+    values = [f"{clock_times.get(name, name)} AS {name}" for name in table.columns]
     try:
         for _ in range(STAGING_ATTEMPTS):
-            database.write(shares, quote(name), column_types=f"{TENANT} {_TENANT_TYPE}")
+            database.write(rows.selectExpr(*values), quote(name), column_types=f"{TENANT} {_TENANT_TYPE}")
             if _count_per_tenant(database, quote(name), quote(TENANT)) == expected:
                 break
         else:
@@ -144,7 +144,7 @@ def staged(
 def copy_statement(database: Database, table: Table, staging: str, target: str) -> str:
     """SQL that copies one tenant's staged rows, by column name. It takes the tenant twice."""
     columns = ", ".join(quote(database.column_name(name)) for name in table.columns)
-    values = ", ".join(f"CAST({_staged_value(f)} AS {_type(database, f)})" for f in table.fields)
+    values = ", ".join(_from_staged(database, field) for field in table.fields)
     return (
         f"INSERT INTO {target} ({columns}) "
         f"SELECT {values} FROM {staging} WHERE {_is_tenant(quote(TENANT))}"
@@ -158,9 +158,10 @@ def columns_ddl(database: Database, table: Table) -> str:
     )
 
 
-def _staged_value(field: Field) -> str:
-    """Instants are staged as unlimited text, which not every database can cast to a timestamp."""
-    return f"CAST({quote(field.name)} AS VARCHAR(40))" if field.type == "timestamp" else quote(field.name)
+def _from_staged(database: Database, field: Field) -> str:
+    if field.type == "timestamp":
+        return database.dialect.parsed_instant.format(quote(field.name))
+    return f"CAST({quote(field.name)} AS {_type(database, field)})"
 
 
 def _type(database: Database, field: Field) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
@@ -19,7 +20,8 @@ from martloom.sources.base import FrameSource, Source
 from martloom.sources.tables import CATALOG
 from martloom.storage import scratch_folder
 
-ROWS_PER_READ = 1_000_000
+# A table is shared out among the connections in reads of about this many rows.
+MIN_ROWS_PER_READ, MAX_ROWS_PER_READ = 20_000, 1_000_000
 TENANTS_PER_QUERY = 16
 
 
@@ -48,7 +50,7 @@ class DatabaseSource(Source):
         self,
         database: Database,
         tenants: frozenset[str] | None = None,
-        rows_per_read: int = ROWS_PER_READ,
+        rows_per_read: int = MAX_ROWS_PER_READ,
     ) -> None:
         super().__init__(database.spark)
         self.database, self._tenants, self._rows_per_read = database, tenants, rows_per_read
@@ -110,10 +112,12 @@ class DatabaseSource(Source):
         extents = self._extents(table)
         if not extents:
             return self.spark.createDataFrame([], table.schema).limit(0)
-        large = [extent for extent in extents if extent.rows > self._rows_per_read]
-        small = [extent for extent in extents if extent.rows <= self._rows_per_read]
-        reads = [self._read(table, [extent], self._id_ranges(table, extent)) for extent in large]
-        reads += [self._read(table, group) for group in _packed(small, self._rows_per_read)]
+        even_share = sum(extent.rows for extent in extents) // self.database.max_connections
+        size = min(max(even_share, MIN_ROWS_PER_READ), self._rows_per_read)
+        large = [extent for extent in extents if extent.rows > size]
+        small = [extent for extent in extents if extent.rows <= size]
+        reads = [self._read(table, [extent], self._id_ranges(table, extent, size)) for extent in large]
+        reads += [self._read(table, group) for group in _packed(small, size)]
         return union_all(reads).coalesce(self.database.max_connections)
 
     def _catalog(self) -> DataFrame:
@@ -161,11 +165,11 @@ class DatabaseSource(Source):
         measured = sorted(found.coalesce(self.database.max_connections).collect())
         return [_Extent(schemas[place], *measures) for place, *measures in measured]
 
-    def _id_ranges(self, table: Table, extent: _Extent) -> list[str] | None:
+    def _id_ranges(self, table: Table, extent: _Extent, size: int) -> list[str] | None:
         """Predicates that cover every row, also one with a null id or one added since."""
         if extent.low == extent.high:
             return None
-        key, count = self._key(table), -(-extent.rows // self._rows_per_read)
+        key, count = self._key(table), math.ceil(extent.rows / size)
         span = extent.high - extent.low + 1
         cuts = sorted({extent.low + span * step // count for step in range(1, count)})
         between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]

@@ -8,20 +8,22 @@ from pyspark.sql import SparkSession
 
 from tests.support.awkward import write_awkward_dataset
 
+# Far from UTC on purpose: no result may depend on it. Its clocks skipped 02:50 on 2020-09-27.
+ZONE = "Pacific/Chatham"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC on purpose: no result may depend on it."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.driver.extraJavaOptions": f"-Duser.timezone={ZONE} -Dderby.system.home={scratch}",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "tables"),
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.session.timeZone": ZONE,
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()

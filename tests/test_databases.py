@@ -1,6 +1,7 @@
 """Relational sources and warehouses, on an in-memory Derby inside Spark's own JVM."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -50,8 +51,9 @@ def agreements(spark, *keys: tuple[str, int]):
 def test_tenants_are_found_in_the_database_whatever_they_are_called(spark, connect):
     database = connect()
     tenants = sorted(["007", "7", "A", "a", "o'k", 'say "x"', "a-b c", "名🌱", *(f"t{n}" for n in range(12))])
+    agreement = {"id": 1, "status": "", "created": "2020-09-27 02:50:00.000001"}
     for tenant in tenants:
-        add_table(database, tenant, AGREEMENT, {"id": 1, "status": "", "created": "2020-09-27 02:50:00.000001"})
+        add_table(database, tenant, AGREEMENT, agreement)
     add_table(database, "without rows", AGREEMENT)
     add_table(database, "look-alike", replace(AGREEMENT, name="agreements"), {"id": 1})
     source = open_source(spark, "db:main")
@@ -88,8 +90,9 @@ def test_a_load_from_one_database_into_another_under_their_own_names(spark, tmp_
     add_table(source, "common", USER, {"id": 3, "first_name": "Shared"})
     add_table(source, "a", PARTNER, {"id": 2, "name": "Partner of a"})
     add_table(source, "a", STAFF)
+    agreement = {"id": 1, "partner_id": 2, "signed_by_id": 3, "end_date": "2020-02-29"}
     for tenant in ("a", "b"):
-        add_table(source, tenant, AGREEMENT, {"id": 1, "partner_id": 2, "signed_by_id": 3, "end_date": "2020-02-29"})
+        add_table(source, tenant, AGREEMENT, agreement)
     configure({"spark.martloom.rejects": tmp_path})
     report = rebuild(spark, "db:source", "db:warehouse", [AGREEMENT_MART])
     assert values(report, TENANT, "source_rows", "loaded_rows") == [("a", 1, 1), ("b", 1, 1)]
@@ -116,6 +119,14 @@ def test_a_database_warehouse_ends_like_a_parquet_one(spark, tmp_path, connect,
         assert_same_rows(in_database.read(mart), in_files.read(mart))
 
 
+def test_an_instant_whose_clock_time_the_local_zone_skips_is_published_unchanged(spark, connect):
+    instant = datetime(2020, 9, 27, 2, 50, 0, 10, tzinfo=timezone.utc)
+    rows = frame(spark, AGREEMENT_MART, [{TENANT: "a", "agreement_id": 1, "created": instant}])
+    table = DatabaseWarehouse(connect()).create(AGREEMENT_MART)
+    table.replace_tenants(rows, {"a": 1})
+    assert_same_rows(table.read(), rows)
+
+
 def test_tenants_that_differ_in_a_trailing_space_stay_apart(spark, tmp_path, connect):
     warehouse = DatabaseWarehouse(connect())
     table = warehouse.create(AGREEMENT_MART)
@@ -125,17 +136,28 @@ def test_tenants_that_differ_in_a_trailing_space_stay_apart(spark, tmp_path, con
 
 
 def test_rows_that_a_retried_task_staged_twice_are_not_published_twice(spark, connect, monkeypatch):
-    table = DatabaseWarehouse(connect(maxConnections=2)).create(AGREEMENT_MART)
-    write, connections = Database.write, []
+    table = DatabaseWarehouse(connect()).create(AGREEMENT_MART)
+    write, attempts = Database.write, []
 
     def write_doubled_at_first(self, rows, *arguments, **options):
-        connections.append(rows.rdd.getNumPartitions())
-        write(self, rows.union(rows) if len(connections) == 1 else rows, *arguments, **options)
+        attempts.append(rows)
+        write(self, rows.union(rows) if len(attempts) == 1 else rows, *arguments, **options)
 
     monkeypatch.setattr(Database, "write", write_doubled_at_first)
     table.replace_tenants(agreements(spark, ("a", 1), ("b", 1)), {"a": 1, "b": 1})
     assert values(table.read(), TENANT) == [("a",), ("b",)]
-    assert connections == [2, 2]
+    assert len(attempts) == 2
+
+
+def test_publishing_never_holds_more_connections_than_allowed(spark, connect):
+    database = connect(maxConnections=3)
+    table, rows = DatabaseWarehouse(database).create(AGREEMENT_MART), [("a", n) for n in range(8000)]
+    sessions = "SELECT COUNT(*) FROM syscs_diag.transaction_table WHERE type = 'UserTransaction'"
+    with database.connect() as watcher, ThreadPoolExecutor(1) as pool:
+        publishing = pool.submit(table.replace_tenants, agreements(spark, *rows), {"a": len(rows)})
+        seen = [int(watcher.execute(sessions)[0]) - 1 for _ in iter(publishing.done, True)]
+    publishing.result()
+    assert max(seen) == 3
 
 
 def test_a_stop_between_delete_and_insert_leaves_the_tenant_as_it_was(spark, connect, monkeypatch):
@@ -154,7 +176,8 @@ def test_a_stop_between_delete_and_insert_leaves_the_tenant_as_it_was(spark, con
         table.replace_tenants(agreements(spark, ("a", 2), ("b", 2)), {"a": 1, "b": 1})
     assert values(table.read(), *AGREEMENT_MART.key) == [("a", 2), ("b", 1)]
     with database.connect() as connection:
-        assert connection.execute("SELECT tablename FROM sys.systables WHERE tabletype = 'T'") == ["agreement"]
+        tables = connection.execute("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert tables == ["agreement"]
 
 
 def test_missing_settings_are_named_before_anything_is_dropped(spark, tmp_path, connect):

@@ -20,7 +20,15 @@ from martloom.sources.parquet import ParquetSource
 from martloom.sources.tables import AGREEMENT, PARTNER, STAFF, USER
 from martloom.sources.tenant_folders import read_tenant_folders
 from tests.support.awkward import ODD_TEXTS
-from tests.support.rows import assert_same_rows, defined_rows, frame, read_rows, values, write_rows, write_source
+from tests.support.rows import (
+    assert_same_rows,
+    defined_rows,
+    frame,
+    read_rows,
+    values,
+    write_rows,
+    write_source,
+)
 
 DUMPED_STAFF = STAFF.without(TENANT)
 
@@ -36,7 +44,8 @@ def test_a_source_partitioned_by_tenant_keeps_their_names_as_text(spark, tmp_pat
 
 
 def test_timestamps_without_a_zone_are_taken_as_utc(spark, tmp_path):
-    instant, path = datetime(2020, 9, 27, 2, 50, 0, 1, tzinfo=timezone.utc), tmp_path / "src_agreement.parquet"
+    instant = datetime(2020, 9, 27, 2, 50, 0, 1, tzinfo=timezone.utc)
+    path = tmp_path / "src_agreement.parquet"
     write_rows(path, AGREEMENT, [{TENANT: "a", "id": 1}])
     rows = pq.read_table(path).drop_columns("created")
     pq.write_table(rows.append_column("created", pa.array([instant.replace(tzinfo=None)])), path)
@@ -115,7 +124,8 @@ def test_refused_extract_lines_keep_their_original_text(spark, tmp_path, awkward
 
 def test_a_backfill_replaces_only_its_own_day(spark, tmp_path, awkward):
     days = [date(2020, 2, 25), date(2020, 2, 28), date(2020, 2, 28), date(2001, 1, 1)]
-    counts = {day: agreement_backfill_as_of(spark, awkward, day, output=str(tmp_path)).count() for day in days}
+    output = str(tmp_path)
+    counts = {day: agreement_backfill_as_of(spark, awkward, day, output=output).count() for day in days}
     stored = spark.read.parquet(str(tmp_path / "agreement_snapshot")).groupBy("as_of").count()
     assert counts.pop(days[-1]) == 0
     assert dict(values(stored, "as_of", "count")) == counts

@@ -45,9 +45,9 @@ def test_attach_matches_null_keys(spark):
 
 @pytest.mark.parametrize("links_per_slice", [1, 3, 1000])
 def test_fan_out_gives_every_combination_however_roots_are_sliced(spark, links_per_slice):
-    chance = random.Random(links_per_slice)
+    chance, people = random.Random(links_per_slice), [7, 7, None, *range(5)]
     links = {
-        name: [(chance.choice([0, 0, 0, only, 3, 99, None]), chance.choice([7, 7, None, *range(5)])) for _ in range(60)]
+        name: [(chance.choice([0, 0, 0, only, 3, 99, None]), chance.choice(people)) for _ in range(60)]
         for name, only in [("left", 1), ("right", 2)]
     }
     sides = [
@@ -66,10 +66,11 @@ def test_fan_out_gives_every_combination_however_roots_are_sliced(spark, links_p
 
 @pytest.mark.parametrize("block_bits", [(), (1, 2), (16, 24)])
 def test_positions_follow_id_order_within_each_group(spark, block_bits):
-    ids = sorted({-(2**63), -70_000, -1, 0, 2**16, 2**40, 2**63 - 1, *random.Random(1).sample(range(300), 80)})
+    extremes = [-(2**63), -70_000, -1, 0, 2**16, 2**40, 2**63 - 1]
+    ids = sorted({*extremes, *random.Random(1).sample(range(300), 80)})
     groups = {"all": ids, "some": ids[::3]}
-    rows = literal_frame(spark, [(name, i) for name in groups for i in groups[name][::-1]], "name string, id bigint")
     expected = [(name, i, place) for name in groups for place, i in enumerate(groups[name])]
+    rows = literal_frame(spark, [(name, i) for name, i, _ in reversed(expected)], "name string, id bigint")
     assert values(with_position(rows, ["name"], "id", block_bits), "name", "id", "position") == expected
 
 

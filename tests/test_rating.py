@@ -38,7 +38,8 @@ def test_with_one_rating_or_none_to_learn_from(spark, tmp_path, only_rating):
     ratings = {1: only_rating, 2: "unknown", 5: "Medium"}
     partners = [{"schema_name": "a", "id": number, "rating": rating} for number, rating in ratings.items()]
     rows = partner_rating_estimate(spark, write_source(tmp_path, ["a"], partner=partners))
-    assert values(rows.selectExpr("*", "confidence IS NULL AS blank"), "partner_id", "split", "predicted_rating", "blank") == [
+    rows = rows.selectExpr("*", "confidence IS NULL AS blank")
+    assert values(rows, "partner_id", "split", "predicted_rating", "blank") == [
         (1, "train" if only_rating else "unrated", only_rating, not only_rating),
         (2, "unrated", only_rating, not only_rating),
         (5, "test", only_rating, not only_rating),

@@ -97,12 +97,14 @@ def test_a_lookup_reads_only_the_columns_that_it_shows(spark, awkward, explained
 
 
 def test_multiplied_rows_are_not_shuffled(spark, awkward, as_if_large, explained):
-    above_the_first_shuffle = explained(views.mart_intervention(spark, awkward), "simple").split("Exchange")[0]
-    assert above_the_first_shuffle.count("Join") == 2
+    plan = explained(views.mart_intervention(spark, awkward), "simple")
+    last_stage, _, _ = plan.partition("Exchange")
+    assert last_stage.count("Join") == 2
 
 
 def test_top_partners_are_cut_down_before_the_shuffle(spark, awkward, explained):
-    assert re.search("WindowGroupLimit .* Partial", explained(partners.top_partners_by_cash(spark, awkward), "simple"))
+    plan = explained(partners.top_partners_by_cash(spark, awkward), "simple")
+    assert re.search("WindowGroupLimit .* Partial", plan)
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,9 @@ from martloom.sinks.stored_table import BLOCK_BITS, StoredTable
 from martloom.sinks.warehouse import Warehouse
 from tests.support.rows import values
 
-NOTES = Table("notes", (text(TENANT, 9, required=True), Field("id", "bigint", required=True), text("body", 5)))
+NOTES = Table(
+    "notes", (text(TENANT, 9, required=True), Field("id", "bigint", required=True), text("body", 5))
+)
 BLOCKED_NOTES = replace(NOTES, blocks_by="id")
 KEY, FAR = [TENANT, "id"], 2**BLOCK_BITS
 
@@ -38,7 +40,11 @@ def test_rows_land_under_their_column_names(spark, tmp_path, notes):
 
 @pytest.mark.parametrize(
     ("bad", "message"),
-    [(("b", 2, "too long"), "EXCEED_LIMIT_LENGTH"), (("b", None, ""), "id must not be null"), ((None, 2, ""), "must not be null")],
+    [
+        (("b", 2, "too long"), "EXCEED_LIMIT_LENGTH"),
+        (("b", None, ""), "id must not be null"),
+        ((None, 2, ""), "must not be null"),
+    ],
 )
 def test_a_write_with_one_bad_row_changes_nothing(spark, tmp_path, notes, bad, message):
     table = Warehouse(spark, tmp_path).create(NOTES)
@@ -99,7 +105,13 @@ def test_merge_rewrites_only_the_tenants_in_which_an_id_comes_again(spark, tmp_p
     table.merge(notes(("a", 2, "new"), ("b", 2, "new"), ("b", 3, "new")), "id")
     table.merge(notes(), "id")
     assert before < files(tmp_path, "schema_name=a")
-    assert contents(table) == [("a", 1, "old"), ("a", 2, "new"), ("b", 1, "old"), ("b", 2, "new"), ("b", 3, "new")]
+    assert contents(table) == [
+        ("a", 1, "old"),
+        ("a", 2, "new"),
+        ("b", 1, "old"),
+        ("b", 2, "new"),
+        ("b", 3, "new"),
+    ]
 
 
 def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, tmp_path, notes):

@@ -12,12 +12,18 @@ from pyspark.errors import StreamingQueryException
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources.extracts import EXTRACT
 from martloom.sources.tables import AGREEMENT, INTERVENTION, ORG_FOCAL, PARTNER_FOCAL
-from martloom.streaming.extracts import DeliveryMonitor, LastKnownStream, NewestRunStream, stream_agreement_upsert
+from martloom.streaming.extracts import (
+    DeliveryMonitor,
+    LastKnownStream,
+    NewestRunStream,
+    stream_agreement_upsert,
+)
 from martloom.streaming.marts import AgreementStream, InterventionFocalStream
 from tests.support import by_hand
 from tests.support.rows import assert_same_rows, defined_rows, values, write_rows, write_source
 
 WAVES = 3
+FOCAL_TABLES = ["src_intervention", "src_org_focal", "src_partner_focal"]
 
 
 def land(dataset: str, landing: Path, tables: list[str], wave: int) -> None:
@@ -33,13 +39,13 @@ def land(dataset: str, landing: Path, tables: list[str], wave: int) -> None:
     ("stream", "tables", "definition"),
     [
         (AgreementStream, ["src_agreement"], "fitting_agreements"),
-        (InterventionFocalStream, ["src_intervention", "src_org_focal", "src_partner_focal"], "intervention_focal"),
+        (InterventionFocalStream, FOCAL_TABLES, "intervention_focal"),
         (NewestRunStream, ["agreement_extract"], "newest_run"),
         (LastKnownStream, ["agreement_extract"], "last_known_agreements"),
         (DeliveryMonitor, ["agreement_extract"], "extract_deliveries"),
     ],
 )
-def test_shuffled_batches_and_a_repeated_one_change_nothing(spark, tmp_path, awkward, stream, tables, definition):
+def test_shuffled_and_repeated_batches_change_nothing(spark, tmp_path, awkward, stream, tables, definition):
     class StopsBeforeItsCheckpoint(stream):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
@@ -79,9 +85,11 @@ def test_a_link_replaces_the_row_that_stood_in_for_it(spark, tmp_path):
 
 def test_a_late_older_run_cannot_refill_an_emptied_tenant(spark, tmp_path):
     def after(line_id: int, run_day: int, agreement_id: int | None) -> list[tuple]:
-        line = {"line_id": line_id, "schema_name": "a", "run_date": date(2020, 1, run_day), "id": agreement_id}
+        run = {"schema_name": "a", "run_date": date(2020, 1, run_day)}
+        line = run | {"line_id": line_id, "id": agreement_id}
         write_rows(tmp_path / "agreement_extract.parquet" / f"{line_id}.parquet", EXTRACT, [line])
-        return values(NewestRunStream(spark, str(tmp_path), str(tmp_path / "warehouse")).catch_up(), "line_id")
+        stream = NewestRunStream(spark, str(tmp_path), str(tmp_path / "warehouse"))
+        return values(stream.catch_up(), "line_id")
 
     assert after(5, run_day=1, agreement_id=1) == [(5,)]
     assert after(4, run_day=1, agreement_id=1) == [(5,)]
