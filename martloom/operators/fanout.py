@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame
 from martloom.operators.frames import count_each, pin, summarise
 from martloom.operators.joins import attach
 
-LINKS_PER_SLICE = 2_000
+# A root that gives more rows than this is cut into cells of about that many. As the root is copied
+# to each of its cells, they grow larger rather than much more numerous than MAX_CELLS.
+ROWS_PER_CELL = 5_000
+MAX_CELLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,7 @@ def width(sides: Sequence[Side]) -> str:
 
 
 def fan_out(
-    roots: DataFrame,
-    sides: Sequence[Side],
-    key: Sequence[str],
-    links_per_slice: int = LINKS_PER_SLICE,
+    roots: DataFrame, sides: Sequence[Side], key: Sequence[str], rows_per_cell: int = ROWS_PER_CELL
 ) -> DataFrame:
     """One row per root and combination of its links.
 
@@ -58,57 +58,70 @@ def fan_out(
     """
     if not sides:
         return roots
-    slices = [f"ceil({side.count} / {links_per_slice}) AS _{side.name}_slices" for side in sides]
-    is_crowded = " OR ".join(f"{side.count} > {links_per_slice}" for side in sides)
-    crowded = pin(link_counts(sides, key).where(is_crowded).selectExpr(*key, *slices), broadcast=True)
+    crowded = pin(_crowded_roots(sides, key, rows_per_cell), broadcast=True)
     if not crowded.isEmpty():
-        return _fan_out_in_cells(roots, sides, key, crowded, links_per_slice)
+        return _fan_out_in_cells(roots, sides, key, crowded)
     for side in sides:
         roots = roots.join(side.resolve(side.links), list(key), "left")
     return roots
 
 
+def _crowded_roots(sides: Sequence[Side], key: Sequence[str], rows_per_cell: int) -> DataFrame:
+    """The keys that give too many rows, with the number of slices to deal each side into."""
+    cell_rows = f"greatest({rows_per_cell}, {width(sides)} / {MAX_CELLS})"
+
+    def slices(side: Side) -> str:
+        """Square cells need the fewest copies, unless the other sides are too short to fill one."""
+        others = width([other for other in sides if other is not side])
+        links_per_slice = f"greatest(pow({cell_rows}, 1 / {len(sides)}), {cell_rows} / ({others}))"
+        return f"ceil({side.count} / {links_per_slice}) AS _{side.name}_slices"
+
+    crowded = link_counts(sides, key).where(f"{width(sides)} > {rows_per_cell}")
+    return crowded.selectExpr(*key, *map(slices, sides))
+
+
 def _fan_out_in_cells(
-    roots: DataFrame, sides: Sequence[Side], key: Sequence[str], crowded: DataFrame, size: int
+    roots: DataFrame, sides: Sequence[Side], key: Sequence[str], crowded: DataFrame
 ) -> DataFrame:
-    def to_cells(rows: DataFrame, own: Side | None = None) -> DataFrame:
-        """Send a link to one slice of its own side, and any row to every slice of the others."""
-        rows = attach(rows, crowded, key)
-        for side in sides:
-            slices = f"greatest(_{side.name}_slices, 1)"
-            chosen = f"pmod(_salt, {slices})" if side is own else f"explode(sequence(0, {slices} - 1))"
-            rows = rows.selectExpr("*", f"{chosen} AS _{side.name}_slice")
-        return rows.drop("_salt", *(f"_{side.name}_slices" for side in sides if own))
-
     cell = [*key, *(f"_{side.name}_slice" for side in sides)]
+    slice_counts = [f"_{side.name}_slices" for side in sides]
     # A stated partition count keeps Spark from merging cells, whose inputs look deceptively small.
     partitions = int(roots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = to_cells(roots).repartition(partitions, *cell)
+    rows = _in_every_slice(attach(roots, crowded, key), sides).repartition(partitions, *cell)
     for side in sides:
-        copies, slices = f"_{side.name}_copies", f"_{side.name}_slices"
-        rows = rows.join(to_cells(side.resolve(_bundles(side, size)), side), cell, "left")
+        links = side.resolve(_dealt(attach(side.links, crowded, key), side))
+        links = _in_every_slice(links, [other for other in sides if other is not side])
+        rows = rows.join(links.drop(*slice_counts), cell, "left")
         # A slice that happens to be empty must not pass for a side without links.
-        rows = rows.where(f"{copies} IS NOT NULL OR greatest({slices}, 1) = 1")
+        rows = rows.where(f"_{side.name}_copies IS NOT NULL OR greatest(_{side.name}_slices, 1) = 1")
     for side in sides:
         copies = f"_{side.name}_copies"
         rows = rows.selectExpr("*", f"explode(array_repeat(0, coalesce({copies}, 1))) AS _copy")
-        rows = rows.drop("_copy", copies, f"_{side.name}_slice", f"_{side.name}_slices")
+        rows = rows.drop("_copy", copies, f"_{side.name}_slice")
+    return rows.drop(*slice_counts)
+
+
+def _in_every_slice(rows: DataFrame, sides: Sequence[Side]) -> DataFrame:
+    for side in sides:
+        last = f"greatest(_{side.name}_slices, 1) - 1"
+        rows = rows.selectExpr("*", f"explode(sequence(0, {last})) AS _{side.name}_slice")
     return rows
 
 
-def _bundles(side: Side, size: int) -> DataFrame:
-    """Equal links folded into bundles of up to ``size`` copies, each with a salt of its own.
+def _dealt(links: DataFrame, side: Side) -> DataFrame:
+    """Deal a side's links into its slices. A result row stands for some ``copies`` of a link.
 
-    Copies can't be told apart by a hash, and a random salt could lose or double rows when a task
-    is retried. Numbered bundles spread a much-repeated link and stay deterministic.
+    Equal links can't be told apart by a hash, and a random salt could lose or double rows when a
+    task is retried. So they are counted, and dealt round the slices in turn.
     """
-    columns = side.links.columns
-    return (
-        summarise(side.links, columns, _total="count(*)")
-        .selectExpr("*", f"explode(sequence(0, _total - 1, {size})) AS _taken")
+    slices, slice_, copies = (f"_{side.name}_{name}" for name in ("slices", "slice", "copies"))
+    whole = links.where(f"greatest({slices}, 1) = 1").selectExpr("*", f"0L AS {slice_}", f"1 AS {copies}")
+    return whole.unionByName(
+        summarise(links.where(f"{slices} > 1"), links.columns, _total="count(*)")
+        .selectExpr("*", f"explode(sequence(0, least(_total, {slices}) - 1)) AS _turn")
         .selectExpr(
-            *columns,
-            f"int(least(_total - _taken, {size})) AS _{side.name}_copies",
-            f"xxhash64({', '.join(columns)}, _taken) AS _salt",
+            *links.columns,
+            f"pmod(hash({', '.join(side.links.columns)}) + _turn, {slices}) AS {slice_}",
+            f"int((_total - _turn - 1) div {slices} + 1) AS {copies}",
         )
     )

@@ -6,7 +6,7 @@ import pytest
 
 from martloom.errors import DeclarationError
 from martloom.jobs.load import rebuild
-from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART
+from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART, PARTNER_MART
 from martloom.plans.spec import Lookup
 from martloom.plans.views import INTERVENTION_WITH_PARTNER
 from martloom.plans.weights import weighted_findings
@@ -14,7 +14,7 @@ from martloom.schema import Field, Json
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
 from martloom.sources.tables import USER
-from tests.support.rows import assert_same_rows, defined_rows, values
+from tests.support.rows import assert_same_rows, defined_rows, values, write_source
 
 
 def test_a_mart_with_chained_lookups_loads_from_its_declaration(spark, tmp_path, awkward):
@@ -33,6 +33,18 @@ def test_audits_follow_chained_lookups_too(spark, awkward):
     assert values(found.where("role = 'partner'"), "finding") == sorted((r,) for r in ratings if r)
 
 
+def test_a_json_column_declared_as_plain_text_is_stored_as_one_string(spark, tmp_path):
+    mart = PARTNER_MART.narrowed("hact_values")
+    mart = replace(mart, fields=(*mart.fields[:-1], replace(mart.fields[-1], json=Json.TEXT)))
+    texts = [None, '{"a":1}', "not JSON", "é" * 84]
+    partners = [{"schema_name": "a", "id": n, "hact_values": text} for n, text in enumerate(texts)]
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    rebuild(spark, write_source(tmp_path, ["a"], partner=partners), warehouse, [mart])
+    stored = values(warehouse.read(mart), mart.id_column, "hact_values")
+    assert stored == [(0, "null"), (1, r'"{\"a\":1}"'), (2, '"not JSON"')]
+    assert values(warehouse.rejects.read(mart.name), mart.id_column, "reason") == [(3, "too_long")]
+
+
 def test_a_narrowed_mart_keeps_only_the_joins_that_it_needs():
     narrowed = INTERVENTION_MART.narrowed("title", "org_focal_point_email")
     assert narrowed.columns == ["schema_name", "intervention_id", "title", "org_focal_point_email"]

@@ -43,9 +43,9 @@ def test_attach_matches_null_keys(spark):
     assert values(attach(rows, other, ["key"]), "key", "name") == [(None, "none"), (1, "one"), (3, None)]
 
 
-@pytest.mark.parametrize("links_per_slice", [1, 3, 1000])
-def test_fan_out_gives_every_combination_however_roots_are_sliced(spark, links_per_slice):
-    chance, people = random.Random(links_per_slice), [7, 7, None, *range(5)]
+@pytest.mark.parametrize("rows_per_cell", [1, 3, 50, 100_000])
+def test_fan_out_gives_every_combination_however_roots_are_sliced(spark, rows_per_cell):
+    chance, people = random.Random(rows_per_cell), [7, 7, None, *range(5)]
     links = {
         name: [(chance.choice([0, 0, 0, only, 3, 99, None]), chance.choice(people)) for _ in range(60)]
         for name, only in [("left", 1), ("right", 2)]
@@ -59,7 +59,7 @@ def test_fan_out_gives_every_combination_however_roots_are_sliced(spark, links_p
         for root in range(5)
         for pair in product(*([to for key, to in pairs if key == root] or [None] for pairs in links.values()))
     )
-    rows = fan_out(spark.range(5).toDF("root"), sides, ["root"], links_per_slice)
+    rows = fan_out(spark.range(5).toDF("root"), sides, ["root"], rows_per_cell)
     assert rows.columns == ["root", "left_id", "right_id"]
     assert Counter(values(rows, *rows.columns)) == expected
 

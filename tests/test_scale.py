@@ -76,6 +76,12 @@ def test_a_root_with_a_third_of_all_links_is_multiplied_by_many_tasks(spark, ske
     assert largest_share(fan_out(spark.range(5000).toDF("key"), [side], ["key"])) < 0.1
 
 
+def test_a_root_with_some_hundred_links_on_both_sides_is_multiplied_by_many_tasks(spark, as_if_large):
+    links = {name: spark.range(700).selectExpr("0L AS key", f"id AS {name}") for name in ("one", "other")}
+    sides = [Side(name, rows, lambda rows: rows) for name, rows in links.items()]
+    assert largest_share(fan_out(spark.range(5000).toDF("key"), sides, ["key"])) < 0.1
+
+
 def test_a_large_tenant_is_written_by_many_tasks(skewed, monkeypatch):
     monkeypatch.setattr(files, "SMALL_WRITE_BYTES", 32 * 1024)
     assert largest_share(files.spread_for_write(skewed, "key")) < 0.1
