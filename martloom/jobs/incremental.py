@@ -18,9 +18,7 @@ from martloom.sinks.warehouse import Warehouse
 from martloom.sources import AnySource, open_source
 
 
-def upsert_edited(
-    spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart, run_id: str | None = None
-) -> None:
+def upsert_edited(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> None:
     """Merge in only the roots edited since their tenant's latest stored ``modified``.
 
     Rows at exactly that mark, or without an edit time, are taken again. A root none of whose rows
@@ -36,9 +34,10 @@ def upsert_edited(
     with open_source(spark, source).settled(source_tables([mart])) as settled:
         roots = settled.owned(mart.root).join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE")
         with cached(flatten_checked(mart, settled, roots), *mart.key, FITS) as fresh:
-            # Recorded first, because a later run's mark may be past the refused rows.
-            warehouse.rejects.write(mart.name, refused(fresh, mart.fields), run_id)
-            table.upsert(accepted(fresh, mart.fields), mart.key)
+            # Recorded first and never replaced, as a retry's mark may be past the refused rows.
+            warehouse.rejects.write(mart.name, refused(fresh, mart.fields))
+            rows = accepted(fresh, mart.fields)
+            table.upsert(rows, keys=rows.selectExpr(*mart.key))
 
 
 def refresh_lookups(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> None:

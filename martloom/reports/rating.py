@@ -71,5 +71,6 @@ def partner_rating_estimate(spark: SparkSession, source: AnySource) -> DataFrame
     return scored.withColumn("chances", vector_to_array("probability")).selectExpr(
         *given,
         f"element_at({ratings}, int(array_position(chances, array_max(chances)))) AS predicted_rating",
-        "array_max(chances) AS confidence",
+        # The last digits depend on the order in which the optimiser's sums were added up.
+        "round(array_max(chances), 6) AS confidence",
     )

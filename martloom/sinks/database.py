@@ -79,9 +79,9 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """All rows, read over the allowed number of connections by remainder of the first id."""
         values = ", ".join(self.database.selected(field) for field in self.table.fields)
-        key = quote(next(f.name for f in self.table.fields if f.required and f.type == "bigint"))
+        key = quote(next(field.name for field in self.table.fields if field.type == "bigint"))
         count = self.database.max_connections
-        shares = [f"ABS(MOD({key}, {count})) = {share}" for share in range(count)]
+        shares = [f"ABS(MOD(COALESCE({key}, 0), {count})) = {share}" for share in range(count)]
         return conform(self.database.query(f"SELECT {values} FROM {self.name}", shares), self.table)
 
     def tenants(self) -> set[str]:

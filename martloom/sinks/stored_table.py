@@ -75,6 +75,10 @@ class StoredTable:
         )
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": str(self.folder)})
 
+    def find_partitions(self) -> None:
+        """Bring the catalog's list of partitions in line with the folders that are there."""
+        self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+
     def describe(self) -> list[Field]:
         """The columns with their types, limits and NOT NULL rules, as the catalog has them."""
         shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_REQUIRED_PROPERTY}')")
@@ -165,9 +169,16 @@ class StoredTable:
             if (journals / f"{name}/pending").exists():
                 self._apply(journals / name)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put rows in place of all stored rows with their key. ``rows`` are read several times."""
-        self.update(self.partitions_of(rows), lambda stored: superseded(stored, rows, key))
+    def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
+        """Put rows in place of the stored rows that match ``keys``, among which all theirs must be.
+
+        Only ``keys`` is read more than once, so it pays to derive it from something cheap.
+        """
+
+        def superseded(stored: DataFrame) -> DataFrame:
+            return attach(stored, keys.distinct(), keys.columns, "anti").unionByName(rows)
+
+        self.update(self.partitions_of(keys), superseded)
 
     def merge(self, rows: DataFrame, id_column: str) -> None:
         """A cheaper ``upsert`` by tenant and id, for a stream, which repeats a stopped batch.
@@ -183,7 +194,7 @@ class StoredTable:
             clashing = self.partitions_of(attach(near, rows.selectExpr(*key), key, "semi"))
         if clashing:
             clashes = _is_among([TENANT, *self._block.values()], clashing)
-            self.update(clashing, lambda stored: superseded(stored, rows.where(clashes), key))
+            self.upsert(rows.where(clashes), rows.where(clashes).selectExpr(*key))
             rows = rows.where(~clashes)
         self.append(rows)
 
@@ -204,14 +215,6 @@ class StoredTable:
             self.spark.catalog.refreshTable(self.name)
 
 
-def superseded(
-    stored: DataFrame, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
-) -> DataFrame:
-    """``stored`` with ``rows`` in place of its rows that have their key, or one of ``keys``."""
-    replaced = (rows if keys is None else keys).selectExpr(*key).distinct()
-    return attach(stored, replaced, key, "anti").unionByName(rows)
-
-
 def _not_null(field: Field) -> str:
     """SQL for the field's value, which fails on a null where one is required."""
     if not field.required:

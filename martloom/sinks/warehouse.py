@@ -71,7 +71,7 @@ class Warehouse:
             if _column_names(declaration) != _column_names(stored.columns_ddl):
                 raise WarehouseError(f"table {table.name} was set up with other columns; set it up again")
             stored.register()
-            self.spark.sql(f"REPAIR TABLE {stored.name} SYNC PARTITIONS")
+            stored.find_partitions()
             self._opened[table.name] = stored
         return self._opened[table.name]
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martloom.database import Connection, Database, quote
 from martloom.errors import MissingColumns, SourceChanged
-from martloom.operators.frames import collect_small, materialise, pin, summarise, union_all
+from martloom.operators.frames import collect_small, literal_frame, materialise, pin, summarise, union_all
 from martloom.operators.tenants import of_tenants
 from martloom.schema import TENANT, Table
 from martloom.sources.base import FrameSource, Source
@@ -111,7 +111,7 @@ class DatabaseSource(Source):
             return self._catalog()
         extents = self._extents(table)
         if not extents:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return literal_frame(self.spark, [], table.schema)
         even_share = sum(extent.rows for extent in extents) // self.database.max_connections
         size = min(max(even_share, MIN_ROWS_PER_READ), self._rows_per_read)
         large = [extent for extent in extents if extent.rows > size]

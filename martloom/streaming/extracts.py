@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martloom.functions.temporal import utc_day
 from martloom.operators.frames import latest, pin, summarise
@@ -11,6 +10,7 @@ from martloom.operators.tenants import tenant_names
 from martloom.schema import TENANT, Field, Table, fields
 from martloom.sources.extracts import EXTRACT, extracts_path, final_lines
 from martloom.streaming.job import StreamJob
+from martloom.streaming.state import BatchLog, RunningSummary
 
 _RUN = [TENANT, "run_date"]
 _AGREEMENT = [TENANT, "id"]
@@ -31,10 +31,12 @@ class NewestRunStream(_ExtractStream):
     table = Table("agreement_newest_run", EXTRACT.fields, blocks_by="id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = summarise(batch, [TENANT], run_date="max(run_date)")
-        runs, earlier = self.remember("runs", runs, batch_id)
-        runs = runs.join(summarise(earlier, [TENANT], before="max(run_date)"), TENANT, "left")
-        newest = pin(runs.where("before IS NULL OR before <= run_date"), broadcast=True)
+        runs = RunningSummary(self.state / "runs", f"{TENANT} string, run_date date")
+        known = runs.before(batch_id).selectExpr("*", "run_date AS before")
+        mentioned = known.unionByName(batch.selectExpr(*_RUN), allowMissingColumns=True)
+        newest = summarise(mentioned, [TENANT], run_date="max(run_date)", before="max(before)")
+        newest = pin(newest, broadcast=True)
+        runs.hand_on(newest.selectExpr(*_RUN), batch_id)
 
         def of_newest(lines: DataFrame) -> DataFrame:
             return lines.where("id IS NOT NULL").join(newest, _RUN, "semi")
@@ -90,14 +92,11 @@ class DeliveryMonitor(_ExtractStream):
         return super().arrivals().selectExpr(*_RUN, "line_id", "id", "received_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, earlier = self.remember("lines", batch, batch_id)
+        arrived, earlier = BatchLog(self.state / "lines", topic="run_date").add(batch, batch_id)
         runs = pin(arrived.selectExpr(*_RUN).distinct(), broadcast=True)
-        # A plain range, so that the scan skips the log's files of other days by their statistics.
-        first_day, last_day = runs.selectExpr("min(run_date)", "max(run_date)").first()
-        earlier = earlier.where(F.col("run_date").between(first_day, last_day)).join(runs, _RUN, "semi")
-        lines = summarise(arrived.unionByName(earlier), arrived.columns, copies="count(*)")
+        deliveries = arrived.unionByName(earlier.join(runs, _RUN, "semi"))
         counts = summarise(
-            lines,
+            summarise(deliveries, deliveries.columns, copies="count(*)"),
             _RUN,
             deliveries="sum(copies)",
             distinct_lines="count(*)",
@@ -108,7 +107,7 @@ class DeliveryMonitor(_ExtractStream):
             first_received="min(received_at)",
             last_received="max(received_at)",
         )
-        self.stored.upsert(pin(counts), _RUN)
+        self.stored.upsert(counts, keys=runs)
 
 
 def stream_tenant_replace(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -116,9 +115,7 @@ def stream_tenant_replace(spark: SparkSession, landing: str, warehouse: str | No
     return NewestRunStream(spark, landing, warehouse).catch_up()
 
 
-def stream_agreement_upsert(
-    spark: SparkSession, landing: str, warehouse: str | None = None
-) -> DataFrame:
+def stream_agreement_upsert(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Apply the lines that have landed so far, and return each agreement's last known line.
 
     ``first_run`` is the first run in which it was seen, and ``runs_seen`` their number.
@@ -129,8 +126,6 @@ def stream_agreement_upsert(
     )
 
 
-def stream_delivery_monitor(
-    spark: SparkSession, landing: str, warehouse: str | None = None
-) -> DataFrame:
+def stream_delivery_monitor(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Count the lines that have landed so far, and return the figures of every tenant's runs."""
     return DeliveryMonitor(spark, landing, warehouse).catch_up()

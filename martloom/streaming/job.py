@@ -1,4 +1,4 @@
-"""What all the streams have in common: file inputs, a checkpoint, and logs kept by batch."""
+"""What all the streams have in common: file inputs, a checkpoint and a stored result."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martloom.schema import Table
 from martloom.sinks import open_parquet_warehouse
-from martloom.sinks.files import Output
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
 from martloom.sources.base import Source
@@ -20,7 +19,7 @@ from martloom.storage import Location, scratch_folder
 class StreamJob(ABC):
     """Keeps the warehouse table ``table`` current from the files that arrive in ``landing``.
 
-    The warehouse defaults to a new one in scratch space. The checkpoint and logs are kept inside
+    The warehouse defaults to a new one in scratch space. The checkpoint and state are kept inside
     the table's folder, so dropping the table also makes the stream start afresh. Any static tables
     come from ``source``, or else from the landing folder.
     """
@@ -38,7 +37,7 @@ class StreamJob(ABC):
         self.spark, self.landing, self.files_per_batch = spark, landing, files_per_batch
         self.warehouse = open_parquet_warehouse(spark, warehouse or str(scratch_folder(spark)))
         self.stored = self.warehouse.ensure(self.table)
-        self._source, self._state = source or landing, self.stored.folder / "_stream"
+        self._source, self.state = source or landing, self.stored.folder / "_stream"
 
     @abstractmethod
     def arrivals(self) -> DataFrame:
@@ -50,10 +49,11 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else stop when caught up."""
+        self.stored.find_partitions()
         self.stored.complete_updates()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.arrivals().writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self._state}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.state}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
         """Apply everything that has arrived so far, and return the table."""
@@ -74,15 +74,3 @@ class StreamJob(ABC):
         # A file stream takes a folder or a pattern, so anything else is turned into a pattern.
         is_folder = Location(self.spark, path).is_folder()
         return reader.parquet(path if is_folder else re.sub(r"(.)$", r"[\1]", path))
-
-    def remember(self, name: str, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Add a batch's rows to the log ``name``. Returns them, and those of all earlier batches.
-
-        A batch that comes again overwrites its own entry, so each is in the log exactly once.
-        """
-        log = Output(self.spark, self._state / name)
-        current = log.write(f"batch_id={batch_id}", rows)
-        if batch_id == 0:
-            return current, current.where("false")
-        entries = self.spark.read.schema(rows.schema).parquet(str(log.folder))
-        return current, entries.where(f"batch_id < {batch_id}").drop("batch_id")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martloom.operators.frames import cached, labelled
 from martloom.operators.joins import attach
@@ -14,11 +13,12 @@ from martloom.operators.validation import FITS, accepted, refused
 from martloom.plans.flatten import flatten, flatten_checked
 from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART
 from martloom.schema import TENANT, Field, Table, fields
-from martloom.sinks.stored_table import BLOCK, block_of, superseded
+from martloom.sinks.stored_table import BLOCK, block_of
 from martloom.sources.base import FrameSource
 from martloom.sources.parquet import dataset_name
 from martloom.sources.tables import AGREEMENT, INTERVENTION
 from martloom.streaming.job import StreamJob
+from martloom.streaming.state import BatchLog
 
 # As much of an intervention as the focal point table shows.
 _INTERVENTION_HEAD = Table(
@@ -88,12 +88,9 @@ class InterventionFocalStream(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         mart, static = INTERVENTION_FOCAL, self.static_tables()
-        arrived, earlier = self.remember("arrivals", batch, batch_id)
+        arrived, earlier = BatchLog(self.state / "arrivals", topic=BLOCK).add(batch, batch_id)
         mentioned = of_tenants(arrived, static.owners(INTERVENTION)).selectExpr(*mart.key)
-        touched = self.stored.partitions_of(mentioned)
-        # Lets the scan skip the log's files about other ids by their statistics.
-        near = earlier.where(F.col(BLOCK).isin(sorted({int(block) for _, block in touched})))
-        with cached(attach(near, mentioned.distinct(), mart.key, "semi"), "table_name") as recalled:
+        with cached(attach(earlier, mentioned.distinct(), mart.key, "semi"), "table_name") as recalled:
             known = arrived.unionByName(recalled)
             renamed = {INTERVENTION.name: {"intervention_id": "id"}}
             renamed |= {bridge.links.name: {"person_id": bridge.via} for bridge in mart.bridges}
@@ -101,8 +98,7 @@ class InterventionFocalStream(StreamJob):
                 name: known.where(f"table_name = '{name}'").withColumnsRenamed(columns)
                 for name, columns in renamed.items()
             }
-            rows = flatten(mart, FrameSource(self.spark, frames, static))
-            self.stored.update(touched, lambda stored: superseded(stored, rows, mart.key, mentioned))
+            self.stored.upsert(flatten(mart, FrameSource(self.spark, frames, static)), keys=mentioned)
 
 
 def stream_agreement_load(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

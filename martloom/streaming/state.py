@@ -1,0 +1,52 @@
+"""What a stream has to remember besides its result, kept as Parquet and filed by batch.
+
+A batch that comes again overwrites its own entry, so each is remembered exactly once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martloom.operators.frames import collect_small, literal_frame
+from martloom.sinks.files import Output
+from martloom.storage import Location
+
+
+class BatchLog:
+    """Every row that has arrived, in one folder for each value of the column ``topic``.
+
+    The topic is a date or a number. A batch opens only the folders of the topics that it mentions,
+    so its cost doesn't grow with the rest of the history.
+    """
+
+    def __init__(self, folder: Location, topic: str) -> None:
+        self.spark, self.folder, self.topic = folder.spark, str(folder), topic
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Record a batch. Returns its rows, and the earlier batches' rows on the same topics."""
+        nothing = literal_frame(self.spark, [], batch.schema.toDDL())
+        topics = collect_small(batch.select(self.topic).distinct())
+        if not topics:
+            return nothing, nothing
+        writer = batch.withColumn("batch_id", F.lit(batch_id)).write.partitionBy(self.topic, "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
+        folders = [f"{self.folder}/{self.topic}={value}" for (value,) in topics]
+        log = self.spark.read.schema(batch.schema).option("basePath", self.folder).parquet(*folders)
+        arrived, earlier = (log.where(f"batch_id {test} {batch_id}").drop("batch_id") for test in ("=", "<"))
+        return arrived, earlier if batch_id else nothing
+
+
+class RunningSummary:
+    """A small table that each batch takes over from the one before it and hands on."""
+
+    def __init__(self, folder: Location, schema: str) -> None:
+        self.spark, self.folder, self.schema = folder.spark, folder, schema
+
+    def before(self, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return literal_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/batch_id={batch_id - 1}")
+
+    def hand_on(self, summary: DataFrame, batch_id: int) -> None:
+        Output(self.spark, self.folder).write(f"batch_id={batch_id}", summary.hint("rebalance"))

@@ -27,6 +27,10 @@ def contents(table: StoredTable) -> list[tuple]:
     return values(table.read(), *NOTES.columns)
 
 
+def upsert(table: StoredTable, rows) -> None:
+    table.upsert(rows, keys=rows.select(KEY))
+
+
 def files(folder, pattern: str) -> set:
     return set((folder / "notes").glob(f"{pattern}/*.parquet"))
 
@@ -50,7 +54,7 @@ def test_a_write_with_one_bad_row_changes_nothing(spark, tmp_path, notes, bad, m
     table = Warehouse(spark, tmp_path).create(NOTES)
     table.append(notes(("a", 1, "old"), ("b", 1, "old")))
     rows = notes(("a", 1, "new"), bad)
-    for write in (lambda: table.replace_tenants(rows, {"a": 1, "b": 1}), lambda: table.upsert(rows, KEY)):
+    for write in (lambda: table.replace_tenants(rows, {"a": 1, "b": 1}), lambda: upsert(table, rows)):
         with pytest.raises(Exception, match=message):
             write()
         assert contents(Warehouse(spark, tmp_path).table(NOTES)) == [("a", 1, "old"), ("b", 1, "old")]
@@ -90,7 +94,7 @@ def test_a_swap_that_stopped_halfway_is_completed_by_the_next_writer(spark, tmp_
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(StoredTable, "_insert", stop_after_removing_the_old_rows)
-        table.upsert(notes(("a", 2, "new")), KEY)
+        upsert(table, notes(("a", 2, "new")))
     table = Warehouse(spark, tmp_path).table(NOTES)
     assert contents(table) == [("a", 1, "old"), ("a", 2, "new")]
 
@@ -118,7 +122,7 @@ def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, tmp_path, not
     table = Warehouse(spark, tmp_path).create(BLOCKED_NOTES)
     table.append(notes(("a", 1, "old"), ("a", FAR, "old"), ("a", FAR + 1, "old")))
     before = files(tmp_path, "schema_name=a/id_block=0")
-    table.upsert(notes(("a", FAR, "new"), ("a", -1, "new")), KEY)
+    upsert(table, notes(("a", FAR, "new"), ("a", -1, "new")))
     assert before and before == files(tmp_path, "schema_name=a/id_block=0")
     assert contents(table) == [("a", -1, "new"), ("a", 1, "old"), ("a", FAR, "new"), ("a", FAR + 1, "old")]
 

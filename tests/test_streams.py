@@ -97,6 +97,21 @@ def test_a_late_older_run_cannot_refill_an_emptied_tenant(spark, tmp_path):
     assert after(7, run_day=2, agreement_id=1) == []
 
 
+def test_a_batch_never_reads_the_log_of_other_days(spark, tmp_path):
+    def after(line_id: int, run_day: int) -> list[tuple]:
+        line = {"line_id": line_id, "schema_name": "a", "run_date": date(2020, 1, run_day), "id": 1}
+        write_rows(tmp_path / "agreement_extract.parquet" / f"{line_id}.parquet", EXTRACT, [line])
+        stream = DeliveryMonitor(spark, str(tmp_path), str(tmp_path / "warehouse"))
+        return values(stream.catch_up(), "deliveries", "resent_lines")
+
+    assert after(1, run_day=1) == [(1, 0)]
+    (first_day,) = tmp_path.glob("warehouse/*/_stream/lines/*/*/*.parquet")
+    # Spoilt on purpose with made-up content, so that reading it would fail the stream.
+    first_day.write_text("not Parquet")
+    assert after(2, run_day=2) == [(1, 0), (1, 0)]
+    assert after(3, run_day=2) == [(1, 0), (2, 1)]
+
+
 def test_an_edited_agreement_replaces_its_row_however_old_its_file_is(spark, tmp_path):
     source = write_source(tmp_path / "source", ["a"])
     for status, year in [("draft", 2024), ("signed", 2001)]:
