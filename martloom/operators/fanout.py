@@ -112,7 +112,7 @@ def _dealt(links: DataFrame, side: Side) -> DataFrame:
     """Deal a side's links into its slices. A result row stands for some ``copies`` of a link.
 
     Equal links can't be told apart by a hash, and a random salt could lose or double rows when a
-    task is retried. So they are counted, and dealt round the slices in turn.
+    task is retried. So they are counted, and dealt to the slices in turn.
     """
     slices, slice_, copies = (f"_{side.name}_{name}" for name in ("slices", "slice", "copies"))
     whole = links.where(f"greatest({slices}, 1) = 1").selectExpr("*", f"0L AS {slice_}", f"1 AS {copies}")

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": ZONE,
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
