@@ -29,7 +29,7 @@ def is_json(text: str) -> str:
 
 
 def members(text: str) -> str:
-    """The top-level members of a JSON object, as ``array<struct<key, value>>``.
+    """The top-level members of a JSON object, as ``array<struct<key, place, value>>``.
 
     Null unless the text is a valid object. A repeated key appears once, with its last value. Read a
     value with ``member_type`` and ``member_number``.
@@ -38,10 +38,11 @@ def members(text: str) -> str:
     # start, and each number is turned into a string with one at its end.
     marked = rf"""regexp_replace({text}, r'{_STRING}|{_NUMBER}', r'"$2\\"$1"')"""
     entries = f"map_entries(from_json({marked}, 'map<string,string>'))"
-    # The one-element array binds the parsed entries to a name, so they are parsed only once.
-    last_of_each_key = f"""transform(array(reverse({entries})), found -> transform(
-        filter(found, (entry, place) -> array_position(found.key, entry.key) = place + 1),
-        entry -> named_struct('key', substring(entry.key, 2), 'value', entry.value)))[0]"""
+    by_key = f"""sort_array(transform({entries}, (entry, place) ->
+        named_struct('key', substring(entry.key, 2), 'place', place, 'value', entry.value)))"""
+    # The one-element array binds the sorted entries to a name, so they are computed only once.
+    last_of_each_key = f"""transform(array({by_key}), found ->
+        filter(found, (entry, n) -> entry.key IS DISTINCT FROM get(found, n + 1).key))[0]"""
     return f"IF({is_json(text)}, {last_of_each_key}, NULL)"
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import MissingColumns
@@ -17,6 +15,7 @@ from martloom.storage import Location
 
 # A folder is named after its tenant, either literally or the way Spark names a partition.
 _PARTITION_PREFIX = f"{TENANT}="
+_UNNAMED_PARTITION = f"{_PARTITION_PREFIX}__HIVE_DEFAULT_PARTITION__"
 
 
 def read_tenant_folders(spark: SparkSession, root: str, table: Table) -> DataFrame:
@@ -59,9 +58,14 @@ def _folder_of(uri: str, root: Location, level: int = 1) -> str:
 
 
 def _tenant_of(uri: str, root: Location, level: int = 1) -> str:
-    name = _folder_of(uri, root, level)
-    value = _unescaped(f"substring({name}, {len(_PARTITION_PREFIX) + 1})")
-    return f"IF(startswith({name}, '{_PARTITION_PREFIX}'), {value}, {name})"
+    return _tenant_named(_folder_of(uri, root, level))
+
+
+def _tenant_named(folder: str) -> str:
+    """SQL for the tenant that a folder's name stands for."""
+    value = _unescaped(f"substring({folder}, {len(_PARTITION_PREFIX) + 1})")
+    return f"""CASE WHEN NOT startswith({folder}, '{_PARTITION_PREFIX}') THEN {folder}
+        WHEN {folder} = '{_UNNAMED_PARTITION}' THEN '' ELSE {value} END"""
 
 
 def _visible_folders(parent: Location) -> list[str]:
@@ -86,23 +90,16 @@ class TenantFolderSource(ParquetSource):
     def _catalog(self) -> DataFrame:
         root = Location(self.spark, self.folder)
         key = [TENANT, "table_name"]
-        entries = [
-            (_tenant_named(folder), table)
-            for table in _visible_folders(root)
-            for folder in _visible_folders(root / table)
-        ]
+        tables = _visible_folders(root)
+        entries = [(table, name) for table in tables for name in _visible_folders(root / table)]
+        folders = literal_frame(self.spark, entries, "table_name string, folder string")
         files = _layouts(root).selectExpr(
             f"{_tenant_of('uri', root, level=2)} AS {TENANT}",
             f"{_folder_of('uri', root)} AS table_name",
             "column_names",
         )
         return (
-            literal_frame(self.spark, entries, f"{TENANT} string, table_name string")
+            folders.selectExpr(f"{_tenant_named('folder')} AS {TENANT}", "table_name")
             .join(summarise(files, key, column_names="min(column_names)"), key, "left")
             .selectExpr(*key, "coalesce(column_names, array()) AS column_names")
         )
-
-
-def _tenant_named(folder: str) -> str:
-    is_partition = folder.startswith(_PARTITION_PREFIX)
-    return unquote(folder.removeprefix(_PARTITION_PREFIX)) if is_partition else folder

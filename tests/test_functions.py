@@ -82,6 +82,11 @@ def test_long_json_is_processed_whole(evaluate):
     assert evaluate(json_text.json_string, [long]) == [json.dumps(long)]
 
 
+def test_an_object_with_very_many_keys_is_read_in_good_time(evaluate):
+    wide = "{" + ", ".join(f'"{n % 150_000}": {n}' for n in range(200_000)) + "}"
+    assert evaluate(lambda text: f"size({json_text.members(text)})", [wide]) == [150_000]
+
+
 def test_any_text_becomes_one_ascii_json_string(evaluate):
     every_character = "".join(map(chr, [*range(0x300), 0x2028, 0xFFFF, 0x10000, 0x10FFFF]))
     texts = [*ODD_TEXTS, *JSON_TEXTS, every_character, "[]]", "\\uABCD", "\\\\é", "éABCD", "\\\x01"]
