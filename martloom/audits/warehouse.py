@@ -1,14 +1,10 @@
 """The warehouse compared with its source.
 
-Each audit takes a ``warehouse``, which defaults to the dump in the source's folder. The two sides
-are united and grouped rather than joined: that takes one shuffle, and an entity stored very many
-times is folded before it.
+Each audit takes a ``warehouse``, which defaults to the dump in the source's folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.names import names_where
@@ -21,7 +17,6 @@ from martloom.plans.spec import Mart
 from martloom.schema import TENANT
 from martloom.sinks import AnyWarehouse, stored_rows
 from martloom.sources import AnySource, open_source
-from martloom.sources.base import Source
 from martloom.sources.tables import CATALOG, DATA_TABLES
 
 _ROOTS = [mart.root for mart in DAILY_MARTS]
@@ -63,13 +58,24 @@ def warehouse_reconcile(
 ) -> DataFrame:
     """Per mart and qualifying tenant, the entities that are missing, surplus or outdated.
 
-    An entity is outdated if any of its stored rows has another edit time than the source.
+    An entity is outdated if any of its stored rows has another edit time than the source. The two
+    sides are united and grouped rather than joined, which takes a single shuffle.
     """
     opened = open_source(spark, source, CATALOG, *_ROOTS)
 
     def reconciled(mart: Mart) -> DataFrame:
-        timed = [name for name in mart.columns if name == "modified"]
-        entities = _compared(mart, opened, stored_rows(spark, warehouse or source, mart), timed)
+        edited = "modified" if "modified" in mart.columns else "timestamp(NULL) AS modified"
+        sides = {
+            "source": root_columns(mart, opened.read(mart.root)).selectExpr(*mart.key, edited),
+            "stored": stored_rows(spark, warehouse or source, mart).selectExpr(*mart.key, edited),
+        }
+        entities = summarise(
+            of_tenants(labelled("side", sides), opened.owners(mart.root)),
+            mart.key,
+            in_source="bool_or(side = 'source')",
+            stored="count_if(side = 'stored')",
+            times_differ="count(modified) NOT IN (0, count(*)) OR min(modified) < max(modified)",
+        )
         return summarise(
             entities,
             [TENANT],
@@ -78,7 +84,7 @@ def warehouse_reconcile(
             warehouse_ids="count_if(stored > 0)",
             missing_ids="count_if(stored = 0)",
             surplus_ids="count_if(NOT in_source)",
-            outdated_ids="count_if(in_source AND modified_differs)" if timed else "0L",
+            outdated_ids="count_if(in_source AND times_differ)",
         )
 
     return labelled("mart", {mart.name: reconciled(mart) for mart in DAILY_MARTS})
@@ -117,31 +123,25 @@ def agreement_change_set(
     An update lists the agreement's own columns in which any of its stored rows differs.
     """
     mart = AGREEMENT_MART
-    columns = [field.name for field in mart.fields_of(None) if field.name not in mart.key]
-    stored = stored_rows(spark, warehouse or source, mart)
-    entities = _compared(mart, open_source(spark, source, CATALOG, mart.root), stored, columns)
-    changed = names_where({name: f"in_source AND {name}_differs" for name in columns})
-    return entities.selectExpr(
-        *mart.key,
-        "CASE WHEN stored = 0 THEN 'insert' WHEN in_source THEN 'update' ELSE 'delete' END AS change_type",
-        f"{changed} AS changed_columns",
-    ).where("change_type != 'update' OR size(changed_columns) > 0")
-
-
-def _compared(mart: Mart, source: Source, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per entity of a qualifying tenant: ``in_source``, rows ``stored``, ``<column>_differs``."""
-    wanted = [*mart.key, *columns]
-    current = root_columns(mart, source.read(mart.root)).selectExpr(*wanted, "true AS is_source")
-    both = current.unionByName(stored.selectExpr(*wanted, "false AS is_source"))
-    return summarise(
-        of_tenants(both, source.owners(mart.root)),
+    opened = open_source(spark, source, CATALOG, mart.root)
+    current = root_columns(mart, opened.owned(mart.root))
+    stored = of_tenants(stored_rows(spark, warehouse or source, mart), opened.owners(mart.root))
+    # One bit per column, so that the differences of an agreement's stored rows merge as numbers.
+    bits = {name: 1 << place for place, name in enumerate(current.columns) if name not in mart.key}
+    differences = " | ".join(f"IF({name} <=> now.{name}, 0, {bit})" for name, bit in bits.items())
+    pairs = stored.join(current.selectExpr(*mart.key, f"struct({', '.join(bits)}) AS now"), mart.key, "left")
+    sides = {
+        "source": current.selectExpr(*mart.key, "0 AS differences"),
+        "stored": pairs.selectExpr(*mart.key, f"IF(now IS NULL, 0, {differences}) AS differences"),
+    }
+    changes = summarise(
+        labelled("side", sides),
         mart.key,
-        in_source="bool_or(is_source)",
-        stored="count_if(NOT is_source)",
-        **{f"{name}_differs": _not_all_equal(name) for name in columns},
+        change_type="""CASE WHEN bool_and(side = 'source') THEN 'insert'
+            WHEN bool_and(side = 'stored') THEN 'delete' ELSE 'update' END""",
+        changed="bit_or(differences)",
+    )
+    names = names_where({name: f"changed & {bit} != 0" for name, bit in bits.items()})
+    return changes.where("change_type != 'update' OR changed != 0").selectExpr(
+        *mart.key, "change_type", f"{names} AS changed_columns"
     )
-
-
-def _not_all_equal(column: str) -> str:
-    """True for a group with two different values, where null equals null and nothing else."""
-    return f"count({column}) > 0 AND (count({column}) < count(*) OR min({column}) < max({column}))"

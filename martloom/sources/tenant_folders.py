@@ -28,14 +28,13 @@ def read_tenant_folders(spark: SparkSession, root: str, table: Table) -> DataFra
     stored = table.without(TENANT)
     _require_columns(folder, stored)
     rows = spark.read.schema(stored.schema).parquet(str(folder), recursiveFileLookup=True)
-    return rows.selectExpr(f"{_tenant_of('_metadata.file_path', folder)} AS {TENANT}", "*")
+    return _with_tenant(rows, _folder_of("_metadata.file_path", folder))
 
 
 def _require_columns(folder: Location, stored: Table) -> None:
-    gaps = _layouts(folder).selectExpr(
-        f"{_tenant_of('uri', folder)} AS {TENANT}",
-        f"explode(array_except({name_array(stored.columns)}, column_names)) AS missing",
-    )
+    files = _with_tenant(_layouts(folder), _folder_of("uri", folder))
+    missing = f"array_except({name_array(stored.columns)}, column_names)"
+    gaps = files.selectExpr(TENANT, f"explode({missing}) AS missing")
     found = collect_small(summarise(gaps, [TENANT], missing="sort_array(collect_set(missing))"))
     if found:
         details = "; ".join(f"tenant {t!r} lacks {', '.join(names)}" for t, names in sorted(found))
@@ -46,26 +45,25 @@ def _layouts(folder: Location) -> DataFrame:
     return list_files(folder.spark, [str(folder)]).withColumn("column_names", column_names("uri"))
 
 
-def _unescaped(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _with_tenant(rows: DataFrame, folder_name: str) -> DataFrame:
+    """Add, as the first column, the tenant that the SQL expression ``folder_name`` stands for."""
+    value = _unescaped(f"substring(_folder, {len(_PARTITION_PREFIX) + 1})")
+    tenant = f"""CASE WHEN NOT startswith(_folder, '{_PARTITION_PREFIX}') THEN _folder
+        WHEN _folder = '{_UNNAMED_PARTITION}' THEN '' ELSE {value} END AS {TENANT}"""
+    return rows.selectExpr("*", f"{folder_name} AS _folder").selectExpr(tenant, *rows.columns)
 
 
 def _folder_of(uri: str, root: Location, level: int = 1) -> str:
-    """SQL for the name of the folder, ``level`` steps below the root, that holds a file."""
-    depth = len(root.parts) + level
-    path = f"regexp_replace({uri}, '^[^:]+:(//[^/]*)?/', '')"
-    return _unescaped(f"split_part({path}, '/', {depth})")
-
+    """SQL for the name of the folder, ``level`` steps below the root, that holds a file.
 
-def _tenant_of(uri: str, root: Location, level: int = 1) -> str:
-    return _tenant_named(_folder_of(uri, root, level))
+    It runs for every row, so it does without patterns, and decodes only where there are escapes.
+    """
+    slashes = f"{len(root.parts) + level + 1} + IF(contains({uri}, '://'), 2, 0)"
+    return _unescaped(f"substring_index(substring_index({uri}, '/', {slashes}), '/', -1)")
 
 
-def _tenant_named(folder: str) -> str:
-    """SQL for the tenant that a folder's name stands for."""
-    value = _unescaped(f"substring({folder}, {len(_PARTITION_PREFIX) + 1})")
-    return f"""CASE WHEN NOT startswith({folder}, '{_PARTITION_PREFIX}') THEN {folder}
-        WHEN {folder} = '{_UNNAMED_PARTITION}' THEN '' ELSE {value} END"""
+def _unescaped(text: str) -> str:
+    return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
 def _visible_folders(parent: Location) -> list[str]:
@@ -93,13 +91,10 @@ class TenantFolderSource(ParquetSource):
         tables = _visible_folders(root)
         entries = [(table, name) for table in tables for name in _visible_folders(root / table)]
         folders = literal_frame(self.spark, entries, "table_name string, folder string")
-        files = _layouts(root).selectExpr(
-            f"{_tenant_of('uri', root, level=2)} AS {TENANT}",
-            f"{_folder_of('uri', root)} AS table_name",
-            "column_names",
-        )
+        files = _with_tenant(_layouts(root), _folder_of("uri", root, level=2))
+        files = files.selectExpr("*", f"{_folder_of('uri', root)} AS table_name")
         return (
-            folders.selectExpr(f"{_tenant_named('folder')} AS {TENANT}", "table_name")
+            _with_tenant(folders, "folder")
             .join(summarise(files, key, column_names="min(column_names)"), key, "left")
             .selectExpr(*key, "coalesce(column_names, array()) AS column_names")
         )
