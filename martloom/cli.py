@@ -153,6 +153,9 @@ OPTIONS = {
     "files_per_batch": {"type": _positive, "help": "default: all that have arrived"},
 }
 
+# Their defaults suit a trial from Python; on the command line they have to be stated.
+ALWAYS_REQUIRED = {"output", "rejects", "day"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martloom", description="Multi-tenant warehouse loads on Spark.")
@@ -170,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_commands(commands, functions: Mapping[str, Callable]) -> None:
+    required = ALWAYS_REQUIRED | {"warehouse"} if functions is STREAMS else ALWAYS_REQUIRED
     for name, function in functions.items():
         description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -179,7 +183,7 @@ def _add_commands(commands, functions: Mapping[str, Callable]) -> None:
             if parameter.name in OPTIONS:
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
-                    required=parameter.default is parameter.empty,
+                    required=parameter.default is parameter.empty or parameter.name in required,
                     default=argparse.SUPPRESS,
                     **OPTIONS[parameter.name],
                 )

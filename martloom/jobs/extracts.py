@@ -26,9 +26,7 @@ from martloom.storage import scratch_folder
 DEFAULT_BACKFILL_DAY = date(2020, 2, 28)
 
 
-def extract_typed(
-    spark: SparkSession, extracts: str | DataFrame, rejects: str | None = None
-) -> DataFrame:
+def extract_typed(spark: SparkSession, extracts: str | DataFrame, rejects: str | None = None) -> DataFrame:
     """Each delivered line once, with its dates and instants typed and its faults listed.
 
     Invalid text gives a null and puts the column in ``bad_columns``, as does a null id. Those

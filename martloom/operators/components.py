@@ -71,7 +71,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def _contraction(chunk_size: int):
     """A task that replaces its edges, a chunk at a time, by stars that connect the same nodes."""
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.empty((0, 2), dtype=np.int64)
         waiting, count = [held], 0
         for batch in batches:
@@ -83,7 +83,7 @@ def _contraction(chunk_size: int):
                 waiting, count = [held[chunk_size:]], count - chunk_size
         yield _stars(np.concatenate(waiting))
 
-    return contract
+    return to_stars
 
 
 def _stars(edges: np.ndarray) -> pd.DataFrame:

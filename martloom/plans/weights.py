@@ -11,7 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from martloom.operators.fanout import width
+from martloom.operators.fanout import Side, width
 from martloom.operators.frames import count_each, labelled
 from martloom.operators.joins import attach
 from martloom.plans.flatten import id_column, root_columns, sides, with_lookups
@@ -33,29 +33,36 @@ def weighted_findings(mart: Mart, source: Source, inspect: Inspection) -> DataFr
     appears, and a ``weight``: the number of mart rows that show it there.
     """
     roots, links = root_columns(mart, source.owned(mart.root)), sides(mart, source)
-
-    def followed(join: Lookup | Bridge, ids: DataFrame) -> DataFrame:
-        fields, key = mart.fields_of(join.role), [*join.table.scope, "source_id"]
-        targets = source.read(join.table).selectExpr(
-            *join.table.scope, "id AS source_id", *(f"{f.source_column} AS {f.name}" for f in fields)
-        )
-        inspected = inspect(targets, fields).selectExpr(*key, "finding")
-        return ids.toDF(*mart.key, "source_id").join(inspected, key)
-
     parts = {OWN: inspect(roots.selectExpr("*", f"{mart.id_column} AS source_id"), mart.fields_of(None))}
-    for place, join in enumerate(mart.lookups):
-        earlier = replace(mart, fields=tuple(mart.fields_of(None)), lookups=mart.lookups[: place + 1])
-        holders = with_lookups(earlier, source, roots) if "." in join.via else roots
-        parts[join.role] = followed(join, holders.selectExpr(*mart.key, id_column(mart, join.via)))
-    parts |= {bridge.role: followed(bridge, side.links) for bridge, side in zip(mart.bridges, links)}
+    references = [_looked_up_ids(mart, source, roots, join) for join in mart.lookups]
+    for join, ids in zip([*mart.lookups, *mart.bridges], [*references, *(side.links for side in links)]):
+        key = [*join.table.scope, "source_id"]
+        inspected = inspect(_targets(mart, source, join), mart.fields_of(join.role))
+        parts[join.role] = ids.toDF(*mart.key, "source_id").join(inspected.selectExpr(*key, "finding"), key)
     shown = [*mart.key, "source_id", "finding"]
     found = labelled("role", {role: rows.selectExpr(*shown) for role, rows in parts.items()})
-    if not links:
-        return found.selectExpr("*", "1L AS weight")
+    return _weighted(found, roots, links, mart.key) if links else found.selectExpr("*", "1L AS weight")
+
+
+def _looked_up_ids(mart: Mart, source: Source, roots: DataFrame, join: Lookup) -> DataFrame:
+    """Each root's key with the id that a lookup follows, which an earlier lookup may supply."""
+    if "." in join.via:
+        up_to_this = mart.lookups[: mart.lookups.index(join) + 1]
+        ids_only = replace(mart, fields=tuple(mart.fields_of(None)), lookups=up_to_this)
+        roots = with_lookups(ids_only, source, roots)
+    return roots.selectExpr(*mart.key, id_column(mart, join.via))
+
+
+def _targets(mart: Mart, source: Source, join: Lookup | Bridge) -> DataFrame:
+    """A joined table's rows, with the columns that the mart shows under the mart's names."""
+    details = [f"{field.source_column} AS {field.name}" for field in mart.fields_of(join.role)]
+    return source.read(join.table).selectExpr(*join.table.scope, "id AS source_id", *details)
+
 
-    counts = count_each(mart.key, roots=roots, **{side.count: side.links for side in links})
+def _weighted(found: DataFrame, roots: DataFrame, links: Sequence[Side], key: Sequence[str]) -> DataFrame:
+    """Add ``weight``, and drop the findings on links whose root doesn't exist."""
+    counts = count_each(key, roots=roots, **{side.count: side.links for side in links})
     # A link appears once for each combination of the other sides' links.
     cases = [f"WHEN '{side.name}' THEN {width([s for s in links if s is not side])}" for side in links]
-    return attach(found, counts.where("roots > 0"), mart.key, "inner").selectExpr(
-        *found.columns, f"CASE role {' '.join(cases)} ELSE {width(links)} END AS weight"
-    )
+    weight = f"CASE role {' '.join(cases)} ELSE {width(links)} END AS weight"
+    return attach(found, counts.where("roots > 0"), key, "inner").selectExpr(*found.columns, weight)

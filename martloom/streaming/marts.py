@@ -106,8 +106,6 @@ def stream_agreement_load(spark: SparkSession, landing: str, warehouse: str | No
     return AgreementStream(spark, landing, warehouse).catch_up()
 
 
-def stream_intervention_focal(
-    spark: SparkSession, landing: str, warehouse: str | None = None
-) -> DataFrame:
+def stream_intervention_focal(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Apply the interventions and focal links that have arrived so far, and return the table."""
     return InterventionFocalStream(spark, landing, warehouse).catch_up()

@@ -57,7 +57,7 @@ def test_a_query_is_shown_or_saved(spark, tmp_path, awkward, run, capsys):
     assert run(*query, "--save-to", tmp_path / "top") == cli.FAILED
 
 
-@pytest.mark.parametrize("option", [["--every", 0], ["--every", "x"], ["--colour"]])
+@pytest.mark.parametrize("option", ["", "--output o --every 0", "--output o --every x", "--output o --odd"])
 def test_bad_options_are_refused_before_spark_starts(option):
     with pytest.raises(SystemExit, match="2"):
-        cli.main(["sample", "--source", "anywhere", *map(str, option)])
+        cli.main(["sample", "--source", "anywhere", *option.split()])
