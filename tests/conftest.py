@@ -46,11 +46,14 @@ def awkward(tmp_path_factory) -> str:
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def datasets(awkward, data_root) -> dict[str, str]:
+    return {"awkward": awkward, "sf0.01": str(data_root / "sf0.01")}
+
+
 @pytest.fixture(params=["awkward", "sf0.01"])
-def dataset(request) -> str:
-    if request.param == "awkward":
-        return request.getfixturevalue("awkward")
-    return str(request.getfixturevalue("data_root") / request.param)
+def dataset(request, datasets) -> str:
+    return datasets[request.param]
 
 
 @pytest.fixture

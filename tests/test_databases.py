@@ -2,8 +2,10 @@
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import datetime, timezone
+from types import SimpleNamespace
 
 import pytest
 
@@ -203,3 +205,14 @@ def test_postgresql_gets_its_own_column_types():
     assert types["metadata"] == "JSONB"
     assert types["created"] == "TIMESTAMP WITH TIME ZONE"
     assert types["title"] == "VARCHAR(256)"
+
+
+def test_postgresql_readers_join_the_snapshot_of_one_held_connection(spark, monkeypatch):
+    # The address and the snapshot's name are made up for the test; nothing is connected to.
+    statements = []
+    holder = SimpleNamespace(execute=lambda sql: statements.append(sql) or ["0001-A"])
+    monkeypatch.setattr(Database, "connect", lambda self: nullcontext(holder))
+    with DatabaseSource(Database(spark, "jdbc:postgresql://db.invalid/live")).frozen([STAFF]) as still:
+        assert still.database.options["sessionInitStatement"].endswith("SET TRANSACTION SNAPSHOT '0001-A'")
+        assert still.database.max_connections == 9
+    assert statements == ["SET TRANSACTION ISOLATION LEVEL REPEATABLE READ", "SELECT pg_export_snapshot()"]

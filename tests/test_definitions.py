@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martloom.audits import catalog, fit, links, warehouse
@@ -10,7 +12,7 @@ from martloom.plans import people, previews, scans, views
 from martloom.reports import activity, partners
 from martloom.streaming import extracts as extract_streams
 from martloom.streaming import marts as mart_streams
-from tests.support.rows import assert_same_rows, defined_rows
+from tests.support.rows import as_dicts, assert_same_rows, defined_rows
 
 # The queries whose definition bears their own name.
 NAMESAKES = [
@@ -95,8 +97,22 @@ DEFINITIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, datasets):
+    """The selected cases' results to come. On small data it takes a few queries to keep Spark busy."""
+
+    def run(query, folder: str) -> list[dict]:
+        return as_dicts(query(spark, folder))
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["query"], datasets[case["dataset"]]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(spark, query, dataset):
+def test_query_matches_its_definition(results, query, dataset):
     expected = defined_rows(dataset, DEFINITIONS[query])
     assert expected, "the dataset gives this query nothing to do"
-    assert_same_rows(query(spark, dataset), expected)
+    assert_same_rows(results[query, dataset].result(), expected)
