@@ -79,14 +79,14 @@ def _contraction(chunk_size: int):
             count += len(batch)
             while count >= chunk_size:
                 held = np.concatenate(waiting)
-                yield _stars(held[:chunk_size])
+                yield spanning_stars(held[:chunk_size])
                 waiting, count = [held[chunk_size:]], count - chunk_size
-        yield _stars(np.concatenate(waiting))
+        yield spanning_stars(np.concatenate(waiting))
 
     return to_stars
 
 
-def _stars(edges: np.ndarray) -> pd.DataFrame:
+def spanning_stars(edges: np.ndarray) -> pd.DataFrame:
     """Edges from each node to the smallest node that these edges connect it with."""
     nodes, ends = np.unique(edges.ravel(), return_inverse=True)
     ends = ends.reshape(-1, 2)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martloom.errors import MartloomError
-from martloom.storage import Location, scratch_folder
+from martloom.storage import Location, RunFolder, scratch_folder
 
 MAX_PINNED_ROWS = 200_000
 
@@ -95,6 +95,16 @@ def materialise(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a ``materialise`` for intermediate results, whose files are removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: materialise(rows, RunFolder(folder))
+    finally:
+        folder.discard()
+
+
 def pin(summary: DataFrame, broadcast: bool = False, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
     """Evaluate a narrow summary now, so that later changes to its inputs can't alter it.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -52,9 +53,12 @@ class Location:
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
     def write_text(self, content: str) -> None:
+        self.write_bytes(content.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._files.create(self._path)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -86,6 +90,11 @@ def scratch_folder(spark: SparkSession) -> RunFolder:
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martloom-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = _local_scratch()
     return RunFolder(Location(spark, f"{shared}/martloom"))
+
+
+@cache
+def _local_scratch() -> str:
+    """Stands in for the shared folder where all of Spark runs in one process."""
+    return tempfile.mkdtemp(prefix="martloom-")
