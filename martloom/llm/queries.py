@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martloom.llm.embedding_dedup import LatticeHash, near_duplicate_vectors
+from martloom.llm.jaccard_join import jaccard_join
+from martloom.llm.language import fit_languages
 from martloom.llm.licenses import scan_licenses
 from martloom.llm.mixing import cyclic_weights, plan_mix
 from martloom.llm.packing import pack, tokenize_pieces
+from martloom.llm.set_join import Similarity
 from martloom.llm.token_counts import count_tokens
 from martloom.llm.tokenizing import vocabulary_path
+from martloom.llm.toxicity import fit_toxicity
+from martloom.llm.warc import PAGE_HEADERS, archive_pages, read_warc
+from martloom.storage import scratch_folder
 
 SOURCE_WEIGHTS = cyclic_weights(1, 2, 3)
 
+TOXIC_FROM = 0.5
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
@@ -43,6 +52,17 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of vectors that have equal labels and cosines of 0.93 or more."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), LatticeHash(threshold=0.93))
+
+
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of documents whose sets of word triples have a Jaccard similarity of 0.9 or more."""
+    classes = jaccard_join(read_table(spark, folder, "documents"), Similarity(width=3, threshold=0.9))
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, folder, "documents"))
@@ -54,6 +74,41 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language and spans. A third are held out from learning, to measure accuracy on."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(3) == 1
+    language = fit_languages(docs.where(~held_out)).identify(spark, "text")
+    return docs.select("doc_id", held_out.alias("held_out"), language.alias("found")).selectExpr(
+        "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.spans"
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. A fifth are held out from learning, to measure accuracy on."""
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    score = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)).score(spark, "text")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, and list the records as they read back. A damaged payload fails the query."""
+    archive = str(scratch_folder(spark))
+    archive_pages(read_table(spark, folder, "pages"), archive)
+    responses = read_warc(spark, archive, "record_type = 'response'", PAGE_HEADERS).withColumn(
+        "payload_length", F.expr("IF(intact, length(payload), raise_error('wrong digest in ' || file))")
+    )
+    revisits = read_warc(spark, archive, "record_type = 'revisit'", PAGE_HEADERS, payloads=False)
+    listing = [
+        "bigint(page_id) AS page_id",
+        "bigint(payload_length) AS payload_bytes",
+        "substring_index(payload_digest, ':', -1) AS payload_digest",
+        "record_type",
+        "bigint(refers_to_page) AS refers_to",
+    ]
+    return responses.selectExpr(*listing).unionByName(revisits.selectExpr(*listing))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens: in all, in its first line and the rest, and line by line."""
     counts = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(COUNTING_VOCABULARY))
@@ -66,3 +121,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "n_crossing",
         "CAST(sections.tokens AS array<bigint>) AS line_tokens",
     )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
