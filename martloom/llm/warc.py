@@ -47,8 +47,10 @@ def read_warc(
     """
     register_warc(spark)
     options = {f"column.{column}": header for column, header in (headers or {}).items()}
-    reader = spark.read.format("warc").options(payloads=payloads, minPartitions=spark.sparkContext.defaultParallelism)
-    return reader.load(str(Location(spark, folder)), **options).where(where)
+    options |= {"pushdown": True, "payloads": payloads, "minPartitions": spark.sparkContext.defaultParallelism}
+    wanted = spark.read.load(str(Location(spark, folder)), "warc", **options).where(where)
+    # No later filter can pass a nondeterministic one, so every use of the result pushes the same predicates.
+    return wanted.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, date: datetime | None = None) -> None:

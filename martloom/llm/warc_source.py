@@ -65,6 +65,10 @@ class WarcDataSource(api.DataSource):
     a payload has its record's base32 SHA-1 digest; it is null without either, and for revisits.
     A damaged file fails the read and is named.
 
+    Predicates are pushed down only with ``pushdown=true``. Spark 4.1 keeps one reader per loaded
+    DataFrame, so the predicates of one query would also cut rows from the next. ``read_warc`` turns
+    pushdown on and guards against that.
+
     Writing takes ``headers`` (a map) and ``block`` (binary), and starts a new file after ``fileBytes``.
     """
 
@@ -99,8 +103,9 @@ class WarcReader(api.DataSourceReader):
         self.tests: list[Callable[[dict], bool | None]] = []
 
     def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
+        allowed = self.options.get("pushdown", "false").lower() == "true"
         for condition in filters:
-            if test := _compile(condition, self.columns):
+            if allowed and (test := _compile(condition, self.columns)):
                 self.tests.append(test)
             else:
                 yield condition
