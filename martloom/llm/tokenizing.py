@@ -20,8 +20,11 @@ from martloom.llm.words import Words
 
 MAX_CACHED_WORDS = 1_000_000
 
-# How byte-level BPE vocabularies split a text before merging.
-BYTE_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text before merging. A run of white space leaves its last
+# character to the next word. It is taken in strides, or a very long one would exhaust the matcher.
+BYTE_BPE_PATTERN = (
+    r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|(?:\s{64}(?=\s\s))*\s+(?!\S)|\s"""
+)
 
 _WORDS_PER_CALL = 2048
 
