@@ -69,7 +69,7 @@ def link_summary(nodes: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> C
     present = np.flatnonzero(linked.any(axis=1))
     nodes, linked = nodes[present], linked[present][:, present]
     parents = first_reachable(len(nodes), lambda node, others: linked[node, others])
-    return nodes, nodes[parents], linked @ copies[present]
+    return nodes, nodes[parents], np.einsum("ij,j->i", linked, copies[present])
 
 
 def with_classes(members: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -21,7 +21,9 @@ from martloom.llm.arrays import run_bounds, slices_within
 from martloom.storage import scratch_folder
 
 # Work arrays take some tens of times the size of the text that they are made from.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SUM_SHARDS = 64
 _SUM_FAN_IN = 1024
@@ -31,8 +33,18 @@ Columns = Sequence[np.ndarray | pa.Array | list]
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Let executors import this package. Once it is zipped, ``--py-files`` has seen to that."""
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package to the executors, and limit Arrow batches unless the session already does.
+
+    Spark's default batches of long texts take hundreds of megabytes outside of each executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
+    """If the package is already zipped, ``--py-files`` has seen to this."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return
@@ -53,13 +65,14 @@ def text_function(
 
     ``function`` gets whole texts, about ``slice_bytes`` at a time, with nulls as empty texts.
     """
-    ship_library(spark)
+    prepare_session(spark)
     result_type = to_arrow_type(DataType.fromDDL(returns))
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         texts = pc.fill_null(columns[0].cast(pa.string()), "")
         parts = slices_within(pc.binary_length(texts).to_numpy(), slice_bytes)
         results = [function(texts[part], *(other[part] for other in columns[1:])) for part in parts]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array([result.cast(result_type) for result in results], result_type).combine_chunks()
 
     return F.arrow_udf(in_slices, returns)
@@ -77,12 +90,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     fields = to_arrow_schema(DataType.fromDDL(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), names=fields.names).cast(fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(task, schema)
 

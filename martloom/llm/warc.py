@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.llm.tasks import ship_library
+from martloom.llm.tasks import prepare_session
 from martloom.llm.warc_source import WarcDataSource
 from martloom.operators.frames import latest, summarise
 from martloom.operators.joins import attach
@@ -28,7 +28,7 @@ _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nConte
 
 def register_warc(spark: SparkSession) -> None:
     """Make ``format("warc")`` available. This turns on the session's filter pushdown for Python sources."""
-    ship_library(spark)
+    prepare_session(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
 
