@@ -6,19 +6,21 @@ import base64
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
 from martloom.errors import ConfigurationError
 from martloom.llm.arrays import bounds_from, ranges
 from martloom.llm.words import Words
 
-MAX_CACHED_WORDS = 1_000_000
+# Each Python worker keeps the ids of so many words, in under 100 MB.
+MAX_CACHED_WORDS = 1 << 21
+_IDS_PER_SLOT = 6
 
 # How byte-level BPE vocabularies split a text before merging. A run of white space leaves its last
 # character to the next word. It is taken in strides, or a very long one would exhaust the matcher.
@@ -107,35 +109,41 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
 
 
 class _WordCache:
-    """Encodes each distinct word once, for tokenizers whose ids for a text are those of its words."""
+    """Encodes a word only once while it is common, for tokenizers whose ids for a text are its words'.
+
+    A word's 128-bit hash picks its one slot, from which it displaces any other word.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._id_type = tokenizer, np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if max(len(self._entries), len(self._ids) // 8) > MAX_CACHED_WORDS:
+        if len(self._ids) > _IDS_PER_SLOT * MAX_CACHED_WORDS:
             self._clear()
         words = Words.split(texts)
-        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entries.get, spellings, repeat(-1)), np.int64, len(spellings))
-        entries[entries < 0] = self._add(spellings[entries < 0].tolist())
-        starts = self._bounds[entries]
-        lengths = (self._bounds[entries + 1] - starts)[words.codes]
-        return self._ids[ranges(starts[words.codes], lengths)], bounds_from(lengths)[words.bounds]
+        spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.frombuffer(b"".join(map(xxh3_128_digest, spellings)), np.int64).reshape(-1, 2)
+        slots = hashes[:, 0] % len(self._hashes)
+        spans, missing = self._spans[slots], (self._hashes[slots] != hashes).any(axis=1)
+        spans[missing] = self._add(words.vocabulary.filter(missing).to_numpy(zero_copy_only=False).tolist())
+        taken, first = np.unique(slots[missing], return_index=True)
+        self._hashes[taken], self._spans[taken] = hashes[missing][first], spans[missing][first]
+        starts, lengths = spans.T.take(words.codes, axis=1)
+        return self._ids[ranges(starts, lengths)].astype(np.uint32), bounds_from(lengths)[words.bounds]
 
     def _add(self, words: list[str]) -> np.ndarray:
-        ids, bounds, first = [self._ids], [self._bounds], len(self._entries)
+        """Keep these words' ids, and return where each one's start and how many they are."""
+        ids, bounds = [self._ids], [[len(self._ids)]]
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, self._id_type))
             bounds.append(bounds[-1][-1] + lengths.cumsum())
-        self._ids, self._bounds = np.concatenate(ids), np.concatenate(bounds)
-        self._entries.update(zip(words, range(first, first + len(words))))
-        return np.arange(first, first + len(words))
+        self._ids, bounds = np.concatenate(ids), np.concatenate(bounds)
+        return np.stack([bounds[:-1], np.diff(bounds)], axis=1)
 
     def _clear(self) -> None:
-        self._entries: dict[str, int] = {}
-        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self._hashes, self._spans = (np.zeros((MAX_CACHED_WORDS, 2), kind) for kind in (np.int64, np.int32))
+        self._ids = np.empty(0, self._id_type)
