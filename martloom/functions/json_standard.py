@@ -1,14 +1,17 @@
-"""The standard form of JSON text, for columns that store JSON as plain, length-limited text.
+"""JSON of any size and depth, in Python on Arrow batches: its standard form, and a second opinion.
 
 Standard form keeps the source's key order, puts ``", "`` and ``": "`` between items, escapes
 everything outside printable ASCII, writes integers in full and other numbers as the shortest
-text of their double. Spark's own encoder sorts keys and spells numbers differently, so this is
-the one rule that runs in Python, on Arrow batches of that column alone.
+text of their double. Spark's own encoder sorts keys and spells numbers differently.
+
+Spark's parser also gives up on very long numbers and keys, and on deep nesting. So the few texts
+that it refuses are looked at again here before they count as malformed.
 """
 
 import json
 import re
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -23,6 +26,72 @@ _STRING_OR_INFINITY = re.compile(r'("(?:[^"\\]|\\.)*")|Infinity')
 # JSON has no word for infinity; this is the shortest number that reads back as it.
 _INFINITY = "2e+308"
 
+# After any white space, one of RFC 8259's scalars or else a single character.
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?:("(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"
+    |-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null)|(.?))""",
+    re.VERBOSE | re.DOTALL,
+)
+
+
+def parse(text: str) -> list | dict | str:
+    """Nested lists and dicts with the scalars as they were spelled. Raises ValueError unless it is JSON.
+
+    Unlike the standard library's parser, this one doesn't recurse, and so takes any depth.
+    """
+    tokens = (token.groups() for token in _TOKEN.finditer(text))
+    top = []
+    enclosing = [top]
+    scalar, mark = next(tokens)
+    while True:
+        parent, key = enclosing[-1], None
+        if isinstance(parent, dict):
+            if not (scalar or "").startswith('"') or next(tokens)[1] != ":":
+                raise ValueError("expected a key")
+            key, (scalar, mark) = json.loads(scalar), next(tokens)
+        if not scalar and mark not in ("[", "{"):
+            raise ValueError("expected a value")
+        value = scalar or ([] if mark == "[" else {})
+        if key is None:
+            parent.append(value)
+        else:
+            parent[key] = value
+        opened, (scalar, mark) = not scalar, next(tokens)
+        if opened:
+            enclosing.append(value)
+            if mark != _brackets(value)[1]:
+                continue
+        while len(enclosing) > 1 and mark == _brackets(enclosing[-1])[1]:
+            enclosing.pop()
+            scalar, mark = next(tokens)
+        if mark != ("," if len(enclosing) > 1 else ""):
+            raise ValueError("expected a comma or the end")
+        if not mark:
+            return top[0]
+        scalar, mark = next(tokens)
+
+
+def _brackets(container: list | dict) -> str:
+    return "{}" if isinstance(container, dict) else "[]"
+
+
+def _standard_pieces(value: list | dict | str) -> Iterator[str]:
+    """The standard form of what ``parse`` gave, again without recursion."""
+    pending = [("", value)]
+    while pending:
+        lead, value = pending.pop()
+        yield lead
+        if isinstance(value, str):
+            yield json.dumps(json.loads(value))
+        elif value is not None:
+            yield _brackets(value)[0]
+            if isinstance(value, dict):
+                items = [(f"{json.dumps(key)}: ", item) for key, item in value.items()]
+            else:
+                items = [("", item) for item in value]
+            pending.append((_brackets(value)[1], None))
+            pending += reversed([*items[:1], *((f", {label}", item) for label, item in items[1:])])
+
 
 def _refuse(word: str) -> None:
     raise ValueError(f"{word} is not JSON")
@@ -32,10 +101,16 @@ def standardise(texts: pd.Series) -> pd.Series:
     """Each text in standard form; None where it is null or isn't RFC 8259 JSON."""
     decode = json.JSONDecoder(parse_constant=_refuse).decode
 
+    def respell(text: str) -> str:
+        try:
+            return json.dumps(decode(text))
+        except RecursionError:
+            return "".join(_standard_pieces(parse(text)))
+
     def rewrite(text: str) -> str | None:
         try:
-            written = json.dumps(decode(text))
-        except (ValueError, RecursionError):
+            written = respell(text)
+        except ValueError:
             return None
         if "Infinity" in written:
             return _STRING_OR_INFINITY.sub(lambda token: token[1] or _INFINITY, written)
@@ -49,7 +124,27 @@ def standardise(texts: pd.Series) -> pd.Series:
         sys.set_int_max_str_digits(digit_limit)
 
 
+def _members(texts: pd.Series) -> pd.Series:
+    def listed(text: str) -> list[dict] | None:
+        try:
+            value = parse(text)
+        except ValueError:
+            return None
+        return [
+            # Half a surrogate pair can't be stored, and becomes a question mark as it does in Spark.
+            {"key": key.encode(errors="replace").decode(), "value": item if isinstance(item, str) else _brackets(item)}
+            for key, item in (value.items() if isinstance(value, dict) else ())
+        ]
+
+    return texts.map(listed, na_action="ignore")
+
+
 def standard_form(text: str) -> Column:
     """``standardise`` over a SQL expression."""
     # Marked so that filters on the result aren't pushed below it, which would run it twice.
     return F.pandas_udf(standardise, "string").asNondeterministic()(F.expr(text))
+
+
+def parsed_members(text: str) -> Column:
+    """The ``key`` and ``value`` of an object's members; none for other JSON, and null for all else."""
+    return F.pandas_udf(_members, "array<struct<key: string, value: string>>").asNondeterministic()(F.expr(text))

@@ -4,6 +4,11 @@ Spark's JSON functions forgive single quotes, trailing text and more, while ``pa
 refuses repeated keys. The warehouse takes RFC 8259 exactly, so the rules are composed here.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martloom.functions.json_standard import parsed_members
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _ASCII_ONLY = "map('writeNonAsciiCharacterAsCodePoint', 'true')"
 
@@ -17,8 +22,29 @@ def or_json_null(text: str) -> str:
     return f"coalesce({text}, 'null')"
 
 
-def is_json(text: str) -> str:
-    """True if the text is exactly one JSON value; false for anything else, null included.
+def with_malformed_flag(rows: DataFrame, text: str, flag: str) -> DataFrame:
+    """Add the column ``flag``: whether a text that isn't null is anything but exactly one JSON value.
+
+    Spark's parser accepts nearly all. Only what it refuses, perhaps for its size, goes to Python.
+    """
+    doubted = rows.selectExpr("*", f"IF({_accepted(text)}, NULL, {text}) AS _doubted")
+    malformed = F.col("_doubted").isNotNull() & parsed_members("_doubted").isNull()
+    return doubted.withColumn(flag, malformed).drop("_doubted")
+
+
+def with_members(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``members``: the ``key`` and ``value`` of each top-level member, if the text is a JSON object.
+
+    A repeated key appears once, with its last value. Read a value with ``member_type`` and
+    ``member_number``. As above, only the objects that Spark can't read go to Python.
+    """
+    doubted = rf"IF(members IS NULL AND {text} RLIKE r'\A\s*+\{{', {text}, NULL)"
+    quick = rows.selectExpr("*", f"{_members(text)} AS members")
+    return quick.withColumn("members", F.coalesce("members", parsed_members(doubted)))
+
+
+def _accepted(text: str) -> str:
+    """True if the text is exactly one JSON value, and within the size limits of Spark's parser.
 
     The text is parsed once as an object member and once as an array element. Whatever it holds
     after its first value breaks at least one of the two.
@@ -28,12 +54,8 @@ def is_json(text: str) -> str:
     return f"coalesce({element} = 1 AND {member}.closed, false)"
 
 
-def members(text: str) -> str:
-    """The top-level members of a JSON object, as ``array<struct<key, place, value>>``.
-
-    Null unless the text is a valid object. A repeated key appears once, with its last value. Read a
-    value with ``member_type`` and ``member_number``.
-    """
+def _members(text: str) -> str:
+    """The members of an object that is ``_accepted``; otherwise null."""
     # Read as text, "7" would pass for 7, and 7.0 for 7. So each string is marked by a quote at its
     # start, and each number is turned into a string with one at its end.
     marked = rf"""regexp_replace({text}, r'{_STRING}|{_NUMBER}', r'"$2\\"$1"')"""
@@ -43,18 +65,19 @@ def members(text: str) -> str:
     # The one-element array binds the sorted entries to a name, so they are computed only once.
     last_of_each_key = f"""transform(array({by_key}), found ->
         filter(found, (entry, n) -> entry.key IS DISTINCT FROM get(found, n + 1).key))[0]"""
-    return f"IF({is_json(text)}, {last_of_each_key}, NULL)"
+    pairs = f"transform({last_of_each_key}, entry -> named_struct('key', entry.key, 'value', entry.value))"
+    return f"IF({_accepted(text)}, {pairs}, NULL)"
 
 
 def member_type(value: str) -> str:
-    """The JSON type of a value given by ``members``."""
+    """The JSON type of a value given by ``with_members``."""
     return f"""CASE coalesce(left({value}, 1), 'n')
         WHEN 'n' THEN 'null' WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
 def member_number(value: str) -> str:
-    """A value given by ``members`` as it was spelled, if it is a number; otherwise null."""
+    """A value given by ``with_members`` as it was spelled, if it is a number; otherwise null."""
     return rf"""nullif(regexp_extract({value}, r'\A{_NUMBER}'), '')"""
 
 

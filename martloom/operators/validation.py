@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.json_standard import standard_form
-from martloom.functions.json_text import is_json, json_string, or_json_null
+from martloom.functions.json_text import json_string, or_json_null, with_malformed_flag
 from martloom.functions.limits import cut, overflows, rounded, too_long
 from martloom.schema import Field, Json
 
@@ -32,7 +32,7 @@ def encode_json(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
         if field.json is Json.TEXT:
             rows = rows.withColumns({name: F.expr(json_string(name)), flag: F.lit(False)})
         elif field.json is Json.VALUE:
-            rows = rows.withColumns({name: F.expr(given), flag: F.expr(f"NOT {is_json(given)}")})
+            rows = with_malformed_flag(rows, name, flag).withColumn(name, F.expr(given))
         elif field.json is Json.STANDARD:
             stored = {name: F.expr(f"coalesce(_json, {name})"), flag: F.expr("_json IS NULL")}
             rows = rows.withColumn("_json", standard_form(given)).withColumns(stored).drop("_json")

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.functions.json_text import member_type, members
+from martloom.functions.json_text import member_type, with_members
 from martloom.operators.frames import labelled, or_zero, summarise
 from martloom.operators.joins import lookup
 from martloom.plans.marts import INTERVENTION_MART
@@ -139,11 +139,11 @@ def metadata_key_inventory(spark: SparkSession, source: AnySource) -> DataFrame:
 
     Only metadata that is a valid JSON object takes part.
     """
+    interventions = open_source(spark, source, CATALOG, INTERVENTION).owned(INTERVENTION)
     found = (
-        open_source(spark, source, CATALOG, INTERVENTION)
-        .owned(INTERVENTION)
+        with_members(interventions.selectExpr(TENANT, "metadata"), "metadata")
         # The outer form keeps Spark from parsing each text again to filter out the empty results.
-        .selectExpr(TENANT, f"inline_outer({members('metadata')})")
+        .selectExpr(TENANT, "inline_outer(members)")
         .where("key IS NOT NULL")
         .selectExpr(TENANT, "key AS json_key", f"{member_type('value')} AS value_type")
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martloom.functions.json_text import member_number, members
+from martloom.functions.json_text import member_number, with_members
 from martloom.functions.limits import rounded
 from martloom.operators.frames import or_zero, summarise
 from martloom.operators.joins import lookup
@@ -124,11 +124,9 @@ def partner_assurance_report(spark: SparkSession, source: AnySource) -> DataFram
         value = f"get(filter(members, member -> member.key = '{key}'), 0).value"
         return rf"try_cast(regexp_extract({member_number(value)}, r'\A\d{{1,9}}\z', 0) AS bigint)"
 
-    visits = (
-        open_source(spark, source, CATALOG, PARTNER)
-        .owned(PARTNER)
-        .selectExpr(TENANT, f"{members('hact_values')} AS members")
-        .selectExpr(TENANT, f"{figure('visits_planned')} AS planned", f"{figure('visits_done')} AS done")
+    partners = open_source(spark, source, CATALOG, PARTNER).owned(PARTNER).selectExpr(TENANT, "hact_values")
+    visits = with_members(partners, "hact_values").selectExpr(
+        TENANT, f"{figure('visits_planned')} AS planned", f"{figure('visits_done')} AS done"
     )
     reports = "planned IS NOT NULL AND done IS NOT NULL"
     return summarise(

@@ -41,6 +41,15 @@ JSON_TEXTS = [
     '{"a": 1}}', "1, 2", '1, "closed": true} {',
 ]
 
+# Valid objects that are beyond the limits of Spark's parser, or right at them. All are in standard form.
+OUTSIZED_JSON = [
+    '{"n": ' + "9" * 5000 + ', "visits_planned": 3, "visits_done": 1}',
+    '{"' + "k" * 100_000 + '": true}',
+    '{"' + "k" * 50_000 + '": null}',
+    '{"deep": ' + "[" * 20_000 + "]" * 20_000 + "}",
+    '{"deep": ' * 20_000 + '"\\u00e9"' + "}" * 20_000,
+]
+
 AMOUNTS = [
     None, "0", "1.005", "-1.005", "0.004", "12.5", "12.5", "880.125", "9999999999.994",
     "9999999999.995", "-9999999999.995", "99999999999.999",

@@ -7,6 +7,7 @@ import json
 import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
+from functools import partial
 
 import pandas as pd
 import pytest
@@ -14,10 +15,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from martloom.functions import json_text, limits, temporal
-from martloom.functions.json_standard import standardise
+from martloom.functions.json_standard import parse, standardise
 from martloom.operators.frames import literal_frame
 from tests.support import by_hand
-from tests.support.awkward import JSON_TEXTS, ODD_TEXTS
+from tests.support.awkward import JSON_TEXTS, ODD_TEXTS, OUTSIZED_JSON
 from tests.support.rows import as_dicts
 
 JSON_VALUES = st.recursive(
@@ -32,14 +33,25 @@ def evaluate(spark, configure, request):
     """Apply a rule to each of some inputs, with and without Spark's ANSI mode."""
     configure({"spark.sql.ansi.enabled": request.param})
 
-    def apply(rule, inputs, input_type="string"):
+    def apply(rule, inputs, input_type="string", prepare=lambda rows, column: rows):
         rows = literal_frame(spark, enumerate(inputs), f"place int, given {input_type}").repartition(2)
+        rows = prepare(rows, "given")
         results = as_dicts(rows.selectExpr("place", f"{rule('given')} AS result").orderBy("place"))
         return [row["result"] for row in results]
 
     return apply
 
 
+def are_json(evaluate, texts) -> list[bool]:
+    flagged = partial(json_text.with_malformed_flag, flag="malformed")
+    return evaluate(lambda text: f"{text} IS NOT NULL AND NOT malformed", texts, prepare=flagged)
+
+
+def typed_members(evaluate, texts) -> list[list]:
+    typed = f"transform(members, m -> array(m.key, {json_text.member_type('m.value')}))"
+    return [sorted(found or []) for found in evaluate(lambda _: typed, texts, prepare=json_text.with_members)]
+
+
 def mangled_json(count: int) -> list[str]:
     """The known texts with a few characters inserted, removed or replaced."""
     chance, texts = random.Random(3), [text for text in JSON_TEXTS if text is not None and len(text) < 200]
@@ -57,34 +69,50 @@ def test_is_json_accepts_exactly_rfc_8259(evaluate):
     texts = [*JSON_TEXTS, *mangled_json(20_000), "1] [2", "1,0] 2", "/**/1", '"\\\'"', "-", "1.", ".5", "+1"]
     wrong = [
         text
-        for text, verdict in zip(texts, evaluate(json_text.is_json, texts))
+        for text, verdict in zip(texts, are_json(evaluate, texts))
         if verdict != (by_hand.parse_json(text) is not by_hand.MALFORMED)
     ]
     assert wrong == []
 
 
 def test_members_keep_the_last_value_of_each_key(evaluate):
-    def typed_members(text: str) -> str:
-        return f"transform({json_text.members(text)}, m -> array(m.key, {json_text.member_type('m.value')}))"
-
     texts = [*JSON_TEXTS, *mangled_json(10_000)]
-    for text, found in zip(texts, evaluate(typed_members, texts)):
+    for text, found in zip(texts, typed_members(evaluate, texts)):
         expected = [[key, by_hand.json_type(value)] for key, value in by_hand.json_members(text).items()]
-        assert sorted(found or []) == sorted(expected), text
+        assert found == sorted(expected), text
 
 
 def test_long_json_is_processed_whole(evaluate):
     long = json.dumps({"text": 'a"\\é' * 200_000, "list": list(range(100_000)), "last": 1})
-    assert evaluate(json_text.is_json, [long, long[:-1], long + "x"]) == [True, False, False]
-    assert evaluate(lambda text: f"sort_array({json_text.members(text)}.key)", [long]) == [
-        ["last", "list", "text"]
-    ]
+    assert are_json(evaluate, [long, long[:-1], long + "x"]) == [True, False, False]
+    assert typed_members(evaluate, [long]) == [[["last", "number"], ["list", "array"], ["text", "string"]]]
     assert evaluate(json_text.json_string, [long]) == [json.dumps(long)]
 
 
 def test_an_object_with_very_many_keys_is_read_in_good_time(evaluate):
     wide = "{" + ", ".join(f'"{n % 150_000}": {n}' for n in range(200_000)) + "}"
-    assert evaluate(lambda text: f"size({json_text.members(text)})", [wide]) == [150_000]
+    assert evaluate(lambda _: "size(members)", [wide], prepare=json_text.with_members) == [150_000]
+
+
+def test_json_has_no_limit_on_numbers_keys_or_depth(evaluate):
+    broken = [spoilt for text in OUTSIZED_JSON for spoilt in (text[:-1], f"{text}}}", f"{text[:-1]},}}")]
+    assert are_json(evaluate, [*OUTSIZED_JSON, *broken]) == [True] * len(OUTSIZED_JSON) + [False] * len(broken)
+    kinds = [[kind for _, kind in found] for found in typed_members(evaluate, [*OUTSIZED_JSON, *broken])]
+    assert kinds == [["number"] * 3, ["boolean"], ["null"], ["array"], ["object"], *[[]] * len(broken)]
+    packed = [text.replace(" ", "") for text in OUTSIZED_JSON]
+    assert standardise(pd.Series([*packed, *broken])).tolist() == [*OUTSIZED_JSON, *[None] * len(broken)]
+
+
+def test_the_parser_without_recursion_agrees_with_the_standard_library():
+    for text in [*JSON_TEXTS[1:], *mangled_json(20_000)]:
+        if by_hand.parse_json(text) is by_hand.MALFORMED:
+            with pytest.raises(ValueError):
+                parse(text)
+        else:
+            parse(text)
+    valid = ",".join(text for text in JSON_TEXTS if by_hand.parse_json(text) is not by_hand.MALFORMED)
+    (nested,) = standardise(pd.Series(["[" * 20_000 + valid + "]" * 20_000]))
+    assert nested[19_999:-19_999] == by_hand.standard_json(f"[{valid}]")
 
 
 def test_any_text_becomes_one_ascii_json_string(evaluate):
