@@ -55,6 +55,10 @@ class ParquetSource(Source):
     def path(self, table: Table) -> str:
         return f"{self.folder}/{dataset_name(table)}"
 
+    def paths(self, table: Table) -> list[str]:
+        """The paths under which all of a table's files are found."""
+        return [self.path(table)]
+
     def _scan(self, table: Table) -> DataFrame:
         return read_parquet(self.spark, self.path(table))
 
@@ -84,7 +88,7 @@ class ParquetSource(Source):
 
     def _files_now(self, tables: Iterable[Table]) -> DataFrame:
         try:
-            return pin(list_files(self.spark, sorted({self.path(table) for table in tables})))
+            return pin(list_files(self.spark, sorted({path for table in tables for path in self.paths(table)})))
         except Exception as error:
             if not re.search("PATH_NOT_FOUND|FILE_NOT_EXIST", str(error)):
                 raise

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import MissingColumns
@@ -17,6 +19,11 @@ from martloom.storage import Location
 _PARTITION_PREFIX = f"{TENANT}="
 _UNNAMED_PARTITION = f"{_PARTITION_PREFIX}__HIVE_DEFAULT_PARTITION__"
 
+_HIDDEN_FROM_SPARK = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+
+# Where Spark and Hadoop keep unfinished output. Every other folder is a tenant's.
+_WORK_FOLDER = re.compile(r"_temporary|_spark_metadata|\.spark-staging-.*")
+
 
 def read_tenant_folders(spark: SparkSession, root: str, table: Table) -> DataFrame:
     """Read ``<root>/<tenant>/...`` as one table in a single scan, tagging rows by folder.
@@ -26,13 +33,20 @@ def read_tenant_folders(spark: SparkSession, root: str, table: Table) -> DataFra
     """
     folder = Location(spark, root)
     stored = table.without(TENANT)
-    _require_columns(folder, stored)
-    rows = spark.read.schema(stored.schema).parquet(str(folder), recursiveFileLookup=True)
+    paths = _paths_to_all_tenants(folder)
+    _require_columns(folder, paths, stored)
+    rows = spark.read.schema(stored.schema).parquet(*paths, recursiveFileLookup=True)
     return _with_tenant(rows, _folder_of("_metadata.file_path", folder))
 
 
-def _require_columns(folder: Location, stored: Table) -> None:
-    files = _with_tenant(_layouts(folder), _folder_of("uri", folder))
+def _paths_to_all_tenants(folder: Location) -> list[str]:
+    """A table's folder, and the tenants' folders in it that Spark takes for hidden unless they are named."""
+    hidden = [name for name in _tenant_folders(folder) if _HIDDEN_FROM_SPARK.fullmatch(name)]
+    return [str(folder), *(f"{folder}/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in hidden)]
+
+
+def _require_columns(folder: Location, paths: list[str], stored: Table) -> None:
+    files = _with_tenant(_layouts(folder.spark, paths), _folder_of("uri", folder))
     missing = f"array_except({name_array(stored.columns)}, column_names)"
     gaps = files.selectExpr(TENANT, f"explode({missing}) AS missing")
     found = collect_small(summarise(gaps, [TENANT], missing="sort_array(collect_set(missing))"))
@@ -41,8 +55,8 @@ def _require_columns(folder: Location, stored: Table) -> None:
         raise MissingColumns(f"in the dumps of {stored.name}, {details}")
 
 
-def _layouts(folder: Location) -> DataFrame:
-    return list_files(folder.spark, [str(folder)]).withColumn("column_names", column_names("uri"))
+def _layouts(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return list_files(spark, paths).withColumn("column_names", column_names("uri"))
 
 
 def _with_tenant(rows: DataFrame, folder_name: str) -> DataFrame:
@@ -66,8 +80,12 @@ def _unescaped(text: str) -> str:
     return f"IF(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
-def _visible_folders(parent: Location) -> list[str]:
-    return [name for name in parent.names() if name[0] not in "._" and (parent / name).is_folder()]
+def _tenant_folders(table: Location) -> list[str]:
+    return [name for name in table.names() if not _WORK_FOLDER.fullmatch(name) and (table / name).is_folder()]
+
+
+def _table_folders(root: Location) -> list[str]:
+    return [name for name in root.names() if name[0] not in "._" and (root / name).is_folder()]
 
 
 class TenantFolderSource(ParquetSource):
@@ -79,6 +97,11 @@ class TenantFolderSource(ParquetSource):
     def path(self, table: Table) -> str:
         return self.folder if table == CATALOG else f"{self.folder}/{table.name}"
 
+    def paths(self, table: Table) -> list[str]:
+        root = Location(self.spark, self.folder)
+        names = _table_folders(root) if table == CATALOG else [table.name]
+        return [path for name in names for path in _paths_to_all_tenants(root / name)] or [self.folder]
+
     def _scan(self, table: Table) -> DataFrame:
         if table == CATALOG:
             return self._catalog()
@@ -88,10 +111,10 @@ class TenantFolderSource(ParquetSource):
     def _catalog(self) -> DataFrame:
         root = Location(self.spark, self.folder)
         key = [TENANT, "table_name"]
-        tables = _visible_folders(root)
-        entries = [(table, name) for table in tables for name in _visible_folders(root / table)]
+        tables = _table_folders(root)
+        entries = [(table, name) for table in tables for name in _tenant_folders(root / table)]
         folders = literal_frame(self.spark, entries, "table_name string, folder string")
-        files = _with_tenant(_layouts(root), _folder_of("uri", root, level=2))
+        files = _with_tenant(_layouts(self.spark, self.paths(CATALOG)), _folder_of("uri", root, level=2))
         files = files.selectExpr("*", f"{_folder_of('uri', root)} AS table_name")
         return (
             _with_tenant(folders, "folder")

@@ -53,7 +53,9 @@ def test_timestamps_without_a_zone_are_taken_as_utc(spark, tmp_path):
 
 
 def test_tenant_folders_are_read_by_column_name(spark, tmp_path):
-    root, tenants = tmp_path / "the dumps", sorted(["007", "7", "o'k", "a b+c", "50%", "名🌱"])
+    hidden = ["_archive", ".dot", "_a=b", "_[*]"]
+    root, tenants = tmp_path / "the dumps", sorted(["007", "7", "o'k", "a b+c", "50%", "名🌱", *hidden])
+    write_rows(root / "_temporary" / "unfinished.parquet", DUMPED_STAFF, [{"id": 1}])
     drifted = Table("staff", (*DUMPED_STAFF.fields[::-1], PARTNER.fields[-1]))
     for place, tenant in enumerate(tenants):
         layout = drifted if place % 2 else DUMPED_STAFF
@@ -73,7 +75,7 @@ def test_one_file_that_lacks_a_column_fails_the_read_by_name(spark, tmp_path):
 
 def test_a_whole_source_can_be_read_from_dumps(spark, tmp_path):
     agreement = {"id": 1, "partner_id": 2, "signed_by_id": 3}
-    for tenant in ("a", "b"):
+    for tenant in ("a", "_b"):
         write_rows(tmp_path / f"agreement/{tenant}/1.parquet", AGREEMENT.without(TENANT), [agreement])
     write_rows(tmp_path / "partner/a/1.parquet", PARTNER.without(TENANT), [{"id": 2, "name": "of a"}])
     write_rows(tmp_path / "user/public/1.parquet", USER, [{"id": 3, "last_name": "shared"}])
@@ -81,10 +83,10 @@ def test_a_whole_source_can_be_read_from_dumps(spark, tmp_path):
         (tmp_path / empty).mkdir(parents=True)
     rows = mart_agreement(spark, f"dumps:{tmp_path}")
     assert values(rows, TENANT, "partner_name", "signed_by_last_name") == [
+        ("_b", None, "shared"),
         ("a", "of a", "shared"),
-        ("b", None, "shared"),
     ]
-    assert open_source(spark, f"dumps:{tmp_path}").owners(AGREEMENT) == {"a", "b", "c"}
+    assert open_source(spark, f"dumps:{tmp_path}").owners(AGREEMENT) == {"a", "_b", "c"}
 
 
 def test_a_second_export_replaces_the_first_and_loses_nothing(spark, tmp_path):
