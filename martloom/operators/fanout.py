@@ -58,9 +58,12 @@ def fan_out(
     """
     if not sides:
         return roots
-    crowded = pin(_crowded_roots(sides, key, rows_per_cell), broadcast=True)
-    if not crowded.isEmpty():
-        return _fan_out_in_cells(roots, sides, key, crowded)
+    suspects = pin(_crowded_roots(sides, key, rows_per_cell).dropna(subset=list(key)), broadcast=True)
+    if not suspects.isEmpty():
+        # Links whose root is deleted, or isn't among these roots, multiply nothing.
+        crowded = pin(roots.select(*key).join(suspects, list(key)).distinct(), broadcast=True)
+        if not crowded.isEmpty():
+            return _fan_out_in_cells(roots, sides, key, crowded)
     for side in sides:
         roots = roots.join(side.resolve(side.links), list(key), "left")
     return roots

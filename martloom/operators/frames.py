@@ -106,14 +106,15 @@ def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
 
 
 def pin(summary: DataFrame, broadcast: bool = False, max_rows: int = MAX_PINNED_ROWS) -> DataFrame:
-    """Evaluate a narrow summary now, so that later changes to its inputs can't alter it.
+    """Evaluate a narrow summary now and once, so that later changes to its inputs can't alter it.
 
     Up to ``max_rows`` rows are held in memory and, if asked for, broadcast in joins. A larger
     result goes to shared storage whole, and is joined like any other table.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialise(summary)
+    with cached(summary) as rows:
+        if rows.count() > max_rows:
+            return materialise(rows)
+        head = rows.toArrow()
     held = summary.sparkSession.createDataFrame(head, summary.schema)
     return F.broadcast(held) if broadcast else held
 

@@ -108,6 +108,18 @@ def test_pin_keeps_a_large_result_whole_in_the_checkpoint_folder(spark):
     assert_same_rows(stored, rows)
 
 
+def test_pin_evaluates_a_large_result_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert pin(spark.range(50, numPartitions=2).mapInArrow(counted, "id bigint"), max_rows=10).count() == 50
+    assert seen.value == 50
+
+
 def test_cached_rows_are_unchanged_and_outlive_the_cache(spark):
     rows = literal_frame(spark, [("a", 1, None), (None, 2, [1])], "text string, id int, items array<int>")
     with cached(rows, "id") as held:

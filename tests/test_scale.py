@@ -14,7 +14,7 @@ from martloom.operators.frames import summarise
 from martloom.operators.joins import attach, lookup
 from martloom.plans import people, views
 from martloom.plans.flatten import flatten_checked
-from martloom.plans.marts import DAILY_MARTS, PARTNER_MART
+from martloom.plans.marts import DAILY_MARTS
 from martloom.reports import activity, estimates, partners
 from martloom.sinks import files
 from martloom.sources import open_source
@@ -124,9 +124,7 @@ def test_top_partners_are_cut_down_before_the_shuffle(spark, awkward, explained)
         links.fanout_forecast,
         warehouse.warehouse_reconcile,
         partners.partner_portfolio,
-        partners.partner_assurance_report,
         activity.running_interventions_by_month,
-        activity.metadata_key_inventory,
         estimates.approx_focal_people,
     ],
     ids=lambda query: query.__name__,
@@ -135,10 +133,24 @@ def test_no_forced_broadcast_no_cross_join_and_no_python(spark, awkward, as_if_l
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", explained(query(spark, awkward)))
 
 
+@pytest.mark.parametrize("query", [partners.partner_assurance_report, activity.metadata_key_inventory])
+def test_python_sees_only_the_json_that_spark_could_not_read(spark, awkward, as_if_large, explained, query):
+    plan = explained(query(spark, awkward), "simple")
+    assert re.findall(r"Broadcast|Cartesian|Python|SinglePartition", plan) == ["Python"]
+    assert re.search(r"EvalPython \[_members\(if \(+isnull\(members", plan)
+
+
+def test_links_without_a_root_leave_the_plain_plan_in_place(spark, explained):
+    links = spark.range(3000).selectExpr("IF(id % 2 = 0, NULL, 99L) AS key", "id")
+    sides = [Side(name, links.withColumnRenamed("id", name), lambda rows: rows) for name in ("one", "other")]
+    assert "Generate" not in explained(fan_out(spark.range(99).toDF("key"), sides, ["key"]))
+    assert "Generate" in explained(fan_out(spark.range(100).toDF("key"), sides, ["key"]))
+
+
 @pytest.mark.parametrize("mart", DAILY_MARTS, ids=lambda mart: mart.name)
-def test_only_the_standard_form_of_json_runs_in_python_and_only_once(spark, awkward, explained, mart):
+def test_only_json_runs_in_python_and_only_once(spark, awkward, explained, mart):
     plan = explained(flatten_checked(mart, open_source(spark, awkward)), "simple")
-    assert re.findall(r"\w*EvalPython", plan) == ["ArrowEvalPython"] * (mart is PARTNER_MART)
+    assert re.findall(r"\w*EvalPython", plan) == ["ArrowEvalPython"] * any(field.json for field in mart.fields)
 
 
 @pytest.mark.parametrize("mart", DAILY_MARTS, ids=lambda mart: mart.name)
