@@ -7,6 +7,7 @@ A connection called ``<name>`` is described by settings under ``spark.martloom.d
 ``sharedSchema``     the schema of the tables that all tenants share (default ``public``)
 ``table.<table>``    the database's name for a declared table, if it differs
 ``column.<column>``  the database's name for a declared column, if it differs
+``plainText``        the JSON columns, comma-separated, that this source keeps as plain text
 
 Anything else there, such as ``user`` or ``password``, goes to Spark's JDBC data source.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,15 @@ def quote(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
+def id_ranges(key: str, low: int | None, high: int | None, count: int) -> list[str] | None:
+    """Up to ``count`` predicates that cover every row, also one with a null id or one added since."""
+    if low == high or count < 2:
+        return None
+    cuts = sorted({low + (high - low + 1) * step // count for step in range(1, count)})
+    between = [f"{key} >= {start} AND {key} < {stop}" for start, stop in pairwise(cuts)]
+    return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+
+
 @dataclass(frozen=True)
 class Dialect:
     """The little that differs between the supported databases."""
@@ -140,6 +151,7 @@ class Database:
     shared_schema: str = SHARED_SCHEMA
     table_names: Mapping[str, str] = field(default_factory=dict)
     column_names: Mapping[str, str] = field(default_factory=dict)
+    plain_text: frozenset[str] = frozenset()
 
     @classmethod
     def configured(cls, spark: SparkSession, name: str) -> Database:
@@ -153,6 +165,7 @@ class Database:
             shared_schema=settings.pop("sharedSchema", SHARED_SCHEMA),
             table_names=_take(settings, "table."),
             column_names=_take(settings, "column."),
+            plain_text=frozenset(settings.pop("plainText", "").replace(",", " ").split()),
             options=settings,
         )
 

@@ -12,10 +12,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from martloom.database import Database, quote
+from martloom.database import Database, id_ranges, quote
 from martloom.errors import ConfigurationError, WarehouseError
 from martloom.functions.temporal import instant_text
-from martloom.operators.frames import collect_small
+from martloom.operators.frames import collect_small, union_all
 from martloom.schema import TENANT, Field, Table
 from martloom.session import concurrently
 from martloom.sinks.files import REJECTS_SETTING, Rejects
@@ -47,16 +47,15 @@ class DatabaseWarehouse:
             return connection.has_table(self.database.table_name(table))
 
     def create(self, table: Table) -> DatabaseTable:
-        """Drop the table with its data if it exists, and create it empty, indexed by tenant."""
+        """Drop the table with its data if it exists, and create it empty, indexed by tenant and by id."""
         target = DatabaseTable(self.database, table)
         name = self.database.table_name(table)
         with self.database.connect() as connection:
             if connection.has_table(name):
                 connection.execute(f"DROP TABLE {target.name}")
             connection.execute(f"CREATE TABLE {target.name} ({columns_ddl(self.database, table)})")
-            connection.execute(
-                f"CREATE INDEX {quote(f'{name}_tenant')} ON {target.name} ({target.tenant_column})"
-            )
+            for suffix, column in (("tenant", target.tenant_column), ("id", target.id_column)):
+                connection.execute(f"CREATE INDEX {quote(f'{name}_{suffix}')} ON {target.name} ({column})")
         return target
 
     def table(self, table: Table) -> DatabaseTable:
@@ -75,14 +74,15 @@ class DatabaseTable:
         self.database, self.table = database, table
         self.name = quote(database.table_name(table))
         self.tenant_column = quote(database.column_name(TENANT))
+        self.id_column = quote(database.column_name(next(f.name for f in table.fields if f.type == "bigint")))
 
     def read(self) -> DataFrame:
-        """All rows, read over the allowed number of connections by remainder of the first id."""
+        """All rows, read over the allowed number of connections in ranges of the indexed id."""
         values = ", ".join(self.database.selected(field) for field in self.table.fields)
-        key = quote(next(field.name for field in self.table.fields if field.type == "bigint"))
-        count = self.database.max_connections
-        shares = [f"ABS(MOD(COALESCE({key}, 0), {count})) = {share}" for share in range(count)]
-        return conform(self.database.query(f"SELECT {values} FROM {self.name}", shares), self.table)
+        extent = f"SELECT MIN({self.id_column}) AS low, MAX({self.id_column}) AS high FROM {self.name}"
+        ranges = id_ranges(self.id_column, *self.database.query(extent).first(), self.database.max_connections)
+        parts = [self.database.query(f"SELECT {values} FROM {self.name} WHERE {ids}") for ids in ranges or ["1 = 1"]]
+        return conform(union_all(parts), self.table)
 
     def tenants(self) -> set[str]:
         return set(_count_per_tenant(self.database, self.name, self.tenant_column))

@@ -6,13 +6,14 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martloom.database import Connection, Database, quote
+from martloom.database import Connection, Database, id_ranges, quote
 from martloom.errors import MissingColumns, SourceChanged
+from martloom.functions.json_text import json_string
 from martloom.operators.frames import collect_small, literal_frame, materialise, pin, summarise, union_all
 from martloom.operators.tenants import of_tenants
 from martloom.schema import TENANT, Table
@@ -24,16 +25,23 @@ from martloom.storage import scratch_folder
 MIN_ROWS_PER_READ, MAX_ROWS_PER_READ = 20_000, 1_000_000
 TENANTS_PER_QUERY = 16
 
+# Widely scattered ids make a table look larger than it is, so its reads are limited in number.
+READS_PER_CONNECTION = 8
+
 
 @dataclass(frozen=True)
 class _Extent:
-    """How many rows one schema's table has, and the range of its leading id column."""
+    """The range of the leading id column in one schema's table, which its index tells at once."""
 
     schema: str
-    rows: int
     low: int | None
     high: int | None
 
+    @property
+    def rows(self) -> int:
+        """An estimate that only sizes the reads, and that spares the database from counting."""
+        return 0 if self.low is None else self.high - self.low + 1
+
 
 class DatabaseSource(Source):
     """Finds the tenants in the database's own catalog and reads all their tables as one.
@@ -108,7 +116,7 @@ class DatabaseSource(Source):
 
     def _scan(self, table: Table) -> DataFrame:
         if table == CATALOG:
-            return self._catalog()
+            return self._listing if self._tenants is None else of_tenants(self._listing, self._tenants)
         extents = self._extents(table)
         if not extents:
             return literal_frame(self.spark, [], table.schema)
@@ -118,10 +126,13 @@ class DatabaseSource(Source):
         small = [extent for extent in extents if extent.rows <= size]
         reads = [self._read(table, [extent], self._id_ranges(table, extent, size)) for extent in large]
         reads += [self._read(table, group) for group in _packed(small, size)]
-        return union_all(reads).coalesce(self.database.max_connections)
+        plain = self.database.plain_text.intersection(table.columns)
+        as_json = {name: F.expr(f"IF({name} IS NULL, NULL, {json_string(name)})") for name in plain}
+        return union_all(reads).coalesce(self.database.max_connections).withColumns(as_json)
 
-    def _catalog(self) -> DataFrame:
-        """The database's table listing, under the declared table and column names."""
+    @cached_property
+    def _listing(self) -> DataFrame:
+        """The tables of the chosen tenants and of the shared schema, under their declared names."""
         listing = self.database.query(self.database.dialect.columns_query)
         listing = listing.toDF(TENANT, "table_name", "name", "position")
         renamed = {"table_name": self.database.table_names, "name": self.database.column_names}
@@ -137,7 +148,8 @@ class DatabaseSource(Source):
 
     def _schemas_with(self, table: Table) -> list[str]:
         """The schemas that have the table, all of which must have its declared columns."""
-        layouts = {row[TENANT]: row.column_names for row in collect_small(self.listings(table))}
+        entries = self._listing.where(f"table_name = '{table.name}'") if table.shared else self.listings(table)
+        layouts = {row[TENANT]: row.column_names for row in collect_small(entries)}
         if table.shared:
             layouts = {self.database.shared_schema: layouts.get(self.database.shared_schema, [])}
         gaps = [
@@ -152,7 +164,7 @@ class DatabaseSource(Source):
     def _extents(self, table: Table) -> list[_Extent]:
         schemas, key = self._schemas_with(table), self._key(table)
         selects = [
-            f"SELECT {place} AS place, COUNT(*) AS n, MIN({key}) AS low, MAX({key}) AS high "
+            f"SELECT {place} AS place, MIN({key}) AS low, MAX({key}) AS high "
             f"FROM {self._physical(schema, table)}"
             for place, schema in enumerate(schemas)
         ]
@@ -166,14 +178,8 @@ class DatabaseSource(Source):
         return [_Extent(schemas[place], *measures) for place, *measures in measured]
 
     def _id_ranges(self, table: Table, extent: _Extent, size: int) -> list[str] | None:
-        """Predicates that cover every row, also one with a null id or one added since."""
-        if extent.low == extent.high:
-            return None
-        key, count = self._key(table), math.ceil(extent.rows / size)
-        span = extent.high - extent.low + 1
-        cuts = sorted({extent.low + span * step // count for step in range(1, count)})
-        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+        count = min(math.ceil(extent.rows / size), READS_PER_CONNECTION * self.database.max_connections)
+        return id_ranges(quote(table.without(TENANT).columns[0]), extent.low, extent.high, count)
 
     def _read(
         self, table: Table, extents: Sequence[_Extent], predicates: list[str] | None = None

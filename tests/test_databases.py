@@ -1,5 +1,6 @@
 """Relational sources and warehouses, on an in-memory Derby inside Spark's own JVM."""
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import nullcontext
@@ -20,7 +21,7 @@ from martloom.sinks.database import DatabaseWarehouse, columns_ddl
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
 from martloom.sources.database import DatabaseSource
-from martloom.sources.tables import AGREEMENT, ORG_FOCAL, PARTNER, STAFF, USER
+from martloom.sources.tables import AGREEMENT, DATA_TABLES, ORG_FOCAL, PARTNER, STAFF, USER
 from tests.support.rows import assert_same_rows, frame, values, write_source
 
 
@@ -105,6 +106,42 @@ def test_a_load_from_one_database_into_another_under_their_own_names(spark, tmp_
     ]
 
 
+def test_all_marts_load_between_databases_as_they_do_between_files(spark, tmp_path, connect, configure):
+    columns = {"column.start_date": "start", "column.end_date": "end"}
+    tables = {f"table.{table.name}": f"app_{table.name}" for table in DATA_TABLES}
+    source = connect("source", plainText="hact_values", **tables, **columns)
+    connect("warehouse", **columns, **{"table.partner": "partner_organization"})
+    note, day = 'plain "text", é', datetime(2020, 2, 29).date()
+    rows = {
+        "user": [{"id": 3, "email": "shared"}],
+        "staff": [{"id": 4, "title": ""}],
+        "partner": [{"id": 1, "hact_values": note}, {"id": 2}, {"id": 3, "city": "c" * 33}],
+        "agreement": [{"id": 1, "partner_id": 2, "partner_manager_id": 4, "start_date": day}],
+        "intervention": [{"id": 1, "metadata": '{"a":1}', "end_date": day}, {"id": 2, "org_signatory_id": 3}],
+        "org_focal": [{"intervention_id": 1, "user_id": user} for user in (3, 3, 9)],
+        "partner_focal": [{"intervention_id": 1, "partnerstaffmember_id": staff} for staff in (4, 5)],
+    }
+    for table in DATA_TABLES:
+        add_table(source, "public" if table.shared else "a", table, *rows[table.name])
+    rows["partner"][0]["hact_values"] = json.dumps(note)
+    files = write_source(tmp_path, ["a"], **{name: [row | {TENANT: "a"} for row in rows[name]] for name in rows})
+    configure({"spark.martloom.rejects": tmp_path / "rejects"})
+    in_files = Warehouse(spark, tmp_path / "files")
+    assert_same_rows(rebuild(spark, "db:source", "db:warehouse"), rebuild(spark, files, in_files))
+    for mart in DAILY_MARTS:
+        assert_same_rows(open_warehouse(spark, "db:warehouse").read(mart), in_files.read(mart))
+
+
+def test_named_tenants_leave_out_the_shared_schema_but_not_its_users(connect):
+    database = connect()
+    add_table(database, "public", USER, {"id": 3})
+    for schema in ("a", "public"):
+        add_table(database, schema, AGREEMENT, {"id": 1})
+    source = DatabaseSource(database).only(["a"])
+    assert source.owners(AGREEMENT) == {"a"} and values(source.read(AGREEMENT), TENANT) == [("a",)]
+    assert values(source.read(USER), "id") == [(3,)]
+
+
 def test_an_edit_is_never_blocked_but_spoils_a_frozen_read(connect):
     database = connect()
     add_table(database, "a", STAFF, {"id": 1})
