@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from martloom.audits import catalog, fit, links, warehouse
+from martloom.audits import catalog, checksums, fit, links, warehouse
 from martloom.audits import extracts as extract_audits
 from martloom.errors import MartloomError
 from martloom.jobs import export, incremental, load, maintenance, sample, snapshot, trials
@@ -24,6 +24,7 @@ from martloom.session import build_session
 from martloom.streaming.extracts import DeliveryMonitor, LastKnownStream, NewestRunStream
 from martloom.streaming.job import StreamJob
 from martloom.streaming.marts import AgreementStream, InterventionFocalStream
+from martloom.streaming.sync import WarehouseSync
 
 log = logging.getLogger(__name__)
 
@@ -59,11 +60,13 @@ STREAMS = {
     "newest-run": NewestRunStream,
     "last-known": LastKnownStream,
     "deliveries": DeliveryMonitor,
+    "edits": WarehouseSync,
 }
 
 TRIALS = _by_name(
     trials.init_warehouse,
     trials.full_refresh,
+    trials.gated_refresh,
     trials.load_partner,
     trials.load_partner_strict,
     trials.load_agreement,
@@ -71,6 +74,7 @@ TRIALS = _by_name(
     trials.reload_named_tenants,
     trials.declared_staff_mart,
     trials.agreement_incremental_upsert,
+    trials.intervention_incremental_upsert,
     trials.agreement_lookup_refresh,
     trials.warehouse_duplicate_repair,
     trials.tenant_purge,
@@ -98,6 +102,7 @@ QUERIES = _by_name(
     warehouse.refresh_dry_run,
     warehouse.warehouse_reconcile,
     warehouse.stale_tenants,
+    checksums.entity_checksums,
     warehouse.agreement_change_set,
     extract_audits.extract_daily_diff,
     extract_audits.agreement_history,
@@ -144,6 +149,8 @@ OPTIONS = {
     "columns": {"nargs": "+", "help": "the columns or roles to show; default: all"},
     "tenants": {"nargs": "+", "help": "take only these tenants"},
     "strict": {"action": "store_true", "help": "a row that doesn't fit refuses its whole tenant"},
+    "gated": {"action": "store_true", "help": "a tenant that lacks a joined table keeps its old rows"},
+    "trust_empty_catalog": {"action": "store_true", "help": "purge even if the source lists no schema at all"},
     "run_id": {"help": "names this run's rejects; give a retry the same one"},
     "day": {"type": date.fromisoformat, "help": "YYYY-MM-DD"},
     "first_month": {"type": date.fromisoformat, "help": "any day in it, as YYYY-MM-DD"},
@@ -205,7 +212,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (MartloomError, AnalysisException) as error:
         log.error("%s", error)
         return FAILED
-    if options.get("strict") and not result.where("outcome = 'refused'").isEmpty():
+    if (options.get("strict") or options.get("gated")) and not result.where("outcome != 'loaded'").isEmpty():
         return TENANTS_REFUSED
     return 0
 

@@ -1,14 +1,21 @@
-"""Keeping a mart current between full loads: edited roots, and edits to what they look up."""
+"""Keeping a mart current between full loads: edited roots, changed links, and edits to what they look up.
+
+Each job compares with the stored rows first, and rewrites only the tenants in which one differs.
+Run again, it changes no file.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import ConfigurationError
 from martloom.jobs.load import source_tables
-from martloom.operators.frames import cached, pin, summarise
+from martloom.operators.frames import cached, count_each, materialise, pin, summarise, work_tables
+from martloom.operators.joins import attach
+from martloom.operators.tenants import row_hash, tenant_names
 from martloom.operators.validation import FITS, accepted, check, refused, stored_value
 from martloom.plans.flatten import flatten_checked, with_lookups
 from martloom.plans.spec import Mart
@@ -18,26 +25,44 @@ from martloom.sinks.warehouse import Warehouse
 from martloom.sources import AnySource, open_source
 
 
-def upsert_edited(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> None:
-    """Merge in only the roots edited since their tenant's latest stored ``modified``.
-
-    Rows at exactly that mark, or without an edit time, are taken again. A root none of whose rows
-    fit leaves its stored rows as they are. Deletions at the source are not noticed.
+def upsert_edited(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> DataFrame:
+    """Merge in only the entities that have changed at the source, and return their keys.
 
+    Without links, the candidates are the roots edited since their tenant's latest stored
+    ``modified``, or at exactly that mark, or at no known time. One that doesn't fit stays as it is.
     The marks move only together with the rows, so a retry neither skips nor doubles any.
+
+    Links have no edit time, so in a mart with links every root is a candidate. It has changed if its
+    fresh and stored rows differ in ``modified`` or the linked people, and then gets those that fit.
+
+    Roots that were deleted at the source are not noticed.
     """
     if "modified" not in mart.columns:
         raise ConfigurationError(f"mart {mart.name} keeps no edit time, so it can only be loaded in full")
     warehouse = open_parquet_warehouse(spark, warehouse)
     table = warehouse.table(mart)
-    marks = pin(summarise(table.read(), [TENANT], _mark="max(modified)"), broadcast=True)
     with open_source(spark, source).settled(source_tables([mart])) as settled:
-        roots = settled.owned(mart.root).join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE")
+        roots, stored = settled.owned(mart.root), table.read(settled.owners(mart.root))
+        if mart.bridges:
+            compared = ["modified", *(f.name for f in mart.fields_of(*(bridge.role for bridge in mart.bridges)))]
+        else:
+            marks = pin(summarise(stored, [TENANT], _mark="max(modified)"), broadcast=True)
+            roots, compared = roots.join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE"), mart.columns
         with cached(flatten_checked(mart, settled, roots), *mart.key, FITS) as fresh:
             # Recorded first and never replaced, as a retry's mark may be past the refused rows.
             warehouse.rejects.write(mart.name, refused(fresh, mart.fields))
             rows = accepted(fresh, mart.fields)
-            table.upsert(rows, keys=rows.selectExpr(*mart.key))
+            candidates = (fresh if mart.bridges else rows).selectExpr(*mart.key).distinct()
+            changed = materialise(attach(_differing(stored, rows, mart.key, compared), candidates, mart.key, "semi"))
+            table.upsert(attach(rows, changed, mart.key, "semi"), keys=changed)
+    return changed
+
+
+def _differing(stored: DataFrame, fresh: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys whose rows differ in these columns, repeats counted. Only hashes are shuffled."""
+    stored, fresh = (rows.selectExpr(*key, f"{row_hash(columns)} AS _row") for rows in (stored, fresh))
+    counts = count_each([*key, "_row"], stored_rows=stored, fresh_rows=fresh)
+    return counts.where("stored_rows != fresh_rows").selectExpr(*key).distinct()
 
 
 def refresh_lookups(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> None:
@@ -56,11 +81,19 @@ def refresh_lookups(spark: SparkSession, source: AnySource, warehouse: str | War
         field.name: replace(field, name=prefix + field.name)
         for field in mart.fields_of(*(join.role for join in mart.lookups))
     }
-    values = {name: f"IF({FITS}, {stored_value(f)}, {name}) AS {name}" for name, f in new.items()}
+    stored = table.read(source.owners(mart.root))
+    checked = check(with_lookups(mart, source, stored, prefix), list(new.values()))
+    same = " AND ".join(f"{stored_value(field)} <=> {name}" for name, field in new.items())
+    # Versions of one entity may hold different ids, so a row is known by all of its values.
+    identity = [*mart.key, f"{row_hash(mart.columns)} AS _row"]
+    with work_tables(spark) as store:
+        details = (f"{stored_value(field)} AS {field.name}" for field in new.values())
+        outdated = checked.where(f"{FITS} AND NOT ({same})").selectExpr(*identity, *details, "true AS _outdated")
+        outdated = store(outdated.distinct())
 
-    def refreshed(stored: DataFrame) -> DataFrame:
-        checked = check(with_lookups(mart, source, stored, prefix), list(new.values()))
-        return checked.selectExpr(*(values.get(name, name) for name in mart.columns))
+        def refreshed(rows: DataFrame) -> DataFrame:
+            rows = attach(rows.selectExpr("*", identity[-1]), outdated, [*mart.key, "_row"])
+            values = {name: f"IF(_outdated, {field.name}, {name}) AS {name}" for name, field in new.items()}
+            return rows.selectExpr(*(values.get(name, name) for name in mart.columns))
 
-    owners = source.owners(mart.root)
-    table.update((partition for partition in table.partitions() if partition[0] in owners), refreshed)
+        table.update(tenant_names(outdated), refreshed)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.errors import ConfigurationError, WarehouseError
 from martloom.operators.frames import latest, materialise, summarise
 from martloom.operators.joins import attach
+from martloom.operators.tenants import tenant_names
 from martloom.plans.marts import DAILY_MARTS
 from martloom.plans.spec import Mart
 from martloom.session import concurrently
@@ -40,10 +41,12 @@ def purge_vanished_tenants(
     source: AnySource,
     warehouse: AnyWarehouse,
     marts: Sequence[Mart] = DAILY_MARTS,
+    trust_empty_catalog: bool = False,
 ) -> dict[str, list[str]]:
     """Delete the tenants that the source's catalog no longer lists at all, as no load ever does.
 
-    Returns the deleted tenants of each mart.
+    A catalog that lists nothing at all is more likely broken than true, so it is an error unless
+    ``trust_empty_catalog`` is set. Returns the deleted tenants of each mart.
     """
     warehouse = open_warehouse(spark, warehouse)
     listed = set(open_source(spark, source).schemas())
@@ -51,7 +54,7 @@ def purge_vanished_tenants(
     for mart in marts:
         table = warehouse.table(mart)
         purged[mart.name] = sorted(table.tenants() - listed)
-        if purged[mart.name] and not listed:
+        if purged[mart.name] and not (listed or trust_empty_catalog):
             raise WarehouseError("the source lists no schema at all; refusing to purge every tenant")
         table.delete_tenants(purged[mart.name])
     return purged
@@ -76,5 +79,5 @@ def repair_duplicates(spark: SparkSession, warehouse: str | Warehouse, mart: Mar
         single, repeated = (attach(stored, surplus, mart.key, how) for how in ("anti", "semi"))
         return single.unionByName(latest(repeated, mart.key, order))
 
-    table.update(table.partitions_of(surplus), repaired)
+    table.update(tenant_names(surplus), repaired)
     return surplus

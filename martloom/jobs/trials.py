@@ -11,10 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martloom.audits.checksums import row_checksums
 from martloom.jobs.incremental import refresh_lookups, upsert_edited
 from martloom.jobs.load import load_marts, rebuild, set_up
 from martloom.jobs.maintenance import copy_warehouse, purge_vanished_tenants, repair_duplicates
-from martloom.operators.frames import labelled, literal_frame, or_zero, pin, summarise
+from martloom.operators.frames import labelled, literal_frame, or_zero, pin, summarise, union_all
+from martloom.operators.joins import attach
 from martloom.operators.tenants import count_per_tenant
 from martloom.operators.validation import accepted
 from martloom.plans.flatten import flatten_checked
@@ -24,10 +26,13 @@ from martloom.schema import TENANT
 from martloom.session import concurrently
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
+from martloom.sources.edits import source_as_of
 from martloom.storage import scratch_folder
 
 DEFAULT_RELOADED_TENANTS = ("vorava", "007", "d'ormuth", "no_such_tenant")
 
+_MART_TENANT = ["mart", TENANT]
+
 
 def scratch_copy(spark: SparkSession, warehouse: str, *marts: Mart) -> Warehouse:
     """A new warehouse in scratch space that holds the rows of these marts."""
@@ -139,18 +144,36 @@ def declared_staff_mart(spark: SparkSession, source: str) -> DataFrame:
     return warehouse.read(STAFF_MART)
 
 
-def tenant_purge(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Each tenant's rows in each table, before and after the vanished tenants are deleted."""
-    copy, key = scratch_copy(spark, warehouse or source, *DAILY_MARTS), ["mart", TENANT]
+def _row_counts(warehouse: Warehouse, name: str) -> DataFrame:
+    stored = {mart.name: warehouse.read(mart).selectExpr(TENANT) for mart in DAILY_MARTS}
+    return summarise(labelled("mart", stored), _MART_TENANT, **{name: "count(*)"})
 
-    def row_counts(name: str) -> DataFrame:
-        stored = {mart.name: copy.read(mart).selectExpr(TENANT) for mart in DAILY_MARTS}
-        return summarise(labelled("mart", stored), key, **{name: "count(*)"})
 
-    before = pin(row_counts("rows_before"))
-    purge_vanished_tenants(spark, source, copy)
-    return before.join(row_counts("rows_after"), key, "left").selectExpr(
-        *key, "rows_after IS NULL AS purged", "rows_before", *or_zero("rows_after")
+def gated_refresh(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """What the daily loads do to each tenant if those that lack a joined table are held back."""
+    copy = scratch_copy(spark, warehouse or source, *DAILY_MARTS)
+    before = pin(_row_counts(copy, "rows_before"))
+    report = load_marts(spark, source, copy, gated=True)
+    after = summarise(row_checksums(spark, copy), _MART_TENANT, rows_after="count(*)", checksum="sum(checksum)")
+    return (
+        report.join(before, _MART_TENANT, "full")
+        .join(after, _MART_TENANT, "left")
+        .selectExpr(
+            *_MART_TENANT,
+            "coalesce(outcome, 'untouched') AS outcome",
+            "coalesce(missing_tables, array()) AS missing_tables",
+            *or_zero("rows_before", "rows_after", "checksum"),
+        )
+    )
+
+
+def tenant_purge(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """Each tenant's rows in each table, before and after the vanished tenants are deleted."""
+    copy = scratch_copy(spark, warehouse or source, *DAILY_MARTS)
+    before = pin(_row_counts(copy, "rows_before"))
+    purge_vanished_tenants(spark, source, copy, trust_empty_catalog=True)
+    return before.join(_row_counts(copy, "rows_after"), _MART_TENANT, "left").selectExpr(
+        *_MART_TENANT, "rows_after IS NULL AS purged", "rows_before", *or_zero("rows_after")
     )
 
 
@@ -161,6 +184,21 @@ def agreement_incremental_upsert(spark: SparkSession, source: str, warehouse: st
     return copy.read(AGREEMENT_MART)
 
 
+def intervention_incremental_upsert(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The intervention table after merging in the source's dump, and then the source after all its edits.
+
+    ``merge_no`` is the last of the two merges that changed a row's intervention, or 0.
+    """
+    mart = INTERVENTION_MART
+    copy = scratch_copy(spark, warehouse or source, mart)
+    changed = [
+        upsert_edited(spark, version, copy, mart).selectExpr("*", f"{number} AS merge_no")
+        for number, version in enumerate([source, source_as_of(spark, source)], start=1)
+    ]
+    last = summarise(union_all(changed), mart.key, merge_no="max(merge_no)")
+    return attach(copy.read(mart), last, mart.key).selectExpr(*mart.columns, *or_zero("merge_no"))
+
+
 def agreement_lookup_refresh(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """The agreement table after its partner, signer and manager details have been set anew."""
     copy = scratch_copy(spark, warehouse or source, AGREEMENT_MART)

@@ -30,11 +30,14 @@ def count_per_tenant(rows: DataFrame, name: str) -> DataFrame:
     return summarise(rows, [TENANT], **{name: "count(*)"})
 
 
+def row_hash(columns: Iterable[str]) -> str:
+    """SQL for a 64-bit hash of some columns. The hash skips nulls, so it is also told where they are."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+
+
 def checksums(rows: DataFrame, table: Table) -> DataFrame:
     """Each tenant's ``row_count``, and a ``checksum`` of its rows that doesn't depend on their order."""
-    # The hash skips nulls, so it is also told where they are.
-    values = ", ".join(f"{name}, {name} IS NULL" for name in table.columns)
-    hashes = rows.selectExpr(f"{table.owner} AS {TENANT}", f"xxhash64({values}) AS row_hash")
+    hashes = rows.selectExpr(f"{table.owner} AS {TENANT}", f"{row_hash(table.columns)} AS row_hash")
     # A sum, because under XOR two equal rows would cancel out.
     checksum = f"bigint(pmod(sum(CAST(row_hash AS decimal(28,0))), {2**63 - 1}))"
     return summarise(hashes, [TENANT], row_count="count(*)", checksum=checksum)

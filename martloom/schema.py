@@ -66,13 +66,12 @@ class Field:
 class Table:
     """A named list of fields. A table without the tenant column is shared by all tenants.
 
-    A stored table that gets many small updates names an id column in ``blocks_by``. Each tenant is
-    then stored in blocks of neighbouring ids, and an update rewrites only the blocks it touches.
+    A stored table that a stream amends names, in ``keyed_by``, what tells a tenant's entities apart.
     """
 
     name: str
     fields: tuple[Field, ...]
-    blocks_by: str | None = None
+    keyed_by: str | None = None
 
     def __post_init__(self) -> None:
         check_name(self.name)
@@ -92,6 +91,10 @@ class Table:
         """The columns within which the table's ids are unique."""
         return [] if self.shared else [TENANT]
 
+    @property
+    def key(self) -> list[str]:
+        return [*self.scope, self.keyed_by] if self.keyed_by else self.scope
+
     @property
     def owner(self) -> str:
         """SQL for the schema that a row belongs to, also in a shared table."""

@@ -1,45 +1,49 @@
 """One warehouse table: Parquet in Spark's catalog, partitioned by tenant.
 
-All changes are ordinary table operations. Spark writes a job's files aside and swaps each
-partition in only after every task has succeeded, so a failed write changes nothing and no tenant
-is ever half loaded.
+New rows for whole tenants are written once, to a stage, and their folders are then moved into
+place. If that is interrupted, ``read`` takes the remaining tenants from the stage and the next
+writer finishes the move. So after a stop at any point, the tenants are all old or all new.
+
+A stream doesn't rewrite a tenant for a few rows. It logs them as amendments, which ``read`` lays
+over the partitions until there are enough of them to be worth folding in.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
-from urllib.parse import unquote
+import hashlib
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martloom.functions.limits import too_long
-from martloom.operators.frames import collect_small
+from martloom.functions.limits import cut, too_long
+from martloom.operators.frames import collect_small, estimated_bytes, summarise
 from martloom.operators.joins import attach
+from martloom.operators.tenants import of_tenants, tenant_names
 from martloom.schema import TENANT, Field, Table
+from martloom.sinks.batch_log import FAN_IN, SMALL_PAGES, BatchLog
 from martloom.sinks.files import spread_for_write
-from martloom.storage import Location, RunFolder
+from martloom.storage import Location
 
-# A partition's values as text: its tenant and, if the table is cut into blocks, its block.
-Partition = tuple[str, ...]
+# The partition column. It is the tenant's name if any file system can take that, or else a digest.
+TENANT_KEY = "tenant_key"
+_PLAIN_NAME = "[a-z0-9_]{1,64}"
 
-# A block is 2**24 consecutive ids. Block numbers wrap around, so that widely scattered ids can't
-# give a tenant more than MAX_BLOCKS partitions.
-BLOCK = "id_block"
-BLOCK_BITS = 24
-MAX_BLOCKS = 1024
+# Spark doesn't keep NOT NULL on a Parquet table, so the rule is kept in this property, and
+# asserted on every write.
+_REQUIRED_PROPERTY = "martloom.required"
 
-# Spark can't name a partition after empty text, so that tenant is stored under a control character.
-_UNNAMED = "\x01"
+# Amendments are folded in once they take this share of the table's size.
+_FOLD_SHARE = 0.25
 
-# Spark keeps NOT NULL only on a Parquet table's partition column, so the rule is also kept in
-# this property, and asserted on every write.
-_REQUIRED_PROPERTY = "martloom.required"
 
+def tenant_key(tenant: str) -> str:
+    return tenant if re.fullmatch(_PLAIN_NAME, tenant) else f"x-{hashlib.sha224(tenant.encode()).hexdigest()}"
 
-def block_of(id_column: str) -> str:
-    """SQL for the block that an id falls in."""
-    return f"int(pmod(shiftright({id_column}, {BLOCK_BITS}), {MAX_BLOCKS}))"
+
+_TENANT_KEY_SQL = rf"""CASE WHEN {TENANT} RLIKE r'\A{_PLAIN_NAME}\z' THEN {TENANT}
+    WHEN {TENANT} IS NULL THEN raise_error('{TENANT} must not be null') ELSE 'x-' || sha2({TENANT}, 224) END"""
 
 
 class StoredTable:
@@ -49,8 +53,12 @@ class StoredTable:
         self.spark, self.table = root.spark, table
         self.name, self.folder = f"{database}.{table.name}", root / table.name
         self._database, self._root = database, root
-        self._block = {BLOCK: block_of(table.blocks_by)} if table.blocks_by else {}
-        self._partition_columns = [TENANT, *self._block]
+        self._stage = self.folder / "_stage"
+        # Exists while the stage is complete but not yet in place, and lists the partitions that get no rows.
+        self._pending = self._stage / "_pending"
+        amended = f"{table.schema}, _batch bigint, _gone boolean"
+        self._amendments = BatchLog(self.folder / "_amendments", amended, sorted_by=table.key[-1])
+        self._folded = self.folder / "_folded"
 
     @property
     def columns_ddl(self) -> str:
@@ -58,7 +66,7 @@ class StoredTable:
             data_type = field.type if field.max_length is None else f"varchar({field.max_length})"
             return f"{field.name} {data_type.upper()}{' NOT NULL' if field.required else ''}"
 
-        return ",\n".join([*map(column, self.table.fields), *(f"{name} INT" for name in self._block)])
+        return ",\n".join([*map(column, self.table.fields), f"{TENANT_KEY} STRING"])
 
     def register(self) -> None:
         """Enter the table in a catalog that doesn't know it yet, whether or not it has files."""
@@ -69,8 +77,7 @@ class StoredTable:
         )
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({self.columns_ddl})
-            USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
-            PARTITIONED BY ({", ".join(self._partition_columns)})
+            USING parquet PARTITIONED BY ({TENANT_KEY})
             TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{required}')"""
         )
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": str(self.folder)})
@@ -84,90 +91,56 @@ class StoredTable:
         shown = self.spark.sql(f"SHOW TBLPROPERTIES {self.name} ('{_REQUIRED_PROPERTY}')")
         required = shown.first().value.split(",")
         found = []
-        for column in self.spark.table(self.name).schema:
+        for column in self.spark.table(self.name).drop(TENANT_KEY).schema:
             varchar = column.metadata.get("__CHAR_VARCHAR_TYPE_STRING")
             limit = int(varchar.removeprefix("varchar(").removesuffix(")")) if varchar else None
             data_type = column.dataType.simpleString()
             found.append(Field(column.name, data_type, limit, column.name in required))
         return found
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """All rows, or only those of some partitions."""
-        tenant = F.expr(f"IF({TENANT} = '{_UNNAMED}', '', {TENANT})")
-        rows = self.spark.table(self.name).withColumn(TENANT, tenant)
-        if partitions is not None:
-            rows = rows.where(_is_among(self._partition_columns, partitions))
-        return rows.selectExpr(*self.table.columns)
-
-    def partitions(self) -> set[Partition]:
-        """The partitions that have rows, found without reading any."""
-        found = set()
-        for (path,) in collect_small(self.spark.sql(f"SHOW PARTITIONS {self.name}")):
-            tenant, *block = (unquote(level.partition("=")[2]) for level in path.split("/"))
-            found.add(("" if tenant == _UNNAMED else tenant, *block))
-        return found
+    def read(
+        self, tenants: Collection[str] | None = None, ids: Column | None = None, batches: int | None = None
+    ) -> DataFrame:
+        """All rows, or those of some tenants whose key passes the filter ``ids``.
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that these rows belong in."""
-        found = collect_small(rows.selectExpr(TENANT, *self._block.values()).distinct())
-        return {tuple(map(str, row)) for row in found}
+        With ``batches``, the table is shown as it was after a stream's first so many batches.
+        """
+        rows = self._partitioned_rows(tenants)
+        rows = rows if ids is None else rows.where(ids)
+        amendments = self._unfolded(self._amendments.batches() if batches is None else batches)
+        if amendments is None:
+            return rows
+        amendments = amendments if tenants is None else of_tenants(amendments, tenants)
+        return self._amended(rows, amendments if ids is None else amendments.where(ids))
 
     def tenants(self) -> set[str]:
-        return {tenant for tenant, *_ in self.partitions()}
+        """The tenants that have a partition. Only those with an unusual name take any reading."""
+        keys = _partitions_in(self.folder)
+        plain = {key for key in keys if tenant_key(key) == key}
+        others = self.spark.table(self.name).where(F.col(TENANT_KEY).isin(keys - plain))
+        return plain.union(tenant_names(others) if keys - plain else ())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A value that breaks a limit or a NOT NULL rule fails the whole write."""
-        self._insert(rows, overwrite=False)
-
-    def delete_tenants(self, tenants: Iterable[str], keep: Collection[Partition] = ()) -> None:
-        """Drop these tenants' partitions, except for ``keep``, without reading or rewriting any."""
-        tenants, values, specs = set(tenants), {}, []
-        for number, partition in enumerate(sorted(self.partitions()) if tenants else []):
-            if partition[0] in tenants and partition not in keep:
-                stored = dict(zip(self._partition_columns, partition))
-                values |= {f"{column}_{number}": value or _UNNAMED for column, value in stored.items()}
-                specs.append(", ".join(f"{column} = :{column}_{number}" for column in stored))
-        if specs:
-            partitions = ", ".join(f"PARTITION ({spec})" for spec in specs)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}", values)
-
-    def replace_tenants(self, rows: DataFrame, row_counts: Mapping[str, int]) -> None:
-        """Give each tenant in ``row_counts`` exactly its part of ``rows``; leave the others alone.
-
-        Overwriting only reaches the partitions that get rows, so the rest are dropped afterwards.
-        """
-        filled = {(tenant,) for tenant, count in row_counts.items() if count}
-        self._insert(rows, overwrite=True)
-        self.delete_tenants(row_counts, keep=self.partitions_of(rows) if self._block else filled)
+        # ``insertInto`` goes by position, so the values are put in the catalog's column order.
+        self._laid_out(rows, _not_null).selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
-    def update(self, partitions: Iterable[Partition], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by ``change`` of them, which must not empty any.
+    def delete_tenants(self, tenants: Iterable[str]) -> None:
+        """Drop these tenants' partitions, without reading or rewriting any."""
+        self._alter("DROP IF EXISTS", set(map(tenant_key, tenants)))
 
-        A stop in the middle of a partition swap would take the old rows with it, and with them the
-        means to compute the new ones. So wherever there are old rows, the new ones first go to a
-        journal, from which the next writer completes the swap if this one doesn't.
-        """
-        existing = self.partitions().intersection(partitions)
-        rows = change(self.read(existing))
-        if not existing:
-            self._insert(rows, overwrite=True)
-            return
-        journal = RunFolder(self.folder / "_journal")
-        try:
-            # Checked now, as a journal that the table refuses would block every later writer.
-            rows.selectExpr(*map(_within_limits, self.table.fields)).write.parquet(f"{journal}/rows")
-        except Exception:
-            journal.discard()
-            raise
-        (journal / "pending").write_text("")
-        self._apply(journal)
-        journal.discard()
-
-    def complete_updates(self) -> None:
-        journals = self.folder / "_journal"
-        for name in journals.names():
-            if (journals / f"{name}/pending").exists():
-                self._apply(journals / name)
+    def replace_tenants(self, rows: DataFrame, row_counts: Mapping[str, int] | Collection[str]) -> None:
+        """Give each tenant in ``row_counts`` exactly its part of ``rows``; leave the others alone."""
+        writer = self._laid_out(rows, _within_limits).write.options(**SMALL_PAGES, partitionOverwriteMode="static")
+        writer.parquet(str(self._stage), mode="overwrite", partitionBy=TENANT_KEY)
+        emptied = set(map(tenant_key, row_counts)) - _partitions_in(self._stage)
+        self._pending.publish_text("\n".join(sorted(emptied)))
+        self.complete_swap()
+
+    def update(self, tenants: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some tenants by ``change`` of them."""
+        if tenants:
+            self.replace_tenants(change(self._partitioned_rows(tenants)), tenants)
 
     def upsert(self, rows: DataFrame, keys: DataFrame) -> None:
         """Put rows in place of the stored rows that match ``keys``, among which all theirs must be.
@@ -178,60 +151,107 @@ class StoredTable:
         def superseded(stored: DataFrame) -> DataFrame:
             return attach(stored, keys.distinct(), keys.columns, "anti").unionByName(rows)
 
-        self.update(self.partitions_of(keys), superseded)
+        self.update(tenant_names(keys.selectExpr(_not_null(Field(TENANT, required=True)))), superseded)
 
-    def merge(self, rows: DataFrame, id_column: str) -> None:
-        """A cheaper ``upsert`` by tenant and id, for a stream, which repeats a stopped batch.
+    def amend(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """A stream's upsert, which writes only its own rows and can be repeated.
 
-        A partition whose ids are all new is appended to rather than rewritten. A stop may leave part
-        of such an append behind, which the repeated call then finds and replaces.
+        The rows replace all stored rows that have their key. Other keys in ``removed`` lose theirs.
         """
-        key, clashing = [TENANT, id_column], set()
-        if self.partitions():
-            # Ids mostly rise, so this range lets the scan skip older files by their statistics.
-            low, high = rows.selectExpr(f"min({id_column})", f"max({id_column})").first()
-            near = self.read(self.partitions_of(rows)).where(F.col(id_column).between(low, high))
-            clashing = self.partitions_of(attach(near, rows.selectExpr(*key), key, "semi"))
-        if clashing:
-            clashes = _is_among([TENANT, *self._block.values()], clashing)
-            self.upsert(rows.where(clashes), rows.where(clashes).selectExpr(*key))
-            rows = rows.where(~clashes)
-        self.append(rows)
-
-    def _apply(self, journal: Location) -> None:
-        rows = self.spark.read.schema(self.table.schema).parquet(f"{journal}/rows")
-        self._insert(rows, overwrite=True)
-        (journal / "pending").rename(journal / "applied")
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        values = {field.name: _not_null(field) for field in self.table.fields}
-        rows = rows.selectExpr(*values, *(f"{sql} AS {name}" for name, sql in self._block.items()))
-        values[TENANT] = f"IF({TENANT} = '', '{_UNNAMED}', {values[TENANT]})"
-        # ``insertInto`` goes by position, so the values are put in the catalog's column order.
-        ordered = [f"{values.get(name, name)} AS {name}" for name in self.spark.table(self.name).columns]
-        spread = spread_for_write(rows, *self._partition_columns)
-        spread.selectExpr(*ordered).write.insertInto(self.name, overwrite)
-        if rows.sparkSession is not self.spark:
-            self.spark.catalog.refreshTable(self.name)
-
-
-def _not_null(field: Field) -> str:
+        entries = rows.selectExpr(*map(_within_limits, self.table.fields), "false AS _gone")
+        if removed is not None:
+            entries = entries.unionByName(removed.selectExpr(*self.table.key, "true AS _gone"), True)
+        entries = entries.selectExpr("*", f"{batch_id}L AS _batch")
+        self._amendments.add(entries, batch_id, thin=lambda taken_in: self._newest(self._since_fold(taken_in)))
+
+    def swap_is_pending(self) -> bool:
+        return self._pending.exists()
+
+    def complete_swap(self) -> None:
+        """Move a complete stage into place. Wherever this stops, it can be taken up again."""
+        if self.swap_is_pending():
+            staged = _partitions_in(self._stage)
+            outdated = staged.union(self._pending.read_text().split()) & _partitions_in(self.folder)
+            self._alter("DROP IF EXISTS", outdated)
+            self._stage.move_into(self.folder, (f"{TENANT_KEY}={key}" for key in sorted(staged)))
+            self._alter("ADD IF NOT EXISTS", staged)
+            self._pending.rename(self._stage / "_published")
+
+    def fold_amendments(self, batches: int | None = None) -> None:
+        """Rewrite the amended tenants, after which the partitions alone hold the table."""
+        batches = self._amendments.batches() if batches is None else batches
+        if (amendments := self._unfolded(batches)) is not None:
+            self.update(tenant_names(amendments), lambda stored: self._amended(stored, amendments))
+            (self._folded / str(batches)).write_text("")
+
+    def fold_if_due(self, batches: int) -> None:
+        """Waiting for a share of the table keeps the rewriting in proportion to the rows that arrive."""
+        if batches % FAN_IN == 0 and (amendments := self._unfolded(batches)) is not None:
+            stored = sum((self.folder / f"{TENANT_KEY}={key}").size() for key in _partitions_in(self.folder))
+            if estimated_bytes(amendments) >= _FOLD_SHARE * stored:
+                self.fold_amendments(batches)
+
+    def _partitioned_rows(self, tenants: Collection[str] | None) -> DataFrame:
+        rows, staged = self.spark.table(self.name), set()
+        if self.swap_is_pending():
+            staged = _partitions_in(self._stage)
+            rows = rows.where(~F.col(TENANT_KEY).isin(staged.union(self._pending.read_text().split())))
+        if tenants is not None:
+            keys = set(map(tenant_key, tenants))
+            rows, staged = rows.where(F.col(TENANT_KEY).isin(keys)), staged & keys
+        rows = rows.selectExpr(*self.table.columns)
+        waiting = [f"{self._stage}/{TENANT_KEY}={key}" for key in staged]
+        return rows.unionByName(self.spark.read.schema(self.table.schema).parquet(*waiting)) if waiting else rows
+
+    def _folded_batches(self) -> int:
+        return max(map(int, self._folded.names()), default=0)
+
+    def _since_fold(self, amendments: DataFrame) -> DataFrame:
+        return amendments.where(f"_batch >= {self._folded_batches()}")
+
+    def _unfolded(self, batches: int) -> DataFrame | None:
+        return self._since_fold(self._amendments.read(batches)) if batches > self._folded_batches() else None
+
+    def _newest(self, amendments: DataFrame) -> DataFrame:
+        last = summarise(amendments, self.table.key, _batch="max(_batch)")
+        return attach(amendments, last, last.columns, "semi")
+
+    def _amended(self, rows: DataFrame, amendments: DataFrame) -> DataFrame:
+        kept = attach(rows, amendments.selectExpr(*self.table.key).distinct(), self.table.key, "anti")
+        return kept.unionByName(self._newest(amendments).where("NOT _gone").selectExpr(*self.table.columns))
+
+    def _laid_out(self, rows: DataFrame, checked: Callable[[Field], str]) -> DataFrame:
+        """Checked rows with their partition, in few files per tenant and in the order of their ids."""
+        values = spread_for_write(rows.selectExpr(*self.table.columns), TENANT)
+        keyed = values.selectExpr(*map(checked, self.table.fields), f"{_TENANT_KEY_SQL} AS {TENANT_KEY}")
+        return keyed.sortWithinPartitions(TENANT_KEY, *self.table.key[1:])
+
+    def _alter(self, action: str, keys: Collection[str]) -> None:
+        if keys:
+            separator = ", " if action.startswith("DROP") else " "
+            partitions = separator.join(f"PARTITION ({TENANT_KEY} = '{key}')" for key in sorted(keys))
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {partitions}")
+
+
+def _partitions_in(folder: Location) -> set[str]:
+    return {found[1] for name in folder.names() if (found := re.fullmatch(rf"{TENANT_KEY}=([\w-]+)", name))}
+
+
+def _required(field: Field) -> str:
     """SQL for the field's value, which fails on a null where one is required."""
     if not field.required:
         return field.name
     return f"coalesce({field.name}, raise_error('{field.name} must not be null'))"
 
 
+def _not_null(field: Field) -> str:
+    return f"{_required(field)} AS {field.name}"
+
+
 def _within_limits(field: Field) -> str:
-    """A select expression for the field, which fails on any value that its column would refuse."""
-    value = f"CAST({_not_null(field)} AS {field.type})"
+    """A select expression that treats a value as its column would: it is stored, cut or refused."""
+    value = f"CAST({_required(field)} AS {field.type})"
     if field.max_length is not None:
         failure = f"raise_error('[EXCEED_LIMIT_LENGTH] {field.name} holds {field.max_length} characters')"
-        value = f"IF({too_long(field.name, field.max_length)}, {failure}, {value})"
+        value = f"IF({too_long(field.name, field.max_length)}, {failure}, {cut(value, field.max_length)})"
     return f"{value} AS {field.name}"
-
-
-def _is_among(values: Sequence[str], partitions: Collection[Partition]) -> Column:
-    if not partitions:
-        return F.lit(False)
-    return F.expr(f"concat_ws('/', {', '.join(values)})").isin(sorted(map("/".join, partitions)))

@@ -48,15 +48,20 @@ class Warehouse:
         self._opened[table.name] = stored
         return stored
 
-    def table(self, table: Table) -> StoredTable:
-        """Open a table for writing, first completing any update that was interrupted."""
+    def table(self, table: Table, fold: bool = True) -> StoredTable:
+        """Open a table for writing, first completing any swap that was interrupted.
+
+        A stream's amendments are folded in too, unless that stream is the one to go on writing.
+        """
         stored = self._registered(table)
-        stored.complete_updates()
+        stored.complete_swap()
+        if fold:
+            stored.fold_amendments()
         return stored
 
-    def ensure(self, table: Table) -> StoredTable:
+    def ensure(self, table: Table, fold: bool = True) -> StoredTable:
         """Open a table for writing, creating it if there is none yet."""
-        return self.table(table) if self.exists(table) else self.create(table)
+        return self.table(table, fold) if self.exists(table) else self.create(table)
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, without changing anything."""
@@ -73,6 +78,8 @@ class Warehouse:
             stored.register()
             stored.find_partitions()
             self._opened[table.name] = stored
+        elif self._opened[table.name].swap_is_pending():
+            self._opened[table.name].find_partitions()
         return self._opened[table.name]
 
 

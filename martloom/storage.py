@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import cache
 
@@ -52,6 +53,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def publish_text(self, content: str) -> None:
+        """Create a file that nobody can see half written."""
+        draft = Location(self.spark, f"{self}.draft")
+        draft.write_text(content)
+        draft.rename(self)
+
     def write_text(self, content: str) -> None:
         self.write_bytes(content.encode())
 
@@ -73,6 +84,13 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def move_into(self, target: Location, names: Iterable[str]) -> None:
+        """Move some of this folder's entries to another folder, which must not have their names yet."""
+        child, taken = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path"), set(target.names())
+        for name in names:
+            if name in taken or not self._files.rename(child(self._path, name), child(target._path, name)):
+                raise OSError(f"could not move {name} from {self} to {target}")
+
 
 class RunFolder(Location):
     """A new, uniquely named folder: the only kind of path that this library ever removes."""

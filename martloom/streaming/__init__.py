@@ -1,6 +1,7 @@
 """Streams that keep warehouse tables current as files arrive.
 
 No row may be dropped for being late, so no watermark could ever clear Spark's state store. The
-state lives in stored tables instead, and every batch is applied in a way that is harmless to
-repeat. Results therefore don't depend on order, batching or restarts.
+state lives in sorted Parquet logs instead, in which a batch looks up only the ids that it mentions.
+It writes only the rows that it changes, under its own number, and so is harmless to repeat. Results
+therefore don't depend on order, batching or restarts.
 """

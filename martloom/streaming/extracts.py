@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martloom.functions.temporal import utc_day
-from martloom.operators.frames import latest, pin, summarise
+from martloom.operators.frames import count_each, latest, pin, summarise
+from martloom.operators.joins import attach
 from martloom.operators.tenants import tenant_names
 from martloom.schema import TENANT, Field, Table, fields
-from martloom.sources.extracts import EXTRACT, extracts_path, final_lines
+from martloom.sinks.batch_log import BatchLog, near
+from martloom.sources.base import Source
+from martloom.sources.extracts import EXTRACT, final_lines
 from martloom.streaming.job import StreamJob
-from martloom.streaming.state import BatchLog, RunningSummary
 
 _RUN = [TENANT, "run_date"]
 _AGREEMENT = [TENANT, "id"]
 
 
 class _ExtractStream(StreamJob):
-    def arrivals(self) -> DataFrame:
-        return self.read_files(extracts_path(self.landing), EXTRACT)
+    inputs = {EXTRACT: f"{EXTRACT.name}.parquet"}
+
+    def _stored_before(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that the agreements in these lines had before this batch."""
+        keys = lines.selectExpr(*_AGREEMENT)
+        around = self.stored.read(tenant_names(keys), near(keys, "id"), batch_id)
+        return attach(around, keys.distinct(), _AGREEMENT, "semi")
 
 
 class NewestRunStream(_ExtractStream):
@@ -28,23 +35,20 @@ class NewestRunStream(_ExtractStream):
     leave no trace, and a late line of an older run could refill the tenant.
     """
 
-    table = Table("agreement_newest_run", EXTRACT.fields, blocks_by="id")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = RunningSummary(self.state / "runs", f"{TENANT} string, run_date date")
-        known = runs.before(batch_id).selectExpr("*", "run_date AS before")
-        mentioned = known.unionByName(batch.selectExpr(*_RUN), allowMissingColumns=True)
-        newest = summarise(mentioned, [TENANT], run_date="max(run_date)", before="max(before)")
-        newest = pin(newest, broadcast=True)
-        runs.hand_on(newest.selectExpr(*_RUN), batch_id)
+    table = Table("agreement_newest_run", EXTRACT.fields, keyed_by="id")
 
-        def of_newest(lines: DataFrame) -> DataFrame:
-            return lines.where("id IS NOT NULL").join(newest, _RUN, "semi")
+    def apply(self, batch: Source, batch_id: int) -> None:
+        arrived = batch.read(EXTRACT)
+        runs = BatchLog(self.state / "runs", f"{TENANT} string, run_date date", sorted_by=TENANT)
+        known = runs.read(batch_id).selectExpr("*", "run_date AS before")
+        mentioned = known.unionByName(arrived.selectExpr(*_RUN), allowMissingColumns=True)
+        newest = pin(summarise(mentioned, [TENANT], run_date="max(run_date)", before="max(before)"), broadcast=True)
+        runs.add(newest.where("NOT before <=> run_date").selectExpr(*_RUN), batch_id)
 
-        touched = self.stored.partitions_of(of_newest(batch))
-        self.stored.update(touched, lambda stored: final_lines(of_newest(stored.unionByName(batch))))
-        # Where a run has just begun, the blocks that it hasn't reached hold only older runs.
-        self.stored.delete_tenants(tenant_names(newest.where("before < run_date")), keep=touched)
+        lines = arrived.where("id IS NOT NULL").join(newest, _RUN, "semi")
+        earlier = self._stored_before(lines, batch_id).join(newest, _RUN, "semi")
+        outdated = self.stored.read(tenant_names(newest.where("before < run_date")), batches=batch_id)
+        self.stored.amend(final_lines(earlier.unionByName(lines)), batch_id, removed=outdated)
 
 
 class LastKnownStream(_ExtractStream):
@@ -53,61 +57,65 @@ class LastKnownStream(_ExtractStream):
     ``run_dates`` lists the runs in which it was seen. Being a set, it can take the same line twice.
     """
 
-    table = Table(
-        "agreement_last_known", (*EXTRACT.fields, Field("run_dates", "array<date>")), blocks_by="id"
-    )
-
-    def arrivals(self) -> DataFrame:
-        return super().arrivals().where("id IS NOT NULL")
+    table = Table("agreement_last_known", (*EXTRACT.fields, Field("run_dates", "array<date>")), keyed_by="id")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def merged(stored: DataFrame) -> DataFrame:
-            order = ["run_date", "line_id"]
-            arrived = latest(batch, _AGREEMENT, order, run_dates="collect_set(run_date)")
-            all_runs = "sort_array(array_distinct(flatten(collect_list(run_dates))))"
-            return latest(stored.unionByName(arrived), _AGREEMENT, order, run_dates=all_runs)
-
-        self.stored.update(self.stored.partitions_of(batch), merged)
+    def apply(self, batch: Source, batch_id: int) -> None:
+        lines, order = batch.read(EXTRACT).where("id IS NOT NULL"), ["run_date", "line_id"]
+        arrived = latest(lines, _AGREEMENT, order, run_dates="collect_set(run_date)")
+        versions = self._stored_before(lines, batch_id).unionByName(arrived)
+        all_runs = "sort_array(array_distinct(flatten(collect_list(run_dates))))"
+        self.stored.amend(latest(versions, _AGREEMENT, order, run_dates=all_runs), batch_id)
 
 
 class DeliveryMonitor(_ExtractStream):
     """Counts, exactly, the deliveries, repeats, retries and late lines of each tenant's runs.
 
-    Distinct counts can't be added up over batches, so the lines' ids are kept in a narrow log, and
-    the runs that a batch mentions are counted anew from it.
+    The lines' ids are kept in a narrow log. A batch looks its own lines up there, and adds to the
+    stored counts what is new about them.
     """
 
+    _counts = ("deliveries", "distinct_lines", "null_id_lines", "late_lines", "agreements", "resent_lines")
     table = Table(
         "extract_delivery",
         (
             Field(TENANT),
             Field("run_date", "date"),
-            *fields("bigint", "deliveries", "distinct_lines", "null_id_lines", "late_lines"),
-            *fields("bigint", "agreements", "resent_lines"),
+            *fields("bigint", *_counts),
             *fields("timestamp", "first_received", "last_received"),
         ),
+        keyed_by="run_date",
     )
 
-    def arrivals(self) -> DataFrame:
-        return super().arrivals().selectExpr(*_RUN, "line_id", "id", "received_at")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, earlier = BatchLog(self.state / "lines", topic="run_date").add(batch, batch_id)
-        runs = pin(arrived.selectExpr(*_RUN).distinct(), broadcast=True)
-        deliveries = arrived.unionByName(earlier.join(runs, _RUN, "semi"))
-        counts = summarise(
-            summarise(deliveries, deliveries.columns, copies="count(*)"),
-            _RUN,
-            deliveries="sum(copies)",
-            distinct_lines="count(*)",
-            null_id_lines="count_if(id IS NULL)",
-            late_lines=f"count_if({utc_day('received_at')} > run_date)",
-            agreements="count(DISTINCT id)",
-            resent_lines="count(id) - count(DISTINCT id)",
+    def apply(self, batch: Source, batch_id: int) -> None:
+        # Copies of a line and lines of one agreement have the same subject, so one lookup finds both.
+        line = [*_RUN, "line_id", "id", "received_at", "subject"]
+        arrived = batch.read(EXTRACT).selectExpr(*line[:-1], "coalesce(id, line_id) AS subject")
+        log = BatchLog(self.state / "lines", arrived.schema.toDDL(), sorted_by="subject")
+        subjects = arrived.selectExpr(*_RUN, "subject")
+        earlier = attach(log.read(batch_id).where(near(subjects, "subject")), subjects.distinct(), subjects.columns, "semi")
+        lines = count_each(line, before=earlier, now=arrived)
+        added = summarise(
+            lines.selectExpr("*", "before = 0 AS new"),
+            [*_RUN, "id"],
+            deliveries="sum(now)",
+            distinct_lines="count_if(new)",
+            null_id_lines="count_if(new AND id IS NULL)",
+            late_lines=f"count_if(new AND {utc_day('received_at')} > run_date)",
+            agreements="bigint(every(new AND id IS NOT NULL))",
+            resent_lines="count_if(new AND id IS NOT NULL) - bigint(every(new AND id IS NOT NULL))",
             first_received="min(received_at)",
             last_received="max(received_at)",
         )
-        self.stored.upsert(counts, keys=runs)
+        stored = attach(self.stored.read(batches=batch_id), arrived.selectExpr(*_RUN).distinct(), _RUN, "semi")
+        totals = summarise(
+            stored.unionByName(added.drop("id")),
+            _RUN,
+            **{name: f"sum({name})" for name in self._counts},
+            first_received="min(first_received)",
+            last_received="max(last_received)",
+        )
+        self.stored.amend(totals, batch_id)
+        log.add(arrived, batch_id)
 
 
 def stream_tenant_replace(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

@@ -4,15 +4,21 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martloom.errors import MissingColumns, WarehouseError
+from martloom.functions.names import name_array
+from martloom.operators.frames import union_all
 from martloom.schema import Table
 from martloom.sinks import open_parquet_warehouse
+from martloom.sinks.stored_table import StoredTable
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
-from martloom.sources.base import Source
+from martloom.sources.base import FrameSource, Source
+from martloom.sources.footers import column_names
 from martloom.storage import Location, scratch_folder
 
 
@@ -25,6 +31,10 @@ class StreamJob(ABC):
     """
 
     table: Table
+    further_tables: tuple[Table, ...] = ()
+
+    # The tables that arrive, and what their folders in the landing folder are called.
+    inputs: Mapping[Table, str]
 
     def __init__(
         self,
@@ -36,23 +46,18 @@ class StreamJob(ABC):
     ) -> None:
         self.spark, self.landing, self.files_per_batch = spark, landing, files_per_batch
         self.warehouse = open_parquet_warehouse(spark, warehouse or str(scratch_folder(spark)))
-        self.stored = self.warehouse.ensure(self.table)
+        self.targets = {table: self._claim(table) for table in (self.table, *self.further_tables)}
+        self.stored = self.targets[self.table]
         self._source, self.state = source or landing, self.stored.folder / "_stream"
 
     @abstractmethod
-    def arrivals(self) -> DataFrame:
-        """The streaming input."""
-
-    @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with a batch. After a stop, the last batch comes again."""
+    def apply(self, batch: Source, batch_id: int) -> None:
+        """Bring the table up to date with the inputs' new rows. After a stop, the last batch comes again."""
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``"5 minutes"``, or else stop when caught up."""
-        self.stored.find_partitions()
-        self.stored.complete_updates()
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.arrivals().writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = union_all(map(self._arriving, self.inputs)).writeStream.foreachBatch(self._take).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.state}/checkpoint").start()
 
     def catch_up(self) -> DataFrame:
@@ -64,13 +69,47 @@ class StreamJob(ABC):
         """Opened anew for each batch, so that it sees today's tenants and people."""
         return open_source(self.spark, self._source)
 
-    def read_files(self, path: str, table: Table) -> DataFrame:
-        """The Parquet files in a folder, or a single one, as a stream with a declared schema."""
+    def _claim(self, table: Table) -> StoredTable:
+        """A table's amendments are numbered by batch, so they must all come from one stream."""
+        stored = self.warehouse.ensure(table, fold=False)
+        mark, inputs = stored.folder / "_stream/inputs", ", ".join(self.inputs.values())
+        if not mark.exists():
+            mark.publish_text(inputs)
+        elif mark.read_text() != inputs:
+            raise WarehouseError(f"table {table.name} is kept by the stream of {mark.read_text()}")
+        return stored
+
+    def _take(self, rows: DataFrame, batch_id: int) -> None:
+        _require_columns(rows)
+        for stored in self.targets.values():
+            stored.fold_if_due(batch_id)
+        frames = {table.name: rows.where(f"_table = '{table.name}'").select(f"{table.name}.*") for table in self.inputs}
+        self.apply(FrameSource(self.spark, frames), batch_id)
+
+    def _arriving(self, table: Table) -> DataFrame:
+        """An input's files as a stream with a declared schema, each row packed in a column of its name."""
         reader = self.spark.readStream.schema(table.schema)
         # By default Spark skips a file whose time stamp is a week behind the newest one's.
         reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # A file stream takes a folder or a pattern, so anything else is turned into a pattern.
-        is_folder = Location(self.spark, path).is_folder()
-        return reader.parquet(path if is_folder else re.sub(r"(.)$", r"[\1]", path))
+        # A file stream takes a folder or a pattern, so a single file is turned into a pattern.
+        path = f"{self.landing}/{self.inputs[table]}"
+        rows = reader.parquet(path if Location(self.spark, path).is_folder() else re.sub(r"(.)$", r"[\1]", path))
+        packed = {other.name: f"CAST(NULL AS struct<{other.schema}>)" for other in self.inputs}
+        packed[table.name] = f"struct({', '.join(table.columns)})"
+        return rows.selectExpr(
+            f"'{table.name}' AS _table",
+            "_metadata.file_path AS _file",
+            f"{name_array(table.columns)} AS _declared",
+            *(f"{sql} AS {name}" for name, sql in packed.items()),
+        )
+
+
+def _require_columns(rows: DataFrame) -> None:
+    """Spark reads a column that a file lacks as nulls, which would overwrite good values."""
+    files = rows.selectExpr("_file", "_declared").distinct().withColumn("found", column_names("_file"))
+    gaps = files.selectExpr("_file", "array_except(_declared, found) AS missing")
+    (first,) = gaps.selectExpr("min(IF(size(missing) > 0, struct(_file, missing), NULL))").first()
+    if first:
+        raise MissingColumns(f"file {first[0]} lacks {', '.join(first[1])}")

@@ -13,12 +13,11 @@ from martloom.operators.validation import FITS, accepted, refused
 from martloom.plans.flatten import flatten, flatten_checked
 from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART
 from martloom.schema import TENANT, Field, Table, fields
-from martloom.sinks.stored_table import BLOCK, block_of
-from martloom.sources.base import FrameSource
+from martloom.sinks.batch_log import BatchLog, near
+from martloom.sources.base import FrameSource, Source
 from martloom.sources.parquet import dataset_name
-from martloom.sources.tables import AGREEMENT, INTERVENTION
+from martloom.sources.tables import AGREEMENT, INTERVENTION, ORG_FOCAL, PARTNER_FOCAL
 from martloom.streaming.job import StreamJob
-from martloom.streaming.state import BatchLog
 
 # As much of an intervention as the focal point table shows.
 _INTERVENTION_HEAD = Table(
@@ -30,7 +29,6 @@ INTERVENTION_FOCAL = replace(
     name="intervention_focal",
     root=_INTERVENTION_HEAD,
     lookups=(),
-    blocks_by="intervention_id",
     fields=(
         Field(TENANT, required=True),
         Field("intervention_id", "bigint", required=True, origin="id"),
@@ -47,16 +45,14 @@ class AgreementStream(StreamJob):
     """Flattens and validates arriving agreements. Unfit rows go to the rejects; none stops it."""
 
     table = AGREEMENT_MART
+    inputs = {AGREEMENT: dataset_name(AGREEMENT)}
 
-    def arrivals(self) -> DataFrame:
-        return self.read_files(f"{self.landing}/{dataset_name(AGREEMENT)}", AGREEMENT)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: Source, batch_id: int) -> None:
         source, mart = self.static_tables(), AGREEMENT_MART
-        roots = of_tenants(batch, source.owners(AGREEMENT))
+        roots = of_tenants(batch.read(AGREEMENT), source.owners(AGREEMENT))
         with cached(flatten_checked(mart, source, roots), *mart.key, FITS) as fresh:
             self.warehouse.rejects.write(mart.name, refused(fresh, mart.fields), f"batch-{batch_id}")
-            self.stored.merge(accepted(fresh, mart.fields), mart.id_column)
+            self.stored.amend(accepted(fresh, mart.fields), batch_id)
 
 
 class InterventionFocalStream(StreamJob):
@@ -68,37 +64,34 @@ class InterventionFocalStream(StreamJob):
     """
 
     table = INTERVENTION_FOCAL
+    inputs = {table: dataset_name(table) for table in (INTERVENTION, ORG_FOCAL, PARTNER_FOCAL)}
 
-    def arrivals(self) -> DataFrame:
-        def arriving(table: Table) -> DataFrame:
-            return self.read_files(f"{self.landing}/{dataset_name(table)}", table)
-
-        own, absent = ["number", "status"], ["string(NULL) AS number", "string(NULL) AS status"]
-        streams = {
-            INTERVENTION.name: arriving(INTERVENTION).selectExpr(
-                TENANT, "id AS intervention_id", "bigint(NULL) AS person_id", *own
-            )
-        }
-        for bridge in INTERVENTION_FOCAL.bridges:
-            streams[bridge.links.name] = arriving(bridge.links).selectExpr(
-                TENANT, "intervention_id", f"{bridge.via} AS person_id", *absent
-            )
-        rows = labelled("table_name", streams).where("intervention_id IS NOT NULL")
-        return rows.selectExpr("*", f"{block_of('intervention_id')} AS {BLOCK}")
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        mart, static = INTERVENTION_FOCAL, self.static_tables()
-        arrived, earlier = BatchLog(self.state / "arrivals", topic=BLOCK).add(batch, batch_id)
+    def apply(self, batch: Source, batch_id: int) -> None:
+        mart, static, arrived = INTERVENTION_FOCAL, self.static_tables(), _as_one_table(batch)
+        log = BatchLog(self.state / "arrivals", arrived.schema.toDDL(), sorted_by=mart.id_column)
+        log.add(arrived, batch_id)
         mentioned = of_tenants(arrived, static.owners(INTERVENTION)).selectExpr(*mart.key)
-        with cached(attach(earlier, mentioned.distinct(), mart.key, "semi"), "table_name") as recalled:
-            known = arrived.unionByName(recalled)
+        around = log.read(batch_id + 1).where(near(mentioned, mart.id_column))
+        with cached(attach(around, mentioned.distinct(), mart.key, "semi"), "table_name") as known:
             renamed = {INTERVENTION.name: {"intervention_id": "id"}}
             renamed |= {bridge.links.name: {"person_id": bridge.via} for bridge in mart.bridges}
             frames = {
                 name: known.where(f"table_name = '{name}'").withColumnsRenamed(columns)
                 for name, columns in renamed.items()
             }
-            self.stored.upsert(flatten(mart, FrameSource(self.spark, frames, static)), keys=mentioned)
+            self.stored.amend(flatten(mart, FrameSource(self.spark, frames, static)), batch_id)
+
+
+def _as_one_table(batch: Source) -> DataFrame:
+    """Interventions and links with the same few columns, told apart by ``table_name``."""
+    own, absent = ["number", "status"], ["string(NULL) AS number", "string(NULL) AS status"]
+    heads = batch.read(INTERVENTION).selectExpr(TENANT, "id AS intervention_id", "bigint(NULL) AS person_id", *own)
+    frames = {INTERVENTION.name: heads}
+    for bridge in INTERVENTION_FOCAL.bridges:
+        frames[bridge.links.name] = batch.read(bridge.links).selectExpr(
+            TENANT, "intervention_id", f"{bridge.via} AS person_id", *absent
+        )
+    return labelled("table_name", frames).where("intervention_id IS NOT NULL")
 
 
 def stream_agreement_load(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

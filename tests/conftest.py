@@ -1,11 +1,13 @@
 """One local Spark session for all tests, and the datasets that they share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from martloom.storage import Location
 from tests.support.awkward import write_awkward_dataset
 
 # Far from UTC on purpose: no result may depend on it. Its clocks skipped 02:50 on 2020-09-27.
@@ -37,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,3 +76,22 @@ def configure(spark):
             spark.conf.set(key, before[key])
         else:
             spark.conf.unset(key)
+
+
+@pytest.fixture
+def stopping_in_the_swap(monkeypatch):
+    """Within this, a write stops once the old partitions are gone and only some new ones are in place."""
+
+    @contextmanager
+    def stopping(moved: int):
+        move_into = Location.move_into
+
+        def move_some(self, target, names):
+            move_into(self, target, list(names)[:moved])
+            raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Location, "move_into", move_some)
+            yield
+
+    return stopping

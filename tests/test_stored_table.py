@@ -1,21 +1,20 @@
 """A warehouse table's own rules, and what a stop in the middle of a write leaves behind."""
 
-from dataclasses import replace
-
 import pytest
 
 from martloom.errors import WarehouseError
 from martloom.operators.frames import literal_frame
 from martloom.schema import TENANT, Field, Table, text
-from martloom.sinks.stored_table import BLOCK_BITS, StoredTable
+from martloom.sinks import batch_log, stored_table
+from martloom.sinks.stored_table import StoredTable
 from martloom.sinks.warehouse import Warehouse
 from tests.support.rows import values
 
 NOTES = Table(
-    "notes", (text(TENANT, 9, required=True), Field("id", "bigint", required=True), text("body", 5))
+    "notes",
+    (text(TENANT, 300, required=True), Field("id", "bigint", required=True), text("body", 5)),
+    keyed_by="id",
 )
-BLOCKED_NOTES = replace(NOTES, blocks_by="id")
-KEY, FAR = [TENANT, "id"], 2**BLOCK_BITS
 
 
 @pytest.fixture
@@ -28,7 +27,7 @@ def contents(table: StoredTable) -> list[tuple]:
 
 
 def upsert(table: StoredTable, rows) -> None:
-    table.upsert(rows, keys=rows.select(KEY))
+    table.upsert(rows, keys=rows.select(NOTES.key))
 
 
 def files(folder, pattern: str) -> set:
@@ -61,13 +60,15 @@ def test_a_write_with_one_bad_row_changes_nothing(spark, tmp_path, notes, bad, m
 
 
 def test_a_catalog_that_has_never_seen_the_table_finds_its_rows(spark, tmp_path, notes):
-    rows = [(tenant, 1, "x") for tenant in sorted(["", "007", "7", "A", "a", "a/b=%2F", "o'k ", "名🌱"])]
+    no_folder_names = ["\x01", "__HIVE_DEFAULT_PARTITION__", "n" * 260, "a\n"]
+    names = ["", "007", "7", "A", "a", "a/b=%2F", "o'k ", "名🌱", *no_folder_names]
+    rows = [(tenant, 1, "x") for tenant in sorted(names)]
     Warehouse(spark, tmp_path / "before").create(NOTES).append(notes(*rows))
     (tmp_path / "before").rename(tmp_path / "after")
     table = Warehouse(spark, tmp_path / "after").table(NOTES)
     assert contents(table) == rows
     table.delete_tenants(["", "7", "a", "a/b=%2F", "o'k", "absent"])
-    assert table.tenants() == {"007", "A", "o'k ", "名🌱"}
+    assert table.tenants() == {"007", "A", "o'k ", "名🌱", *no_folder_names}
 
 
 def test_a_folder_with_other_files_is_never_taken_over(spark, tmp_path):
@@ -84,51 +85,58 @@ def test_a_table_set_up_with_other_columns_is_refused(spark, tmp_path):
         Warehouse(spark, tmp_path).table(NOTES.without("body"))
 
 
-def test_a_swap_that_stopped_halfway_is_completed_by_the_next_writer(spark, tmp_path, notes, monkeypatch):
-    table = Warehouse(spark, tmp_path).create(NOTES)
-    table.append(notes(("a", 1, "old"), ("a", 2, "old")))
-
-    def stop_after_removing_the_old_rows(self, rows, overwrite):
-        self.delete_tenants(["a"])
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StoredTable, "_insert", stop_after_removing_the_old_rows)
-        upsert(table, notes(("a", 2, "new")))
+@pytest.mark.parametrize("moved", [0, 1, 2])
+def test_a_swap_that_stopped_is_whole_to_readers_and_completed_by_the_next_writer(
+    spark, tmp_path, notes, stopping_in_the_swap, moved
+):
+    warehouse = Warehouse(spark, tmp_path)
+    table = warehouse.create(NOTES)
+    table.append(notes(*((tenant, 1, "old") for tenant in ("a", "b", "emptied", "kept"))))
+    with stopping_in_the_swap(moved):
+        table.replace_tenants(notes(("a", 2, "new"), ("b", 2, "new")), {"a": 1, "b": 1, "emptied": 0})
+    expected = [("a", 2, "new"), ("b", 2, "new"), ("kept", 1, "old")]
+    for reader in (warehouse, Warehouse(spark, tmp_path)):
+        assert values(reader.read(NOTES), "*") == expected
     table = Warehouse(spark, tmp_path).table(NOTES)
-    assert contents(table) == [("a", 1, "old"), ("a", 2, "new")]
+    assert contents(table) == expected and not files(tmp_path, "_stage/*")
 
-    table.replace_tenants(notes(("a", 3, "later")), {"a": 1})
+    table.replace_tenants(notes(("a", 3, "later")), {"a": 1, "b": 0, "kept": 0})
     assert contents(Warehouse(spark, tmp_path).table(NOTES)) == [("a", 3, "later")]
 
 
-def test_merge_rewrites_only_the_tenants_in_which_an_id_comes_again(spark, tmp_path, notes):
+def test_an_upsert_rewrites_only_the_tenants_that_it_touches(spark, tmp_path, notes):
     table = Warehouse(spark, tmp_path).create(NOTES)
-    table.merge(notes(("a", 1, "old"), ("b", 1, "old"), ("b", 2, "old")), "id")
-    before = files(tmp_path, "schema_name=a")
-    table.merge(notes(("a", 2, "new"), ("b", 2, "new"), ("b", 3, "new")), "id")
-    table.merge(notes(), "id")
-    assert before < files(tmp_path, "schema_name=a")
-    assert contents(table) == [
-        ("a", 1, "old"),
-        ("a", 2, "new"),
-        ("b", 1, "old"),
-        ("b", 2, "new"),
-        ("b", 3, "new"),
-    ]
-
-
-def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, tmp_path, notes):
-    table = Warehouse(spark, tmp_path).create(BLOCKED_NOTES)
-    table.append(notes(("a", 1, "old"), ("a", FAR, "old"), ("a", FAR + 1, "old")))
-    before = files(tmp_path, "schema_name=a/id_block=0")
-    upsert(table, notes(("a", FAR, "new"), ("a", -1, "new")))
-    assert before and before == files(tmp_path, "schema_name=a/id_block=0")
-    assert contents(table) == [("a", -1, "new"), ("a", 1, "old"), ("a", FAR, "new"), ("a", FAR + 1, "old")]
-
-
-def test_replacing_a_tenant_drops_the_blocks_that_get_no_rows(spark, tmp_path, notes):
-    table = Warehouse(spark, tmp_path).create(BLOCKED_NOTES)
-    table.append(notes(("a", 1, "old"), ("a", FAR, "old"), ("b", FAR, "old")))
-    table.replace_tenants(notes(("a", 2, "new")), {"a": 1})
-    assert contents(table) == [("a", 2, "new"), ("b", FAR, "old")]
+    table.append(notes(("a", 1, "old"), ("b", 1, "old"), ("b", 2, "old")))
+    before = files(tmp_path, "tenant_key=a")
+    upsert(table, notes(("b", 2, "new"), ("b", -1, "new")))
+    assert before and before == files(tmp_path, "tenant_key=a")
+    assert contents(table) == [("a", 1, "old"), ("b", -1, "new"), ("b", 1, "old"), ("b", 2, "new")]
+
+
+def test_amendments_touch_no_partition_until_another_writer_folds_them_in(spark, tmp_path, notes):
+    table = Warehouse(spark, tmp_path).create(NOTES)
+    table.append(notes(("a", 1, "old"), ("a", 2, "old"), ("a", 2, "old"), ("b", 1, "old")))
+    before = files(tmp_path, "tenant_key=*")
+    table.amend(notes(("a", 2, "first"), ("c", 1, "first")), 0)
+    for _ in range(2):
+        table.amend(notes(("a", 2, "new"), ("a", 2, "new")), 1, removed=notes(("a", 2, None), ("b", 1, None)))
+    expected = [("a", 1, "old"), ("a", 2, "new"), ("a", 2, "new"), ("c", 1, "first")]
+    assert values(Warehouse(spark, tmp_path).read(NOTES), "*") == expected
+    assert files(tmp_path, "tenant_key=*") == before
+
+    table = Warehouse(spark, tmp_path).table(NOTES)
+    assert values(spark.table(table.name), *NOTES.columns) == expected
+    table.delete_tenants(["a"])
+    assert contents(table) == expected[-1:]
+
+
+def test_amendments_are_merged_and_folded_without_changing_the_rows(spark, tmp_path, notes, monkeypatch):
+    for module in (batch_log, stored_table):
+        monkeypatch.setattr(module, "FAN_IN", 2)
+    table, expected = Warehouse(spark, tmp_path).create(NOTES), {}
+    for batch_id in [0, 1, 1, 2, 3, 3, 4, 5]:
+        table.fold_if_due(batch_id)
+        table.amend(notes(("a", batch_id % 3, str(batch_id))), batch_id)
+        expected[batch_id % 3] = str(batch_id)
+        assert contents(table) == [("a", *row) for row in expected.items()]
+    assert files(tmp_path, "tenant_key=a") and len(list((tmp_path / "notes/_amendments").iterdir())) == 3

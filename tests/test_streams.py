@@ -2,13 +2,17 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martloom.errors import WarehouseError
+from martloom.sinks.batch_log import BatchLog, near
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources.extracts import EXTRACT
 from martloom.sources.tables import AGREEMENT, INTERVENTION, ORG_FOCAL, PARTNER_FOCAL
@@ -19,10 +23,12 @@ from martloom.streaming.extracts import (
     stream_agreement_upsert,
 )
 from martloom.streaming.marts import AgreementStream, InterventionFocalStream
+from martloom.streaming.sync import WarehouseSync
 from tests.support import by_hand
-from tests.support.rows import assert_same_rows, defined_rows, values, write_rows, write_source
+from tests.support.rows import arrow_table, assert_same_rows, defined_rows, values, write_rows, write_source
 
 WAVES = 3
+STREAMS = [AgreementStream, InterventionFocalStream, NewestRunStream, LastKnownStream, DeliveryMonitor]
 FOCAL_TABLES = ["src_intervention", "src_org_focal", "src_partner_focal"]
 
 
@@ -97,19 +103,59 @@ def test_a_late_older_run_cannot_refill_an_emptied_tenant(spark, tmp_path):
     assert after(7, run_day=2, agreement_id=1) == []
 
 
-def test_a_batch_never_reads_the_log_of_other_days(spark, tmp_path):
-    def after(line_id: int, run_day: int) -> list[tuple]:
-        line = {"line_id": line_id, "schema_name": "a", "run_date": date(2020, 1, run_day), "id": 1}
-        write_rows(tmp_path / "agreement_extract.parquet" / f"{line_id}.parquet", EXTRACT, [line])
-        stream = DeliveryMonitor(spark, str(tmp_path), str(tmp_path / "warehouse"))
-        return values(stream.catch_up(), "deliveries", "resent_lines")
-
-    assert after(1, run_day=1) == [(1, 0)]
-    (first_day,) = tmp_path.glob("warehouse/*/_stream/lines/*/*/*.parquet")
-    # Spoilt on purpose with made-up content, so that reading it would fail the stream.
-    first_day.write_text("not Parquet")
-    assert after(2, run_day=2) == [(1, 0), (1, 0)]
-    assert after(3, run_day=2) == [(1, 0), (2, 1)]
+def land_ids(landing: Path, stream, name: str, ids: list[int], without: str | None = None) -> None:
+    """Deliver, to each of a stream's inputs, a row for each of these ids in two tenants."""
+    for table, folder in stream.inputs.items():
+        rows = arrow_table(table, [{"schema_name": tenant, "run_date": date(2020, 1, 1)} for tenant in "ab"])
+        rows = rows.take([0] * len(ids) + [1] * len(ids))
+        for column in {"id", "line_id", "intervention_id"}.intersection(table.columns):
+            rows = rows.set_column(table.columns.index(column), column, pa.array(ids * 2))
+        (landing / folder).mkdir(exist_ok=True)
+        pq.write_table(rows.select(table.without(without).columns), landing / folder / f"{name}.parquet")
+
+
+@pytest.mark.parametrize("stream", STREAMS)
+def test_a_batch_writes_only_its_own_rows_and_none_if_a_column_is_missing(spark, tmp_path, stream):
+    source, warehouse = write_source(tmp_path / "source", ["a", "b"]), tmp_path / "warehouse"
+
+    def catch_up() -> set[Path]:
+        stream(spark, str(tmp_path), str(warehouse), source).catch_up()
+        return set(warehouse.rglob("*.parquet"))
+
+    land_ids(tmp_path, stream, "history", list(range(1, 5001)))
+    history = catch_up()
+    land_ids(tmp_path, stream, "again", [2500])
+    current = catch_up()
+    assert history < current and sum(pq.read_metadata(path).num_rows for path in current - history) < 30
+
+    land_ids(tmp_path, stream, "drifted", [1], without="status")
+    with pytest.raises(StreamingQueryException, match="drifted.parquet lacks status"):
+        catch_up()
+    assert set(warehouse.rglob("*.parquet")) == current
+
+
+@pytest.mark.parametrize("size", [20_000, 200_000])
+def test_looking_up_a_few_ids_reads_little_of_a_long_history(spark, tmp_path, size):
+    def rows_read(rows) -> int:
+        assert len(rows.collect()) == 2
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    table = Warehouse(spark, tmp_path).create(replace(ORG_FOCAL, keyed_by="intervention_id"))
+    history = spark.range(size).selectExpr("'a' AS schema_name", f"id * 7919 % {size} AS intervention_id", "id AS user_id")
+    log = BatchLog(table.folder / "_log", ORG_FOCAL.schema, sorted_by="intervention_id")
+    log.add(history, 0)
+    table.replace_tenants(history, ["a"])
+    wanted = near(history.where(f"intervention_id IN (5, {size - 5})"), "intervention_id")
+    for rows in (log.read(1).where(wanted), table.read(["a"], wanted)):
+        # One page for each of the two ids, in each file.
+        assert rows_read(rows) <= min(2000 * len(rows.inputFiles()), size / 10)
+
+
+def test_two_different_streams_cannot_keep_one_table(spark, tmp_path):
+    AgreementStream(spark, "anywhere", str(tmp_path))
+    with pytest.raises(WarehouseError, match="kept by the stream of src_agreement"):
+        WarehouseSync(spark, "anywhere", str(tmp_path))
 
 
 def test_an_edited_agreement_replaces_its_row_however_old_its_file_is(spark, tmp_path):
