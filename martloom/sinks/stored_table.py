@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +42,7 @@ def tenant_key(tenant: str) -> str:
     return tenant if re.fullmatch(_PLAIN_NAME, tenant) else f"x-{hashlib.sha224(tenant.encode()).hexdigest()}"
 
 
-_TENANT_KEY_SQL = rf"""CASE WHEN {TENANT} RLIKE r'\A{_PLAIN_NAME}\z' THEN {TENANT}
-    WHEN {TENANT} IS NULL THEN raise_error('{TENANT} must not be null') ELSE 'x-' || sha2({TENANT}, 224) END"""
+_TENANT_KEY_SQL = rf"IF({TENANT} RLIKE r'\A{_PLAIN_NAME}\z', {TENANT}, 'x-' || sha2({TENANT}, 224))"
 
 
 class StoredTable:
@@ -122,18 +121,17 @@ class StoredTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A value that breaks a limit or a NOT NULL rule fails the whole write."""
-        # ``insertInto`` goes by position, so the values are put in the catalog's column order.
-        self._laid_out(rows, _not_null).selectExpr(*self.spark.table(self.name).columns).write.insertInto(self.name)
+        self._laid_out(rows).write.insertInto(self.name)
 
     def delete_tenants(self, tenants: Iterable[str]) -> None:
         """Drop these tenants' partitions, without reading or rewriting any."""
         self._alter("DROP IF EXISTS", set(map(tenant_key, tenants)))
 
-    def replace_tenants(self, rows: DataFrame, row_counts: Mapping[str, int] | Collection[str]) -> None:
-        """Give each tenant in ``row_counts`` exactly its part of ``rows``; leave the others alone."""
-        writer = self._laid_out(rows, _within_limits).write.options(**SMALL_PAGES, partitionOverwriteMode="static")
+    def replace_tenants(self, rows: DataFrame, tenants: Collection[str]) -> None:
+        """Give each of these tenants exactly its part of ``rows``; leave the others alone."""
+        writer = self._laid_out(rows).write.options(**SMALL_PAGES, partitionOverwriteMode="static")
         writer.parquet(str(self._stage), mode="overwrite", partitionBy=TENANT_KEY)
-        emptied = set(map(tenant_key, row_counts)) - _partitions_in(self._stage)
+        emptied = set(map(tenant_key, tenants)) - _partitions_in(self._stage)
         self._pending.publish_text("\n".join(sorted(emptied)))
         self.complete_swap()
 
@@ -151,14 +149,15 @@ class StoredTable:
         def superseded(stored: DataFrame) -> DataFrame:
             return attach(stored, keys.distinct(), keys.columns, "anti").unionByName(rows)
 
-        self.update(tenant_names(keys.selectExpr(_not_null(Field(TENANT, required=True)))), superseded)
+        self.update(tenant_names(_failing_on_unfit(keys, [Field(TENANT)])), superseded)
 
     def amend(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """A stream's upsert, which writes only its own rows and can be repeated.
 
         The rows replace all stored rows that have their key. Other keys in ``removed`` lose theirs.
         """
-        entries = rows.selectExpr(*map(_within_limits, self.table.fields), "false AS _gone")
+        fields = self.table.fields
+        entries = _failing_on_unfit(rows, fields).selectExpr(*map(_as_stored, fields), "false AS _gone")
         if removed is not None:
             entries = entries.unionByName(removed.selectExpr(*self.table.key, "true AS _gone"), True)
         entries = entries.selectExpr("*", f"{batch_id}L AS _batch")
@@ -220,11 +219,13 @@ class StoredTable:
         kept = attach(rows, amendments.selectExpr(*self.table.key).distinct(), self.table.key, "anti")
         return kept.unionByName(self._newest(amendments).where("NOT _gone").selectExpr(*self.table.columns))
 
-    def _laid_out(self, rows: DataFrame, checked: Callable[[Field], str]) -> DataFrame:
-        """Checked rows with their partition, in few files per tenant and in the order of their ids."""
-        values = spread_for_write(rows.selectExpr(*self.table.columns), TENANT)
-        keyed = values.selectExpr(*map(checked, self.table.fields), f"{_TENANT_KEY_SQL} AS {TENANT_KEY}")
-        return keyed.sortWithinPartitions(TENANT_KEY, *self.table.key[1:])
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Checked rows followed by their partition, in few files per tenant and in the order of their ids."""
+        spread = spread_for_write(rows.selectExpr(*self.table.columns), TENANT)
+        keyed = _failing_on_unfit(spread, self.table.fields).withColumn(TENANT_KEY, F.expr(_TENANT_KEY_SQL))
+        # With the sort between checking and cutting, each stays small enough for the JVM to compile.
+        ordered = keyed.sortWithinPartitions(TENANT_KEY, *self.table.key[1:])
+        return ordered.selectExpr(*map(_as_stored, self.table.fields), TENANT_KEY)
 
     def _alter(self, action: str, keys: Collection[str]) -> None:
         if keys:
@@ -237,21 +238,18 @@ def _partitions_in(folder: Location) -> set[str]:
     return {found[1] for name in folder.names() if (found := re.fullmatch(rf"{TENANT_KEY}=([\w-]+)", name))}
 
 
-def _required(field: Field) -> str:
-    """SQL for the field's value, which fails on a null where one is required."""
-    if not field.required:
-        return field.name
-    return f"coalesce({field.name}, raise_error('{field.name} must not be null'))"
+def _failing_on_unfit(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """These fields of the rows, whose tenant can't be read if a column would refuse one of the values."""
+    faults = {f"{f.name} IS NULL": f"{f.name} must not be null" for f in fields if f.required or f.name == TENANT}
+    for field in fields:
+        if field.max_length is not None:
+            message = f"[EXCEED_LIMIT_LENGTH] {field.name} holds {field.max_length} characters"
+            faults[too_long(field.name, field.max_length)] = message
+    cases = " ".join(f"WHEN {test} THEN '{message}'" for test, message in faults.items())
+    checked = rows.selectExpr(*(field.name for field in fields), f"CASE {cases} END AS _fault")
+    return checked.withColumn(TENANT, F.expr(f"IF(_fault IS NULL, {TENANT}, raise_error(_fault))")).drop("_fault")
 
 
-def _not_null(field: Field) -> str:
-    return f"{_required(field)} AS {field.name}"
-
-
-def _within_limits(field: Field) -> str:
-    """A select expression that treats a value as its column would: it is stored, cut or refused."""
-    value = f"CAST({_required(field)} AS {field.type})"
-    if field.max_length is not None:
-        failure = f"raise_error('[EXCEED_LIMIT_LENGTH] {field.name} holds {field.max_length} characters')"
-        value = f"IF({too_long(field.name, field.max_length)}, {failure}, {cut(value, field.max_length)})"
-    return f"{value} AS {field.name}"
+def _as_stored(field: Field) -> str:
+    value = field.name if field.max_length is None else cut(field.name, field.max_length)
+    return f"CAST({value} AS {field.type}) AS {field.name}"
