@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 from martloom.schema import TENANT
 
+SALTS = 1024
+
 
 def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of the row of ``other`` that has the same key.
@@ -26,6 +28,16 @@ def attach(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "le
     return rows.selectExpr("*", packed).join(other.selectExpr(packed, *added), "_key", how).drop("_key")
 
 
+def attach_salted(rows: DataFrame, other: DataFrame, key: Sequence[str], row_id: str, how: str = "left") -> DataFrame:
+    """``attach`` for narrow rows, whose hot key may compress too well for Spark to notice it.
+
+    Each key is cut into up to ``SALTS`` parts by ``row_id``, and ``other`` is copied to those in use.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({row_id}), {SALTS}) AS _salt")
+    copies = attach(salted.selectExpr(*key, "_salt").distinct(), other, key, "inner")
+    return attach(salted, copies, [*key, "_salt"], how).drop("_salt")
+
+
 def lookup(rows: DataFrame, target: DataFrame, via: str, /, **details: str) -> DataFrame:
     """Follow the id in column ``via`` and add ``details``, SQL expressions over the target's row.
 

@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from martloom.operators.fanout import Side, width
-from martloom.operators.frames import count_each, labelled
+from martloom.operators.frames import count_each, labelled, union_all
 from martloom.operators.joins import attach
 from martloom.plans.flatten import id_column, root_columns, sides, with_lookups
 from martloom.plans.spec import Bridge, Lookup, Mart
@@ -22,6 +22,9 @@ from martloom.sources.base import Source
 # The role of the root's own fields.
 OWN = ""
 
+# What identifies a row of a joined table: the schema that it belongs to, and its id.
+_TARGET = ["owner", "source_id"]
+
 # Adds the column ``finding`` to rows that hold these fields, and may drop rows that have none.
 Inspection = Callable[[DataFrame, Sequence[Field]], DataFrame]
 
@@ -33,30 +36,38 @@ def weighted_findings(mart: Mart, source: Source, inspect: Inspection) -> DataFr
     appears, and a ``weight``: the number of mart rows that show it there.
     """
     roots, links = root_columns(mart, source.owned(mart.root)), sides(mart, source)
-    parts = {OWN: inspect(roots.selectExpr("*", f"{mart.id_column} AS source_id"), mart.fields_of(None))}
-    references = [_looked_up_ids(mart, source, roots, join) for join in mart.lookups]
-    for join, ids in zip([*mart.lookups, *mart.bridges], [*references, *(side.links for side in links)]):
-        key = [*join.table.scope, "source_id"]
-        inspected = inspect(_targets(mart, source, join), mart.fields_of(join.role))
-        parts[join.role] = ids.toDF(*mart.key, "source_id").join(inspected.selectExpr(*key, "finding"), key)
     shown = [*mart.key, "source_id", "finding"]
-    found = labelled("role", {role: rows.selectExpr(*shown) for role, rows in parts.items()})
+    own = inspect(roots.selectExpr("*", f"{mart.id_column} AS source_id"), mart.fields_of(None))
+    found = labelled("role", {OWN: own.selectExpr(*shown)})
+    if joins := [*mart.lookups, *mart.bridges]:
+        inspected = {
+            join.role: inspect(_targets(mart, source, join), mart.fields_of(join.role)).select(*_TARGET, "finding")
+            for join in joins
+        }
+        referred = _references(mart, source, roots, links).join(labelled("role", inspected), ["role", *_TARGET])
+        found = found.unionByName(referred.selectExpr("role", *shown))
     return _weighted(found, roots, links, mart.key) if links else found.selectExpr("*", "1L AS weight")
 
 
-def _looked_up_ids(mart: Mart, source: Source, roots: DataFrame, join: Lookup) -> DataFrame:
-    """Each root's key with the id that a lookup follows, which an earlier lookup may supply."""
-    if "." in join.via:
-        up_to_this = mart.lookups[: mart.lookups.index(join) + 1]
-        ids_only = replace(mart, fields=tuple(mart.fields_of(None)), lookups=up_to_this)
-        roots = with_lookups(ids_only, source, roots)
-    return roots.selectExpr(*mart.key, id_column(mart, join.via))
+def _references(mart: Mart, source: Source, roots: DataFrame, links: Sequence[Side]) -> DataFrame:
+    """Each root's key with every row that it refers to. The ids of all lookups come from one scan."""
+    parts = [
+        side.links.toDF(*mart.key, "source_id").selectExpr(
+            "*", f"'{bridge.role}' AS role", f"{bridge.table.owner} AS owner"
+        )
+        for bridge, side in zip(mart.bridges, links)
+    ]
+    if any("." in join.via for join in mart.lookups):
+        roots = with_lookups(replace(mart, fields=tuple(mart.fields_of(None))), source, roots)
+    if held := [f"'{join.role}', {join.table.owner}, {id_column(mart, join.via)}" for join in mart.lookups]:
+        parts.append(roots.selectExpr(*mart.key, f"stack({len(held)}, {', '.join(held)}) AS (role, owner, source_id)"))
+    return union_all(parts)
 
 
 def _targets(mart: Mart, source: Source, join: Lookup | Bridge) -> DataFrame:
     """A joined table's rows, with the columns that the mart shows under the mart's names."""
     details = [f"{field.source_column} AS {field.name}" for field in mart.fields_of(join.role)]
-    return source.read(join.table).selectExpr(*join.table.scope, "id AS source_id", *details)
+    return source.read(join.table).selectExpr(f"{join.table.owner} AS owner", "id AS source_id", *details)
 
 
 def _weighted(found: DataFrame, roots: DataFrame, links: Sequence[Side], key: Sequence[str]) -> DataFrame:

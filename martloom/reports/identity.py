@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.operators.components import connected_components
 from martloom.operators.frames import materialise, summarise
-from martloom.operators.joins import attach
+from martloom.operators.joins import attach_salted
 from martloom.schema import TENANT
 from martloom.sources import AnySource, open_source
 from martloom.sources.tables import CATALOG, PARTNER
@@ -37,11 +37,11 @@ def partner_identity_groups(spark: SparkSession, source: AnySource) -> DataFrame
     # The holders of a value are tied to the first of them, not each to every other.
     held = nodes.selectExpr("node", "posexplode(marks) AS (kind, mark)").where("mark != ''")
     firsts = summarise(held, ["kind", "mark"], parent="min(node)", holders="count(*)")
-    ties = attach(held, firsts.where("holders > 1"), ["kind", "mark"], "inner")
+    ties = attach_salted(held, firsts.where("holders > 1"), ["kind", "mark"], "node", "inner")
     parents = connected_components(ties.where("node != parent").selectExpr("node", "parent"))
 
     members = nodes.join(parents, "node", "left").selectExpr(
-        TENANT, "id AS partner_id", "coalesce(parent, node) AS component"
+        TENANT, "id AS partner_id", "node", "coalesce(parent, node) AS component"
     )
     shares = summarise(members, ["component", TENANT], first_id="min(partner_id)", n="count(*)")
     groups = summarise(
@@ -52,4 +52,4 @@ def partner_identity_groups(spark: SparkSession, source: AnySource) -> DataFrame
         group_size="sum(n)",
         group_tenants="count(*)",
     )
-    return attach(members, groups, ["component"]).drop("component")
+    return attach_salted(members, groups, ["component"], "node").drop("node", "component")

@@ -15,8 +15,9 @@ from martloom.operators.joins import attach, lookup
 from martloom.plans import people, views
 from martloom.plans.flatten import flatten_checked
 from martloom.plans.marts import DAILY_MARTS
-from martloom.reports import activity, estimates, partners
-from martloom.sinks import files
+from martloom.reports import activity, estimates, identity, partners
+from martloom.sinks import files, stored_rows
+from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
 from martloom.sources.tables import AGREEMENT
 from martloom.storage import scratch_folder
@@ -70,6 +71,13 @@ def test_a_hot_key_is_split_even_next_to_an_aggregate_on_it(skewed):
     assert largest_share(attach(skewed, summarise(skewed, ["key"], n="count(*)"), ["key"])) < 0.1
 
 
+def test_an_email_that_a_third_of_all_partners_share_is_spread_at_any_size(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rows = [{"schema_name": "a", "id": n, "email": str(n * bool(n % 3))} for n in range(3000)]
+    groups = identity.partner_identity_groups(spark, write_source(tmp_path, ["a"], partner=rows))
+    assert largest_share(groups) < 0.2
+
+
 @pytest.mark.parametrize("linked", ["payload", "'the same link'"])
 def test_a_root_with_a_third_of_all_links_is_multiplied_by_many_tasks(spark, skewed, linked):
     side = Side("people", skewed.selectExpr("key", f"{linked} AS person"), lambda rows: rows)
@@ -108,6 +116,10 @@ def test_multiplied_rows_are_not_shuffled(spark, awkward, as_if_large, explained
     assert last_stage.count("Join") == 2
 
 
+def test_a_profile_scans_the_agreements_once_for_values_and_once_for_all_ids(spark, awkward, explained):
+    assert len(re.findall(r"Location: .*src_agreement", explained(fit.column_fit_profile(spark, awkward)))) == 2
+
+
 def test_top_partners_are_cut_down_before_the_shuffle(spark, awkward, explained):
     plan = explained(partners.top_partners_by_cash(spark, awkward), "simple")
     assert re.search("WindowGroupLimit .* Partial", plan)
@@ -154,10 +166,11 @@ def test_only_json_runs_in_python_and_only_once(spark, awkward, explained, mart)
 
 
 @pytest.mark.parametrize("mart", DAILY_MARTS, ids=lambda mart: mart.name)
-def test_the_checks_stay_small_enough_for_the_jvm_to_compile(spark, awkward, configure, explained, mart):
+def test_the_checks_stay_small_enough_for_the_jvm_to_compile(spark, tmp_path, awkward, configure, explained, mart):
     configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
-    code = explained(flatten_checked(mart, open_source(spark, awkward)), "codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+    written = Warehouse(spark, tmp_path).create(mart)._laid_out(stored_rows(spark, awkward, mart))
+    for rows in (flatten_checked(mart, open_source(spark, awkward)), written):
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(rows, "codegen")))) < 8000
 
 
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():
