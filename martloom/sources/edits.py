@@ -22,7 +22,9 @@ from martloom.sources.tables import AGREEMENT, DATA_TABLES, INTERVENTION, PARTNE
 _EDIT = (Field("edit_id", "bigint"), Field("committed_at", "timestamp"), Field("removed", "boolean"))
 _ORDER = ["committed_at", "edit_id"]
 
-_ENTITY_LOGS = {table: Table(f"edit_{table.name}", (*_EDIT, *table.fields)) for table in (PARTNER, AGREEMENT, INTERVENTION)}
+_ENTITY_LOGS = {
+    table: Table(f"edit_{table.name}", (*_EDIT, *table.fields)) for table in (PARTNER, AGREEMENT, INTERVENTION)
+}
 
 # One log serves users, staff and both tables of focal links.
 PEOPLE_LOG = Table(

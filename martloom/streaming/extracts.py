@@ -92,7 +92,8 @@ class DeliveryMonitor(_ExtractStream):
         arrived = batch.read(EXTRACT).selectExpr(*line[:-1], "coalesce(id, line_id) AS subject")
         log = BatchLog(self.state / "lines", arrived.schema.toDDL(), sorted_by="subject")
         subjects = arrived.selectExpr(*_RUN, "subject")
-        earlier = attach(log.read(batch_id).where(near(subjects, "subject")), subjects.distinct(), subjects.columns, "semi")
+        around = log.read(batch_id).where(near(subjects, "subject"))
+        earlier = attach(around, subjects.distinct(), subjects.columns, "semi")
         lines = count_each(line, before=earlier, now=arrived)
         added = summarise(
             lines.selectExpr("*", "before = 0 AS new"),

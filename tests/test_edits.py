@@ -28,7 +28,8 @@ def edited_by_hand(folder: str, moment: datetime | None = None) -> dict[str, lis
         for row in read_rows(folder, f"src_{table.name}"):
             rows[*map(row.get, key)].append(row)
         log = table.name if table.name in by_hand.ID_COLUMNS else "people"
-        edits = {(row["committed_at"], row["edit_id"]): row for row in read_rows(folder, f"edit_{log}") if row["committed_at"]}
+        delivered = read_rows(folder, f"edit_{log}")
+        edits = {(row["committed_at"], row["edit_id"]): row for row in delivered if row["committed_at"]}
         for (committed, _), edit in sorted(edits.items()):
             if edit.get("table_name", log) != table.name or moment and committed > moment:
                 continue
@@ -74,7 +75,8 @@ def dump(data_root) -> str:
 @pytest.fixture(scope="module")
 def final(dump, tmp_path_factory) -> str:
     """The source after all of its edits."""
-    return write_source(tmp_path_factory.mktemp("final"), [], catalog=read_rows(dump, "src_catalog"), **edited_by_hand(dump))
+    folder = tmp_path_factory.mktemp("final")
+    return write_source(folder, [], catalog=read_rows(dump, "src_catalog"), **edited_by_hand(dump))
 
 
 def test_the_source_as_of_midnight(spark, dump):
@@ -125,7 +127,8 @@ def test_a_gated_refresh_accounts_for_every_tenant(spark, awkward):
     expected = []
     for mart, needed in needs.items():
         owners = by_hand.owners(awkward, mart)
-        old, fresh = (grouped(rows, "schema_name") for rows in (read_rows(awkward, f"wh_{mart}"), fitting(awkward, mart)))
+        old = grouped(read_rows(awkward, f"wh_{mart}"), "schema_name")
+        fresh = grouped(fitting(awkward, mart), "schema_name")
         for tenant in owners.union(*old):
             missing = [name for name in needed if tenant in owners - by_hand.owners(awkward, name)]
             outcome = "held" if missing else "loaded" if tenant in owners else "untouched"

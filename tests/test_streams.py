@@ -142,7 +142,7 @@ def test_looking_up_a_few_ids_reads_little_of_a_long_history(spark, tmp_path, si
         return scan.metrics().apply("numOutputRows").value()
 
     table = Warehouse(spark, tmp_path).create(replace(ORG_FOCAL, keyed_by="intervention_id"))
-    history = spark.range(size).selectExpr("'a' AS schema_name", f"id * 7919 % {size} AS intervention_id", "id AS user_id")
+    history = spark.range(size).selectExpr("'a'", f"id * 7919 % {size}", "id").toDF(*ORG_FOCAL.columns)
     log = BatchLog(table.folder / "_log", ORG_FOCAL.schema, sorted_by="intervention_id")
     log.add(history, 0)
     table.replace_tenants(history, ["a"])
