@@ -117,14 +117,15 @@ def _reduction_tree(
     """The documents that each level decides.
 
     ``rivals`` bounds the undecided documents of a source. They are hashed into blocks of about
-    ``fan_in``, however large the source, and each block sends one survivor up.
+    ``fan_in``, however large the source, and each block sends one survivor up. A block's largest
+    documents meet first, so that the last survivor, whose rounding is the only error, tends to be small.
     """
     undecided = F.expr("rivals > 1 AND doc.mass > 0 AND doc.mass < doc.size")
     for level in count():
         blocks = F.ceil(F.col("rivals") / fan_in)
         seat = F.xxhash64("doc.doc_id", F.lit(seed), F.lit(level))
         luck = F.shiftrightunsigned(F.xxhash64(seat), 11) / 2.0**53
-        seated = F.struct(seat.alias("seat"), luck.alias("luck"), "doc")
+        seated = F.struct(F.expr("-doc.size AS turn"), seat.alias("seat"), luck.alias("luck"), "doc")
         outcome = store(
             entrants.groupBy("origin", blocks.alias("rivals"), F.pmod(seat, blocks))
             .agg(F.sort_array(F.collect_list(seated)).alias("block"))
