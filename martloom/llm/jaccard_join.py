@@ -38,8 +38,9 @@ COUNTER_BITS = 22
 _LEVELS_PER_DOUBLING = 6
 _LEVEL_SHIFT = np.uint64(56)
 
-# The documents of a shingle with over 2**8 of them are not gathered in one place before being counted.
-_CROWDED_LEVEL = 8 * _LEVELS_PER_DOUBLING
+# A shingle is crowded if its counter stands out fourfold, within these numbers of documents. Those of a
+# crowded shingle are not gathered in one place before they have been counted and cut into tiles.
+_CROWDED_FROM = (1 << 8, 1 << 20)
 
 _POSTINGS = "shingle bigint, salt int, set_id bigint, size int, reach int"
 _POSTINGS_PER_BATCH = 1 << 18
@@ -57,7 +58,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), counter
     with nothing. Rows that share an id are one document, with the longest of their texts. Rows
     without an id give one row that has no links and a null class. Other columns are ignored.
     """
-    order, ratio = _rare_first(docs, similarity.width, counter_bits), similarity.ratio
+    (order, crowded), ratio = _rare_first(docs, similarity.width, counter_bits), similarity.ratio
 
     def prefixes(shingles: np.ndarray, bounds: np.ndarray) -> pa.Array:
         keys, sizes = order(shingles), np.diff(bounds)
@@ -67,15 +68,16 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), counter
 
     with work_tables(docs.sparkSession) as store:
         profiles = store(profile_sets(docs, similarity, prefixes))
-        postings = map_batches(profiles.select("set_id", "size", "signature"), partial(_post, ratio=ratio), _POSTINGS)
+        post = partial(_post, ratio=ratio, crowded=crowded)
+        postings = map_batches(profiles.select("set_id", "size", "signature"), post, _POSTINGS)
         candidates = map_groups(
             postings, ["shingle", "salt"], _buckets, "bucket bigint, set_id bigint", order=["size", "set_id"]
         )
         return classify(docs, profiles, candidates, similarity, order)
 
 
-def _rare_first(docs: DataFrame, width: int, counter_bits: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from shingles to sort keys, by the number of documents that hit their counter."""
+def _rare_first(docs: DataFrame, width: int, counter_bits: int) -> tuple[Callable[[np.ndarray], np.ndarray], int]:
+    """Sort keys for shingles by the documents that hit their counter, and the level above which they are crowded."""
     shift = np.uint64(64 - counter_bits)
 
     def tally(batch: pa.RecordBatch, counts: np.ndarray) -> None:
@@ -84,16 +86,20 @@ def _rare_first(docs: DataFrame, width: int, counter_bits: int) -> Callable[[np.
     counts = sum_counts(docs.select("text"), tally, 1 << counter_bits)
     # Every counter also holds a share of the rare shingles, which grows with the corpus.
     excess = (counts - counts.min()).astype(np.float32)
-    levels = docs.sparkSession.sparkContext.broadcast((np.log2(excess + 1) * _LEVELS_PER_DOUBLING).astype(np.uint8))
+    levels = docs.sparkSession.sparkContext.broadcast(_level(excess))
 
     def sort_keys(shingles: np.ndarray) -> np.ndarray:
         level = levels.value[(shingles >> shift).view(np.int64)].astype(np.uint64)
         return level << _LEVEL_SHIFT | shingles >> np.uint64(8)
 
-    return sort_keys
+    return sort_keys, int(_level(np.clip(4 * np.median(excess), *_CROWDED_FROM)))
 
 
-def _post(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[Columns]:
+def _level(documents: np.ndarray) -> np.ndarray:
+    return (np.log2(documents + 1) * _LEVELS_PER_DOUBLING).astype(np.uint8)
+
+
+def _post(batches: Iterator[pa.RecordBatch], ratio: Fraction, crowded: int) -> Iterator[Columns]:
     """A row for each shingle in the prefix of each distinct set.
 
     ``reach`` is the size of the largest partner for which it can be the first shingle in common.
@@ -107,7 +113,7 @@ def _post(batches: Iterator[pa.RecordBatch], ratio: Fraction) -> Iterator[Column
             set_id, size, start = (np.repeat(column[some], lengths[some]) for column in (ids, sizes, starts))
             place = ranges(starts[some], lengths[some])
             reach = (size - (place - start)) * (whole + part) // part - size
-            salt = np.where(keys[place] >> _LEVEL_SHIFT > _CROWDED_LEVEL, set_id.astype(np.int32) | 1, 0)
+            salt = np.where(keys[place] >> _LEVEL_SHIFT > crowded, set_id.astype(np.int32) | 1, 0)
             yield keys[place].view(np.int64), salt, set_id, size, reach.clip(max=np.iinfo(np.int32).max)
 
 
