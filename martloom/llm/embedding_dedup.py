@@ -34,6 +34,9 @@ _SPREAD = 0.155
 
 _VECTORS_PER_CHUNK = 2048
 
+# A vector lives in one cell of each table, and only probes the others that it visits.
+_VISITS = "cell bigint, node bigint, lives boolean"
+
 _USABLE = """coalesce(vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> abs(x) < double('inf')), false)"""
 
@@ -103,8 +106,9 @@ def near_duplicate_vectors(vectors: DataFrame, lattice: LatticeHash = LatticeHas
 
         # Only ids travel until it is known which cells hold more than one vector.
         visit = partial(_visit_cells, lattice=lattice)
-        visits = map_batches(scoped.select("node", "scope", "embedding"), visit, "cell bigint, node bigint, lives boolean")
-        cells = summarise(visits, ["cell"], members="count(*)", inhabited="bool_or(lives)").where("members > 1 AND inhabited")
+        visits = map_batches(scoped.select("node", "scope", "embedding"), visit, _VISITS)
+        cells = summarise(visits, ["cell"], members="count(*)", inhabited="bool_or(lives)")
+        cells = cells.where("members > 1 AND inhabited")
         blocks = store(cells.selectExpr("cell", f"ceil(members / {lattice.vectors_per_block}) AS blocks"))
         tiles = tiled(visits.where(may_be_among("cell", blocks)), blocks, "cell", "node").join(scoped, "node")
         summaries = store(map_groups(tiles, ["cell", "tile"], partial(_verify, lattice=lattice), LINK_SUMMARY))

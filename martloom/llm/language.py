@@ -91,10 +91,11 @@ class LanguageModel:
         probability = np.exp(np.array(evidence)[winner, np.arange(len(texts))] - np.logaddexp.reduce(evidence))
 
         names, shown = pa.array([*self.languages, UNDETERMINED]), total[text] > 0
+        word_in_text = first_word - words.bounds[text]
         return to_structs(
             lang=names.take(np.where(total > 0, winner, len(self.languages))),
             score=(held.max(axis=1) / np.maximum(total, 1) * probability).clip(0, 1),
-            spans=_character_spans(texts, text[shown], (first_word - words.bounds[text])[shown], names.take(lang[shown])),
+            spans=_character_spans(texts, text[shown], word_in_text[shown], names.take(lang[shown])),
         )
 
     def _word_scores(self, vocabulary: pa.Array, candidate: np.ndarray, penalty: float) -> np.ndarray:
@@ -143,7 +144,9 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LAN
     return LanguageModel([languages[n] for n in learned], scores, uses_script, script_of)
 
 
-def best_spans(scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def best_spans(
+    scores: np.ndarray, codes: np.ndarray, bounds: np.ndarray, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     """The Viterbi paths of all texts at once, as each span's first word and its language.
 
     ``scores`` are by language and word of the vocabulary. Step ``n`` handles the ``n``-th word of

@@ -94,6 +94,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fami
     """
     with work_tables(docs.sparkSession) as store:
         profiles = store(profile_sets(docs, similarity, family.sign))
-        banded = profiles.where("size > 0").select(F.explode(family.bands(F.col("signature"))).alias("bucket"), "set_id")
+        bucket = F.explode(family.bands(F.col("signature"))).alias("bucket")
+        banded = profiles.where("size > 0").select(bucket, "set_id")
         shared = store(summarise(banded, ["bucket"], mixed="min(set_id) < max(set_id)").where("mixed"))
         return classify(docs, profiles, banded.where(may_be_among("bucket", shared)), similarity)

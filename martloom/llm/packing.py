@@ -46,8 +46,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
         counts = -(-lengths // capacity)
         piece = ranges(np.zeros_like(counts), counts)
         length = np.minimum(np.repeat(lengths, counts) - piece * capacity, capacity)
-        content = to_binary(ids, bounds_from(length))
-        return to_lists(to_structs(piece=piece, start=piece * capacity, length=length, ids=content), bounds_from(counts))
+        pieces = to_structs(piece=piece, start=piece * capacity, length=length, ids=to_binary(ids, bounds_from(length)))
+        return to_lists(pieces, bounds_from(counts))
 
     # Every document has a piece. The outer form keeps Spark from tokenizing again to test for that.
     return docs.select("doc_id", F.inline_outer(text_function(docs.sparkSession, cut, _PIECES)("text")))

@@ -9,6 +9,7 @@ from martloom.llm.embedding_dedup import LatticeHash, near_duplicate_vectors
 from martloom.llm.jaccard_join import jaccard_join
 from martloom.llm.language import fit_languages
 from martloom.llm.licenses import scan_licenses
+from martloom.llm.minhash import near_duplicates
 from martloom.llm.mixing import cyclic_weights, plan_mix
 from martloom.llm.packing import pack, tokenize_pieces
 from martloom.llm.set_join import Similarity
@@ -63,6 +64,11 @@ def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def minhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The classes of documents that share a MinHash band and four fifths of their five-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_manifest(read_table(spark, folder, "documents"))
@@ -112,12 +118,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's tokens: in all, in its first line and the rest, and line by line."""
     counts = count_tokens(read_table(spark, folder, "documents"), vocabulary_path(COUNTING_VOCABULARY))
-    in_part = "bigint(aggregate(sections, 0D, (sum, line) -> sum + IF(line.name = '{0}', line.tokens, 0))) AS {0}_tokens"
+    in_part = "bigint(aggregate(sections, 0D, (sum, line) -> sum + IF(line.name = '{}', line.tokens, 0)))"
     return counts.selectExpr(
         "doc_id",
         "n_tokens",
-        in_part.format("lead"),
-        in_part.format("body"),
+        f"{in_part.format('lead')} AS lead_tokens",
+        f"{in_part.format('body')} AS body_tokens",
         "n_crossing",
         "CAST(sections.tokens AS array<bigint>) AS line_tokens",
     )

@@ -109,7 +109,7 @@ def classify(
     """
     with work_tables(docs.sparkSession) as store:
         documents = latest(profiles.drop("bitmap", "signature"), ["doc_id"], list(_PRECEDENCE))
-        documents = store(documents.drop(*_PRECEDENCE).withColumn("linkable", F.expr("size > 0 AND doc_id IS NOT NULL")))
+        documents = store(documents.drop(*_PRECEDENCE).selectExpr("*", "size > 0 AND doc_id IS NOT NULL AS linkable"))
         identity = ["set_id", "set_check", "size", "linkable"]
         sets = summarise(documents.where("linkable"), identity, node="min(doc_id)", copies="count(*)")
 
@@ -128,7 +128,8 @@ def classify(
 
 
 def _ranked(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text", *(f"{sql} AS {name}" for name, sql in _PRECEDENCE.items()))
+    ranks = [f"{sql} AS {name}" for name, sql in _PRECEDENCE.items()]
+    return docs.selectExpr("bigint(doc_id) AS doc_id", "text", *ranks)
 
 
 def _weight(size: str) -> str:
@@ -150,8 +151,8 @@ def _neighbourhoods(candidates: DataFrame, profiles: DataFrame, similarity: Simi
     members = candidates.join(profiles.select("set_id", "size", "bitmap").distinct(), "set_id")
     blocks = block_counts(members, "bucket", _weight("size"), similarity.sets_per_block * _BITMAPS_PER_SET)
     screen = each_group(partial(_screen_tile, ratio=similarity.ratio))
-    edges = map_groups(tiled(members, blocks, "bucket", "set_id"), ["bucket", "tile"], screen, "node bigint, parent bigint")
-    stars = connected_components(edges)
+    tiles = tiled(members, blocks, "bucket", "set_id")
+    stars = connected_components(map_groups(tiles, ["bucket", "tile"], screen, "node bigint, parent bigint"))
     return stars.selectExpr("explode(array(node, parent)) AS set_id", "parent AS home").distinct()
 
 

@@ -107,4 +107,5 @@ def _record_id(page_id: str) -> Column:
 def _base32(sha1: Column) -> Column:
     """Ten hex digits are eight digits of base 32, which then only need RFC 4648's alphabet."""
     groups = (F.lpad(F.conv(sha1.substr(start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")

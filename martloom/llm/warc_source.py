@@ -38,6 +38,8 @@ HEADER_COLUMNS = {
     "content_length": "content-length",
 }
 
+SUFFIXES = (".warc", ".warc.gz")
+
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
 
@@ -115,7 +117,7 @@ class WarcReader(api.DataSourceReader):
         files, root = _open(self.options["path"])
         top = files.get_file_info(root)
         listed = [top] if top.is_file else files.get_file_info(FileSelector(root, recursive=True))
-        archives = [each for each in listed if each.is_file and (each is top or each.path.endswith((".warc", ".warc.gz")))]
+        archives = [each for each in listed if each.is_file and (each is top or each.path.endswith(SUFFIXES))]
         even_share = sum(each.size for each in archives) // int(self.options.get("minPartitions", 1))
         target = min(int(self.options.get("partitionBytes", PARTITION_BYTES)), even_share)
         groups, room = [[]], target
@@ -201,7 +203,7 @@ def _open(location: str) -> tuple[FileSystem, str]:
 
 
 def _columns(options: Mapping[str, str]) -> dict[str, str]:
-    added = {key.removeprefix("column."): header.lower() for key, header in options.items() if key.startswith("column.")}
+    added = {key.removeprefix("column."): options[key].lower() for key in options if key.startswith("column.")}
     return HEADER_COLUMNS | dict(sorted(added.items()))
 
 

@@ -59,7 +59,8 @@ def test_viterbi_finds_a_best_path_for_every_text():
 def test_mixed_text_is_cut_into_spans_but_a_stray_word_is_not(spark, languages):
     chance = random.Random(2)
     parts = [(lang, prose(chance, n, ALPHABETS[lang]) + " ") for lang, n in [("one", 20), ("two", 50), ("cyr", 1)]]
-    mixed, stray = identified(spark, languages, ["".join(text for _, text in parts), f"{parts[0][1]}kumzo {parts[0][1]}"])
+    texts = [text for _, text in parts]
+    mixed, stray = identified(spark, languages, ["".join(texts), f"{texts[0]}kumzo {texts[0]}"])
     ends = bounds_from([len(text) for _, text in parts]).tolist()
     assert mixed["spans"] == [{"start": a, "stop": b, "lang": lang} for (a, b), (lang, _) in zip(pairwise(ends), parts)]
     assert mixed["lang"] == "two" and 0.6 < mixed["score"] < 0.8
@@ -89,9 +90,14 @@ def rewritten(corpus: str, folder, held_out: set[int]) -> str:
 
 @pytest.mark.parametrize(
     ("query", "table", "truth", "prediction", "accuracy"),
-    [(document_languages, "documents", "lang", "lang_pred", 0.99), (toxicity_scores, "labels", "toxic", "predicted", 0.95)],
+    [
+        (document_languages, "documents", "lang", "lang_pred", 0.99),
+        (toxicity_scores, "labels", "toxic", "predicted", 0.95),
+    ],
 )
-def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path, corpus, query, table, truth, prediction, accuracy):
+def test_held_out_labels_are_predicted_and_never_used(
+    spark, tmp_path, corpus, query, table, truth, prediction, accuracy
+):
     found = as_dicts(query(spark, corpus))
     held_out = {row["doc_id"]: row[prediction] for row in found if row["held_out"]}
     right = [held_out[row["doc_id"]] == row[truth] for row in read_rows(corpus, table) if row["doc_id"] in held_out]
@@ -120,7 +126,8 @@ def test_the_training_sample_keeps_within_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda texts, toxic, _: sorted(zip(toxic, texts.to_pylist())))
     docs = documents(spark, ["tiny", "ten bytes."] * 50)
     labels = spark.range(100).selectExpr("id AS doc_id", "id % 2 AS toxic")
-    assert fit_toxicity(docs, labels, rows_per_class=5, bytes_per_class=35) == [(0, "tiny")] * 5 + [(1, "ten bytes.")] * 3
+    sample = fit_toxicity(docs, labels, rows_per_class=5, bytes_per_class=35)
+    assert sample == [(0, "tiny")] * 5 + [(1, "ten bytes.")] * 3
 
 
 @pytest.mark.parametrize("texts", [[], ["only clean"], [None, ""]])

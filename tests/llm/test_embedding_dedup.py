@@ -67,7 +67,8 @@ def test_crowds_of_copies_are_tiled_and_each_link_counts_once(spark):
     matrix = np.vstack([matrix, matrix[:3].repeat(30, axis=0), matrix[:20] * 7])
     labels = random.integers(2, size=len(matrix))
     rows = vectors(spark, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
-    assert values(near_duplicate_vectors(rows, LatticeHash(vectors_per_block=16)), *RESULT) == by_brute_force(matrix, labels)
+    found = near_duplicate_vectors(rows, LatticeHash(vectors_per_block=16))
+    assert values(found, *RESULT) == by_brute_force(matrix, labels)
 
 
 def test_odd_vectors_link_with_nothing(spark):

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from martloom.llm import __main__ as command_line
 from martloom.llm.license_rules import BASE_RULES, SIGNATURE_RULES, Rule
 from martloom.llm.licenses import scan_licenses
 from martloom.llm.queries import license_scan
@@ -49,6 +50,12 @@ def test_base_phrases_match_their_definition_and_keep_their_labels(spark, corpus
     assert not re.search("Python|Exchange", scan._jdf.queryExecution().executedPlan().toString())
 
 
+def test_the_command_line_writes_the_scan(spark, tmp_path, corpus, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["licenses", "--tables", corpus, "--output", str(tmp_path / "scan")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scan")), license_scan(spark, corpus))
+
+
 def test_the_most_specific_rule_names_a_notice(spark):
     found = values(scan_licenses(documents(spark, list(NOTICES))), "doc_id", "detections.label")
     assert dict(zip(NOTICES, (labels for _, labels in found))) == NOTICES
@@ -66,9 +73,8 @@ def test_odd_and_very_long_texts(spark):
     texts = [*ODD_TEXTS, "cc by " * 20_000, "filler " * 200_000 + "all rights reserved", "cc by", "cc by"]
     ids = [*range(len(texts) - 2), None, None]
     counts = scan_licenses(documents(spark, texts, ids)).selectExpr("doc_id", "n_words", "size(base)")
-    words = [0, 0, 0, 1, 2, 1, 2, 4, 2]
-    expected = [*[(None, 2, 1)] * 2, *((n, count, 0) for n, count in enumerate(words)), (9, 40_000, 20_000), (10, 200_003, 1)]
-    assert values(counts, "*") == expected
+    odd = [(n, words, 0) for n, words in enumerate([0, 0, 0, 1, 2, 1, 2, 4, 2])]
+    assert values(counts, "*") == [(None, 2, 1), (None, 2, 1), *odd, (9, 40_000, 20_000), (10, 200_003, 1)]
     assert scan_licenses(documents(spark, [])).isEmpty()
 
 

@@ -95,7 +95,8 @@ def test_odd_documents_come_back_out_of_their_sequences(spark):
     expected = defaultdict(list)
     for doc_id, tokens in zip(ids, ids_by_hand(texts)):
         expected[doc_id] += [[*tokens, 1][start : start + 64] for start in range(0, len(tokens) + 1, 64)]
-    assert {key: sorted(parts) for key, parts in found.items()} == {key: sorted(parts) for key, parts in expected.items()}
+    assert found.keys() == expected.keys()
+    assert all(sorted(found[doc_id]) == sorted(parts) for doc_id, parts in expected.items())
 
 
 def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):

@@ -35,7 +35,8 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size=12), st.integers(1, 10))
 def test_the_prefix_tree_finds_exactly_the_similar_pairs(sets, tenths):
-    paths, everyone, threshold = [np.array(sorted(each)) * 23 for each in sets], np.arange(len(sets)), Fraction(tenths, 10)
+    paths = [np.array(sorted(each)) * 23 for each in sets]
+    everyone, threshold = np.arange(len(sets)), Fraction(tenths, 10)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(prefix_tree, "MAX_PROBE_BITS", 1000)
         linked = prefix_tree.similar_pairs(paths, np.array([len(each) for each in sets]), everyone, everyone, threshold)
@@ -79,7 +80,8 @@ def test_no_documents(spark, operator):
 
 def test_bands_find_the_near_duplicates(spark):
     texts = corpus_with_copies(seed=2)
-    assert values(near_duplicates(documents(spark, texts)), *CLASSES) == jaccard_classes(dict(enumerate(texts)), 5, "0.8")
+    found = near_duplicates(documents(spark, texts))
+    assert values(found, *CLASSES) == jaccard_classes(dict(enumerate(texts)), 5, "0.8")
 
 
 def test_likeness_estimates_jaccard_similarity_over_whole_texts(spark):
@@ -88,7 +90,7 @@ def test_likeness_estimates_jaccard_similarity_over_whole_texts(spark):
     pairs = [(original, edited(chance, original, edits)) for edits in range(0, 200, 5)]
     pairs += [(long, f"{long} {prose(chance, 50_000)}"), (original, None), (original, long)]
     equal = [(None, ""), *zip(ODD_TEXTS, ODD_TEXTS)]
-    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs + equal)], "n int, one string, other string")
+    rows = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs + equal)], ["n", "one", "other"])
     signed = with_fingerprints(rows, {"one": "one", "other": "other"})
     found = [value for _, value in values(signed, "n", likeness(F.col("one"), F.col("other")))]
     errors = [value - jaccard(shingles(one, 5), shingles(other, 5)) for value, (one, other) in zip(found, pairs)]

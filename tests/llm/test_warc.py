@@ -40,7 +40,8 @@ def test_the_sample_pages_read_back(spark, corpus):
     for page in sorted(read_rows(corpus, "pages"), key=lambda page: page["page_id"]):
         payload = page["html"].encode()
         digest, original = base64.b32encode(hashlib.sha1(payload).digest()).decode(), first.get(payload)
-        expected.append((page["page_id"], len(payload), digest, "response" if original is None else "revisit", original))
+        kind = "response" if original is None else "revisit"
+        expected.append((page["page_id"], len(payload), digest, kind, original))
         first.setdefault(payload, page["page_id"])
     assert values(archived_pages(spark, corpus), "*") == expected
 
@@ -54,9 +55,9 @@ def test_odd_pages_survive_and_large_copies_become_revisits(spark, tmp_path):
     records = as_dicts(read_warc(spark, str(folder), headers=PAGE_HEADERS))
     responses = {row["record_id"]: row for row in records if row["record_type"] == "response"}
     assert all(row["intact"] for row in responses.values())
-    assert {(row["page_id"], row["refers_to_page"]) for row in records if row["refers_to"]} == {("14", "13"), (None, "13")}
-    restored = [(row["page_id"], responses[row["refers_to"] or row["record_id"]]["payload"].decode()) for row in records]
-    assert sorted(restored, key=str) == sorted([*((str(n), html or "") for n, _, html in pages), (None, copied)], key=str)
+    assert {row["page_id"]: row["refers_to_page"] for row in records if row["refers_to"]} == {"14": "13", None: "13"}
+    restored = {row["page_id"]: responses[row["refers_to"] or row["record_id"]]["payload"].decode() for row in records}
+    assert restored == {str(n): html or "" for n, _, html in pages} | {None: copied} and len(restored) == len(records)
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in folder.iterdir())
     assert plain.count(b"WARC/1.1\r\n") == len(records) and plain.count(copied.encode()) == 1
 
@@ -97,7 +98,8 @@ def test_pushed_predicates_mean_what_they_mean_in_sql(spark, foreign):
 
 
 def test_an_unwanted_payload_is_never_decoded(spark, tmp_path):
-    spoilt = bytearray(encode_record([("WARC-Type", "resource"), ("X-Kind", "video")], random.Random(1).randbytes(99_999)))
+    video = random.Random(1).randbytes(99_999)
+    spoilt = bytearray(encode_record([("WARC-Type", "resource"), ("X-Kind", "video")], video))
     spoilt[50_000] ^= 1
     wanted = encode_record([("WARC-Type", "conversion"), ("X-Kind", "text")], b"wanted")
     (tmp_path / "one.warc.gz").write_bytes(spoilt + wanted)
@@ -118,7 +120,8 @@ def test_a_file_that_is_cut_short_fails_even_if_payloads_are_skipped(tmp_path, w
 def test_only_the_accepted_attempt_of_a_task_is_published(tmp_path):
     writer = source(tmp_path, fileBytes="1").writer(None, overwrite=False)
     headers = pa.array([[("WARC-Type", "resource")]] * 2, pa.map_(pa.string(), pa.string()))
-    lost, retried = (writer.write(iter([pa.record_batch({"headers": headers, "block": [b"1", None]})])) for _ in range(2))
+    batch = pa.record_batch({"headers": headers, "block": [b"1", None]})
+    lost, retried = (writer.write(iter([batch])) for _ in range(2))
     writer.commit([retried])
     assert sorted(row["payload"] for rows in read_directly(tmp_path) for row in rows) == [b"", b"1"]
     writer.abort([lost, None])
