@@ -47,7 +47,7 @@ class Training:
     dimensions: int = 8
     ngrams: int = 20_000
     steps: int = 100
-    embedding_rate: float = 200.0
+    embedding_rate: float = 600.0
     softmax_rate: float = 0.2
     seed: int = 0
 
