@@ -152,7 +152,9 @@ def _neighbourhoods(candidates: DataFrame, profiles: DataFrame, similarity: Simi
     blocks = block_counts(members, "bucket", _weight("size"), similarity.sets_per_block * _BITMAPS_PER_SET)
     screen = each_group(partial(_screen_tile, ratio=similarity.ratio))
     tiles = tiled(members, blocks, "bucket", "set_id")
-    stars = connected_components(map_groups(tiles, ["bucket", "tile"], screen, "node bigint, parent bigint"))
+    # With its members in order, a tile that is computed again gives the same edges as were shuffled before.
+    edges = map_groups(tiles, ["bucket", "tile"], screen, "node bigint, parent bigint", order=["set_id"])
+    stars = connected_components(edges)
     return stars.selectExpr("explode(array(node, parent)) AS set_id", "parent AS home").distinct()
 
 
