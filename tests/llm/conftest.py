@@ -1,3 +1,5 @@
+"""The sample corpus that these tests share."""
+
 import pytest
 
 

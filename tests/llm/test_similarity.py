@@ -18,7 +18,7 @@ from martloom.llm.set_join import Similarity
 from martloom.llm.tasks import each_group, map_groups
 from martloom.llm.words import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, corpus_with_copies, documents, edited, jaccard, jaccard_classes, prose, shingles
-from tests.support.rows import read_rows, values
+from tests.support.rows import assert_same_rows, defined_rows, values
 
 CLASSES = ["doc_id", "n_shingles", "n_links", "component_id"]
 
@@ -58,8 +58,7 @@ def test_the_join_loses_no_link_however_groups_are_tiled(spark, width, threshold
 
 
 def test_the_sample_corpus_is_joined_exactly(spark, corpus):
-    texts = {row["doc_id"]: row["text"] for row in read_rows(corpus, "documents")}
-    assert values(queries.jaccard_classes(spark, corpus), *CLASSES) == jaccard_classes(texts, 3, "0.9")
+    assert_same_rows(queries.jaccard_classes(spark, corpus), defined_rows(corpus, "jaccard_classes"))
 
 
 @pytest.mark.parametrize("operator", [jaccard_join, near_duplicates])

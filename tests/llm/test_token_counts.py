@@ -51,7 +51,7 @@ def test_overlapping_and_gapped_sections(spark, spans_of, rule):
 
 
 def test_the_lines_of_the_sample_corpus_add_up(spark, corpus, spans_of):
-    texts = {row["doc_id"]: row["text"] for row in read_rows(corpus, "documents")}
+    texts = {row["doc_id"]: row["text"] or "" for row in read_rows(corpus, "documents")}
     counts = as_dicts(token_counts(spark, corpus))
     assert len(counts) == len(texts)
     for row in counts:

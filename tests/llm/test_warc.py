@@ -1,11 +1,10 @@
 """Archives written and read back. The pages, addresses and damaged files are made up for the tests."""
 
-import base64
 import gzip
-import hashlib
 import random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import CaseInsensitiveDict
 
@@ -15,7 +14,7 @@ from martloom.llm.warc_records import DamagedArchive, encode_record
 from martloom.llm.warc_source import WarcDataSource
 from martloom.operators.frames import literal_frame
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
-from tests.support.rows import as_dicts, assert_same_rows, read_rows, values
+from tests.support.rows import as_dicts, assert_same_rows, defined_rows, read_rows, values
 
 HTTP = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nhi\r\n1;x\r\n!\r\n0\r\n\r\n"
 FOREIGN = [
@@ -35,15 +34,11 @@ def read_directly(folder, **options) -> list[list[dict]]:
     return [[row for batch in reader.read(part) for row in batch.to_pylist()] for part in reader.partitions()]
 
 
-def test_the_sample_pages_read_back(spark, corpus):
-    first, expected = {}, []
-    for page in sorted(read_rows(corpus, "pages"), key=lambda page: page["page_id"]):
-        payload = page["html"].encode()
-        digest, original = base64.b32encode(hashlib.sha1(payload).digest()).decode(), first.get(payload)
-        kind = "response" if original is None else "revisit"
-        expected.append((page["page_id"], len(payload), digest, kind, original))
-        first.setdefault(payload, page["page_id"])
-    assert values(archived_pages(spark, corpus), "*") == expected
+def test_the_sample_pages_and_some_copies_of_them_read_back(spark, tmp_path, corpus):
+    pages = read_rows(corpus, "pages")
+    pages += [page | {"page_id": -1 - n} for n, page in enumerate(pages[:3] * 40)]
+    pq.write_table(pa.Table.from_pylist(pages), tmp_path / "pages.parquet")
+    assert_same_rows(archived_pages(spark, str(tmp_path)), defined_rows(str(tmp_path), "archived_pages"))
 
 
 def test_odd_pages_survive_and_large_copies_become_revisits(spark, tmp_path):
