@@ -91,7 +91,8 @@ def plan_mix(
 def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs``, unchanged, as often as ``plan_mix`` decided."""
     rows = docs.select("doc_id", "source", F.struct("*").alias("row"))
-    wanted = plan.where("copies > 0").select("doc_id", "source", "copies")
+    # The plan has a row per document, so it is never broadcast, however well it happens to compress.
+    wanted = plan.where("copies > 0").select("doc_id", "source", "copies").hint("merge")
     taken = _join_null_safe(rows, wanted, ["doc_id", "source"], "inner")
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
