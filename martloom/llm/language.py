@@ -185,7 +185,7 @@ def best_spans(
 @cache
 def _script_table() -> np.ndarray:
     """Each code point's script as a number, which is 0 unless it is a letter."""
-    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     table = np.zeros(len(everything), np.uint8)
     classes = [r"\p{L}", *(rf"[\p{{L}}&&\p{{Script={name}}}]" for name in _SCRIPTS)]
     for number, members in enumerate(classes, start=1):

@@ -58,6 +58,12 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(str(shipped))
 
 
+def release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would hold on to the most that any task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -72,7 +78,7 @@ def text_function(
         texts = pc.fill_null(columns[0].cast(pa.string()), "")
         parts = slices_within(pc.binary_length(texts).to_numpy(), slice_bytes)
         results = [function(texts[part], *(other[part] for other in columns[1:])) for part in parts]
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.chunked_array([result.cast(result_type) for result in results], result_type).combine_chunks()
 
     return F.arrow_udf(in_slices, returns)
@@ -96,7 +102,7 @@ def map_batches(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), names=fields.names).cast(fields)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(task, schema)
 

@@ -9,6 +9,7 @@ its n-grams, and so most of its vector, with those that were.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martloom.llm.arrays import bounds_after_drop, list_sums, owners, ranges, run_bounds, slices_within
-from martloom.llm.tasks import text_function
+from martloom.llm.tasks import release_memory, text_function
 from martloom.llm.words import Words, character_ngrams
 from martloom.operators.frames import latest, literal_frame, summarise, work_tables
 
@@ -37,6 +38,7 @@ _PADDING_WORDS = 64
 _PRIOR_USES = 40
 _RELEVANCE_POWER = 4
 
+_TRAINING_SLICE_BYTES = 1 << 18
 _TINY = 1e-30
 
 
@@ -54,8 +56,9 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector for each n-gram bucket, and the weights and bias of the softmax over (clean, toxic)."""
+    """The n-gram buckets that have a vector, those vectors, and the softmax over (clean, toxic)."""
 
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
@@ -66,7 +69,9 @@ class ToxicityModel:
         A null, empty or wordless text gets the score of the bias alone, which training keeps below 0.5.
         """
         # Averaging and the linear layer commute, so executors only need two numbers per bucket.
-        shared, bias = spark.sparkContext.broadcast(self.weights.T.astype(np.float32) @ self.embeddings.T), self.bias
+        logits = np.zeros((len(_CLASSES), 1 << _BUCKET_BITS), np.float32)
+        logits[:, self.buckets] = self.weights.T @ self.embeddings.T
+        shared, bias = spark.sparkContext.broadcast(logits), self.bias
 
         def toxic(texts: pa.Array) -> pa.Array:
             return pa.array(_softmax(_Bags.of(texts).mean(shared.value).astype(np.float64) + bias)[:, 1])
@@ -102,61 +107,63 @@ def fit_toxicity(
                     chosen.append((row.doc_id, label))
     picked = texts.join(F.broadcast(literal_frame(spark, chosen, "doc_id bigint, toxic int")), "doc_id")
     sample = latest(picked, ["doc_id"], ["bytes", "text"]).toArrow().sort_by("doc_id")
+    release_memory()
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), training)
 
 
 def train(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Minimise cross-entropy over the n-gram vectors and the softmax jointly, both classes weighing the same."""
-    embeddings = np.zeros((1 << _BUCKET_BITS, training.dimensions), np.float32)
     weights = np.random.default_rng(training.seed).standard_normal((training.dimensions, len(_CLASSES)))
     bias = np.array([1.0, -1.0])
     class_sizes = np.bincount(toxic, minlength=len(_CLASSES))
     if not class_sizes.all():
-        return ToxicityModel(embeddings, weights, bias)
+        return ToxicityModel(np.empty(0, np.int64), np.empty((0, training.dimensions)), weights, bias)
 
-    parts = {part.start: _Bags.of(texts[part]) for part in slices_within(pc.binary_length(texts).to_numpy(), 1 << 18)}
-    relevance = _relevance(parts, toxic)
-    learned = np.argsort(-relevance, kind="stable")[: training.ngrams]
-    entries = [(first + text, *rest) for first, bags in parts.items() for text, *rest in [bags.entries(learned)]]
-    text, bucket, share = (np.concatenate(column) for column in zip(*entries))
-    learned, ngram = np.unique(bucket, return_inverse=True)
+    parts = list(slices_within(pc.binary_length(texts).to_numpy(), _TRAINING_SLICE_BYTES))
+    learned, relevance = _relevant_buckets(((_Bags.of(texts[part]), toxic[part]) for part in parts), training.ngrams)
+    row_of = np.full(1 << _BUCKET_BITS, -1, np.int32)
+    row_of[learned] = np.arange(len(learned))
+    examples = [(toxic[part], *_Bags.of(texts[part]).entries(row_of)) for part in parts]
 
     vectors = np.zeros((len(learned), training.dimensions))
     vector_squares, softmax_squares = np.full(len(learned), _TINY), np.full(2, _TINY)
     for _ in range(training.steps):
-        logits = [np.bincount(text, column[ngram] * share, len(toxic)) for column in weights.T @ vectors.T]
-        error = (_softmax(np.transpose(logits) + bias) - np.eye(len(_CLASSES))[toxic]) / class_sizes[toxic, None]
-        by_ngram = np.transpose([np.bincount(ngram, column[text] * share, len(learned)) for column in error.T])
-        to_vectors, to_weights, to_bias = by_ngram @ weights.T, vectors.T @ by_ngram, error.sum(axis=0)
+        projected = weights.T @ vectors.T
+        to_projected, to_bias = np.zeros_like(projected), np.zeros_like(bias)
+        for truth, text, ngram, share in examples:
+            logits = [np.bincount(text, column[ngram] * share, len(truth)) for column in projected]
+            error = (_softmax(np.transpose(logits) + bias) - np.eye(len(_CLASSES))[truth]) / class_sizes[truth, None]
+            to_projected += [np.bincount(ngram, column[text] * share, len(learned)) for column in error.T]
+            to_bias += error.sum(axis=0)
+        to_vectors, to_weights = to_projected.T @ weights.T, vectors.T @ to_projected.T
         vector_squares += np.square(to_vectors).sum(axis=1)
         softmax_squares += np.square(to_weights).sum(), np.square(to_bias).sum()
-        vectors -= (training.embedding_rate * relevance[learned] / np.sqrt(vector_squares))[:, None] * to_vectors
+        vectors -= (training.embedding_rate * relevance / np.sqrt(vector_squares))[:, None] * to_vectors
         weights -= training.softmax_rate / np.sqrt(softmax_squares[0]) * to_weights
         bias -= training.softmax_rate / np.sqrt(softmax_squares[1]) * to_bias
         bias[1] = min(bias[1], bias[0] - 1)
-    embeddings[learned] = vectors
-    return ToxicityModel(embeddings, weights, bias)
+    return ToxicityModel(learned, vectors, weights, bias)
 
 
-def _relevance(parts: dict[int, _Bags], toxic: np.ndarray) -> np.ndarray:
-    """A step size from 0 to 1 for each bucket, by how unevenly the classes use it (Wang and Manning, 2012).
+def _relevant_buckets(parts: Iterable[tuple[_Bags, np.ndarray]], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that the classes use most unevenly (Wang and Manning, 2012), each with a step size up to 1.
 
     Insults are a word or two in a hundred. With equal steps, the model would sooner learn its sample
     by heart from all the other words.
     """
-    uses = np.zeros((len(_CLASSES), 1 << _BUCKET_BITS))
-    for first, bags in parts.items():
+    uses = np.zeros((len(_CLASSES), 1 << _BUCKET_BITS), np.float32)
+    for bags, toxic in parts:
         # A word counts once in a text, however often it is repeated there.
         distinct = len(bags.words.vocabulary)
         pairs = np.sort(owners(bags.words.bounds) * distinct + bags.words.codes)
         text, word = np.divmod(pairs[run_bounds(pairs)[:-1]], distinct)
         for label, counts in enumerate(uses):
-            by_word = np.bincount(word, toxic[first + text] == label, distinct)
+            by_word = np.bincount(word, toxic[text] == label, distinct).astype(uses.dtype)
             np.add.at(counts, bags.buckets, np.repeat(by_word, np.diff(bags.bucket_bounds)))
-    shares = (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + len(_CLASSES))
-    in_clean, in_toxic = np.log(uses / shares + _PRIOR_USES)
-    contrast = np.abs(in_toxic - in_clean) ** _RELEVANCE_POWER
-    return contrast / max(contrast.max(), _TINY)
+    uses /= (uses.sum(axis=1, keepdims=True) + 1) / (uses.sum() + len(_CLASSES))
+    contrast = np.abs(np.log((uses[1] + _PRIOR_USES) / (uses[0] + _PRIOR_USES)))
+    buckets = np.sort(np.argsort(-contrast, kind="stable")[:count])
+    return buckets, (contrast[buckets] / max(contrast.max(), _TINY)) ** _RELEVANCE_POWER
 
 
 @dataclass(frozen=True)
@@ -179,14 +186,14 @@ class _Bags:
         by_word = (list_sums(row[self.buckets], self.bucket_bounds) / ngram_counts for row in values)
         return np.stack([list_sums(row[self.words.codes], self.words.bounds) / word_counts for row in by_word], axis=1)
 
-    def entries(self, only: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``mean`` as a sparse matrix: the text, bucket and weight of each n-gram in the buckets ``only``."""
-        wanted = np.isin(self.buckets, only, kind="table")
-        buckets, bounds = self.buckets[wanted], bounds_after_drop(self.bucket_bounds, ~wanted)
+    def entries(self, row_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``mean`` as a sparse matrix: the text, row and weight of each n-gram whose bucket has a row."""
+        rows = row_of[self.buckets]
+        rows, bounds = rows[rows >= 0], bounds_after_drop(self.bucket_bounds, rows < 0)
         ngram_counts, word_counts = self._counts()
-        text, word = owners(self.words.bounds), self.words.codes
-        lengths, weight = np.diff(bounds)[word], 1 / (ngram_counts[word] * word_counts[text])
-        return np.repeat(text, lengths), buckets[ranges(bounds[word], lengths)], np.repeat(weight, lengths)
+        text, word = owners(self.words.bounds).astype(np.int32), self.words.codes
+        lengths, weight = np.diff(bounds)[word], 1 / (ngram_counts[word] * word_counts[text]).astype(np.float32)
+        return np.repeat(text, lengths), rows[ranges(bounds[word], lengths)], np.repeat(weight, lengths)
 
     def _counts(self) -> tuple[np.ndarray, np.ndarray]:
         return np.maximum(np.diff(self.bucket_bounds), 1), np.diff(self.words.bounds) + _PADDING_WORDS
