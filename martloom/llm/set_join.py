@@ -20,7 +20,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martloom.llm.arrays import (
     bounds_after_drop,
