@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martloom.functions.limits import cut, too_long
-from martloom.operators.frames import collect_small, estimated_bytes, summarise
+from martloom.operators.frames import estimated_bytes, summarise
 from martloom.operators.joins import attach
 from martloom.operators.tenants import of_tenants, tenant_names
 from martloom.schema import TENANT, Field, Table
