@@ -46,7 +46,9 @@ _POSTINGS = "shingle bigint, salt int, set_id bigint, size int, reach int"
 _POSTINGS_PER_BATCH = 1 << 18
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), counter_bits: int = COUNTER_BITS) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), counter_bits: int = COUNTER_BITS, count_links: bool = True
+) -> DataFrame:
     """Link all documents whose shingle sets are similar, losing no link.
 
     Returns ``doc_id, n_shingles, n_links`` (other documents linked directly) and ``component_id``
@@ -54,6 +56,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), counter
     shingles are compared by 64-bit hashes. Their order comes from ``2**counter_bits`` shared
     counters, which are broadcast as a byte each and affect only speed.
 
+    Counting links takes time quadratic in a group of near copies. Without ``count_links`` there is
+    no ``n_links``, the classes are the same, and copies known to be connected are not compared.
+
     A text with fewer words than a shingle has one shingle. A null or blank text has none and links
     with nothing. Rows that share an id are one document, with the longest of their texts. Rows
     without an id give one row that has no links and a null class. Other columns are ignored.
@@ -73,7 +78,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), counter
         candidates = map_groups(
             postings, ["shingle", "salt"], _buckets, "bucket bigint, set_id bigint", order=["size", "set_id"]
         )
-        return classify(docs, profiles, candidates, similarity, order)
+        return classify(docs, profiles, candidates, similarity, order, count_links)
 
 
 def _rare_first(docs: DataFrame, width: int, counter_bits: int) -> tuple[Callable[[np.ndarray], np.ndarray], int]:

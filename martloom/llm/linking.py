@@ -20,10 +20,10 @@ LINK_SUMMARY = "node bigint, parent bigint, links bigint"
 MAX_SIEVE_WORDS = 1 << 22
 
 
-def block_counts(members: DataFrame, group: str, weight: str, capacity: int) -> DataFrame:
-    """For each group of two or more, how many ``blocks`` it takes to hold its weight."""
-    counts = summarise(members, [group], members="count(*)", blocks=f"ceil(sum({weight}) / {capacity})")
-    return counts.where("members > 1").selectExpr(group, "least(blocks, members) AS blocks")
+def block_counts(members: DataFrame, group: str, weight: str, capacity: int, **aggregates: str) -> DataFrame:
+    """For each group of two or more, how many ``blocks`` it takes to hold its weight, and any ``aggregates``."""
+    counts = summarise(members, [group], members="count(*)", blocks=_blocks_for(weight, capacity), **aggregates)
+    return counts.where("members > 1").drop("members")
 
 
 def tiled(members: DataFrame, blocks: DataFrame, group: str, member: str) -> DataFrame:
@@ -32,15 +32,59 @@ def tiled(members: DataFrame, blocks: DataFrame, group: str, member: str) -> Dat
     Members are hashed into their group's blocks, and each pair of blocks is a ``tile``. ``side`` is
     -1 or 1 for the two blocks of a tile, and 0 where a block meets itself.
     """
-    block = f"pmod(xxhash64({member}), blocks)"
-    return (
-        attach(members, blocks, [group], "inner")
-        .withColumn("opposite", F.expr("explode(sequence(0, blocks - 1))"))
-        .selectExpr(
-            *members.columns,
-            f"least({block}, opposite) * blocks + greatest({block}, opposite) AS tile",
-            f"int(sign({block} - opposite)) AS side",
-        )
+    placed = attach(members, blocks, [group], "inner")
+    return _meetings(placed, members.columns, f"pmod(xxhash64({member}), blocks)", "blocks")
+
+
+def spanning_edges(
+    members: DataFrame,
+    group: str,
+    member: str,
+    weight: str,
+    capacity: int,
+    connect: Callable[[DataFrame], DataFrame],
+    store: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Edges that give the same components as all of ``tiled``, but in linear time for a group of near copies.
+
+    A group's smallest member is its hub, and meets each block once. Members that this ties to the
+    hub are in one component already, so they never meet each other. The strays meet everyone.
+
+    ``connect`` turns tiles into ``node, parent`` edges, with the smallest node reached as the parent.
+    """
+    seat = f"xxhash64({member})"
+    groups = store(block_counts(members, group, weight, capacity, hub=f"min({member})"))
+    visited = f"explode(IF({member} = hub, sequence(0, blocks - 1), array(pmod({seat}, blocks)))) AS tile"
+    edges = store(connect(attach(members, groups, [group], "inner").selectExpr(*members.columns, visited, "0 AS side")))
+
+    split = groups.where("blocks > 1").select(group, "hub")
+    if split.isEmpty():
+        return edges
+    ties = edges.selectExpr(f"node AS {member}", "parent AS hub", "true AS tied").distinct()
+    marked = attach(attach(members, split, [group], "inner"), ties, [member, "hub"])
+    marked = store(marked.selectExpr(*members.columns, f"coalesce(tied, {member} = hub) AS tied"))
+    blocks = summarise(
+        marked,
+        [group],
+        stray_blocks=_blocks_for(f"IF(tied, NULL, {weight})", capacity),
+        tied_blocks=_blocks_for(f"IF(tied, {weight}, NULL)", capacity),
+    )
+    placed = attach(marked, blocks.where("stray_blocks > 0"), [group], "inner")
+    block = f"IF(tied, stray_blocks + pmod({seat}, tied_blocks), pmod({seat}, stray_blocks))"
+    tiles = _meetings(placed, members.columns, block, "stray_blocks + IF(tied, 0, tied_blocks)")
+    return edges if marked.where("NOT tied").isEmpty() else edges.unionByName(store(connect(tiles)))
+
+
+def _blocks_for(weight: str, capacity: int) -> str:
+    """An aggregate: the blocks that hold the members whose weight isn't null."""
+    return f"least(count({weight}), bigint(ceil(sum({weight}) / {capacity})))"
+
+
+def _meetings(placed: DataFrame, columns: list[str], block: str, opposites: str) -> DataFrame:
+    """Each row in the ``tile`` of its ``block`` with each of the first ``opposites`` blocks."""
+    low, high = f"least({block}, opposite)", f"greatest({block}, opposite)"
+    return placed.withColumn("opposite", F.expr(f"explode(sequence(0, {opposites} - 1))")).selectExpr(
+        *columns, f"shiftleft({high}, 32) + {low} AS tile", f"int(sign({block} - opposite)) AS side"
     )
 
 

@@ -85,11 +85,13 @@ def likeness(one: Column, other: Column) -> Column:
     return F.size(F.filter(places, lambda at: one.substr(at, size) == other.substr(at, size))) / F.size(places)
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), family: MinHash = MinHash()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), family: MinHash = MinHash(), count_links: bool = True
+) -> DataFrame:
     """Join documents on their fingerprints' bands, and link those whose exact Jaccard similarity suffices.
 
     No link is false. With the default 21 bands of 6 values, a pair at 0.8 is missed once in 600
-    times and one at 0.9 once in 8 million. Columns and odd rows are as in ``jaccard_join``:
+    times and one at 0.9 once in 8 million. Columns, ``count_links`` and odd rows are as in ``jaccard_join``:
     blank texts link with nothing, the longest text stands for a repeated id, and a null id has no class.
     """
     with work_tables(docs.sparkSession) as store:
@@ -97,4 +99,5 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fami
         bucket = F.explode(family.bands(F.col("signature"))).alias("bucket")
         banded = profiles.where("size > 0").select(bucket, "set_id")
         shared = store(summarise(banded, ["bucket"], mixed="min(set_id) < max(set_id)").where("mixed"))
-        return classify(docs, profiles, banded.where(may_be_among("bucket", shared)), similarity)
+        candidates = banded.where(may_be_among("bucket", shared))
+        return classify(docs, profiles, candidates, similarity, count_links=count_links)

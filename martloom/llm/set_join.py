@@ -7,7 +7,7 @@ see only parity bitmaps of about a bit per shingle, whose distance never exceeds
 Each text then travels to its one neighbourhood, where a prefix tree finds the links exactly.
 
 Identical sets are handled once. Large groups and neighbourhoods are cut into tiles, and a tile
-reports a row per document, never pairs.
+reports a row per document, never pairs. Only counting links needs every two blocks to meet.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from martloom.llm.linking import (
     first_reachable,
     link_summary,
     may_be_among,
+    spanning_edges,
     tiled,
     with_classes,
 )
@@ -54,6 +55,7 @@ _PRECEDENCE = {"text_bytes": "octet_length(text)", "text_hash": "xxhash64(text)"
 # A block holds fewer sets if they are larger than this, and this many times more bitmaps than sets.
 _ORDINARY_SET = 2048
 _BITMAPS_PER_SET = 8
+_WEIGHT = f"greatest(1, size / {_ORDINARY_SET})"
 
 
 @dataclass(frozen=True)
@@ -100,30 +102,39 @@ def classify(
     candidates: DataFrame,
     similarity: Similarity,
     order: Callable[[np.ndarray], np.ndarray] = np.asarray,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, n_links, component_id``.
+    """Per document: ``doc_id, n_shingles, n_links`` (only with ``count_links``) and ``component_id``.
 
     ``candidates`` puts ``set_id``s into ``bucket``s; every similar pair that shares one is found.
     ``order`` gives shingles the keys by which they are sorted in the prefix tree.
     """
+
+    def join(tiles: DataFrame) -> DataFrame:
+        texts = latest(_ranked(docs).where(may_be_among("doc_id", tiles)), ["doc_id"], list(_PRECEDENCE))
+        filled = tiles.join(texts.select("doc_id", "text").hint("merge"), "doc_id")
+        in_tree = each_group(partial(_join_tile, similarity=similarity, order=order))
+        return map_groups(filled, ["home", "tile"], in_tree, LINK_SUMMARY, order=["doc_id"])
+
     with work_tables(docs.sparkSession) as store:
         documents = latest(profiles.drop("bitmap", "signature"), ["doc_id"], list(_PRECEDENCE))
         documents = store(documents.drop(*_PRECEDENCE).selectExpr("*", "size > 0 AND doc_id IS NOT NULL AS linkable"))
         identity = ["set_id", "set_check", "size", "linkable"]
         sets = summarise(documents.where("linkable"), identity, node="min(doc_id)", copies="count(*)")
 
-        neighbourhoods = _neighbourhoods(store(candidates.distinct()), profiles, similarity)
+        neighbourhoods = _neighbourhoods(candidates, profiles, similarity, store)
         wanted = store(sets.join(neighbourhoods, "set_id").selectExpr("node AS doc_id", "copies", "size", "home"))
-        texts = latest(_ranked(docs).where(may_be_among("doc_id", wanted)), ["doc_id"], list(_PRECEDENCE))
-        blocks = block_counts(wanted, "home", _weight("size"), similarity.sets_per_block)
-        tiles = tiled(wanted.join(texts.select("doc_id", "text"), "doc_id"), blocks, "home", "doc_id")
-        join = each_group(partial(_join_tile, similarity=similarity, order=order))
-        summaries = store(map_groups(tiles, ["home", "tile"], join, LINK_SUMMARY))
+        if count_links:
+            blocks = block_counts(wanted, "home", _WEIGHT, similarity.sets_per_block)
+            summaries = store(join(tiled(wanted, blocks, "home", "doc_id")))
+        else:
+            summaries = spanning_edges(wanted, "home", "doc_id", _WEIGHT, similarity.sets_per_block, join, store)
 
         members = attach(documents, sets, identity).selectExpr(
             "doc_id", "size AS n_shingles", "coalesce(node, doc_id) AS node", "coalesce(copies, 1) AS copies"
         )
-        return materialise(with_classes(members, summaries))
+        classes = with_classes(members, summaries)
+        return materialise(classes if count_links else classes.drop("n_links"))
 
 
 def _ranked(docs: DataFrame) -> DataFrame:
@@ -131,10 +142,6 @@ def _ranked(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text", *ranks)
 
 
-def _weight(size: str) -> str:
-    return f"greatest(1, {size} / {_ORDINARY_SET})"
-
-
 def _parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray, threshold: float) -> pa.Array:
     """Each hash flips a bit. Widths are powers of two, several times the distance that is allowed."""
     sizes = np.diff(bounds)
@@ -145,15 +152,21 @@ def _parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray, threshold: float) ->
     return to_binary(np.packbits(np.bincount(bits, minlength=starts[-1]).astype(np.uint8) & 1), starts // 8)
 
 
-def _neighbourhoods(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _neighbourhoods(
+    candidates: DataFrame, profiles: DataFrame, similarity: Similarity, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The ``home`` of each ``set_id`` that may have a partner. Similar sets have the same home."""
-    members = candidates.join(profiles.select("set_id", "size", "bitmap").distinct(), "set_id")
-    blocks = block_counts(members, "bucket", _weight("size"), similarity.sets_per_block * _BITMAPS_PER_SET)
-    screen = each_group(partial(_screen_tile, ratio=similarity.ratio))
-    tiles = tiled(members, blocks, "bucket", "set_id")
-    # With its members in order, a tile that is computed again gives the same edges as were shuffled before.
-    edges = map_groups(tiles, ["bucket", "tile"], screen, "node bigint, parent bigint", order=["set_id"])
-    stars = connected_components(edges)
+
+    def screen(tiles: DataFrame) -> DataFrame:
+        filled = tiles.join(profiles.select("set_id", "size", "bitmap").distinct().hint("merge"), ["set_id", "size"])
+        compare = each_group(partial(_screen_tile, ratio=similarity.ratio))
+        # With a tile's members in order, its edges point to the smallest, and are the same on a retry.
+        edges = map_groups(filled, ["bucket", "tile"], compare, "node bigint, parent bigint", order=["set_id"])
+        return edges.distinct()
+
+    members = store(candidates.distinct().join(profiles.select("set_id", "size").distinct().hint("merge"), "set_id"))
+    capacity = similarity.sets_per_block * _BITMAPS_PER_SET
+    stars = connected_components(spanning_edges(members, "bucket", "set_id", _WEIGHT, capacity, screen, store))
     return stars.selectExpr("explode(array(node, parent)) AS set_id", "parent AS home").distinct()
 
 

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from martloom.llm import prefix_tree, queries
 from martloom.llm.jaccard_join import jaccard_join
-from martloom.llm.linking import block_counts, keep_representatives, may_be_among, tiled
+from martloom.llm.linking import block_counts, keep_representatives, may_be_among, spanning_edges, tiled
 from martloom.llm.minhash import likeness, near_duplicates, with_fingerprints
 from martloom.llm.set_join import Similarity
 from martloom.llm.tasks import each_group, map_groups
 from martloom.llm.words import shingle_sets
+from martloom.operators.frames import materialise
 from tests.llm.corpus import ODD_TEXTS, corpus_with_copies, documents, edited, jaccard, jaccard_classes, prose, shingles
 from tests.support.rows import assert_same_rows, defined_rows, values
 
@@ -57,6 +58,29 @@ def test_the_join_loses_no_link_however_groups_are_tiled(spark, width, threshold
     assert values(found, *CLASSES) == jaccard_classes(dict(enumerate(texts)), width, threshold)
 
 
+@pytest.mark.parametrize(("operator", "block"), [(jaccard_join, 2), (near_duplicates, 8)])
+def test_classes_are_the_same_when_links_are_not_counted(spark, operator, block):
+    texts = corpus_with_copies(seed=2)
+    found = operator(documents(spark, texts), Similarity(sets_per_block=block), count_links=False)
+    expected = jaccard_classes(dict(enumerate(texts)), 5, "0.8")
+    assert values(found, "*") == [(doc_id, size, first) for doc_id, size, _, first in expected]
+
+
+def test_members_tied_to_the_hub_meet_only_the_strays(spark):
+    members, strays, passes = spark.range(5000).selectExpr("7L AS bucket", "id"), {11, 2222, 4999}, []
+
+    def connect(tiles):
+        passes.append([set(ids) for (ids,) in values(tiles.groupBy("tile").agg(F.array_agg("id").alias("ids")), "ids")])
+        return tiles.where(~F.col("id").isin(strays)).selectExpr("id AS node", "0L AS parent")
+
+    spanning_edges(members, "bucket", "id", "1", 100, connect, materialise)
+    with_hub, with_strays = passes
+    assert all(0 in tile for tile in with_hub) and all(strays <= tile for tile in with_strays)
+    for tiles in passes:
+        assert set().union(*tiles) == set(range(5000))
+        assert max(map(len, tiles)) < 200 and sum(map(len, tiles)) < 5500
+
+
 def test_the_sample_corpus_is_joined_exactly(spark, corpus):
     assert_same_rows(queries.jaccard_classes(spark, corpus), defined_rows(corpus, "jaccard_classes"))
 
