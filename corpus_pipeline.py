@@ -36,7 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the document with the smallest id."""
-    return keep_representatives(docs, jaccard_join(docs, Similarity(width=5, threshold=0.8)))
+    return keep_representatives(docs, jaccard_join(docs, Similarity(width=5, threshold=0.8), count_links=False))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
