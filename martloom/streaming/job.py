@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martloom.errors import MissingColumns, WarehouseError
-from martloom.functions.names import name_array
-from martloom.operators.frames import union_all
+from martloom.operators.frames import literal_frame, summarise, union_all
 from martloom.schema import Table
 from martloom.sinks import open_parquet_warehouse
 from martloom.sinks.stored_table import StoredTable
@@ -80,7 +79,7 @@ class StreamJob(ABC):
         return stored
 
     def _take(self, rows: DataFrame, batch_id: int) -> None:
-        _require_columns(rows)
+        _require_columns(rows, self.inputs)
         for stored in self.targets.values():
             stored.fold_if_due(batch_id)
         frames = {table.name: rows.where(f"_table = '{table.name}'").select(f"{table.name}.*") for table in self.inputs}
@@ -101,15 +100,26 @@ class StreamJob(ABC):
         return rows.selectExpr(
             f"'{table.name}' AS _table",
             "_metadata.file_path AS _file",
-            f"{name_array(table.columns)} AS _declared",
             *(f"{sql} AS {name}" for name, sql in packed.items()),
         )
 
 
-def _require_columns(rows: DataFrame) -> None:
-    """Spark reads a column that a file lacks as nulls, which would overwrite good values."""
-    files = rows.selectExpr("_file", "_declared").distinct().withColumn("found", column_names("_file"))
-    gaps = files.selectExpr("_file", "array_except(_declared, found) AS missing")
-    (first,) = gaps.selectExpr("min(IF(size(missing) > 0, struct(_file, missing), NULL))").first()
+def _require_columns(rows: DataFrame, tables: Iterable[Table]) -> None:
+    """Spark reads a column that a file lacks as nulls, which would overwrite good values.
+
+    Only a column without any value in a file can be missing from it, so other files' footers are
+    never opened. The suspects are a part of the batch's list of files, which Spark holds anyway.
+    """
+    blank = ", ".join(
+        f"IF(_table = '{table.name}' AND count({table.name}.{name}) = 0, '{name}', NULL)"
+        for table in tables
+        for name in table.columns
+    )
+    files = summarise(rows, ["_table", "_file"], blank=f"array_compact(array({blank}))")
+    if not (suspects := files.where("size(blank) > 0").select("_file", "blank").collect()):
+        return
+    footers = literal_frame(rows.sparkSession, suspects, "file string, blank array<string>")
+    gaps = footers.withColumn("found", column_names("file")).selectExpr("file", "array_except(blank, found) AS missing")
+    (first,) = gaps.selectExpr("min(IF(size(missing) > 0, struct(file, missing), NULL))").first()
     if first:
         raise MissingColumns(f"file {first[0]} lacks {', '.join(first[1])}")

@@ -5,6 +5,7 @@ import random
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,10 +13,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from martloom.errors import WarehouseError
+from martloom.schema import TENANT, Field, Table
 from martloom.sinks.batch_log import BatchLog, near
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources.extracts import EXTRACT
 from martloom.sources.tables import AGREEMENT, INTERVENTION, ORG_FOCAL, PARTNER_FOCAL
+from martloom.streaming import job
 from martloom.streaming.extracts import (
     DeliveryMonitor,
     LastKnownStream,
@@ -134,6 +137,28 @@ def test_a_batch_writes_only_its_own_rows_and_none_if_a_column_is_missing(spark,
     assert set(warehouse.rglob("*.parquet")) == current
 
 
+def test_only_a_column_without_values_is_looked_up_in_its_footer(spark, tmp_path, monkeypatch):
+    class Notes(job.StreamJob):
+        table = Table("note", (Field(TENANT), Field("id", "bigint"), Field("remark")), keyed_by="id")
+        inputs = {table: "notes"}
+
+        def apply(self, batch, batch_id):
+            self.stored.amend(batch.read(self.table), batch_id)
+
+    def deliver(number: int, **columns: pa.Array) -> list:
+        pq.write_table(pa.table({TENANT: ["a"], "id": [number], **columns}), tmp_path / f"notes/{number}.parquet")
+        return values(Notes(spark, str(tmp_path), str(tmp_path / "warehouse")).catch_up(), "id", "remark")
+
+    (tmp_path / "notes").mkdir()
+    monkeypatch.setattr(job, "column_names", footers := Mock(wraps=job.column_names))
+    assert deliver(1, remark=pa.array(["seen"])) == [(1, "seen")]
+    footers.assert_not_called()
+    assert deliver(2, remark=pa.nulls(1, pa.string())) == [(1, "seen"), (2, None)]
+    footers.assert_called_once()
+    with pytest.raises(StreamingQueryException, match="3.parquet lacks remark"):
+        deliver(3)
+
+
 @pytest.mark.parametrize("size", [20_000, 200_000])
 def test_looking_up_a_few_ids_reads_little_of_a_long_history(spark, tmp_path, size):
     def rows_read(rows) -> int:
