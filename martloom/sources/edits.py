@@ -59,14 +59,26 @@ class EditedSource(Source):
         super().__init__(base.spark)
         self._base, self._logs, self._moment = base, logs, moment
 
+    def matching(self, table: Table, keys: DataFrame, how: str = "semi") -> DataFrame:
+        """Entities are picked from the dump and the edits before these are put together."""
+        key = [*table.scope, "id"]
+        if table not in DATA_TABLES or how != "semi" or keys.columns != key:
+            return super().matching(table, keys, how)
+        edits = self._edits(table)
+        untouched = self._base.matching(table, attach(keys, edits.selectExpr(*key).distinct(), key, "anti"))
+        return _with_edited(untouched, attach(edits, keys, key, "semi"), key)
+
     def _scan(self, table: Table) -> DataFrame:
-        rows = self._base.read(table)
         if table not in DATA_TABLES:
-            return rows
+            return self._base.read(table)
+        edits, key = self._edits(table), [*table.scope, "id"]
+        if "id" not in table.columns:
+            return _edit_links(self._base.read(table), edits)
+        return _with_edited(self._base.matching(table, edits.selectExpr(*key).distinct(), "anti"), edits, key)
+
+    def _edits(self, table: Table) -> DataFrame:
         edits = edits_of(self._logs, table)
-        if self._moment:
-            edits = edits.where(F.col("committed_at") <= self._moment)
-        return _edit_rows(rows, edits, [*table.scope, "id"]) if "id" in table.columns else _edit_links(rows, edits)
+        return edits.where(F.col("committed_at") <= self._moment) if self._moment else edits
 
 
 def source_as_of(spark: SparkSession, folder: str, moment: datetime | None = None) -> Source:
@@ -79,9 +91,8 @@ class _LogFolder(ParquetSource):
         return f"{self.folder}/{EDIT_LOGS[table]}"
 
 
-def _edit_rows(rows: DataFrame, edits: DataFrame, key: list[str]) -> DataFrame:
-    untouched = attach(rows, edits.selectExpr(*key).distinct(), key, "anti")
-    return untouched.unionByName(latest(edits, key, _ORDER).where("NOT removed").selectExpr(*rows.columns))
+def _with_edited(untouched: DataFrame, edits: DataFrame, key: list[str]) -> DataFrame:
+    return untouched.unionByName(latest(edits, key, _ORDER).where("NOT removed").selectExpr(*untouched.columns))
 
 
 def _edit_links(links: DataFrame, edits: DataFrame) -> DataFrame:

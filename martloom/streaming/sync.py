@@ -13,7 +13,7 @@ from martloom.jobs.load import load_marts, source_tables
 from martloom.operators.frames import cached, union_all, work_tables
 from martloom.operators.joins import attach
 from martloom.operators.validation import FITS, accepted, refused
-from martloom.plans.flatten import flatten_checked
+from martloom.plans.flatten import flatten_placed
 from martloom.plans.marts import DAILY_MARTS
 from martloom.plans.spec import Bridge, Lookup, Mart
 from martloom.schema import TENANT, Table
@@ -60,13 +60,13 @@ class WarehouseSync(StreamJob):
         with work_tables(self.spark) as store:
             reached = store(_reached(mart, current, batch))
             root_keys = {mart.root: "id", **{bridge.links: bridge.root_key for bridge in mart.bridges}}
+            # Roots and links are read several times over, which shouldn't repeat their edits each time.
             parts = {
-                table.name: attach(current.read(table), reached.toDF(TENANT, column), [TENANT, column], "semi")
+                table.name: store(current.matching(table, reached.toDF(TENANT, column)))
                 for table, column in root_keys.items()
             }
-            # Links are read several times over, which shouldn't repeat their edits each time.
-            parts |= {bridge.links.name: store(parts[bridge.links.name]) for bridge in mart.bridges}
-            with cached(flatten_checked(mart, FrameSource(self.spark, parts, current)), FITS) as fresh:
+            placed, _ = flatten_placed(mart, FrameSource(self.spark, parts, current))
+            with cached(placed, FITS) as fresh:
                 together(
                     self.spark,
                     lambda: self.targets[mart].amend(accepted(fresh, mart.fields), batch_id, removed=reached),
