@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martloom.errors import ConfigurationError
 from martloom.jobs.load import source_tables
-from martloom.operators.frames import cached, count_each, materialise, pin, summarise, work_tables
+from martloom.operators.frames import cached, materialise, pin, summarise, work_tables
 from martloom.operators.joins import attach
 from martloom.operators.tenants import row_hash, tenant_names
 from martloom.operators.validation import FITS, accepted, check, refused, stored_value
-from martloom.plans.flatten import flatten_checked, with_lookups
+from martloom.plans.flatten import flatten_placed, with_lookups
 from martloom.plans.spec import Mart
-from martloom.schema import TENANT
+from martloom.schema import TASK, TENANT
 from martloom.sinks import open_parquet_warehouse
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import AnySource, open_source
@@ -48,21 +48,25 @@ def upsert_edited(spark: SparkSession, source: AnySource, warehouse: str | Wareh
         else:
             marks = pin(summarise(stored, [TENANT], _mark="max(modified)"), broadcast=True)
             roots, compared = roots.join(marks, TENANT, "left").where("(modified < _mark) IS NOT TRUE"), mart.columns
-        with cached(flatten_checked(mart, settled, roots), *mart.key, FITS) as fresh:
+        placed, placement = flatten_placed(mart, settled, roots)
+        with cached(placed, TASK, *mart.key, FITS) as fresh:
             # Recorded first and never replaced, as a retry's mark may be past the refused rows.
             warehouse.rejects.write(mart.name, refused(fresh, mart.fields))
             rows = accepted(fresh, mart.fields)
             candidates = (fresh if mart.bridges else rows).selectExpr(*mart.key).distinct()
             changed = materialise(attach(_differing(stored, rows, mart.key, compared), candidates, mart.key, "semi"))
-            table.upsert(attach(rows, changed, mart.key, "semi"), keys=changed)
+            table.upsert(placement.matching(rows, changed), keys=changed)
     return changed
 
 
 def _differing(stored: DataFrame, fresh: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The keys whose rows differ in these columns, repeats counted. Only hashes are shuffled."""
-    stored, fresh = (rows.selectExpr(*key, f"{row_hash(columns)} AS _row") for rows in (stored, fresh))
-    counts = count_each([*key, "_row"], stored_rows=stored, fresh_rows=fresh)
-    return counts.where("stored_rows != fresh_rows").selectExpr(*key).distinct()
+    """The keys whose rows differ in these columns, repeats counted. Only sums of hashes are shuffled."""
+    stored, fresh = (
+        rows.selectExpr(*key, f"{sign} AS _sign", f"CAST({row_hash(columns)} AS decimal(20,0)) AS _row")
+        for sign, rows in ((-1, stored), (1, fresh))
+    )
+    gained = summarise(stored.unionByName(fresh), key, _rows="sum(_sign)", _hashes="sum(_sign * _row)")
+    return gained.where("_rows != 0 OR _hashes != 0").selectExpr(*key)
 
 
 def refresh_lookups(spark: SparkSession, source: AnySource, warehouse: str | Warehouse, mart: Mart) -> None:

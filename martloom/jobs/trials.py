@@ -15,8 +15,8 @@ from martloom.audits.checksums import row_checksums
 from martloom.jobs.incremental import refresh_lookups, upsert_edited
 from martloom.jobs.load import load_marts, rebuild, set_up
 from martloom.jobs.maintenance import copy_warehouse, purge_vanished_tenants, repair_duplicates
-from martloom.operators.frames import labelled, literal_frame, or_zero, pin, summarise, union_all
-from martloom.operators.joins import attach
+from martloom.operators.frames import labelled, literal_frame, or_zero, pin, summarise
+from martloom.operators.matching import with_match
 from martloom.operators.tenants import count_per_tenant
 from martloom.operators.validation import accepted
 from martloom.plans.flatten import flatten_checked
@@ -191,12 +191,9 @@ def intervention_incremental_upsert(spark: SparkSession, source: str, warehouse:
     """
     mart = INTERVENTION_MART
     copy = scratch_copy(spark, warehouse or source, mart)
-    changed = [
-        upsert_edited(spark, version, copy, mart).selectExpr("*", f"{number} AS merge_no")
-        for number, version in enumerate([source, source_as_of(spark, source)], start=1)
-    ]
-    last = summarise(union_all(changed), mart.key, merge_no="max(merge_no)")
-    return attach(copy.read(mart), last, mart.key).selectExpr(*mart.columns, *or_zero("merge_no"))
+    first, second = (upsert_edited(spark, version, copy, mart) for version in (source, source_as_of(spark, source)))
+    rows = with_match(with_match(copy.table(mart).located_rows(), first, "_first"), second, "_second")
+    return rows.selectExpr(*mart.columns, "CASE WHEN _second THEN 2 WHEN _first THEN 1 ELSE 0 END AS merge_no")
 
 
 def agreement_lookup_refresh(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -117,3 +117,25 @@ def test_amended_rows_opened_before_a_fold_fail_rather_than_come_twice(spark, tm
     assert table.read().count() == 1
     with pytest.raises(Exception, match="read it again"):
         opened.count()
+
+
+def test_a_merge_shuffles_neither_kept_nor_multiplied_rows(spark, tmp_path, staged, monkeypatch):
+    monkeypatch.setattr(matching, "SMALL_SCAN_BYTES", 5000 // spark.sparkContext.defaultParallelism)
+    warehouse = Warehouse(spark, tmp_path / "ware house")
+    stored = [(0, "one"), (0, "two"), (1, "one"), (1, "one"), (9, "deleted")]
+    rows = [{TENANT: "a", "intervention_id": n, "org_focal_point_email": email} for n, email in stored]
+    warehouse.create(INTERVENTION_MART).append(frame(spark, INTERVENTION_MART, rows))
+    changed = upsert_edited(spark, source_of(tmp_path / "source", {"a": 2}), warehouse, INTERVENTION_MART)
+    assert values(changed, "*") == [("a", 1)]
+    assert focal_points(warehouse) == [(0, "one"), (0, "two"), (1, "one"), (1, "two"), (9, "deleted")]
+    (found,) = staged
+    assert carrying(found, "document_type") == 1 and not carrying(found, "org_focal_point_email")
+
+
+def test_files_do_not_pile_up_over_many_merges(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).create(AGREEMENT_MART)
+    for n in range(7):
+        rows = frame(spark, AGREEMENT_MART, [{TENANT: "a", "agreement_id": n}]).selectExpr("*", f"0 AS {TASK}")
+        table.upsert(rows, rows.select(AGREEMENT_MART.key))
+    assert values(table.read(), "agreement_id") == [(n,) for n in range(7)]
+    assert len(list(tmp_path.glob("agreement/tenant_key=a/*.parquet"))) <= 5
