@@ -139,3 +139,14 @@ def test_files_do_not_pile_up_over_many_merges(spark, tmp_path):
         table.upsert(rows, rows.select(AGREEMENT_MART.key))
     assert values(table.read(), "agreement_id") == [(n,) for n in range(7)]
     assert len(list(tmp_path.glob("agreement/tenant_key=a/*.parquet"))) <= 5
+
+
+def test_a_stopped_load_and_its_retry_each_shuffle_the_roots_once(spark, tmp_path, staged, stopping_in_the_swap):
+    source, warehouse = source_of(tmp_path / "source", {"a": 1}), Warehouse(spark, tmp_path / "warehouse")
+    set_up(spark, warehouse, [INTERVENTION_MART])
+    with stopping_in_the_swap(0):
+        load_marts(spark, source, warehouse, [INTERVENTION_MART])
+    load_marts(spark, source, warehouse, [INTERVENTION_MART])
+    assert focal_points(warehouse) == [(0, "one"), (0, "two")]
+    assert [carrying(found, "document_type") for found in staged] == [1, 1]
+    assert not any(carrying(found, "org_focal_point_email") for found in staged)
