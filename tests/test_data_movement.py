@@ -150,3 +150,14 @@ def test_a_stopped_load_and_its_retry_each_shuffle_the_roots_once(spark, tmp_pat
     assert focal_points(warehouse) == [(0, "one"), (0, "two")]
     assert [carrying(found, "document_type") for found in staged] == [1, 1]
     assert not any(carrying(found, "org_focal_point_email") for found in staged)
+
+
+def test_a_gated_load_shuffles_the_admitted_roots_once_for_all_lookups(spark, tmp_path, staged):
+    owned = {"a": ["agreement", "partner", "staff"], "b": ["agreement"]}
+    catalog = [{TENANT: tenant, "table_name": name} for tenant, names in owned.items() for name in names]
+    source = source_of(tmp_path / "source", {"a": 2, "b": 2}, catalog=catalog)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    set_up(spark, warehouse, [AGREEMENT_MART])
+    load_marts(spark, source, warehouse, [AGREEMENT_MART], gated=True)
+    assert values(warehouse.read(AGREEMENT_MART), *AGREEMENT_MART.key) == [("a", 0), ("a", 1)]
+    assert [carrying(found, "agreement_number") for found in staged] == [1]
