@@ -161,3 +161,12 @@ def test_a_gated_load_shuffles_the_admitted_roots_once_for_all_lookups(spark, tm
     load_marts(spark, source, warehouse, [AGREEMENT_MART], gated=True)
     assert values(warehouse.read(AGREEMENT_MART), *AGREEMENT_MART.key) == [("a", 0), ("a", 1)]
     assert [carrying(found, "agreement_number") for found in staged] == [1]
+
+
+def test_a_rebuild_takes_more_tasks_rather_than_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(placement, "MAX_ROWS_PER_TASK", 200)
+    source = source_of(tmp_path / "source", {"a": 1990, "b": 5, "c": 5})
+    report = rebuild(spark, source, str(tmp_path / "warehouse"), [INTERVENTION_MART])
+    assert values(report, TENANT, "loaded_rows") == [("a", 3980), ("b", 10), ("c", 10)]
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("warehouse/intervention/tenant_key=*/*.parquet")]
+    assert len(sizes) == 22 and max(sizes) < 300
