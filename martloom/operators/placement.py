@@ -14,7 +14,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.operators.frames import literal_frame
+from martloom.operators.frames import literal_frame, summarise
 from martloom.operators.joins import attach
 from martloom.schema import TASK, TENANT
 
@@ -45,9 +45,14 @@ class Placement:
         return rows.repartitionById(self.tasks, TASK)
 
     def copies(self, target: DataFrame, wanted: DataFrame) -> DataFrame:
-        """The rows of ``target``, once in each task for which ``wanted`` has their key."""
+        """The rows of ``target``, once in each task for which ``wanted`` has their key.
+
+        Grouping by the key alone lets the join use the same shuffle. However often a key is
+        referred to, its set holds no more than the numbers of the tasks.
+        """
         key = [name for name in wanted.columns if name != TASK]
-        return self.send(wanted.distinct().join(target, key))
+        found = summarise(wanted, key, _tasks=f"collect_set({TASK})").join(target, key)
+        return self.send(found.selectExpr(*target.columns, f"explode(_tasks) AS {TASK}"))
 
     def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """Those of the placed rows that have one of these keys. Only keys are shuffled."""

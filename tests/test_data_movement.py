@@ -170,3 +170,13 @@ def test_a_rebuild_takes_more_tasks_rather_than_larger_ones(spark, tmp_path, mon
     assert values(report, TENANT, "loaded_rows") == [("a", 3980), ("b", 10), ("c", 10)]
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("warehouse/intervention/tenant_key=*/*.parquet")]
     assert len(sizes) == 22 and max(sizes) < 300
+
+
+def test_references_are_shuffled_once_and_a_row_is_copied_once_to_each_task_that_wants_it(spark):
+    wanted = spark.range(60).selectExpr(f"int(id % 3) AS {TASK}", "nullif(id % 6 div 2, 2) AS id")
+    users = spark.sql("SELECT * FROM VALUES (0L, 'a'), (1L, 'b'), (1L, 'b'), (7L, 'c'), (NULL, 'd') AS (id, email)")
+    copies = placement.Placement(spark, {"a": 3 * placement.MAX_ROWS_PER_TASK}).copies(users, wanted)
+    expected = [(0, "a"), (0, "b"), (0, "b"), (1, "a"), (2, "b"), (2, "b")]
+    assert values(copies.selectExpr("spark_partition_id()", "email"), "*") == expected
+    assert values(copies, TASK, "email") == expected
+    assert sum("email" not in columns for columns in shuffles(copies)) == 1
