@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martloom.errors import ConfigurationError, WarehouseError
 from martloom.operators.frames import latest, materialise, summarise
 from martloom.operators.joins import attach
+from martloom.operators.placement import as_writable, in_place
 from martloom.operators.tenants import tenant_names
 from martloom.plans.marts import DAILY_MARTS
 from martloom.plans.spec import Mart
 from martloom.session import concurrently
-from martloom.sinks import AnyWarehouse, open_parquet_warehouse, open_warehouse, stored_rows
+from martloom.sinks import AnyWarehouse, has_dump, open_parquet_warehouse, open_warehouse, stored_rows
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import AnySource, open_source
 
@@ -31,6 +32,8 @@ def copy_warehouse(
 
     def copy(mart: Mart) -> None:
         rows = stored_rows(spark, origin, mart)
+        if has_dump(spark, origin, mart) and (writable := as_writable(rows)) is not None:
+            rows = in_place(writable)
         warehouse.ensure(mart).append(rows)
 
     concurrently(spark, copy, marts, open_warehouse(spark, origin).concurrency)

@@ -14,14 +14,18 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martloom.operators.frames import literal_frame, summarise
+from martloom.operators.frames import estimated_bytes, literal_frame, summarise
 from martloom.operators.joins import attach
+from martloom.operators.matching import in_small_tasks, located
 from martloom.schema import TASK, TENANT
 
 # More rows make more tasks, never larger ones, so that each can sort its rows in memory.
 MAX_ROWS_PER_TASK = 250_000
 MIN_ROWS_PER_TASK = 500
 
+# A table of up to this size is quicker to shuffle over all cores than to inspect.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
 
 class Placement:
     """The tasks for tenants that give so many rows each."""
@@ -59,3 +63,25 @@ class Placement:
         held = rows.selectExpr(TASK, *keys.columns).distinct()
         found = self.send(attach(held, keys, keys.columns, "semi"))
         return rows.join(found.hint("shuffle_hash"), held.columns, "semi")
+
+
+def as_writable(scan: DataFrame) -> DataFrame | None:
+    """A scan of Parquet files in tasks that can write what they read, or None if it needs a shuffle.
+
+    Files that hold one tenant after another gain nothing by one. A job over the tenant column tells
+    whether they come within twice a placement's files and, as nothing is joined, twice its rows per task.
+    """
+    size = estimated_bytes(scan)
+    if size <= SMALL_TABLE_BYTES:
+        return None
+    rows = in_small_tasks(located(scan), size).selectExpr(*scan.columns)
+    files = summarise(in_place(rows), [TASK, TENANT], _rows="count(*)")
+    files = files.selectExpr("*", f"sum(_rows) OVER (PARTITION BY {TASK}) AS _task_rows")
+    few_files = f"count(*) <= 2 * (count(DISTINCT {TENANT}) + count(DISTINCT {TASK}))"
+    (writable,) = files.selectExpr(f"{few_files} AND max(_task_rows) <= {2 * MAX_ROWS_PER_TASK}").first()
+    return rows if writable else None
+
+
+def in_place(rows: DataFrame) -> DataFrame:
+    """Make the task that has a row its ``TASK``, so that a warehouse writes it from there."""
+    return rows.withColumn(TASK, F.spark_partition_id())

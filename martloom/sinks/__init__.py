@@ -28,10 +28,15 @@ def open_warehouse(spark: SparkSession, warehouse: AnyWarehouse) -> OpenWarehous
     return DatabaseWarehouse(database, rejects)
 
 
+def has_dump(spark: SparkSession, warehouse: AnyWarehouse, table: Table) -> bool:
+    """Whether this is a folder that holds a dump of the table."""
+    is_folder = isinstance(warehouse, str) and not warehouse.startswith(DATABASE_PREFIX)
+    return is_folder and Location(spark, dump_path(warehouse, table)).exists()
+
+
 def stored_rows(spark: SparkSession, warehouse: AnyWarehouse, table: Table) -> DataFrame:
     """A table's rows in a warehouse, or in a folder that holds a dump of one."""
-    is_folder = isinstance(warehouse, str) and not warehouse.startswith(DATABASE_PREFIX)
-    if is_folder and Location(spark, dump_path(warehouse, table)).exists():
+    if has_dump(spark, warehouse, table):
         return read_warehouse_dump(spark, warehouse, table)
     return open_warehouse(spark, warehouse).read(table)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from martloom.jobs.incremental import upsert_edited
 from martloom.jobs.load import load_marts, rebuild, set_up
+from martloom.jobs.maintenance import copy_warehouse
 from martloom.operators import matching, placement
 from martloom.plans.flatten import flatten_checked, flatten_placed
 from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART
@@ -18,6 +19,7 @@ from martloom.schema import TASK, TENANT
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
 from martloom.sources.edits import EDIT_LOGS
+from martloom.sources.parquet import dump_path
 from martloom.streaming.sync import WarehouseSync
 from tests.support.rows import assert_same_rows, frame, values, write_rows, write_source
 
@@ -54,6 +56,27 @@ def staged(monkeypatch) -> list[list[set[str]]]:
     return found
 
 
+@pytest.fixture
+def appended(monkeypatch) -> list[list[set[str]]]:
+    """The shuffles behind each write that adds rows."""
+    found, write = [], DataFrameWriter.insertInto
+
+    def recording(self, *args, **options):
+        found.append(shuffles(self._df))
+        write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", recording)
+    return found
+
+
+@pytest.fixture
+def large_files(spark, monkeypatch):
+    """Every table is worth inspecting and is read in several scans, and ten rows make a full task."""
+    monkeypatch.setattr(placement, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(placement, "MAX_ROWS_PER_TASK", 10)
+    monkeypatch.setattr(matching, "SMALL_SCAN_BYTES", 20_000 // spark.sparkContext.defaultParallelism)
+
+
 def source_of(folder, sizes: dict[str, int], **tables: list[dict]) -> str:
     """So many agreements and interventions per tenant, each of the latter with two focal points."""
     roots = [{TENANT: tenant, "id": n} for tenant, size in sizes.items() for n in range(size)]
@@ -180,3 +203,26 @@ def test_references_are_shuffled_once_and_a_row_is_copied_once_to_each_task_that
     assert values(copies.selectExpr("spark_partition_id()", "email"), "*") == expected
     assert values(copies, TASK, "email") == expected
     assert sum("email" not in columns for columns in shuffles(copies)) == 1
+
+
+@pytest.mark.parametrize(
+    ("files", "shuffled"),
+    [(["aaaa", "aabb", "bcde"], 0), (["abcdefgh"] * 8, 1), (["a" * 21, "b"], 1), ([""], 1)],
+    ids=["tenant by tenant", "mixed tenants", "too much for one task", "empty"],
+)
+def test_a_dump_is_shuffled_only_if_its_layout_calls_for_it(spark, tmp_path, large_files, appended, files, shuffled):
+    parts = [[{TENANT: tenant, "agreement_id": n % 3} for n, tenant in enumerate(tenants)] for tenants in files]
+    for n, rows in enumerate(parts):
+        write_rows(tmp_path / dump_path("dump", AGREEMENT_MART) / f"{n}.parquet", AGREEMENT_MART, rows)
+    copy = Warehouse(spark, tmp_path / "copy")
+    copy_warehouse(spark, str(tmp_path / "dump"), copy, [AGREEMENT_MART])
+    assert_same_rows(copy.read(AGREEMENT_MART), frame(spark, AGREEMENT_MART, [row for rows in parts for row in rows]))
+    assert [len(found) for found in appended] == [shuffled]
+
+
+def test_a_dump_that_is_not_shuffled_is_still_checked_against_the_limits(spark, tmp_path, large_files, appended):
+    rows = [{TENANT: "a", "agreement_id": 1, "status": "x" * 33}]
+    write_rows(tmp_path / dump_path("dump", AGREEMENT_MART), AGREEMENT_MART, rows)
+    with pytest.raises(Exception, match="status holds 32 characters"):
+        copy_warehouse(spark, str(tmp_path / "dump"), str(tmp_path / "copy"), [AGREEMENT_MART])
+    assert appended == [[]]
