@@ -14,7 +14,7 @@ from martloom.jobs.load import load_marts, rebuild, set_up
 from martloom.jobs.maintenance import copy_warehouse
 from martloom.operators import matching, placement
 from martloom.plans.flatten import flatten_checked, flatten_placed
-from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART
+from martloom.plans.marts import AGREEMENT_MART, INTERVENTION_MART, PARTNER_MART
 from martloom.schema import TASK, TENANT
 from martloom.sinks.warehouse import Warehouse
 from martloom.sources import open_source
@@ -226,3 +226,18 @@ def test_a_dump_that_is_not_shuffled_is_still_checked_against_the_limits(spark,
     with pytest.raises(Exception, match="status holds 32 characters"):
         copy_warehouse(spark, str(tmp_path / "dump"), str(tmp_path / "copy"), [AGREEMENT_MART])
     assert appended == [[]]
+
+
+@pytest.mark.parametrize(("size", "shuffled"), [(3, 0), (21, 1)])
+def test_roots_without_joins_move_only_if_a_task_has_too_many(spark, tmp_path, large_files, staged, size, shuffled):
+    fitting = [{TENANT: "a", "id": n // 2} for n in range(size)]
+    others = [{TENANT: "a", "id": None}, {TENANT: "b", "id": 1, "city": "x" * 33}, {TENANT: "unlisted", "id": 1}]
+    source = write_source(tmp_path / "source", ["a", "b", "c"], partner=fitting + others)
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    report = rebuild(spark, source, warehouse, [PARTNER_MART])
+    assert values(report, TENANT, "loaded_rows", "rejected_rows") == [("a", size, 1), ("b", 0, 1), ("c", 0, 0)]
+    assert values(warehouse.read(PARTNER_MART), *PARTNER_MART.key) == [("a", n // 2) for n in range(size)]
+    rejects = warehouse.rejects.read(PARTNER_MART.name)
+    assert rejects.columns == [*PARTNER_MART.columns, "column_name", "reason", "run_id"]
+    assert values(rejects, TENANT, "reason") == [("a", "missing"), ("b", "too_long")]
+    assert [carrying(found, "vendor_number") for found in staged] == [shuffled]
